@@ -52,7 +52,8 @@ def frequent_items(rows: DataFrame, value: str, min_share: float, max_error: flo
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, no input gives no row; combining no sketches at all is an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -45,17 +45,18 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value is None for value in row], [x for x in row if isinstance(x, float)]
 
 
-def _same(one, other) -> bool:
+def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-9)
     return type(one) is type(other) and one == other
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows, as often, in any order."""
+def assert_same_rows(actual, expected, tolerance: float = 1e-12) -> None:
+    """Both hold the same rows, as often, in any order. `tolerance` is relative and for floats."""
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected, strict=False):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
+        pairs = zip(found, wanted, strict=True)
+        assert all(_same(*pair, tolerance) for pair in pairs), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
