@@ -37,22 +37,24 @@ def narrowest_type(text: Column) -> Column:
 
     Nulls are ignored, and a column without values is a string.
     """
-    int_bit, bigint_bit, double_bit, boolean_bit = 1, 2, 4, 8
-    fitting_integer = (
-        F.when(text.try_cast("bigint").isNull(), double_bit)
-        .when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), int_bit | bigint_bit | double_bit)
-        .otherwise(bigint_bit | double_bit)
-    )
-    fitting_all = F.bit_and(
-        F.when(text.rlike(rf"\A{_SPELLINGS['bigint']}\z"), fitting_integer)
-        .when(parse_cell(text, "double", padded=False).isNotNull(), double_bit)
-        .when(parse_cell(text, "boolean", padded=False).isNotNull(), boolean_bit)
-        .when(text.isNotNull(), 0)
+    as_int, as_bigint, as_double, as_boolean = 1, 2, 4, 8
+    as_any_number = as_int | as_bigint | as_double
+    whole = parse_cell(text, "bigint", padded=False)
+    is_boolean = parse_cell(text, "boolean", padded=False).isNotNull()
+    fits = (
+        F.when(text.isNull(), None)
+        # Nine digits always fit, which spares the commonest numbers a cast.
+        .when(text.rlike(r"\A[+-]?\d{1,9}\z"), as_any_number)
+        .when(parse_cell(text, "double", padded=False).isNull(), is_boolean.cast("int") * as_boolean)
+        .when(whole.isNull(), as_double)
+        .when(whole.between(-(2**31), 2**31 - 1), as_any_number)
+        .otherwise(as_bigint | as_double)
     )
+    all_fit = F.bit_and(fits)
     return (
-        F.when(fitting_all.bitwiseAND(int_bit) > 0, "int")
-        .when(fitting_all.bitwiseAND(bigint_bit) > 0, "bigint")
-        .when(fitting_all.bitwiseAND(double_bit) > 0, "double")
-        .when(fitting_all.bitwiseAND(boolean_bit) > 0, "boolean")
+        F.when(all_fit.bitwiseAND(as_int) > 0, "int")
+        .when(all_fit.bitwiseAND(as_bigint) > 0, "bigint")
+        .when(all_fit.bitwiseAND(as_double) > 0, "double")
+        .when(all_fit.bitwiseAND(as_boolean) > 0, "boolean")
         .otherwise("string")
     )

@@ -8,6 +8,8 @@ plain sum and without the overflow of a decimal type. Fractions of a cent are su
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_NOISE_IN_CENTS = 1e-6
+
 
 def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
     """The unrounded sum of the non-null amounts, as an aggregate or over `window`.
@@ -23,7 +25,9 @@ def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
 
 def round_money(amount: Column) -> Column:
     """`amount` to two decimals, halves away from zero even if binary noise left them just short."""
-    return F.round(F.round(amount, 8), 2)
+    cents = F.abs(amount) * 100 + (0.5 + _NOISE_IN_CENTS)
+    # Adding zero turns -0.0 into 0.0.
+    return F.signum(amount) * (cents - cents % 1) / 100 + 0.0
 
 
 def money_sum(amount: Column, window: WindowSpec | None = None) -> Column:

@@ -37,7 +37,7 @@ def is_blank(line: Column) -> Column:
 
 def csv_cells(line: Column, names: Sequence[str]) -> Column:
     """A struct of the unquoted cells of a CSV line. Empty or missing cells are null; extra ones go."""
-    return F.from_csv(line, F.lit(text_schema(names).simpleString()), CSV_QUOTING)
+    return F.from_csv(line, F.lit(text_schema(names).json()), CSV_QUOTING)
 
 
 def csv_cell_count(line: Column) -> Column:

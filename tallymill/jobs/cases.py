@@ -36,7 +36,7 @@ def run_case_analysis(
     totals = stored["place_totals"].select(*reports.PLACE, "total_confirmed")
     stored |= publish(
         {
-            "top_places": reports.highest_totals(totals),
+            "top_places": reports.highest_totals(totals.dropna(subset="total_confirmed")),
             "focus_places": reports.focus_places(totals, focus),
         },
         output,

@@ -1,15 +1,17 @@
 """The jobs on the order extract: ingesting it, and the whole order analysis."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import money_sum
-from tallymill.jobs.publishing import Tables, publish, summarise
+from tallymill.jobs.publishing import Tables, publish, replace_table, side_by_side, summarise
 from tallymill.plans.orders import controls, departments, dimensions, rankings, sla, trends
 from tallymill.sources.schemas import RAW_ORDERS, require_schema
 
+_AUDIT = "run_audit_row"
 _REVENUE_COLUMNS = ("amount", "total_revenue", "rep_revenue", "daily_revenue")
 
 
@@ -39,19 +41,23 @@ def run_order_analysis(
     orders = dimensions.typed_orders(require_schema(raw_orders, RAW_ORDERS))
     run_at = controls.run_moment(run_at)
     audit = controls.audit_row(orders, run_at)
-    publish({"run_audit_row": audit.limit(0)}, output)
     reports = {
-        "orders_time_dimensions": dimensions.with_time_dimensions(orders),
-        "orders_sla": sla.sla_report(orders, run_at.date(), levels),
-        "orders_sla_breaches": sla.sla_breaches(orders, levels),
-        "department_kpis": departments.kpis(orders),
-        "department_product_catalogue": departments.product_catalogue(orders),
-        "rep_ranking": rankings.rank_reps(orders),
-        "daily_revenue_trend": trends.daily_trend(orders),
-        "revenue_reconciliation": controls.reconciliation(orders),
+        "orders_time_dimensions": dimensions.with_time_dimensions,
+        "orders_sla": partial(sla.sla_report, run_date=run_at.date(), levels=levels),
+        "orders_sla_breaches": partial(sla.sla_breaches, levels=levels),
+        "department_kpis": departments.kpis,
+        "department_product_catalogue": departments.product_catalogue,
+        "rep_ranking": rankings.rank_reps,
+        "daily_revenue_trend": trends.daily_trend,
+        "revenue_reconciliation": controls.reconciliation,
     }
-    stored = publish(reports, output)
-    return stored | publish({"run_audit_row": audit}, output)
+
+    def produce(name: str) -> DataFrame:
+        return replace_table(reports[name](orders), output, name)
+
+    replace_table(audit.limit(0), output, _AUDIT)
+    stored = side_by_side(orders.sparkSession, produce, reports)
+    return stored | {_AUDIT: replace_table(audit, output, _AUDIT)}
 
 
 def stored_revenue(stored: Tables) -> DataFrame:

@@ -28,13 +28,15 @@ def side_by_side(
     return {name: future.result() for name, future in running.items()}
 
 
-def publish(tables: Mapping[str, DataFrame], output: str) -> Tables:
-    """Store each table as Parquet under its name, in place of an earlier one; return them as stored."""
+def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Store `rows` as the Parquet table `name`, in place of an earlier one; return them as stored."""
+    return store(rows, join_path(output, name), mode="overwrite")
 
-    def replace(name: str) -> DataFrame:
-        return store(tables[name], join_path(output, name), mode="overwrite")
 
-    return side_by_side(next(iter(tables.values())).sparkSession, replace, tables)
+def publish(tables: Mapping[str, DataFrame], output: str) -> Tables:
+    """Replace all the named tables side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, lambda name: replace_table(tables[name], output, name), tables)
 
 
 def summarise(

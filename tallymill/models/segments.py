@@ -1,4 +1,9 @@
-"""Customer segments by k-means on recency, frequency and spend."""
+"""Customer segments by k-means on recency, frequency and spend.
+
+k-means reads its points dozens of times. So the customers are first summed up in a fine grid over
+their scaled features, and the centres are fitted to the grid's cells, each weighted by its customers.
+Every customer is then assigned by their own exact features.
+"""
 
 from collections.abc import Sequence
 
@@ -11,9 +16,10 @@ from tallymill.storage import cut_lineage
 
 Point = Sequence[float]
 
+_AXES = ("scaled_recency", "scaled_frequency", "scaled_spend")
+# Both in standard deviations. Once no centre moves further, hardly any customer changes segment.
+_CELL_WIDTH, _TOLERANCE = 0.05, 0.01
 _MAX_ITERATIONS = 100
-# In standard deviations. Once no centre moves further, hardly any customer changes segment.
-_TOLERANCE = 0.01
 
 
 def segment_customers(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -22,52 +28,56 @@ def segment_customers(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFr
     Segments are numbered from the lowest spending to the highest. All occur if at least `k`
     customers differ.
     """
-    customers = cut_lineage(customers)
-    features = [
-        F.col("recency_days").cast("double"),
-        F.log("order_rows"),
-        F.log1p(F.greatest("spend", F.lit(0.0))),
-    ]
-    points = customers.withColumn("point", _standardised(customers, features))
-    centres = sorted(_fit_centres(points.select("point"), k, seed), key=lambda centre: centre[-1])
-    return points.select(*customers.columns, _nearest(centres)[0].alias("segment"))
+    features = [F.col("recency_days"), F.log("order_rows"), F.log1p(F.greatest("spend", F.lit(0.0)))]
+    points = _with_scaled_axes(cut_lineage(customers), features)
+    centres = _use_every_centre(points, _fit_centres(points, k, seed), k)
+    by_spend = sorted(centres, key=lambda centre: centre[-1])
+    return _assign(points, by_spend).select(*customers.columns, "segment")
 
 
-def _standardised(rows: DataFrame, features: Sequence[Column]) -> Column:
-    """The features scaled to mean 0 and variance 1, as an array. A constant feature becomes 0."""
+def _with_scaled_axes(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Add the features scaled to mean 0 and variance 1. A constant feature becomes 0."""
     moments = [F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in features]
     scaled = [
         (feature - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, rows.agg(*moments).first(), strict=True)
     ]
-    return F.array(*scaled)
+    return rows.withColumns(dict(zip(_AXES, scaled, strict=True)))
 
 
-def _nearest(centres: Sequence[Point]) -> tuple[Column, Column]:
-    """The number of the centre nearest to the column `point`, and the squared distance to it."""
-    squares = [
-        sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
-        for centre in centres
-    ]
-    distances = F.array(*squares).cast("array<double>")
-    shortest = F.array_min(distances)
-    return (F.array_position(distances, shortest) - 1).cast("int"), shortest
+def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
+    cells = points.groupBy(*[F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]).agg(
+        array_to_vector(F.array(*[F.avg(axis) for axis in _AXES])).alias("features"),
+        F.count("*").alias("weight"),
+    )
+    cells = cut_lineage(cells.select("features", "weight"))
+    if cells.isEmpty():
+        return [[0.0] * len(_AXES)]
+    k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="weight")
+    return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]
 
 
-def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    """Up to `k` centres, each the nearest one of some point."""
-    if points.isEmpty():
-        return []
-    k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = k_means.fit(points.select(array_to_vector("point").alias("features")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    # Among many equal points k-means can leave centres unused. The worst served point takes one.
+def _use_every_centre(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
+    """Among many equal points k-means can leave centres unused. The worst served points take them."""
     while True:
-        number, distance = _nearest(centres)
-        used, worst, point = points.agg(
-            F.collect_set(number), F.max(distance), F.max_by("point", distance)
-        ).first()
-        centres = [centres[position] for position in sorted(used)]
-        if len(centres) == k or worst == 0:
+        used, worst, point = (
+            _assign(points, centres)
+            .agg(F.collect_set("segment"), F.max("distance"), F.max_by(F.array(*_AXES), "distance"))
+            .first()
+        )
+        centres = [centres[segment] for segment in sorted(used)] or centres
+        if len(centres) == k or not worst:
             return centres
         centres.append(point)
+
+
+def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add the number of the nearest centre as `segment`, and the squared `distance` to it."""
+    squares = []
+    for centre in centres:
+        gaps = [F.col(axis) - value for axis, value in zip(_AXES, centre, strict=True)]
+        squares.append(sum(gap * gap for gap in gaps))
+    shortest = F.array_min("distances")
+    return points.withColumn("distances", F.array(*squares)).withColumns(
+        {"segment": (F.array_position("distances", shortest) - 1).cast("int"), "distance": shortest}
+    )

@@ -12,15 +12,15 @@ from tallymill.functions.names import column_named
 
 def column_types(cells: DataFrame) -> DataFrame:
     """Per text column: `column_no` from 0, `column_name` and the `data_type` that fits all values."""
-    descriptions = [
-        F.struct(
-            F.lit(position).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            narrowest_type(column_named(name)).alias("data_type"),
-        )
-        for position, name in enumerate(cells.columns)
-    ]
-    return cells.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    values = cells.select(F.array(*[column_named(name) for name in cells.columns]).alias("cells"))
+    # A row of nulls changes no type, but gives every column a result even if there are no rows.
+    nulls = F.array_repeat(F.lit(None).cast("string"), len(cells.columns))
+    values = values.union(cells.sparkSession.range(0, 1, numPartitions=1).select(nulls))
+    columns = values.select(F.posexplode("cells").alias("column_no", "cell")).groupBy("column_no")
+    return columns.agg(
+        F.get(F.lit(cells.columns), "column_no").alias("column_name"),
+        narrowest_type(F.col("cell")).alias("data_type"),
+    )
 
 
 def describe_fields(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, k: int, name:
     """The rows that hold one of their group's `k` highest values, with the dense rank as `name`.
 
     Null ranks last and all ties stay. Only different values compete, and each task passes on no
-    more than its own best `k` per group; the rows are then picked by a join.
+    more than its own best `k` per group; the rows are then picked by a join. So `rows` is used
+    twice: cut its lineage first if it is costly to compute.
     """
     highest_first = F.desc_nulls_last(value)
     levels = rows.select(*groups, value).distinct()
@@ -64,27 +65,27 @@ def rank_within(
     # Range borders come from a sample, so they are fixed here for both uses below.
     sliced = cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
+    slices = sliced.rdd.getNumPartitions()
+    one_task_each = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
     with_ties = Window.partitionBy(_SLICE, *groups).orderBy(order[0])
     in_order = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    ranked = sliced.withColumns(
+    ranked = one_task_each.withColumns(
         {
             "row_number": F.row_number().over(in_order),
             "rank": F.rank().over(with_ties),
             "dense_rank": F.dense_rank().over(with_ties),
             "previous_value": F.lag(value).over(in_order),
             "next_value": F.lead(value).over(in_order),
-            "top_value": F.first(value).over(in_order),
+            "top_value": F.nth_value(value, 1).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
-    if sliced.rdd.getNumPartitions() > 1:
-        ranked = _continue_across_slices(ranked, groups, value)
+    if slices > 1:
+        ranked = _continue_across_slices(ranked, _carried_into_slices(sliced, groups, value), groups)
     return ranked.drop(_SLICE)
 
 
-def _continue_across_slices(ranked: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _continue_across_slices(ranked: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Turn ranks within a slice into ranks within the whole group."""
-    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    carried = F.broadcast(_carried_into_slices(ranked, groups, value))
     row_number, rank = F.col("row_number"), F.col("rank")
     in_group = {
         "row_number": row_number + F.col("_rows_before"),
@@ -103,18 +104,21 @@ def _continue_across_slices(ranked: DataFrame, groups: Sequence[str], value: str
         name: F.when(spans_slices, column).otherwise(F.col(name)).cast(ranked.schema[name].dataType)
         for name, column in in_group.items()
     }
-    joined = join_groups(ranked, carried, [_SLICE, *groups], "left")
+    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
+    joined = join_groups(ranked, F.broadcast(carried), [_SLICE, *groups], "left")
     return joined.withColumns(shifted).select(*ranked.columns)
 
 
-def _carried_into_slices(ranked: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _carried_into_slices(sliced: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """For each part of a group that spans slices, what the other parts mean for its ranks."""
-    parts = ranked.groupBy(_SLICE, *groups).agg(
-        F.count("*").alias("_rows"),
-        F.max("dense_rank").alias("_levels"),
-        F.max("rank").alias("_last_rank"),
+    ties = sliced.groupBy(_SLICE, *groups, value).agg(F.count("*").alias("_tied"))
+    last_tie = F.min(F.struct(value, "_tied"))
+    parts = ties.groupBy(_SLICE, *groups).agg(
+        F.sum("_tied").alias("_rows"),
+        F.count("*").alias("_levels"),
+        (F.sum("_tied") - last_tie["_tied"] + 1).alias("_last_rank"),
         F.max(value).alias("_first_value"),
-        F.max_by(value, "row_number").alias("_last_value"),
+        last_tie[value].alias("_last_value"),
     )
     whole_group = Window.partitionBy(*groups)
     so_far = whole_group.orderBy(_SLICE)

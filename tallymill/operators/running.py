@@ -29,30 +29,40 @@ def period_trend(
 
 
 def running_history(moments: DataFrame, key: str, time: str, amount: str) -> DataFrame:
-    """Add `position`, the unrounded `running_total` and `previous_time` along each key's moments.
+    """Each key's moments with their `position`, unrounded `running_total` and `previous_time`.
 
-    `moments` has one row per key and second, without nulls. A busy key is not sorted in one task:
-    each of its months is summed up on its own and then continued from the totals of the months
-    before it, so a window covers at most the seconds of a month.
+    `moments` has one row per key and second. A busy key is not sorted in one task: like the pages
+    of a ledger, each of its months starts with a row that brings the earlier months forward. So a
+    window covers at most the seconds of a month.
     """
-    monthly = moments.withColumn("_month", month_start(F.col(time)))
-    months = monthly.groupBy(key, "_month").agg(
-        F.count("*").alias("_moments"),
-        exact_sum(F.col(amount)).alias("_total"),
-        F.max(time).alias("_last_time"),
+    entries = moments.select(
+        key,
+        month_start(F.col(time)).alias("_month"),
+        time,
+        amount,
+        F.lit(1).alias("_moments"),
+        F.lit(False).alias("_brought_forward"),
+    )
+    months = entries.groupBy(key, "_month").agg(
+        F.max(time).alias(time), exact_sum(F.col(amount)).alias(amount), F.count("*").alias("_moments")
     )
     earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = months.select(
+    openings = months.select(
         key,
         "_month",
-        F.coalesce(F.sum("_moments").over(earlier), F.lit(0)).alias("_moments_before"),
-        F.coalesce(exact_sum(F.col("_total"), earlier), F.lit(0.0)).alias("_total_before"),
-        F.max("_last_time").over(earlier).alias("_time_before"),
-    )
+        F.max(time).over(earlier).alias(time),
+        exact_sum(F.col(amount), earlier).alias(amount),
+        F.sum("_moments").over(earlier).alias("_moments"),
+        F.lit(True).alias("_brought_forward"),
+    ).where(F.col("_moments").isNotNull())
+
     in_month = Window.partitionBy(key, "_month").orderBy(time)
-    return monthly.join(carried, [key, "_month"]).select(
-        *moments.columns,
-        (F.col("_moments_before") + F.row_number().over(in_month)).alias("position"),
-        (F.col("_total_before") + exact_sum(F.col(amount), in_month)).alias("running_total"),
-        F.coalesce(F.lag(time).over(in_month), F.col("_time_before")).alias("previous_time"),
+    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pages = entries.unionByName(openings).withColumns(
+        {
+            "position": F.sum("_moments").over(so_far),
+            "running_total": exact_sum(F.col(amount), so_far),
+            "previous_time": F.lag(time).over(in_month),
+        }
     )
+    return pages.where(~F.col("_brought_forward")).drop("_month", "_moments", "_brought_forward")

@@ -1,5 +1,5 @@
 """Sales and shipping reports over the order extract.
 
-Unless a function says otherwise, `orders` is the result of `dimensions.typed_orders`. Repeated rows all
-count, text compares exactly, and null is a group of its own.
+`orders` is the result of `dimensions.typed_orders`; reports that use no times also take the raw
+extract. Repeated rows all count, text compares exactly, and null is a group of its own.
 """

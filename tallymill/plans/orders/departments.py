@@ -61,6 +61,13 @@ def daily_product_lists(orders: DataFrame) -> DataFrame:
     return all_values(dated, ["department", "order_date"], "product", "all_orders_products")
 
 
+def daily_product_counts(orders: DataFrame) -> DataFrame:
+    """What `daily_product_lists` holds, as one row per product. It has no limit on a day's orders."""
+    sales = orders.where(F.col("product").isNotNull())
+    products = sales.groupBy("department", F.col("order_ts").cast("date").alias("order_date"), "product")
+    return products.agg(F.count("*").alias("order_rows"))
+
+
 def first_and_last_product(orders: DataFrame) -> DataFrame:
     """Per department, its earliest and latest sale, ordered by time, then id, then product."""
     sale = F.struct("order_ts", "order_id", "product")
@@ -73,3 +80,16 @@ def first_and_last_product(orders: DataFrame) -> DataFrame:
         F.col("last.product").alias("last_product_seen"),
         utc_instant(F.col("last.order_ts")).alias("last_order_ts"),
     )
+
+
+def overview(orders: DataFrame) -> DataFrame:
+    """All the figures about a department in one row, highest revenue first."""
+    further = [
+        approx_customers(orders).drop("total_orders"),
+        first_and_last_product(orders).drop("first_order_ts", "last_order_ts"),
+        product_catalogue(orders),
+    ]
+    report = kpis(orders)
+    for figures in further:
+        report = join_groups(report, figures, ["department"], "left")
+    return report.orderBy(F.desc_nulls_last("total_revenue"))

@@ -21,8 +21,12 @@ EXTRACT_DATE = dt.date(2025, 1, 1)
 RUN_MOMENT = dt.datetime(2025, 1, 31, 6, 30, 45, tzinfo=dt.UTC)
 
 
+def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "raw_orders")
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.typed_orders(load_table(spark, data_dir, "raw_orders"))
+    return dimensions.typed_orders(_raw_orders(spark, data_dir))
 
 
 def orders_time_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +63,22 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's orders, customers, products, revenue and spread of order values."""
-    return departments.kpis(_orders(spark, data_dir))
+    return departments.kpis(_raw_orders(spark, data_dir))
+
+
+def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's KPIs, estimated customers, first and last product and catalogue in one row."""
+    return departments.overview(_orders(spark, data_dir))
 
 
 def department_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's estimated number of different customers."""
-    return departments.approx_customers(_orders(spark, data_dir))
+    return departments.approx_customers(_raw_orders(spark, data_dir))
 
 
 def department_product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different products that each department has sold."""
-    return departments.product_catalogue(_orders(spark, data_dir))
+    return departments.product_catalogue(_raw_orders(spark, data_dir))
 
 
 def department_daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +86,11 @@ def department_daily_product_lists(spark: SparkSession, data_dir: str) -> DataFr
     return departments.daily_product_lists(_orders(spark, data_dir))
 
 
+def department_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each department sold each product, day by day."""
+    return departments.daily_product_counts(_orders(spark, data_dir))
+
+
 def department_first_last_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last product that each department sold."""
     return departments.first_and_last_product(_orders(spark, data_dir))
@@ -84,7 +98,7 @@ def department_first_last_product(spark: SparkSession, data_dir: str) -> DataFra
 
 def order_amount_clipping(spark: SparkSession, data_dir: str, deviations: float = 4.0) -> DataFrame:
     """Each department's typical order value, once no amount is an outlier any more."""
-    clipped = clip_outliers(_orders(spark, data_dir), "department", "amount", deviations)
+    clipped = clip_outliers(_raw_orders(spark, data_dir), "department", "amount", deviations)
     return clipped.withColumnsRenamed(
         {figure: f"{figure}_amount" for figure in ("mean", "stddev", "min", "max")}
     )
@@ -92,12 +106,12 @@ def order_amount_clipping(spark: SparkSession, data_dir: str, deviations: float
 
 def rep_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales reps ranked by revenue within each department."""
-    return rankings.rank_reps(_orders(spark, data_dir))
+    return rankings.rank_reps(_raw_orders(spark, data_dir))
 
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by revenue within each department."""
-    return rankings.rank_products(_orders(spark, data_dir))
+    return rankings.rank_products(_raw_orders(spark, data_dir))
 
 
 def monthly_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +126,7 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_top_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest orders."""
-    return rankings.largest_orders(_orders(spark, data_dir))
+    return rankings.largest_orders(_raw_orders(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +156,14 @@ def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for the whole extract."""
-    return controls.reconciliation(_orders(spark, data_dir))
+    return controls.reconciliation(_raw_orders(spark, data_dir))
 
 
 def order_repeats_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the extract holds more than once, and how far they inflate revenue."""
-    return controls.repeated_orders(load_table(spark, data_dir, "raw_orders"))
+    return controls.repeated_orders(_raw_orders(spark, data_dir))
 
 
 def run_audit_row(spark: SparkSession, data_dir: str, run_at: dt.datetime = RUN_MOMENT) -> DataFrame:
     """When the order analysis ran and how many rows it read."""
-    return controls.audit_row(load_table(spark, data_dir, "raw_orders"), run_at)
+    return controls.audit_row(_raw_orders(spark, data_dir), run_at)

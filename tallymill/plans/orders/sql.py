@@ -100,6 +100,13 @@ FROM {_ORDERS}
 GROUP BY 1, 2
 """
 
+DEPARTMENT_DAILY_PRODUCT_COUNTS = f"""
+SELECT department, order_date, product, count(*) AS order_rows
+FROM {_ORDERS}
+WHERE product IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 DEPARTMENT_FIRST_LAST_PRODUCT = f"""
 SELECT department,
        arg_min(product, place) AS first_product_seen, min(order_ts) AS first_order_ts,

@@ -7,6 +7,7 @@ from tallymill.functions.money import exact_sum, money_sum
 from tallymill.operators.delimited import invalid_lines, valid_records
 from tallymill.operators.ranking import top_ranks
 from tallymill.sources.schemas import TRANSACTIONS
+from tallymill.storage import cut_lineage
 
 
 def parse_transactions(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -72,4 +73,4 @@ def best_sellers(transactions: DataFrame, k: int = 3) -> DataFrame:
     products = transactions.groupBy("category", "product_id").agg(
         F.sum("quantity").alias("units"), money_sum(_line_total()).alias("revenue")
     )
-    return top_ranks(products, ["category"], "revenue", k, "revenue_rank")
+    return top_ranks(cut_lineage(products), ["category"], "revenue", k, "revenue_rank")

@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.text import CSV_QUOTING, text_schema
 from tallymill.operators.columns import parse_columns
 from tallymill.operators.profiling import column_types
+from tallymill.storage import cut_lineage
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
@@ -128,6 +129,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files like `read_lines`, with `line_no` from 1 in each file.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the numbers are
+    then raised by the lines of the blocks before.
+    """
+    lines = cut_lineage(
+        spark.read.text(str(path)).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    return lines.join(shifts, ["file_name", "block"]).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
@@ -135,5 +160,6 @@ def stream_files(
 
     `maxBytesPerTrigger` or `maxFilesPerTrigger` in `options` cut a backlog into several batches.
     """
-    options = _format_options(file_format, options)
+    # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
+    options = {"maxFileAge": "36500d", **_format_options(file_format, options)}
     return spark.readStream.load(str(path), file_format, schema, **options)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources.tables import stream_table
 from tallymill.storage import new_work_folder
 from tallymill.streaming import jobs
+from tallymill.streaming.sinks import await_all
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +45,5 @@ def stream_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions typed as their lines arrive, resent ones stored once and bad lines set aside."""
     lines = stream_table(spark, data_dir, "transaction_lines")
     typed, rejected = jobs.ingest_transactions(lines, new_work_folder(spark, "transaction-feed"))
-    rejected.query.awaitTermination()
+    await_all([typed, rejected])
     return typed.result()

@@ -36,6 +36,17 @@ class StoredStream:
         return self.table.read()
 
 
+def await_all(streams: Sequence[StoredStream]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = [stream.query for stream in streams]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def upsert_stream(
     rows: DataFrame, output: str, keys: Sequence[str], every: str | None = None
 ) -> StoredStream:

@@ -31,6 +31,7 @@ def test_only_estimates_models_and_iterations_lack_sql():
         "case_hotspots",
         "customer_segments",
         "department_approx_customers",
+        "department_overview",
         "late_delivery_model",
         "order_amount_clipping",
         "revenue_forecast",
