@@ -53,7 +53,10 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     cells = cut_lineage(cells.select("features", "weight"))
     if cells.isEmpty():
         return [[0.0] * len(_AXES)]
-    k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="weight")
+    # The block solver fails if there are fewer than k different points.
+    k_means = KMeans(
+        k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="weight", solver="row"
+    )
     return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]
 
 
