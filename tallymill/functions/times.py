@@ -7,12 +7,24 @@ computed, so that no date or hour depends on the time zone of the session.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# The length of `yyyy-MM-dd HH:mm:ss`, and the separators that fix the width of all its fields.
+_TIME_LENGTH = 19
+_SEPARATORS = {5: b"-", 11: b" ", 17: b":"}
 
 
 def parse_time(text: Column) -> Column:
-    """The clock time of a real moment written exactly `yyyy-MM-dd HH:mm:ss`, otherwise null."""
-    return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    """The clock time of a real moment written exactly `yyyy-MM-dd HH:mm:ss`, otherwise null.
+
+    The cast checks the digits and the calendar, but also takes short fields, a sign, the year 0,
+    padding, fractions and zones. Looking at a few bytes rules those out at a fraction of the cost
+    of a regular expression.
+    """
+    raw = text.cast("binary")
+    exact = (F.octet_length(text) == _TIME_LENGTH) & (text >= "0001")
+    for position, separator in _SEPARATORS.items():
+        exact &= F.substring(raw, position, 1) == separator
+    exact &= F.substring(raw, _TIME_LENGTH, 1).between(b"0", b"9")
+    return F.when(exact, text.try_cast("timestamp_ntz"))
 
 
 def utc_instant(clock_time: Column) -> Column:

@@ -1,10 +1,12 @@
 """The shared column expressions. Corrupt values are made up for the tests."""
 
+import contextlib
 import csv
 import datetime as dt
 import decimal
 import io
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -38,6 +40,25 @@ def test_only_real_moments_in_the_exact_layout_are_times(evaluate, configure, an
     assert evaluate(parse_time, BAD_TIMES) == [None] * len(BAD_TIMES)
 
 
+def test_no_near_miss_of_the_layout_passes_for_a_time(evaluate):
+    def exactly(text: str) -> dt.datetime | None:
+        with contextlib.suppress(ValueError):
+            moment = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return moment if str(moment) == text else None
+        return None
+
+    chance, texts = random.Random(8), set()
+    for start in ["2024-3-1 1:0:0", "2024-03-01 1:0:0", "2024-03-01 10:00:0", "2024-03-01 10:00:00"]:
+        for _ in range(30_000):
+            gap = chance.randrange(2 * len(start))
+            characters = list(start[:gap] + start[gap + 1 :])
+            while len(characters) < 19:
+                characters.insert(chance.randrange(len(characters) + 1), chance.choice("019 \t-+:.TZ"))
+            texts.add("".join(characters))
+    texts = sorted(texts | {"2024-3-1 1:0:0+1:00", "  2024-3-1 10:00:00", "2024-03-01 10:00:\u0663"})
+    assert evaluate(parse_time, texts) == [exactly(text) for text in texts]
+
+
 def test_times_are_utc_even_in_an_hour_that_the_session_zone_skips(evaluate):
     texts = ["2024-03-10 02:30:00", "2024-02-29 23:59:59", "1969-12-31 23:59:59", "0001-01-01 00:00:00"]
     expected = [dt.datetime.fromisoformat(text) for text in texts]
