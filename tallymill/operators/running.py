@@ -28,23 +28,32 @@ def period_trend(
     return trend.withColumn("change", round_money(F.col(amount) - F.col("previous_amount")))
 
 
-def running_history(moments: DataFrame, key: str, time: str, amount: str) -> DataFrame:
+def running_history(
+    moments: DataFrame, key: str, time: str, amount: str, hot_keys: Sequence
+) -> DataFrame:
     """Each key's moments with their `position`, unrounded `running_total` and `previous_time`.
 
-    `moments` has one row per key and second. A busy key is not sorted in one task: like the pages
-    of a ledger, each of its months starts with a row that brings the earlier months forward. So a
-    window covers at most the seconds of a month.
+    `moments` has one row per key and second. None of the `hot_keys` is sorted in one task: like the
+    pages of a ledger, each of its months starts with a row that brings the earlier months forward,
+    so its windows cover at most the seconds of a month. Which keys are named changes no result.
     """
+    is_hot = F.col(key).isin(list(hot_keys))
     entries = moments.select(
         key,
-        month_start(F.col(time)).alias("_month"),
+        F.when(is_hot, month_start(F.col(time))).alias("_month"),
         time,
         amount,
         F.lit(1).alias("_moments"),
         F.lit(False).alias("_brought_forward"),
     )
-    months = entries.groupBy(key, "_month").agg(
-        F.max(time).alias(time), exact_sum(F.col(amount)).alias(amount), F.count("*").alias("_moments")
+    months = (
+        entries.where(is_hot)
+        .groupBy(key, "_month")
+        .agg(
+            F.max(time).alias(time),
+            exact_sum(F.col(amount)).alias(amount),
+            F.count("*").alias("_moments"),
+        )
     )
     earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
     openings = months.select(

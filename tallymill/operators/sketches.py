@@ -61,3 +61,12 @@ def frequent_items(rows: DataFrame, value: str, min_share: float, max_error: flo
     return top.where(F.col("count") / F.col("total") >= min_share).select(
         F.col("item").alias(value), F.col("count").alias("estimate"), "total"
     )
+
+
+def hot_values(rows: DataFrame, value: str, min_share: float = 0.001, min_rows: int = 100_000) -> list:
+    """The values with too many rows for one task: `min_share` of all, and at least `min_rows`.
+
+    None is missed, and the list is never longer than 2 / `min_share`.
+    """
+    frequent = frequent_items(rows, value, min_share, max_error=min_share / 2)
+    return [row[value] for row in frequent.where(F.col("estimate") >= min_rows).collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import month_start, utc_instant
 from tallymill.operators.running import running_history
-from tallymill.operators.sketches import rolling_distinct
+from tallymill.operators.sketches import hot_values, rolling_distinct
 from tallymill.plans.orders.dimensions import dated_orders
 
 
@@ -24,7 +24,8 @@ def running_spend(orders: DataFrame) -> DataFrame:
     visits = _customer_orders(orders).groupBy("customer_id", "order_ts")
     spend = visits.agg(F.zeroifnull(exact_sum(F.col("amount"))).alias("spend"))
     gap = F.datediff(F.col("order_ts").cast("date"), F.col("previous_time").cast("date"))
-    return running_history(spend, "customer_id", "order_ts", "spend").select(
+    busiest = hot_values(orders, "customer_id")
+    return running_history(spend, "customer_id", "order_ts", "spend", busiest).select(
         "customer_id",
         utc_instant(F.col("order_ts")).alias("order_ts"),
         F.col("position").alias("visit_no"),

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.sketches import frequent_items
+from tallymill.operators.sketches import frequent_items, hot_values
 from tallymill.plans.orders import queries as orders
 from tallymill.plans.orders.sql import typed_orders_sql
 from tallymill.plans.words import queries as words
@@ -100,6 +100,13 @@ def test_frequent_items_among_far_more_values_than_a_sketch_tracks(spark):
     assert_frequent(rows_of(frequent_items(rows, "item", 0.008, 0.003)), exact, 0.008, 0.003)
 
 
+def test_a_value_is_hot_by_its_share_and_its_number_of_rows(spark):
+    number = F.col("id")
+    rows = spark.range(90_000).select(F.when(number % 3 == 0, -1).otherwise(number).alias("key"))
+    assert hot_values(rows, "key", min_rows=1) == [-1]
+    assert hot_values(rows, "key", min_rows=31_000) == []
+
+
 def test_frequent_items_need_an_error_below_the_share(spark):
     with pytest.raises(ValueError):
         frequent_items(spark.range(1), "id", min_share=0.01, max_error=0.01)

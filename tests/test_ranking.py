@@ -58,7 +58,8 @@ def test_equal_counts_share_a_rank_and_leave_a_gap(frame):
     assert_same_rows(rank_counts(counts, "n", "place"), expected)
 
 
-def test_running_history_continues_across_months_and_gaps(frame):
+@pytest.mark.parametrize("hot_keys", [[], ["hot", "absent"], ["hot", *(f"k{n}" for n in range(40))]])
+def test_running_history_continues_across_months_and_gaps(frame, hot_keys):
     chance = random.Random(4)
     start = dt.datetime(2023, 11, 30, 23, 59, 59)
     moments = {
@@ -73,7 +74,7 @@ def test_running_history_continues_across_months_and_gaps(frame):
     expected = rows.select(
         "*", F.count("*").over(by_time), F.sum("amount").over(by_time), F.lag("time").over(by_time)
     )
-    assert_same_rows(running_history(rows, "key", "time", "amount"), expected)
+    assert_same_rows(running_history(rows, "key", "time", "amount", hot_keys), expected)
 
 
 @pytest.mark.parametrize(("step_days", "last"), [(None, (0.1, 0.1)), (7, (None, None))])
