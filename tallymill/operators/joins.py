@@ -1,6 +1,7 @@
 """Joining reports on grouping keys, where null is a group like any other."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +15,8 @@ def join_groups(
     same_group = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), same_group, how)
     return joined.drop(*right_names.values())
+
+
+def join_figures(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The groups of the first report, with the columns that the other reports have for them."""
+    return reduce(lambda left, right: join_groups(left, right, keys, "left"), reports)

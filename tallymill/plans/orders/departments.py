@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import utc_instant
-from tallymill.operators.joins import join_groups
+from tallymill.operators.joins import join_figures
 from tallymill.operators.lists import all_values, distinct_values
 from tallymill.plans.orders.dimensions import dated_orders
 
@@ -30,16 +30,16 @@ def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
         F.round(F.var_samp(amount), 2).alias("variance_order_value"),
         F.round(skewness, 4).alias("skewness_amount"),
     )
-    # Apart from the moments, or every different customer would be shuffled with a copy of them.
-    distinct = orders.groupBy(by).agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product").alias("unique_products"),
-        F.sum_distinct(amount).alias("revenue_distinct_amounts"),
-    )
+    # Several distinct counts in one aggregate would copy every row for each, moments and all.
+    customers = orders.groupBy(by).agg(F.count_distinct("customer_id").alias("unique_customers"))
+    products = orders.groupBy(by).agg(F.count_distinct("product").alias("unique_products"))
+    prices = orders.select(by, amount).distinct().groupBy(by)
+    once_each = prices.agg(exact_sum(amount).alias("revenue_distinct_amounts"))
+
+    report = join_figures([moments, customers, products, once_each], [by])
     counts = [by, "total_orders", "unique_customers", "unique_products"]
-    amounts = [name for name in moments.columns if name not in counts]
-    report = join_groups(moments, distinct, [by]).select(*counts, *amounts, "revenue_distinct_amounts")
-    return report.orderBy(F.desc_nulls_last("total_revenue"))
+    amounts = [name for name in report.columns if name not in counts]
+    return report.select(*counts, *amounts).orderBy(F.desc_nulls_last("total_revenue"))
 
 
 def approx_customers(orders: DataFrame, relative_error: float = 0.05) -> DataFrame:
@@ -84,12 +84,10 @@ def first_and_last_product(orders: DataFrame) -> DataFrame:
 
 def overview(orders: DataFrame) -> DataFrame:
     """All the figures about a department in one row, highest revenue first."""
-    further = [
+    figures = [
+        kpis(orders),
         approx_customers(orders).drop("total_orders"),
         first_and_last_product(orders).drop("first_order_ts", "last_order_ts"),
         product_catalogue(orders),
     ]
-    report = kpis(orders)
-    for figures in further:
-        report = join_groups(report, figures, ["department"], "left")
-    return report.orderBy(F.desc_nulls_last("total_revenue"))
+    return join_figures(figures, ["department"]).orderBy(F.desc_nulls_last("total_revenue"))
