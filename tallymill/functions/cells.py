@@ -14,6 +14,14 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
+# The spellings that are too short to overflow, and so are known to fit without trying a cast.
+SURE_SPELLINGS = {
+    "int": r"[+-]?[01]?\d{1,9}+",
+    "bigint": r"[+-]?[0-8]?\d{1,18}+",
+    "double": r"[+-]?\d{1,99}+\.?+\d*+",
+    "boolean": _SPELLINGS["boolean"],
+}
+
 
 def parse_cell(text: Column, data_type: str, padded: bool = True) -> Column:
     """`text` as an `int`, `bigint`, finite `double`, `boolean` or `string`; null if it is none.
@@ -40,12 +48,14 @@ def narrowest_type(text: Column) -> Column:
     as_int, as_bigint, as_double, as_boolean = 1, 2, 4, 8
     as_any_number = as_int | as_bigint | as_double
     whole = parse_cell(text, "bigint", padded=False)
-    is_boolean = parse_cell(text, "boolean", padded=False).isNotNull()
+    is_boolean = (F.octet_length(text) <= len("false")) & _is_surely(text, "boolean")
     fits = (
         F.when(text.isNull(), None)
-        # Nine digits always fit, which spares the commonest numbers a cast.
-        .when(text.rlike(r"\A[+-]?\d{1,9}\z"), as_any_number)
-        .when(parse_cell(text, "double", padded=False).isNull(), is_boolean.cast("int") * as_boolean)
+        # Signs, points and digits all sort before the letters.
+        .when(text >= "A", is_boolean.cast("int") * as_boolean)
+        .when(_is_surely(text, "int"), as_any_number)
+        .when(text.contains(".") & _is_surely(text, "double"), as_double)
+        .when(parse_cell(text, "double", padded=False).isNull(), 0)
         .when(whole.isNull(), as_double)
         .when(whole.between(-(2**31), 2**31 - 1), as_any_number)
         .otherwise(as_bigint | as_double)
@@ -58,3 +68,7 @@ def narrowest_type(text: Column) -> Column:
         .when(all_fit.bitwiseAND(as_boolean) > 0, "boolean")
         .otherwise("string")
     )
+
+
+def _is_surely(text: Column, data_type: str) -> Column:
+    return text.rlike(rf"\A{SURE_SPELLINGS[data_type]}\z")

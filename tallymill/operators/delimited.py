@@ -1,52 +1,72 @@
-"""Typing lines of separator-joined fields that follow no quoting rules."""
+"""Typing lines of separator-joined fields that follow no quoting rules.
+
+Fields are taken by position and further ones are ignored. Numbers may have white space around them.
+"""
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallymill.functions.cells import parse_cell
-from tallymill.functions.names import column_named
+from tallymill.functions.cells import SURE_SPELLINGS, parse_cell
 from tallymill.operators.columns import compute_once
 
 TOO_FEW_FIELDS = "too_few_fields"
 
 
-def check_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
-    """Add the fields of `schema`, `field_count` and `reason` to rows with a `line` column.
-
-    Fields are taken by position and further ones are ignored. `reason` is null for a valid line,
-    `too_few_fields` for a short one, and otherwise names the leftmost field that doesn't fit.
-    """
-    pieces = F.split(F.coalesce("line", F.lit("")), re.escape(separator))
+def valid_records(
+    lines: DataFrame, schema: StructType, separator: str = ",", strict: bool = False
+) -> DataFrame:
+    """Each valid `line` as a row of `schema`. Invalid ones are left out, or fail the job if `strict`."""
+    pieces = _split(separator)
+    reason = _first_fault(pieces, schema)
+    valid = _surely_valid(schema, separator) | reason.isNull()
+    if strict:
+        message = F.format_string("invalid line (%s): %s", reason, "line")
+        valid = F.when(valid, True).otherwise(F.raise_error(message))
     fields = [
-        parse_cell(F.get("_pieces", position), field.dataType.simpleString()).alias(field.name)
+        F.get("pieces", position).try_cast(field.dataType).alias(field.name)
         for position, field in enumerate(schema)
     ]
-    typed = lines.withColumn("_pieces", pieces).select(
-        *lines.columns, F.size("_pieces").alias("field_count"), *fields
+    return compute_once(lines.where(valid).select(pieces.alias("pieces")), "pieces").select(*fields)
+
+
+def invalid_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
+    """The rows that `valid_records` leaves out, unchanged, with their `field_count` and a `reason`.
+
+    The reason is `too_few_fields` or the name of the leftmost field that doesn't fit.
+    """
+    doubtful = lines.where(~_surely_valid(schema, separator)).withColumn("_pieces", _split(separator))
+    checked = compute_once(doubtful, "_pieces").withColumns(
+        {"field_count": F.size("_pieces"), "reason": _first_fault(F.col("_pieces"), schema)}
     )
-    fallible = [field.name for field in schema if field.dataType != StringType()]
-    reason = F.when(F.col("field_count") < len(schema), TOO_FEW_FIELDS)
-    for name in fallible:
-        reason = reason.when(column_named(name).isNull(), name)
-    return compute_once(typed, "field_count", *fallible).withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).drop("_pieces")
 
 
-def valid_records(
-    lines: DataFrame, schema: StructType, separator: str = ",", strict: bool = False
-) -> DataFrame:
-    """The valid lines as rows of `schema`. Invalid ones are left out, or fail the job if `strict`."""
-    keep = F.col("reason").isNull()
-    if strict:
-        message = F.format_string("invalid line (%s): %s", "reason", "line")
-        keep = F.when(keep, True).otherwise(F.raise_error(message))
-    checked = check_lines(lines, schema, separator)
-    return checked.where(keep).select(*[column_named(name) for name in schema.names])
+def _line() -> Column:
+    return F.coalesce("line", F.lit(""))
 
 
-def invalid_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
-    """The rows that `valid_records` leaves out, unchanged, with `field_count` and `reason`."""
-    checked = check_lines(lines, schema, separator)
-    return checked.where(F.col("reason").isNotNull()).select(*lines.columns, "field_count", "reason")
+def _split(separator: str) -> Column:
+    if not re.fullmatch(r"[^\w.+-]", separator):
+        raise ValueError("the separator must be one character that can't be part of a number or word")
+    return F.split(_line(), re.escape(separator))
+
+
+def _surely_valid(schema: StructType, separator: str) -> Column:
+    """One pattern that accepts the usual lines, so that only the rest are checked field by field."""
+    between = re.escape(separator)
+    fields = [
+        SURE_SPELLINGS.get(field.dataType.simpleString(), f"[^{between}]*+") for field in schema
+    ]
+    return _line().rlike(rf"\A{between.join(fields)}(?:{between}|\z)")
+
+
+def _first_fault(pieces: Column, schema: StructType) -> Column:
+    fault = F.when(F.size(pieces) < len(schema), TOO_FEW_FIELDS)
+    for position, field in enumerate(schema):
+        if field.dataType != StringType():
+            value = parse_cell(F.get(pieces, position), field.dataType.simpleString())
+            fault = fault.when(value.isNull(), field.name)
+    return fault

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallymill.functions.cells import parse_cell
+from tallymill.functions.cells import SURE_SPELLINGS, parse_cell
 from tallymill.functions.text import csv_cell_count, csv_cells, is_blank
 from tallymill.operators.columns import compute_once, parse_columns
 from tallymill.sources.schemas import ZIPCODES
@@ -28,7 +28,8 @@ def malformed_lines(lines: DataFrame, schema: StructType = ZIPCODES) -> DataFram
             cell = F.col("cells")[field.name]
             typed = parse_cell(cell, field.dataType.simpleString(), padded=False)
             misfits.append(F.when(cell.isNotNull() & typed.isNull(), field.name))
-    checked = _with_cells(lines, schema).select(
+    doubtful = lines.where(~F.col("line").rlike(_sound_line_pattern(schema)))
+    checked = _with_cells(doubtful, schema).select(
         *lines.columns,
         csv_cell_count(F.col("line")).alias("cell_count"),
         F.array(*misfits).alias("bad_columns"),
@@ -38,6 +39,13 @@ def malformed_lines(lines: DataFrame, schema: StructType = ZIPCODES) -> DataFram
     return checked.where((F.col("cell_count") != len(schema)) | (F.size("bad_columns") > 0))
 
 
+def _sound_line_pattern(schema: StructType) -> str:
+    """Accepts the usual lines, which then needn't be cut into cells."""
+    any_text = r'(?:"[^"]*+")++|[^",]++'
+    cells = [SURE_SPELLINGS.get(field.dataType.simpleString(), any_text) for field in schema]
+    return r"\A" + ",".join(f"(?:{cell})?+" for cell in cells) + r"\z"
+
+
 def state_summary(records: DataFrame) -> DataFrame:
     """Per state: its records, different codes, retired records, population and wages."""
     return records.groupBy("state").agg(

@@ -50,6 +50,21 @@ def test_lines_are_either_typed_or_rejected_with_the_leftmost_fault(frame):
     )
 
 
+def test_numbers_at_the_limits_of_their_type_are_valid_and_those_beyond_are_not(frame):
+    schema = StructType.fromDDL("small int, large bigint, flag boolean")
+    fitting = [(2 * 10**9 - 1, 9 * 10**18 - 1), (2**31 - 1, 2**63 - 1), (-(2**31), -(2**63)), (0, 1)]
+    beyond = [(2**31, 0), (0, 2**63), (-(2**31) - 1, 0), (0, 10**19)]
+    lines = frame("line string", [(f"{small}\t{large}\tTrue",) for small, large in fitting + beyond])
+    assert_same_rows(valid_records(lines, schema, "\t"), [(*pair, True) for pair in fitting])
+    assert_same_rows(invalid_lines(lines, schema, "\t").select("reason"), [("small",), ("large",)] * 2)
+
+
+@pytest.mark.parametrize("separator", ["", ".", "-", "e", "::"])
+def test_an_ambiguous_separator_is_refused(frame, separator):
+    with pytest.raises(ValueError, match="separator"):
+        valid_records(frame("line string", []), StructType.fromDDL("id int"), separator)
+
+
 def test_strict_parsing_fails_on_an_invalid_line_even_if_it_is_only_counted(frame):
     schema = StructType.fromDDL("id int, name string")
     assert rows_of(valid_records(frame("line string", [("1,a",)]), schema, strict=True)) == [(1, "a")]
