@@ -231,5 +231,5 @@ def _parser() -> ArgumentParser:
     command.add_argument("source")
     command.add_argument("output")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.add_argument("--batch", type=int, default=64 * 2**30, help="most bytes read per batch")
+    command.add_argument("--batch", type=int, default=files.BATCH_BYTES, help="most bytes read per batch")
     return parser

@@ -29,8 +29,7 @@ def parse_time(text: Column) -> Column:
 
 def utc_instant(clock_time: Column) -> Column:
     """The `timestamp`, in whole seconds, at which a UTC clock shows `clock_time`."""
-    since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("bigint"))
+    return F.timestamp_seconds(F.unix_timestamp(clock_time))
 
 
 def month_start(time: Column) -> Column:

@@ -13,6 +13,7 @@ from tallymill.operators.versions import latest_per_key
 from tallymill.plans.orders.dimensions import dated_orders, typed_orders
 from tallymill.sources.journal import STEP, Journal, KeyedTable
 from tallymill.sources.schemas import BOOLEAN, DATE, DOUBLE, ORDER_UPDATES, RAW_ORDERS, record
+from tallymill.storage import work_table
 
 VERSION = ("changed_at", "update_id")
 
@@ -106,20 +107,13 @@ class DailyTrend:
             self._editions.write(_restated(unchanged), 0)
 
     def refresh(self, raw_orders: DataFrame, updates: DataFrame) -> None:
-        """Restate the days that `updates`, all updates since the extract, take from or add to.
-
-        Only the extract's rows of updated orders are summed again. Their amounts leave the stored
-        days, and those of the latest versions enter.
-        """
+        """Restate the days that `updates`, all updates since the extract, take from or add to."""
         editions = self._editions.steps()
         if not editions:
             raise ValueError("create the daily trend before refreshing it")
         stored = self._editions.read_steps(editions[-1:]).where("in_extract")
-        replaced = raw_orders.join(updates.select("order_id").distinct(), "order_id", "left_semi")
-        leaving = _dated_amounts(replaced).withColumn("amount", -F.col("amount"))
-        entering = _dated_amounts(_latest_versions(updates, "order_ts", "amount"))
         entries = stored.select("order_date", "in_extract", "unrounded_before").unionByName(
-            leaving.union(entering), allowMissingColumns=True
+            revenue_moves(raw_orders, updates), allowMissingColumns=True
         )
         self._editions.write(_restated(entries), editions[-1] + 1)
 
@@ -129,6 +123,17 @@ class DailyTrend:
         return latest.drop(STEP, "in_extract", "unrounded_before")
 
 
+def revenue_moves(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each `amount` that the updates take from an `order_date`, as a negative one, or add to it.
+
+    The extract's rows of updated orders leave their days, and the latest versions enter theirs.
+    """
+    latest = work_table(_latest_versions(updates, "order_ts", "amount"), "latest-versions")
+    replaced = raw_orders.join(latest.select("order_id"), "order_id", "left_semi")
+    leaving = _dated_amounts(replaced).withColumn("amount", -F.col("amount"))
+    return leaving.union(_dated_amounts(latest))
+
+
 def _dated_amounts(raw_orders: DataFrame) -> DataFrame:
     return dated_orders(typed_orders(raw_orders)).select("order_date", "amount")
 

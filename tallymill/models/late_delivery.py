@@ -17,8 +17,7 @@ from tallymill.functions.times import utc_instant
 from tallymill.operators.joins import join_groups
 from tallymill.plans.orders.dimensions import dated_orders
 from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels, with_sla
-from tallymill.sources.files import store
-from tallymill.storage import cut_lineage, new_work_folder
+from tallymill.storage import cut_lineage, work_table
 
 _WEEKDAYS, _MONTHS = 7, 12
 # Every department is given this many imaginary orders that are late at the overall rate.
@@ -67,8 +66,7 @@ def train(orders: DataFrame, levels: ServiceLevels = STANDARD_LEVELS) -> LateDel
     overall = counts.agg((late + 0.5) / (delivered + 1)).first()[0]
     share = (late + _PRIOR_ORDERS * overall) / (delivered + _PRIOR_ORDERS)
     departments = counts.groupBy("department").agg(F.log(share / (1 - share)).alias("log_odds"))
-    # Once stored its size is known, and Spark broadcasts it for scoring if it is small.
-    departments = store(departments, new_work_folder(orders.sparkSession, "department-risk"))
+    departments = work_table(departments, "department-risk")
 
     model = LateDeliveryModel(float(np.log(overall / (1 - overall))), departments)
     effects = np.zeros(_WEEKDAYS + _MONTHS)

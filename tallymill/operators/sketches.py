@@ -1,10 +1,13 @@
 """Estimates from fixed-size sketches, which spare the shuffle of every different value."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.partitions import bundle
+
 # 2**12 registers give distinct counts a relative standard error of 1.6%.
 _LOG2_REGISTERS = 12
 # A frequent-items sketch that tracks m items overcounts by less than this many N / m.
@@ -20,8 +23,9 @@ def rolling_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataF
     """
     # Sketches skip empty text, but not its hash.
     item = F.when(F.col(value).isNotNull(), F.xxhash64(value))
-    daily = rows.groupBy(date).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg(item, _LOG2_REGISTERS).alias("sketch")
+    items = bundle(rows.select(date, item.alias("item")))
+    daily = items.groupBy(date).agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("item", _LOG2_REGISTERS).alias("sketch")
     )
     so_far = Window.orderBy(F.unix_date(date))
     recent = so_far.rangeBetween(1 - days, Window.currentRow)
@@ -34,6 +38,20 @@ def rolling_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataF
     )
 
 
+def percentiles(
+    rows: DataFrame, group: str, value: str, shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per group: the `count` of non-null values and the list of their `percentiles` at `shares`.
+
+    Each is an observed value whose position is off by at most `rank_error` of the count.
+    """
+    groups = bundle(rows.select(group, value)).groupBy(group)
+    return groups.agg(
+        F.count(value).alias("count"),
+        F.percentile_approx(value, list(shares), round(1 / rank_error)).alias("percentiles"),
+    )
+
+
 def frequent_items(rows: DataFrame, value: str, min_share: float, max_error: float) -> DataFrame:
     """The frequent non-null values with their `estimate` of occurrences and the exact `total`.
 
@@ -45,10 +63,8 @@ def frequent_items(rows: DataFrame, value: str, min_share: float, max_error: flo
         raise ValueError("expected 0 < max_error < min_share <= 1")
     tracked = math.ceil(_OVERCOUNT / max_error)
     most_frequent = min(tracked, math.ceil(1 / (min_share - max_error)))
-    items = rows.where(F.col(value).isNotNull()).select(
-        F.col(value).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-    )
-    partial = items.groupBy("merge_group").agg(
+    items = bundle(rows.where(F.col(value).isNotNull()).select(F.col(value).alias("item")))
+    partial = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import month_start, next_sunday
 from tallymill.operators.columns import compute_once
+from tallymill.operators.sketches import percentiles
 from tallymill.plans.orders.dimensions import TIME_COLUMNS, dated_orders
 
 
@@ -125,13 +126,9 @@ def delivery_percentiles(
     """
     seconds = (F.col("delivered_ts") - F.col("order_ts")).cast("bigint")
     shares = [percent / 100 for percent in percents]
-    summary = (
-        orders.select("department", seconds.alias("seconds"))
-        .groupBy("department")
-        .agg(
-            F.count("seconds").alias("delivered"),
-            F.percentile_approx("seconds", shares, round(1 / rank_error)).alias("found"),
-        )
+    found = percentiles(orders.withColumn("seconds", seconds), "department", "seconds", shares, rank_error)
+    return found.where(F.col("count") > 0).select(
+        "department",
+        F.col("count").alias("delivered"),
+        *[F.col("percentiles")[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)],
     )
-    named = [F.col("found")[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)]
-    return summary.where(F.col("delivered") > 0).select("department", "delivered", *named)

@@ -1,5 +1,6 @@
 """Parquet, ORC, JSON lines, CSV and plain text files."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,10 +10,14 @@ from pyspark.sql.types import StructType
 from tallymill.functions.text import CSV_QUOTING, text_schema
 from tallymill.operators.columns import parse_columns
 from tallymill.operators.profiling import column_types
-from tallymill.storage import cut_lineage
+from tallymill.storage import cut_lineage, is_read_from
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
+# How much of a backlog a stream takes at a time, and so the most that a restart has to redo.
+BATCH_BYTES = 64 * 2**30
+
+_log = logging.getLogger(__name__)
 
 
 def _format_options(file_format: str, options: dict) -> dict:
@@ -43,6 +48,9 @@ def write_files(
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; choose from {SAVE_MODES}")
+    if mode == "overwrite" and is_read_from(rows, path):
+        raise ValueError(f"cannot overwrite {path}: it holds input that has not been read yet")
+    _log.info("writing %s to %s in mode %s", file_format, path, mode)
     rows.write.save(str(path), file_format, mode, **_format_options(file_format, options))
 
 
@@ -158,8 +166,10 @@ def stream_files(
 ) -> DataFrame:
     """Read the files of a folder as a stream, each once, including those that arrive later.
 
-    `maxBytesPerTrigger` or `maxFilesPerTrigger` in `options` cut a backlog into several batches.
+    A batch takes `BATCH_BYTES`, unless `options` set `maxBytesPerTrigger` or `maxFilesPerTrigger`.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
     # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
     options = {"maxFileAge": "36500d", **_format_options(file_format, options)}
     return spark.readStream.load(str(path), file_format, schema, **options)

@@ -5,16 +5,19 @@ Readers therefore see a step whole or not at all, and a rerun redoes only the un
 must have one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallymill.operators.versions import latest_per_key, replace_by_key
-from tallymill.storage import join_path, matching_paths
+from tallymill.storage import join_path, matching_paths, path_exists
 
 STEP = "step"
 
+_log = logging.getLogger(__name__)
+
 
 class Journal:
     """An append-only table: the rows of all finished `step=N` folders below `path`."""
@@ -27,10 +30,15 @@ class Journal:
         markers = matching_paths(self.spark, join_path(self._folder("*"), "_SUCCESS"))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{STEP}=")) for marker in markers)
 
+    def has(self, step: int) -> bool:
+        """Whether that step is finished. Unlike `steps`, it costs the same however many there are."""
+        return path_exists(self.spark, join_path(self._folder(step), "_SUCCESS"))
+
     def write(self, rows: DataFrame, step: int, partition_by: Sequence[str] = ()) -> None:
         """Store `rows` as a new step, in place of whatever a stopped attempt at it left."""
-        if step in self.steps():
+        if self.has(step):
             raise ValueError(f"step {step} of {self.path} is already finished")
+        _log.info("writing step %d of %s", step, self.path)
         writer = rows.to(self.schema).write.partitionBy(*partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(step), mode="overwrite")
@@ -75,17 +83,23 @@ class KeyedTable:
         """The numbers of the finished steps, ascending."""
         return sorted({*self._snapshots.steps(), *self._changes.steps()})
 
+    def has(self, step: int) -> bool:
+        """Whether that step is finished."""
+        return self._changes.has(step) or self._snapshots.has(step)
+
     def create(self, rows: DataFrame) -> None:
         """Start the table with `rows`, in which keys may repeat. An existing table is left alone."""
         if not self.steps():
             self._snapshots.write(rows, 0)
 
     def write(self, rows: DataFrame, step: int) -> None:
-        """Store `rows`, at most one per key, as a step later than all before it."""
-        if step <= max(self.steps(), default=-1):
+        """Store `rows`, at most one per key, as the step that follows the last finished one."""
+        if self.has(step):
             raise ValueError(f"step {step} is not later than the finished steps")
+        if step > 0 and not self.has(step - 1):
+            raise ValueError(f"step {step} doesn't follow a finished step")
         self._changes.write(rows, step)
-        if len(self._live_steps()[1]) >= self.max_changes:
+        if step > 0 and step % self.max_changes == 0:
             self._snapshots.write(self.read(), step)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,8 @@ deletes files: give that folder a retention rule.
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +17,34 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on any file system that Spark can read."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def is_read_from(rows: DataFrame, path: str) -> bool:
+    """Whether one of the files behind `rows` is at or below `path`."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return False
+    folder = urlsplit(file_system.makeQualified(location).toUri().toString())
+    return any(
+        file[:2] == folder[:2] and PurePosixPath(file.path).is_relative_to(folder.path)
+        for file in map(urlsplit, rows.inputFiles())
+    )
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for `path`; PySpark has no file API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +70,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that every later use sees the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def work_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, to be joined with many rows.
+
+    Spark knows the size of a stored table before it plans the join. If it is small, the other side
+    is never shuffled. Otherwise both sides are, and adaptive execution can split hot keys, which it
+    can't where a side comes straight from an aggregate on the join key.
+    """
+    path = new_work_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,11 +15,13 @@ from tallymill.sources.journal import Journal, KeyedTable
 from tallymill.storage import join_path
 
 # State grows with the number of keys, so it belongs on the executors' disks and not in their heap.
+# Counting its rows would cost a further lookup for each one written.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -69,7 +71,9 @@ def _start(
     rows: DataFrame, table: Journal | KeyedTable, output: str, every: str | None
 ) -> StoredStream:
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.steps():
+        if table.has(batch_id + 1) or (batch_id > 0 and not table.has(batch_id - 1)):
+            raise RuntimeError(f"the table and the checkpoint in {output} don't belong together")
+        if table.has(batch_id):
             # Only running the replayed batch brings the stream's state up to date.
             batch.write.format("noop").mode("overwrite").save()
         else:

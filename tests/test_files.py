@@ -84,6 +84,15 @@ def test_an_existing_folder_is_refused_by_default(frame, tmp_path):
         files.write_files(frame("n int", [(1,)]), tmp_path)
 
 
+def test_an_overwrite_never_destroys_its_own_input(frame, tmp_path):
+    stored = files.store(frame("n int", [(1,)]), tmp_path / "a b%" / "sales 2")
+    for path in (tmp_path / "a b%", tmp_path / "a b%" / "sales 2", f"file://{tmp_path}/"):
+        with pytest.raises(ValueError, match="holds input"):
+            files.write_files(stored, path, mode="overwrite")
+    for _ in range(2):
+        assert rows_of(files.store(stored, tmp_path / "a b%" / "sales", mode="overwrite")) == [(1,)]
+
+
 def test_other_write_errors_are_not_taken_for_a_refusal(frame, tmp_path):
     with pytest.raises(AnalysisException):
         write_unless_refused(frame("a array<int>", [([1],)]), tmp_path / "table", "csv", "error")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -119,3 +120,15 @@ def test_one_failed_stream_stops_the_others(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         await_all([healthy, broken])
     assert not healthy.query.isActive
+
+
+@pytest.mark.parametrize("kept", ["table", "checkpoint"])
+def test_a_stream_refuses_to_resume_from_half_of_its_folder(spark, tmp_path, kept):
+    lines = stream_files(spark, tmp_path / "*.txt", LINES, "csv", maxFilesPerTrigger=1)
+    for name in "ab":
+        (tmp_path / f"{name}.txt").write_text(name)
+    append_stream(lines, tmp_path / "whole").result()
+    shutil.copytree(tmp_path / "whole" / kept, tmp_path / "half" / kept)
+    (tmp_path / "c.txt").write_text("c")
+    with pytest.raises(StreamingQueryException, match="don't belong together"):
+        append_stream(lines, tmp_path / "half").result()
