@@ -4,7 +4,7 @@ import datetime as dt
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallymill.catalog import named_queries
@@ -22,6 +22,7 @@ from tallymill.jobs import (
 from tallymill.plans.cases.reports import STANDARD_FOCUS, Focus
 from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels
 from tallymill.plans.zipcodes.reports import malformed_lines
+from tallymill.session import start_session
 from tallymill.sources import files, schemas
 from tallymill.streaming import jobs as streams
 from tallymill.streaming.sinks import await_all
@@ -42,16 +43,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
-def _spark() -> SparkSession:
-    return SparkSession.builder.appName("tallymill").getOrCreate()
-
-
 def _read(path: str, file_format: str, schema: StructType) -> DataFrame:
     """Files that carry a schema must have the declared one. Text formats are read under it."""
     if file_format in ("parquet", "orc"):
-        return schemas.require_schema(files.read_files(_spark(), path, file_format), schema)
+        return schemas.require_schema(files.read_files(start_session(), path, file_format), schema)
     checked_header = {"header": True, "enforceSchema": False} if file_format == "csv" else {}
-    return files.read_files(_spark(), path, file_format, schema, **checked_header)
+    return files.read_files(start_session(), path, file_format, schema, **checked_header)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -70,29 +67,29 @@ def _list(options: Namespace) -> None:
 
 def _report(options: Namespace) -> None:
     """Compute a named report from a folder of <table>.parquet inputs."""
-    _deliver(named_queries()[options.name](_spark(), options.data_dir), options)
+    _deliver(named_queries()[options.name](start_session(), options.data_dir), options)
 
 
 def _sql(options: Namespace) -> None:
     """Offer stored files to SQL under a name and answer a statement over them."""
-    stored = files.read_files(_spark(), options.path, options.format, header=True)
+    stored = files.read_files(start_session(), options.path, options.format, header=True)
     stored.createOrReplaceTempView(options.view)
-    _deliver(_spark().sql(options.statement), options)
+    _deliver(start_session().sql(options.statement), options)
 
 
 def _word_count(options: Namespace) -> None:
     """Count the words of UTF-8 text files."""
-    _deliver(words.count_words_in_files(_spark(), options.text_files, options.per_file), options)
+    _deliver(words.count_words_in_files(start_session(), options.text_files, options.per_file), options)
 
 
 def _describe_csv(options: Namespace) -> None:
     """Infer the column types of CSV files, with and without a header."""
-    _deliver(files.describe_csv(_spark(), options.csv_files, delimiter=options.delimiter), options)
+    _deliver(files.describe_csv(start_session(), options.csv_files, delimiter=options.delimiter), options)
 
 
 def _check_zipcodes(options: Namespace) -> None:
     """List the lines of postal code files that don't fit the declared schema."""
-    _deliver(malformed_lines(files.read_numbered_lines(_spark(), options.csv_files)), options)
+    _deliver(malformed_lines(files.read_numbered_lines(start_session(), options.csv_files)), options)
 
 
 def _order_analysis(options: Namespace) -> None:
@@ -109,7 +106,7 @@ def _ingest_orders(options: Namespace) -> None:
 
 def _merge_orders(options: Namespace) -> None:
     """Merge updates into the table of current orders, starting it from the extract if it is new."""
-    table = order_updates.OrderTable(_spark(), options.table)
+    table = order_updates.OrderTable(start_session(), options.table)
     table.create(_read(options.raw_orders, options.format, schemas.RAW_ORDERS))
     table.merge(_read(options.updates, options.format, schemas.ORDER_UPDATES))
     _deliver(table.read(), options)
@@ -117,7 +114,7 @@ def _merge_orders(options: Namespace) -> None:
 
 def _append_updates(options: Namespace) -> None:
     """Append new deliveries of order updates to their history."""
-    history = order_updates.UpdateHistory(_spark(), options.table)
+    history = order_updates.UpdateHistory(start_session(), options.table)
     history.append(_read(options.updates, options.format, schemas.ORDER_UPDATES))
     _deliver(history.deliveries(), options)
 
@@ -125,7 +122,7 @@ def _append_updates(options: Namespace) -> None:
 def _refresh_trend(options: Namespace) -> None:
     """Restate the stored daily revenue by all updates since the extract."""
     raw_orders = _read(options.raw_orders, options.format, schemas.RAW_ORDERS)
-    trend = order_updates.DailyTrend(_spark(), options.table)
+    trend = order_updates.DailyTrend(start_session(), options.table)
     trend.create(raw_orders)
     trend.refresh(raw_orders, _read(options.updates, options.format, schemas.ORDER_UPDATES))
     _deliver(trend.read(), options)
@@ -134,12 +131,12 @@ def _refresh_trend(options: Namespace) -> None:
 def _case_analysis(options: Namespace) -> None:
     """Store the five infection case reports from CSV files with a header."""
     focus = Focus(options.province, options.above)
-    cases.run_case_analysis(_spark(), options.csv_files, options.output, focus, options.multiline)
+    cases.run_case_analysis(start_session(), options.csv_files, options.output, focus, options.multiline)
 
 
 def _transactions(options: Namespace) -> None:
     """Store transaction text files as a typed table with its views, and set bad lines aside."""
-    transactions.run_transactions(files.read_lines(_spark(), options.text_files), options.output)
+    transactions.run_transactions(files.read_lines(start_session(), options.text_files), options.output)
 
 
 def _load_clubs(options: Namespace) -> None:
@@ -149,14 +146,14 @@ def _load_clubs(options: Namespace) -> None:
 
 def _combined(options: Namespace) -> None:
     """Run the transaction, club and case jobs in turn."""
-    lines = files.read_lines(_spark(), options.text_files)
+    lines = files.read_lines(start_session(), options.text_files)
     records = _read(options.clubs, options.format, schemas.CLUBS)
     combined.run_combined(lines, records, options.csv_files, options.output, options.multiline).show()
 
 
 def _export_zipcodes(options: Namespace) -> None:
     """Type postal code CSV files and replace the last export."""
-    zipcodes.export_zipcodes(_spark(), options.csv_files, options.output)
+    zipcodes.export_zipcodes(start_session(), options.csv_files, options.output)
 
 
 def _convert_people(options: Namespace) -> None:
@@ -169,7 +166,7 @@ def _stream(options: Namespace) -> None:
     """Keep a stored table current from the files that arrive in a folder."""
     start, schema = _STREAMS[options.name]
     arriving = files.stream_files(
-        _spark(), options.source, schema, options.format, header=True, maxBytesPerTrigger=options.batch
+        start_session(), options.source, schema, options.format, header=True, maxBytesPerTrigger=options.batch
     )
     started = start(arriving, options.output, options.every)
     await_all(started if isinstance(started, tuple) else [started])

@@ -32,6 +32,12 @@ def utc_instant(clock_time: Column) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(clock_time))
 
 
+def utc_clock(instant: Column) -> Column:
+    """What a UTC clock shows at `instant`, in whole seconds. It undoes `utc_instant`."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.unix_seconds(instant).cast("interval second")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of a date or clock time."""
     return F.trunc(time.cast("date"), "month")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.publishing import Tables, publish
-from tallymill.operators.joins import join_figures
+from tallymill.operators.joins import gather_figures
 from tallymill.plans.cases import reports
 from tallymill.sources.files import read_csv_inferred
 
@@ -48,5 +48,5 @@ def place_overview(stored: Tables) -> DataFrame:
     """The stored totals of each place, with its rank if it is among the top and its focus flag."""
     ranks = stored["top_places"].select(*reports.PLACE, "case_rank")
     focused = stored["focus_places"].select(*reports.PLACE, F.lit(True).alias("in_focus"))
-    overview = join_figures([stored["place_totals"], ranks, focused], reports.PLACE)
+    overview = gather_figures([stored["place_totals"], ranks, focused], reports.PLACE)
     return overview.fillna({"in_focus": False})

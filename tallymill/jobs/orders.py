@@ -11,7 +11,7 @@ from tallymill.jobs.publishing import Tables, publish, replace_table, side_by_si
 from tallymill.plans.orders import controls, departments, dimensions, rankings, sla, trends
 from tallymill.sources.schemas import RAW_ORDERS, require_schema
 
-_AUDIT = "run_audit_row"
+_ENRICHED, _AUDIT = "orders_time_dimensions", "run_audit_row"
 _REVENUE_COLUMNS = ("amount", "total_revenue", "rep_revenue", "daily_revenue")
 
 
@@ -35,14 +35,19 @@ def run_order_analysis(
 ) -> Tables:
     """Store the eight order reports and then the audit row, for a run at `run_at` or else now.
 
+    The extract is read and typed once, into the first report. The others read just their columns of
+    that stored table, so they agree even if the extract changes meanwhile.
+
     The audit table is emptied first and filled last. It holds a row only while all reports come
     from one finished run.
     """
-    orders = dimensions.typed_orders(require_schema(raw_orders, RAW_ORDERS))
+    typed = dimensions.typed_orders(require_schema(raw_orders, RAW_ORDERS))
     run_at = controls.run_moment(run_at)
-    audit = controls.audit_row(orders, run_at)
+    replace_table(controls.audit_row(typed, run_at).limit(0), output, _AUDIT)
+    enriched = replace_table(dimensions.with_time_dimensions(typed), output, _ENRICHED)
+
+    orders = dimensions.with_clock_times(enriched.select(*RAW_ORDERS.names))
     reports = {
-        "orders_time_dimensions": dimensions.with_time_dimensions,
         "orders_sla": partial(sla.sla_report, run_date=run_at.date(), levels=levels),
         "orders_sla_breaches": partial(sla.sla_breaches, levels=levels),
         "department_kpis": departments.kpis,
@@ -55,9 +60,8 @@ def run_order_analysis(
     def produce(name: str) -> DataFrame:
         return replace_table(reports[name](orders), output, name)
 
-    replace_table(audit.limit(0), output, _AUDIT)
-    stored = side_by_side(orders.sparkSession, produce, reports)
-    return stored | {_AUDIT: replace_table(audit, output, _AUDIT)}
+    stored = {_ENRICHED: enriched} | side_by_side(orders.sparkSession, produce, reports)
+    return stored | {_AUDIT: replace_table(controls.audit_row(orders, run_at), output, _AUDIT)}
 
 
 def stored_revenue(stored: Tables) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joining reports on grouping keys, where null is a group like any other."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ def join_groups(
     return joined.drop(*right_names.values())
 
 
-def join_figures(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The groups of the first report, with the columns that the other reports have for them."""
-    return reduce(lambda left, right: join_groups(left, right, keys, "left"), reports)
+def gather_figures(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per group, with the columns of all `reports`; null where a report lacks the group.
+
+    Each report has at most one row per group, and columns of its own. However many reports there
+    are, they are stacked and folded in one shuffle.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+    figures = [F.any_value(name, True).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*figures)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import parse_time
 from tallymill.operators.columns import compute_once
+from tallymill.operators.joins import join_groups
 from tallymill.plans.orders.dimensions import TIME_COLUMNS, with_instants
+from tallymill.storage import work_table
 
 
 def reconciliation(orders: DataFrame) -> DataFrame:
@@ -31,10 +33,14 @@ def reconciliation(orders: DataFrame) -> DataFrame:
 def repeated_orders(raw_orders: DataFrame) -> DataFrame:
     """The order ids with several raw rows, their different versions and the revenue counted again.
 
-    Rows are folded by version, then by amount, then by id, so a much repeated id is never gathered.
+    The repeated ids are found from that column alone, and only their rows are compared whole. Those
+    are folded by version, then by amount, then by id, so a much repeated id is never gathered.
     """
-    identified = raw_orders.where(F.col("order_id").isNotNull())
-    versions = identified.groupBy(*raw_orders.columns).agg(F.count("*").alias("copies"))
+    ids = raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
+    repeated_ids = work_table(ids.where(F.col("count") > 1).select("order_id"), "repeated-ids")
+    # The folds would reuse the partitioning of a plain join, which bars Spark from splitting a hot id.
+    repeated = join_groups(raw_orders, repeated_ids, ["order_id"], "left_semi")
+    versions = repeated.groupBy(*raw_orders.columns).agg(F.count("*").alias("copies"))
     amounts = versions.groupBy("order_id", "amount").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("versions")
     )
@@ -44,7 +50,7 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
         exact_sum(F.col("amount") * F.col("copies")).alias("counted"),
         exact_sum(F.col("amount")).alias("once"),
     )
-    return per_order.where(F.col("copies") > 1).select(
+    return per_order.select(
         "order_id",
         "copies",
         "versions",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import utc_instant
-from tallymill.operators.joins import join_figures
+from tallymill.operators.joins import gather_figures
 from tallymill.operators.lists import all_values, distinct_values
 from tallymill.plans.orders.dimensions import dated_orders
 
@@ -36,7 +36,7 @@ def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
     prices = orders.select(by, amount).distinct().groupBy(by)
     once_each = prices.agg(exact_sum(amount).alias("revenue_distinct_amounts"))
 
-    report = join_figures([moments, customers, products, once_each], [by])
+    report = gather_figures([moments, customers, products, once_each], [by])
     counts = [by, "total_orders", "unique_customers", "unique_products"]
     amounts = [name for name in report.columns if name not in counts]
     return report.select(*counts, *amounts).orderBy(F.desc_nulls_last("total_revenue"))
@@ -90,4 +90,4 @@ def overview(orders: DataFrame) -> DataFrame:
         first_and_last_product(orders).drop("first_order_ts", "last_order_ts"),
         product_catalogue(orders),
     ]
-    return join_figures(figures, ["department"]).orderBy(F.desc_nulls_last("total_revenue"))
+    return gather_figures(figures, ["department"]).orderBy(F.desc_nulls_last("total_revenue"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import parse_time, utc_instant
+from tallymill.functions.times import parse_time, utc_clock, utc_instant
 from tallymill.operators.columns import compute_once
 
 TIME_COLUMNS = ("order_ts", "ship_ts", "delivered_ts")
@@ -26,6 +26,11 @@ def with_instants(orders: DataFrame) -> DataFrame:
     return orders.withColumns({name: utc_instant(F.col(name)) for name in TIME_COLUMNS})
 
 
+def with_clock_times(published: DataFrame) -> DataFrame:
+    """Published orders with their times as clock times again, ready for any report."""
+    return published.withColumns({name: utc_clock(F.col(name)) for name in TIME_COLUMNS})
+
+
 def with_time_dimensions(orders: DataFrame) -> DataFrame:
     """Every order with the date, year, month, ISO week, weekday (1 is Sunday), day and hour."""
     date = F.col("order_date")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.cells import narrowest_type, parse_cell
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.text import csv_cell_count, csv_cells, lines_of, words_of
-from tallymill.functions.times import next_sunday, parse_time, utc_instant
+from tallymill.functions.times import next_sunday, parse_time, utc_clock, utc_instant
 from tests.awkward_tables import BAD_TIMES, NOT_DECIMALS, NOT_INT32
 from tests.comparing import rows_of
 
@@ -64,6 +64,7 @@ def test_times_are_utc_even_in_an_hour_that_the_session_zone_skips(evaluate):
     expected = [dt.datetime.fromisoformat(text) for text in texts]
     assert evaluate(parse_time, texts) == expected
     assert evaluate(lambda text: utc_instant(parse_time(text)), texts) == expected
+    assert evaluate(lambda text: utc_clock(utc_instant(parse_time(text))), texts) == expected
 
 
 def test_a_sunday_belongs_to_the_following_reporting_week(evaluate):
