@@ -24,3 +24,16 @@ def decimal_sql(text: str, padding: str = r"\s*") -> str:
 def exact_sql(amount: str) -> str:
     """A double as the decimal number that it prints as, so that sums and halves are exact."""
     return f"{amount}::VARCHAR::DECIMAL(28, 8)"
+
+
+def spelling_variants_sql(rows: str, *columns: str) -> str:
+    """The rarer spellings in `columns` of the table or subquery `rows`, beside the usual ones."""
+    cells = " UNION ALL ".join(f"SELECT '{name}', {name} FROM {rows}" for name in columns)
+    return f"""
+SELECT column_name, spelling, count(*) AS spelling_rows,
+       first_value(spelling) OVER usual AS usual_spelling, first_value(count(*)) OVER usual AS usual_rows
+FROM ({cells}) cells(column_name, spelling)
+GROUP BY 1, 2
+WINDOW usual AS (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""

@@ -4,6 +4,8 @@ Source systems write UTC times without a zone. They are held as `timestamp_ntz`
 computed, so that no date or hour depends on the time zone of the session.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def parse_time(text: Column) -> Column:
     return F.when(exact, text.try_cast("timestamp_ntz"))
 
 
+def parse_date(text: Column) -> Column:
+    """A real date written `yyyy-MM-dd` or `yyyyMMdd`, otherwise null."""
+    dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
+    return parse_time(F.concat(dashed, F.lit(" 00:00:00"))).cast("date")
+
+
+def date_literal(day: dt.date) -> Column:
+    """`day` as a constant that doesn't pass through the time zone of the JVM."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_instant(clock_time: Column) -> Column:
     """The `timestamp`, in whole seconds, at which a UTC clock shows `clock_time`."""
     return F.timestamp_seconds(F.unix_timestamp(clock_time))

@@ -1,21 +1,13 @@
-"""The jobs that keep stored order data current as later versions of orders are delivered.
-
-Deliveries may repeat rows and come out of order. An order's latest version is the update with the
-greatest `changed_at`, and among those the greatest `update_id`.
-"""
+"""The jobs that keep stored order data current as later versions of orders are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
-from tallymill.operators.versions import latest_per_key
-from tallymill.plans.orders.dimensions import dated_orders, typed_orders
+from tallymill.plans.orders.updates import VERSION, dated_amounts, latest_versions, revenue_moves
 from tallymill.sources.journal import STEP, Journal, KeyedTable
 from tallymill.sources.schemas import BOOLEAN, DATE, DOUBLE, ORDER_UPDATES, RAW_ORDERS, record
-from tallymill.storage import work_table
-
-VERSION = ("changed_at", "update_id")
 
 _STORED_ORDERS = StructType([*RAW_ORDERS, *[ORDER_UPDATES[name] for name in VERSION]])
 _STORED_TREND = record(
@@ -29,10 +21,6 @@ _STORED_TREND = record(
 )
 
 
-def _latest_versions(updates: DataFrame, *columns: str) -> DataFrame:
-    return latest_per_key(updates.select("order_id", *VERSION, *columns), ["order_id"], VERSION)
-
-
 class OrderTable:
     """The current orders: an extract, with every updated order replaced by its latest version."""
 
@@ -50,7 +38,7 @@ class OrderTable:
             raise ValueError("create the order table before merging updates into it")
         updated = self._table.read().where(F.col("update_id").isNotNull())
         stored = updated.select("order_id", F.struct(*VERSION).alias("stored_version"))
-        offered = _latest_versions(updates, *RAW_ORDERS.names[1:]).join(stored, "order_id", "left")
+        offered = latest_versions(updates, *RAW_ORDERS.names[1:]).join(stored, "order_id", "left")
         is_later = F.col("stored_version").isNull() | (F.struct(*VERSION) > F.col("stored_version"))
         self._table.write(offered.where(is_later), steps[-1] + 1)
 
@@ -102,7 +90,7 @@ class DailyTrend:
     def create(self, raw_orders: DataFrame) -> None:
         """Store the trend of an extract. An existing table is left alone."""
         if not self._editions.steps():
-            days = _dated_amounts(raw_orders).withColumnRenamed("amount", "unrounded_before")
+            days = dated_amounts(raw_orders).withColumnRenamed("amount", "unrounded_before")
             unchanged = days.withColumns({"in_extract": F.lit(True), "amount": F.lit(0.0)})
             self._editions.write(_restated(unchanged), 0)
 
@@ -123,21 +111,6 @@ class DailyTrend:
         return latest.drop(STEP, "in_extract", "unrounded_before")
 
 
-def revenue_moves(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each `amount` that the updates take from an `order_date`, as a negative one, or add to it.
-
-    The extract's rows of updated orders leave their days, and the latest versions enter theirs.
-    """
-    latest = work_table(_latest_versions(updates, "order_ts", "amount"), "latest-versions")
-    replaced = raw_orders.join(latest.select("order_id"), "order_id", "left_semi")
-    leaving = _dated_amounts(replaced).withColumn("amount", -F.col("amount"))
-    return leaving.union(_dated_amounts(latest))
-
-
-def _dated_amounts(raw_orders: DataFrame) -> DataFrame:
-    return dated_orders(typed_orders(raw_orders)).select("order_date", "amount")
-
-
 def _restated(entries: DataFrame) -> DataFrame:
     """The trend from entries that carry the extract's revenue or an `amount` that moves it."""
     days = entries.groupBy("order_date").agg(

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_instant
+from tallymill.functions.times import date_literal, utc_instant
 from tallymill.operators.joins import join_groups
 from tallymill.plans.orders.dimensions import dated_orders
 from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels, with_sla
@@ -100,7 +100,7 @@ def backtest(
 ) -> DataFrame:
     """Train on the orders placed before `cutoff` and score the rest, beside what really happened."""
     dated = dated_orders(orders)
-    earlier = F.col("order_date") < F.lit(cutoff.isoformat()).cast("date")
+    earlier = F.col("order_date") < date_literal(cutoff)
     model = train(dated.where(earlier), levels)
     return model.score(with_sla(dated.where(~earlier), levels)).select(
         "order_id",

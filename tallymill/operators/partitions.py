@@ -1,6 +1,13 @@
-"""Fitting the number of tasks to the work that follows a scan."""
+"""Dividing rows between tasks to fit the work that follows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.storage import cut_lineage
+
+SLICE = "_slice"
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -19,3 +26,15 @@ def bundle(rows: DataFrame, most_tasks: int = 10_000) -> DataFrame:
     group. This way their number stops growing with the data.
     """
     return rows.coalesce(most_tasks)
+
+
+def ordered_slices(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
+    """Cut the rows into evenly sized ranges of `order`, numbered in that order in the column `SLICE`.
+
+    Spark chooses how many unless `slices` is given. The borders come from a sample, so the result
+    is stored: every use of it sees the same slices.
+    """
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return cut_lineage(ranged.withColumn(SLICE, F.spark_partition_id()))

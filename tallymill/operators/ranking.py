@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_groups
-from tallymill.storage import cut_lineage
-
-_SLICE = "_slice"
+from tallymill.operators.partitions import SLICE, ordered_slices
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, k: int, name: str) -> DataFrame:
@@ -61,14 +59,12 @@ def rank_within(
     `slices` is given), ranked within each slice, and shifted by what the slices before them hold.
     """
     order = [F.desc_nulls_last(value), *[F.asc_nulls_last(column) for column in tie_breakers]]
-    ranged = rows.repartitionByRange(*([slices] if slices else []), *groups, *order)
-    # Range borders come from a sample, so they are fixed here for both uses below.
-    sliced = cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = ordered_slices(rows, [*groups, *order], slices)
 
     slices = sliced.rdd.getNumPartitions()
-    one_task_each = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
-    with_ties = Window.partitionBy(_SLICE, *groups).orderBy(order[0])
-    in_order = Window.partitionBy(_SLICE, *groups).orderBy(*order)
+    one_task_each = sliced.repartitionById(slices, SLICE) if slices > 1 else sliced.coalesce(1)
+    with_ties = Window.partitionBy(SLICE, *groups).orderBy(order[0])
+    in_order = Window.partitionBy(SLICE, *groups).orderBy(*order)
     ranked = one_task_each.withColumns(
         {
             "row_number": F.row_number().over(in_order),
@@ -81,7 +77,7 @@ def rank_within(
     )
     if slices > 1:
         ranked = _continue_across_slices(ranked, _carried_into_slices(sliced, groups, value), groups)
-    return ranked.drop(_SLICE)
+    return ranked.drop(SLICE)
 
 
 def _continue_across_slices(ranked: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -105,15 +101,15 @@ def _continue_across_slices(ranked: DataFrame, carried: DataFrame, groups: Seque
         for name, column in in_group.items()
     }
     # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    joined = join_groups(ranked, F.broadcast(carried), [_SLICE, *groups], "left")
+    joined = join_groups(ranked, F.broadcast(carried), [SLICE, *groups], "left")
     return joined.withColumns(shifted).select(*ranked.columns)
 
 
 def _carried_into_slices(sliced: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """For each part of a group that spans slices, what the other parts mean for its ranks."""
-    ties = sliced.groupBy(_SLICE, *groups, value).agg(F.count("*").alias("_tied"))
+    ties = sliced.groupBy(SLICE, *groups, value).agg(F.count("*").alias("_tied"))
     last_tie = F.min(F.struct(value, "_tied"))
-    parts = ties.groupBy(_SLICE, *groups).agg(
+    parts = ties.groupBy(SLICE, *groups).agg(
         F.sum("_tied").alias("_rows"),
         F.count("*").alias("_levels"),
         (F.sum("_tied") - last_tie["_tied"] + 1).alias("_last_rank"),
@@ -121,7 +117,7 @@ def _carried_into_slices(sliced: DataFrame, groups: Sequence[str], value: str) -
         last_tie[value].alias("_last_value"),
     )
     whole_group = Window.partitionBy(*groups)
-    so_far = whole_group.orderBy(_SLICE)
+    so_far = whole_group.orderBy(SLICE)
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumns(
         {

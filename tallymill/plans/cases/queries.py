@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.quality import spelling_variants
 from tallymill.plans.cases import geography, reports
 from tallymill.sources.tables import load_table
 
@@ -55,6 +56,16 @@ def cases_province_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.province_profile(_cases(spark, data_dir))
 
 
+def cases_unreadable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that no total includes because they aren't whole numbers, by province and text."""
+    return reports.unreadable_counts(load_table(spark, data_dir, "case_reports"))
+
+
+def cases_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provinces, cities and sources that totals split by case or stray spaces."""
+    return spelling_variants(_cases(spark, data_dir), [*reports.PLACE, "infection_source"])
+
+
 def case_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of case locations, across city and province borders, with their totals."""
     return geography.hotspots(_cases(spark, data_dir))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.cells import parse_cell
 from tallymill.operators.columns import drop_columns, parse_columns
 from tallymill.operators.joins import join_groups
 from tallymill.operators.ranking import top_ranks
@@ -34,6 +35,13 @@ def clean_cases(reports: DataFrame) -> DataFrame:
     return parse_columns(renamed, {"confirmed": "int"})
 
 
+def unreadable_counts(reports: DataFrame) -> DataFrame:
+    """Per province and text of the count, the raw reports whose count `clean_cases` makes null."""
+    text = F.col("confirmed")
+    lost = reports.where(text.isNotNull() & parse_cell(text, "int").isNull())
+    return lost.groupBy("province", text.alias("confirmed_text")).agg(F.count("*").alias("reports"))
+
+
 def source_view(cases: DataFrame) -> DataFrame:
     """Each report's place, source and count."""
     return cases.select(*PLACE, "infection_source", "confirmed")

@@ -1,6 +1,6 @@
 """The case reports in DuckDB's SQL, each named after the query that tests compare with it."""
 
-from tallymill.functions.sql import decimal_sql, integer_sql
+from tallymill.functions.sql import decimal_sql, integer_sql, spelling_variants_sql
 
 _CASES = f"""(
     SELECT province, city, is_group, infection_case AS infection_source,
@@ -61,3 +61,12 @@ SELECT province, count(*) AS reports, coalesce(sum(confirmed), 0)::BIGINT AS tot
 FROM {_CASES}
 GROUP BY 1
 """
+
+CASES_UNREADABLE_COUNTS = f"""
+SELECT province, confirmed AS confirmed_text, count(*) AS reports
+FROM case_reports
+WHERE confirmed IS NOT NULL AND {integer_sql("confirmed", "INT")} IS NULL
+GROUP BY 1, 2
+"""
+
+CASES_SPELLING_VARIANTS = spelling_variants_sql(_CASES, "province", "city", "infection_source")

@@ -2,16 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import parse_time
 from tallymill.operators.columns import compute_once
-from tallymill.operators.joins import join_groups
+from tallymill.operators.joins import matching_rows
+from tallymill.operators.quality import count_faults
 from tallymill.plans.orders.dimensions import TIME_COLUMNS, with_instants
 from tallymill.storage import work_table
 
+NAME_COLUMNS = ("customer_id", "rep_name", "department", "product")
+_PARSED = {name: f"parsed_{name}" for name in TIME_COLUMNS}
+
 
 def reconciliation(orders: DataFrame) -> DataFrame:
     """One row: revenue, the sum of the different amounts, orders and estimated customers."""
@@ -38,8 +42,7 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
     """
     ids = raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
     repeated_ids = work_table(ids.where(F.col("count") > 1).select("order_id"), "repeated-ids")
-    # The folds would reuse the partitioning of a plain join, which bars Spark from splitting a hot id.
-    repeated = join_groups(raw_orders, repeated_ids, ["order_id"], "left_semi")
+    repeated = matching_rows(raw_orders, repeated_ids)
     versions = repeated.groupBy(*raw_orders.columns).agg(F.count("*").alias("copies"))
     amounts = versions.groupBy("order_id", "amount").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("versions")
@@ -60,22 +63,45 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_parsed_times(raw_orders: DataFrame) -> DataFrame:
+    """Raw orders with each time parsed beside its text."""
+    both = raw_orders.withColumns({_PARSED[name]: parse_time(F.col(name)) for name in TIME_COLUMNS})
+    return compute_once(both, *_PARSED.values())
+
+
+def _is_unreadable(time: str) -> Column:
+    return F.col(time).isNotNull() & F.col(_PARSED[time]).isNull()
+
+
+def fault_counts(raw_orders: DataFrame) -> DataFrame:
+    """How many raw rows show each kind of fault. A row may show several; empty text is missing."""
+    ordered, shipped, delivered = (F.col(_PARSED[name]) for name in TIME_COLUMNS)
+    faults = {
+        **{f"missing_{name}": F.col(name).isNull() for name in ("order_id", "amount", "order_ts")},
+        **{f"missing_{name}": F.coalesce(name, F.lit("")) == "" for name in NAME_COLUMNS},
+        **{f"unreadable_{name}": _is_unreadable(name) for name in TIME_COLUMNS},
+        "amount_not_positive": F.col("amount") <= 0,
+        "shipped_before_ordered": shipped < ordered,
+        "delivered_before_shipped": delivered < shipped,
+        "delivered_without_shipping": delivered.isNotNull() & F.col("ship_ts").isNull(),
+    }
+    return count_faults(_with_parsed_times(raw_orders), faults)
+
+
 def split_usable(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable raw orders with typed times, and the others unchanged with a `reject_reason`.
 
     The reason names the first faulty column. An order needs an id and an order time; its other
     times may be missing, but not unreadable.
     """
-    parsed = {name: f"parsed_{name}" for name in TIME_COLUMNS}
-    both = raw_orders.withColumns({parsed[name]: parse_time(F.col(name)) for name in TIME_COLUMNS})
     reason = F.when(F.col("order_id").isNull(), "order_id")
-    reason = reason.when(F.col(parsed["order_ts"]).isNull(), "order_ts")
+    reason = reason.when(F.col(_PARSED["order_ts"]).isNull(), "order_ts")
     for name in ("ship_ts", "delivered_ts"):
-        reason = reason.when(F.col(name).isNotNull() & F.col(parsed[name]).isNull(), name)
-    checked = compute_once(both, *parsed.values()).withColumn("reject_reason", reason)
+        reason = reason.when(_is_unreadable(name), name)
+    checked = _with_parsed_times(raw_orders).withColumn("reject_reason", reason)
 
     usable = F.col("reject_reason").isNull()
-    accepted = checked.where(usable).withColumns({name: F.col(parsed[name]) for name in parsed})
+    accepted = checked.where(usable).withColumns({name: F.col(_PARSED[name]) for name in _PARSED})
     rejected = checked.where(~usable).select(*raw_orders.columns, "reject_reason")
     return with_instants(accepted.select(*raw_orders.columns)), rejected
 

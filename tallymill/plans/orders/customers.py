@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
-from tallymill.functions.times import month_start, utc_instant
+from tallymill.functions.times import date_literal, month_start, utc_instant
 from tallymill.operators.running import running_history
 from tallymill.operators.sketches import hot_values, rolling_distinct
 from tallymill.plans.orders.dimensions import dated_orders
@@ -59,6 +59,32 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_movement(orders: DataFrame) -> DataFrame:
+    """Per month with orders: its customers, split into new, retained and returning, and those lost.
+
+    Retained customers also ordered in the month before, and returning ones only earlier than that.
+    Lapsed customers ordered in the month before but not in this one.
+    """
+    month = month_start(F.col("order_date")).alias("month_start")
+    last_active = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    active = _customer_orders(orders).select("customer_id", month).distinct()
+    previous, month_before = F.col("previous"), F.add_months("month_start", -1)
+    months = (
+        active.withColumn("previous", last_active)
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.count_if(previous.isNull()).alias("new_customers"),
+            F.count_if(previous == month_before).alias("retained_customers"),
+            F.count_if(previous < month_before).alias("returning_customers"),
+        )
+    )
+    in_order = Window.orderBy("month_start")
+    follows_on = F.lag("month_start").over(in_order) == month_before
+    were_active = F.when(follows_on, F.lag("active_customers").over(in_order)).otherwise(0)
+    return months.withColumn("lapsed_customers", were_active - F.col("retained_customers"))
+
+
 def rolling_customers(orders: DataFrame, days: int = 30) -> DataFrame:
     """Per order date, the estimated different customers of the day, the last `days` and all time."""
     estimates = rolling_distinct(dated_orders(orders), "order_date", "customer_id", days)
@@ -74,7 +100,7 @@ def rolling_customers(orders: DataFrame, days: int = 30) -> DataFrame:
 
 def recency_frequency_spend(orders: DataFrame, report_date: dt.date) -> DataFrame:
     """Per customer: the days from the last order to `report_date`, the orders and the spend."""
-    today = F.lit(report_date.isoformat()).cast("date")
+    today = date_literal(report_date)
     customers = _customer_orders(orders).groupBy("customer_id")
     return customers.agg(
         F.datediff(today, F.max("order_date")).alias("recency_days"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import utc_instant
+from tallymill.operators.clipping import clip_outliers
+from tallymill.operators.distributions import exact_percentiles
 from tallymill.operators.joins import gather_figures
 from tallymill.operators.lists import all_values, distinct_values
 from tallymill.plans.orders.dimensions import dated_orders
@@ -50,6 +52,20 @@ def approx_customers(orders: DataFrame, relative_error: float = 0.05) -> DataFra
     )
 
 
+def amount_quartiles(orders: DataFrame) -> DataFrame:
+    """Per department with amounts: their number, exact quartiles and median."""
+    return exact_percentiles(orders, ["department"], "amount", [25, 50, 75]).withColumnsRenamed(
+        {"count": "amounts", "p25": "lower_quartile", "p50": "median_amount", "p75": "upper_quartile"}
+    )
+
+
+def typical_amounts(orders: DataFrame, deviations: float = 4.0) -> DataFrame:
+    """Per department with amounts: what is left of them once none lies `deviations` from the mean."""
+    return clip_outliers(orders, "department", "amount", deviations).withColumnsRenamed(
+        {figure: f"{figure}_amount" for figure in ("mean", "stddev", "min", "max")}
+    )
+
+
 def product_catalogue(orders: DataFrame) -> DataFrame:
     """Per department, the sorted list of the different products that it has sold."""
     return distinct_values(orders, ["department"], "product", "product_catalogue")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.clipping import clip_outliers
+from tallymill.operators.quality import spelling_variants
 from tallymill.plans.orders import (
     controls,
     customers,
@@ -13,11 +13,13 @@ from tallymill.plans.orders import (
     rankings,
     sla,
     trends,
+    updates,
 )
 from tallymill.sources.tables import load_table
 
-# Fixed defaults keep the reports repeatable: the day of the extract and the month-end run after it.
+# Fixed defaults keep the reports repeatable: the day of the extract and the two runs after it.
 EXTRACT_DATE = dt.date(2025, 1, 1)
+MID_MONTH = dt.date(2025, 1, 15)
 RUN_MOMENT = dt.datetime(2025, 1, 31, 6, 30, 45, tzinfo=dt.UTC)
 
 
@@ -56,6 +58,16 @@ def open_orders_overdue(
     return sla.overdue_orders(_orders(spark, data_dir), report_date)
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders each department had waiting for dispatch or in transit at the end of each day."""
+    return sla.daily_backlog(_orders(spark, data_dir))
+
+
+def delivery_days_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each department's deliveries that a promise of any number of days would cover."""
+    return sla.delivery_days(_orders(spark, data_dir))
+
+
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's estimated median and tail delivery times."""
     return sla.delivery_percentiles(_orders(spark, data_dir))
@@ -96,12 +108,14 @@ def department_first_last_product(spark: SparkSession, data_dir: str) -> DataFra
     return departments.first_and_last_product(_orders(spark, data_dir))
 
 
+def order_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median and quartiles of each department's order values."""
+    return departments.amount_quartiles(_raw_orders(spark, data_dir))
+
+
 def order_amount_clipping(spark: SparkSession, data_dir: str, deviations: float = 4.0) -> DataFrame:
     """Each department's typical order value, once no amount is an outlier any more."""
-    clipped = clip_outliers(_raw_orders(spark, data_dir), "department", "amount", deviations)
-    return clipped.withColumnsRenamed(
-        {figure: f"{figure}_amount" for figure in ("mean", "stddev", "min", "max")}
-    )
+    return departments.typical_amounts(_raw_orders(spark, data_dir), deviations)
 
 
 def rep_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +128,11 @@ def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rank_products(_raw_orders(spark, data_dir))
 
 
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's products in the classes A, B and C by their cumulative share of revenue."""
+    return rankings.product_classes(_raw_orders(spark, data_dir))
+
+
 def monthly_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's top three reps of every month, with their rank in the month before."""
     return rankings.top_reps_by_month(_orders(spark, data_dir))
@@ -139,6 +158,11 @@ def weekly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_trend(_orders(spark, data_dir))
 
 
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per department and month, with totals per year, per department and of all."""
+    return trends.subtotals(_orders(spark, data_dir))
+
+
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits with their running spend and the days since the previous visit."""
     return customers.running_spend(_orders(spark, data_dir))
@@ -149,11 +173,28 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohorts(_orders(spark, data_dir))
 
 
+def customer_monthly_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsed customers."""
+    return customers.monthly_movement(_orders(spark, data_dir))
+
+
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated different customers of each day, of the last 30 days and of all time so far."""
     return customers.rolling_customers(_orders(spark, data_dir))
 
 
+def orders_as_known(spark: SparkSession, data_dir: str, day: dt.date = MID_MONTH) -> DataFrame:
+    """The orders as they were known after a given day's delivery of updates."""
+    later = load_table(spark, data_dir, "order_updates")
+    return updates.known_orders(_raw_orders(spark, data_dir), later, day)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders the updates move from one status to another, and with what revenue."""
+    later = load_table(spark, data_dir, "order_updates")
+    return updates.status_transitions(_raw_orders(spark, data_dir), later)
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for the whole extract."""
     return controls.reconciliation(_raw_orders(spark, data_dir))
@@ -164,6 +205,16 @@ def order_repeats_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.repeated_orders(_raw_orders(spark, data_dir))
 
 
+def orders_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the extract have missing, unreadable or implausible values, by kind."""
+    return controls.fault_counts(_raw_orders(spark, data_dir))
+
+
+def orders_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, reps, departments and products that reports split by case or stray spaces."""
+    return spelling_variants(_raw_orders(spark, data_dir), controls.NAME_COLUMNS)
+
+
 def run_audit_row(spark: SparkSession, data_dir: str, run_at: dt.datetime = RUN_MOMENT) -> DataFrame:
     """When the order analysis ran and how many rows it read."""
     return controls.audit_row(_raw_orders(spark, data_dir), run_at)

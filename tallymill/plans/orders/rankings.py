@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import money_sum
+from tallymill.functions.money import money_sum, round_money
 from tallymill.functions.times import month_start
+from tallymill.operators.distributions import cumulate
 from tallymill.operators.ranking import rank_within
 from tallymill.plans.orders.dimensions import dated_orders
 
@@ -48,6 +49,27 @@ def rank_products(orders: DataFrame) -> DataFrame:
     )
 
 
+def product_classes(orders: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Each department's products with a positive revenue, in the classes A, B and C.
+
+    Class A is the fewest best sellers that together earn `a_share` of that revenue, B takes it to
+    `b_share`, and C is the long tail. Equal revenues go by product name.
+    """
+    totals = orders.groupBy("department", "product").agg(money_sum(F.col("amount")).alias("revenue"))
+    best_first = [F.desc("revenue"), F.asc_nulls_last("product")]
+    earning = cumulate(totals.where(F.col("revenue") > 0), ["department"], best_first, "revenue")
+    ahead, total = F.col("weight_before"), round_money(F.col("group_weight"))
+    share_ahead = round_money(ahead) / total
+    revenue_class = F.when(share_ahead < a_share, "A").when(share_ahead < b_share, "B").otherwise("C")
+    return earning.select(
+        "department",
+        "product",
+        F.col("revenue").alias("product_revenue"),
+        (round_money(ahead + F.col("revenue")) / total).alias("cumulative_share"),
+        revenue_class.alias("revenue_class"),
+    )
+
+
 def top_reps_by_month(orders: DataFrame, k: int = 3) -> DataFrame:
     """Each department's best `k` dense ranks of every month, with the rank a month earlier."""
     sales = dated_orders(orders.dropna(subset=["rep_name", "amount"]))

@@ -4,10 +4,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import month_start, next_sunday
+from tallymill.functions.times import date_literal, month_start, next_sunday
 from tallymill.operators.columns import compute_once
 from tallymill.operators.sketches import percentiles
 from tallymill.plans.orders.dimensions import TIME_COLUMNS, dated_orders
@@ -46,7 +46,7 @@ def sla_report(
     orders: DataFrame, run_date: dt.date, levels: ServiceLevels = STANDARD_LEVELS
 ) -> DataFrame:
     """Every order's service figures, its age in months on `run_date` and its reporting week."""
-    age = F.months_between(F.lit(run_date.isoformat()).cast("date"), "order_date")
+    age = F.months_between(date_literal(run_date), "order_date")
     return with_sla(orders, levels).select(
         "order_id",
         "order_date",
@@ -107,7 +107,7 @@ def overdue_orders(
         )
     )
     expected = F.date_add("order_date", levels.delivery_days)
-    overdue = F.datediff(F.lit(report_date.isoformat()).cast("date"), expected)
+    overdue = F.datediff(date_literal(report_date), expected)
     return progress.where(~F.col("delivered") & (overdue > 0)).select(
         "order_id",
         "order_date",
@@ -117,6 +117,50 @@ def overdue_orders(
     )
 
 
+def daily_backlog(orders: DataFrame) -> DataFrame:
+    """Per department and day with a movement: the orders that moved, and those left waiting at night.
+
+    A delivered order has been dispatched by then, and no step counts earlier than the one before it.
+    An order adds one movement per step, not one row per day of waiting.
+    """
+    placed, shipped, delivered = (F.col(name).cast("date") for name in TIME_COLUMNS)
+
+    def not_before_placed(date: Column) -> Column:
+        return F.when(date.isNotNull(), F.greatest(date, placed))
+
+    journeys = dated_orders(orders).select(
+        "department",
+        placed.alias("placed"),
+        not_before_placed(F.least(shipped, delivered)).alias("dispatched"),
+        not_before_placed(delivered).alias("delivered"),
+    )
+    steps = ["placed", "dispatched", "delivered"]
+    counted = journeys.groupBy("department", *steps).count()
+    movements = counted.unpivot(["department", "count"], steps, "step", "day").dropna(subset="day")
+    days = movements.groupBy("department", "day").agg(
+        *[F.sum(F.when(F.col("step") == step, F.col("count")).otherwise(0)).alias(step) for step in steps]
+    )
+    so_far = Window.partitionBy("department").orderBy("day")
+    return days.withColumns(
+        {
+            "awaiting_dispatch": F.sum(F.col("placed") - F.col("dispatched")).over(so_far),
+            "in_transit": F.sum(F.col("dispatched") - F.col("delivered")).over(so_far),
+        }
+    )
+
+
+def delivery_days(orders: DataFrame) -> DataFrame:
+    """Per department and number of days: the orders delivered after that many, and the share by then.
+
+    The share is the on-time rate that a promise of so many days would have had.
+    """
+    days = with_sla(orders).groupBy("department", "days_to_deliver")
+    counted = days.agg(F.count("days_to_deliver").alias("delivered")).where(F.col("delivered") > 0)
+    department = Window.partitionBy("department")
+    by_then = F.sum("delivered").over(department.orderBy("days_to_deliver"))
+    return counted.withColumn("share_by_then", by_then / F.sum("delivered").over(department))
+
+
 def delivery_percentiles(
     orders: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
@@ -126,7 +170,8 @@ def delivery_percentiles(
     """
     seconds = (F.col("delivered_ts") - F.col("order_ts")).cast("bigint")
     shares = [percent / 100 for percent in percents]
-    found = percentiles(orders.withColumn("seconds", seconds), "department", "seconds", shares, rank_error)
+    durations = orders.withColumn("seconds", seconds)
+    found = percentiles(durations, "department", "seconds", shares, rank_error)
     return found.where(F.col("count") > 0).select(
         "department",
         F.col("count").alias("delivered"),

@@ -1,6 +1,6 @@
 """The order reports in DuckDB's SQL, each named after the query that tests compare with it."""
 
-from tallymill.functions.sql import exact_sql, time_sql
+from tallymill.functions.sql import exact_sql, spelling_variants_sql, time_sql
 
 
 def typed_orders_sql(table: str) -> str:
@@ -231,3 +231,132 @@ SELECT DATE '2025-01-31' AS run_date, TIMESTAMP '2025-01-31 06:30:45' AS run_ts,
        6 AS run_hour, 30 AS run_minute, 45 AS run_second, count(*) AS input_rows
 FROM raw_orders
 """
+
+DAILY_ORDER_BACKLOG = f"""
+WITH journeys AS (
+    SELECT department, order_date AS placed,
+           order_date + list_min([if(days_to_ship < 0, 0, days_to_ship),
+                                  if(days_to_deliver < 0, 0, days_to_deliver)]) AS dispatched,
+           order_date + if(days_to_deliver < 0, 0, days_to_deliver) AS delivered
+    FROM {_DATED}),
+days AS (SELECT DISTINCT department, unnest([placed, dispatched, delivered]) AS day FROM journeys)
+SELECT days.department, day, count(*) FILTER (j.placed = day) AS placed,
+       count(*) FILTER (j.dispatched = day) AS dispatched, count(*) FILTER (j.delivered = day) AS delivered,
+       count(*) FILTER (j.placed <= day AND coalesce(j.dispatched > day, true)) AS awaiting_dispatch,
+       count(*) FILTER (j.dispatched <= day AND coalesce(j.delivered > day, true)) AS in_transit
+FROM days JOIN journeys j ON days.department IS NOT DISTINCT FROM j.department
+WHERE day IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DELIVERY_DAYS_DISTRIBUTION = f"""
+SELECT department, days_to_deliver, count(*) AS delivered, max(share) AS share_by_then
+FROM (SELECT *, cume_dist() OVER (PARTITION BY department ORDER BY days_to_deliver) AS share
+      FROM {_ORDERS} WHERE days_to_deliver IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+ORDER_AMOUNT_QUARTILES = """
+SELECT department, count(*) AS amounts, quantile_disc(amount, 0.25) AS lower_quartile,
+       quantile_disc(amount, 0.5) AS median_amount, quantile_disc(amount, 0.75) AS upper_quartile
+FROM raw_orders
+WHERE amount IS NOT NULL
+GROUP BY 1
+"""
+
+PRODUCT_REVENUE_CLASSES = f"""
+SELECT department, product, revenue::DOUBLE AS product_revenue, so_far::DOUBLE / total AS cumulative_share,
+       CASE WHEN (so_far - revenue)::DOUBLE / total < 0.8 THEN 'A'
+            WHEN (so_far - revenue)::DOUBLE / total < 0.95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM (SELECT *, (sum(revenue) OVER (PARTITION BY department))::DOUBLE AS total,
+             sum(revenue) OVER (PARTITION BY department ORDER BY revenue DESC, product NULLS LAST) AS so_far
+      FROM (SELECT department, product, round(sum(exact), 2) AS revenue FROM {_ORDERS} GROUP BY 1, 2)
+      WHERE revenue > 0)
+"""
+
+REVENUE_SUBTOTALS = " UNION ALL ".join(
+    f"""SELECT {department} AS department, {year}::INT AS order_year, {month}::INT AS order_month,
+               '{level}' AS level, count(*) AS order_rows, round(sum(exact), 2)::DOUBLE AS revenue
+        FROM {_DATED} GROUP BY 1, 2, 3"""
+    for level, department, year, month in [
+        ("month", "department", "year(order_date)", "month(order_date)"),
+        ("year", "department", "year(order_date)", "NULL"),
+        ("department", "department", "NULL", "NULL"),
+        ("all", "NULL", "NULL", "NULL"),
+    ]
+)
+
+CUSTOMER_MONTHLY_MOVEMENT = f"""
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month_start
+    FROM {_DATED} WHERE customer_id IS NOT NULL),
+carried AS (SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start FROM active),
+kinds AS (
+    SELECT month_start, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_new,
+           carried.customer_id IS NOT NULL AS is_retained
+    FROM active LEFT JOIN carried USING (customer_id, month_start)),
+lapsed AS (FROM carried EXCEPT FROM active)
+SELECT month_start, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
+       count(*) FILTER (is_retained) AS retained_customers,
+       count(*) FILTER (NOT is_new AND NOT is_retained) AS returning_customers,
+       (SELECT count(*) FROM lapsed WHERE lapsed.month_start = kinds.month_start) AS lapsed_customers
+FROM kinds
+GROUP BY 1
+"""
+
+_LATEST_FIRST = "row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC)"
+
+ORDERS_AS_KNOWN = f"""
+WITH known AS (FROM order_updates WHERE batch_date <= DATE '2025-01-15' QUALIFY {_LATEST_FIRST} = 1)
+SELECT * FROM raw_orders ANTI JOIN known USING (order_id)
+UNION ALL BY NAME
+SELECT * EXCLUDE (changed_at, batch_date) FROM known
+"""
+
+
+def _order_states_sql(table: str) -> str:
+    return f"""(
+        SELECT order_id, sum(exact) AS total,
+               CASE WHEN count(delivered_ts) > 0 THEN 'delivered'
+                    WHEN count(ship_ts) > 0 THEN 'shipped' ELSE 'placed' END AS status
+        FROM {typed_orders_sql(table)} GROUP BY 1)"""
+
+
+ORDER_STATUS_TRANSITIONS = f"""
+SELECT status_before, status_after, orders, was::DOUBLE AS revenue_before, now::DOUBLE AS revenue_after,
+       (now - was)::DOUBLE AS revenue_change
+FROM (SELECT coalesce(earlier.status, 'absent') AS status_before, later.status AS status_after,
+             count(*) AS orders, round(coalesce(sum(earlier.total), 0), 2) AS was,
+             round(coalesce(sum(later.total), 0), 2) AS now
+      FROM {_order_states_sql(f"(FROM order_updates QUALIFY {_LATEST_FIRST} = 1)")} later
+           LEFT JOIN {_order_states_sql("raw_orders")} earlier USING (order_id)
+      GROUP BY 1, 2)
+"""
+
+_PLACED, _SHIPPED, _DELIVERED = map(time_sql, ["order_ts", "ship_ts", "delivered_ts"])
+
+ORDERS_FAULT_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{fault}' AS fault, count(*) FILTER ({shows}) AS faulty_rows, count(*) AS total_rows,
+               faulty_rows / nullif(total_rows, 0) AS faulty_share
+        FROM raw_orders"""
+    for fault, shows in {
+        "missing_order_id": "order_id IS NULL",
+        "missing_amount": "amount IS NULL",
+        "missing_order_ts": "order_ts IS NULL",
+        "missing_customer_id": "nullif(customer_id, '') IS NULL",
+        "missing_rep_name": "nullif(rep_name, '') IS NULL",
+        "missing_department": "nullif(department, '') IS NULL",
+        "missing_product": "nullif(product, '') IS NULL",
+        "unreadable_order_ts": f"order_ts IS NOT NULL AND {_PLACED} IS NULL",
+        "unreadable_ship_ts": f"ship_ts IS NOT NULL AND {_SHIPPED} IS NULL",
+        "unreadable_delivered_ts": f"delivered_ts IS NOT NULL AND {_DELIVERED} IS NULL",
+        "amount_not_positive": "amount <= 0",
+        "shipped_before_ordered": f"{_SHIPPED} < {_PLACED}",
+        "delivered_before_shipped": f"{_DELIVERED} < {_SHIPPED}",
+        "delivered_without_shipping": f"{_DELIVERED} IS NOT NULL AND ship_ts IS NULL",
+    }.items()
+)
+
+ORDERS_SPELLING_VARIANTS = spelling_variants_sql(
+    "raw_orders", "customer_id", "rep_name", "department", "product"
+)

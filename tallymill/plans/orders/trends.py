@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import money_sum
+from tallymill.functions.money import exact_sum, money_sum
 from tallymill.functions.times import next_sunday
 from tallymill.operators.running import period_trend
 from tallymill.plans.orders.dimensions import dated_orders
@@ -38,3 +38,23 @@ def weekly_trend(orders: DataFrame) -> DataFrame:
     return trend.withColumnsRenamed(
         {"previous_amount": "prev_week_revenue", "change": "weekly_change"}
     )
+
+
+def subtotals(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per department and month, with totals per year, per department and of all.
+
+    `level` tells the four kinds of row apart, as a null department may also be a group of its own.
+    The totals are rolled up from the months, so the orders are grouped only once.
+    """
+    calendar = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
+    months = (
+        dated_orders(orders)
+        .groupBy("department", *calendar)
+        .agg(F.count("*").alias("order_rows"), exact_sum(F.col("amount")).alias("revenue"))
+    )
+    level = F.get(F.lit(["month", "year", "department", "all"]), F.bit_count(F.grouping_id()))
+    return months.rollup("department", "order_year", "order_month").agg(
+        level.alias("level"),
+        F.sum("order_rows").alias("order_rows"),
+        money_sum(F.col("revenue")).alias("revenue"),
+    )

@@ -1,7 +1,9 @@
-"""Converting staff records between their flat and their nested layout."""
+"""Staff records: converting between their flat and nested layout, and summing them up."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallymill.functions.times import parse_date
 from tallymill.operators.nested import flatten, nest
 from tallymill.sources.schemas import PEOPLE, PEOPLE_NESTED, PERSON_NAME, require_schema
 
@@ -15,3 +17,22 @@ def flatten_names(people: DataFrame) -> DataFrame:
     """Nested records with one column per part of the name, those first."""
     flat = flatten(require_schema(people, PEOPLE_NESTED), "person_name")
     return flat.select(*PERSON_NAME.names, "id", "gender", "salary")
+
+
+def salary_profile(people: DataFrame) -> DataFrame:
+    """Per gender and decade of birth: the flat records, and their salaries. A negative one is unknown."""
+    salary = F.when(F.col("salary") >= 0, F.col("salary"))
+    birthdays = people.groupBy("gender", "dob").agg(
+        F.count("*").alias("records"),
+        F.count(salary).alias("known"),
+        F.sum(salary).alias("payroll"),
+        F.max(salary).alias("highest"),
+    )
+    # Dates are read only now, once for all who share one.
+    year = F.year(parse_date(F.col("dob")))
+    return birthdays.groupBy("gender", (year - year % 10).alias("birth_decade")).agg(
+        F.sum("records").alias("records"),
+        F.sum("known").alias("known_salaries"),
+        F.try_divide(F.sum("payroll"), F.sum("known")).alias("mean_salary"),
+        F.max("highest").alias("max_salary"),
+    )

@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import name_by_position
 from tallymill.operators.profiling import describe_fields
-from tallymill.plans.records import clubs, people
+from tallymill.plans.records import clubs, languages, people
 from tallymill.sources.tables import load_as_stored, load_table
 
 
@@ -37,9 +36,19 @@ def people_flatten_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.flatten_names(load_as_stored(spark, data_dir, "people_nested"))
 
 
+def people_salary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and their known salaries by gender and decade of birth."""
+    return people.salary_profile(load_table(spark, data_dir, "people"))
+
+
 def language_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unnamed pairs as a table of languages and user counts, both left as text."""
-    return name_by_position(load_table(spark, data_dir, "language_pairs"), ["language", "users_count"])
+    return languages.named_pairs(load_table(spark, data_dir, "language_pairs"))
+
+
+def language_users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range and mean of the user counts reported for each language."""
+    return languages.reported_users(load_table(spark, data_dir, "language_pairs"))
 
 
 def schema_report(

@@ -1,5 +1,7 @@
 """The record views in DuckDB's SQL, each named after the query that tests compare with it."""
 
+from tallymill.functions.sql import integer_sql
+
 CLUBS_FLATTEN = """
 SELECT clubs_name, trophies_won.ucl, trophies_won.premier, trophies_won.europa,
        list_sum([trophies_won.ucl, trophies_won.premier, trophies_won.europa])::BIGINT
@@ -61,3 +63,20 @@ SCHEMA_REPORT = " UNION ALL ".join(
         FROM {table}"""
     for table, path, place, data_type in _FIELDS
 )
+
+PEOPLE_SALARY_PROFILE = r"""
+SELECT gender, (nullif(greatest(year(born), 0), 0) // 10 * 10)::INT AS birth_decade, count(*) AS records,
+       count(known) AS known_salaries, avg(known) AS mean_salary, max(known) AS max_salary
+FROM (SELECT gender, if(salary >= 0, salary, NULL) AS known,
+             CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d|\d{8}')
+                  THEN try_strptime(replace(dob, '-', ''), '%Y%m%d') END AS born
+      FROM people)
+GROUP BY 1, 2
+"""
+
+LANGUAGE_USERS_SUMMARY = f"""
+SELECT language, count(*) AS reports, count(*) - count(users) AS unreadable_reports,
+       min(users) AS min_users, max(users) AS max_users, avg(users) AS mean_users
+FROM (SELECT field_1 AS language, {integer_sql("field_2", "BIGINT")} AS users FROM language_pairs)
+GROUP BY 1
+"""

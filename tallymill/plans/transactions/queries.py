@@ -49,3 +49,8 @@ def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products of each category."""
     return reports.best_sellers(transactions_parse(spark, data_dir))
+
+
+def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales, returns and net revenue."""
+    return reports.returns_by_category(transactions_parse(spark, data_dir))

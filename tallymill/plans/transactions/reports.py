@@ -74,3 +74,15 @@ def best_sellers(transactions: DataFrame, k: int = 3) -> DataFrame:
         F.sum("quantity").alias("units"), money_sum(_line_total()).alias("revenue")
     )
     return top_ranks(cut_lineage(products), ["category"], "revenue", k, "revenue_rank")
+
+
+def returns_by_category(transactions: DataFrame) -> DataFrame:
+    """Per category: units sold and returned, refunds and net revenue. A return has a negative quantity."""
+    quantity = F.col("quantity")
+    categories = transactions.groupBy("category").agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+        (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+        F.zeroifnull(money_sum(F.when(quantity < 0, -_line_total()))).alias("refunds"),
+        money_sum(_line_total()).alias("net_revenue"),
+    )
+    return categories.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))

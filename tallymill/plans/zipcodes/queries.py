@@ -14,3 +14,8 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def zipcodes_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal code records by state: codes, retired records, population and wages."""
     return reports.state_summary(reports.parse_records(load_table(spark, data_dir, "zipcode_lines")))
+
+
+def zipcodes_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per postal code: the place that most of its records name, and their centre."""
+    return reports.directory(reports.parse_records(load_table(spark, data_dir, "zipcode_lines")))

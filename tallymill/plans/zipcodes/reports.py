@@ -55,3 +55,23 @@ def state_summary(records: DataFrame) -> DataFrame:
         F.sum("estimated_population").alias("population"),
         F.sum("total_wages").alias("wages"),
     )
+
+
+def directory(records: DataFrame) -> DataFrame:
+    """Per code: the state and city that most of its records name, and the centre of those records.
+
+    Equally frequent places go by state and then city, unknown ones first. `places` counts the rivals.
+    """
+    located = F.col("lat").isNotNull() & F.col("long").isNotNull()
+    places = records.groupBy("zipcode", "state", "city").agg(
+        F.count("zipcode").alias("records"),
+        F.avg(F.when(located, F.col("lat"))).alias("lat"),
+        F.avg(F.when(located, F.col("long"))).alias("long"),
+    )
+    most_usual_first = F.struct(-F.col("records"), "state", "city")
+    codes = places.where(F.col("records") > 0).groupBy("zipcode")
+    return codes.agg(
+        F.min_by(F.struct("state", "city", "lat", "long"), most_usual_first).alias("usual"),
+        F.sum("records").alias("records"),
+        F.count("*").alias("places"),
+    ).select("zipcode", "usual.*", "records", "places")

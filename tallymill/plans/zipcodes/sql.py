@@ -51,3 +51,16 @@ FROM {cells_sql()}
 WHERE line_no <> 1
 GROUP BY 1
 """
+
+ZIPCODES_DIRECTORY = f"""
+SELECT zipcode, state, city, avg(north) FILTER (east IS NOT NULL) AS lat,
+       avg(east) FILTER (north IS NOT NULL) AS long,
+       (sum(count(*)) OVER code)::BIGINT AS records, count(*) OVER code AS places
+FROM (SELECT {_TYPED["zipcode"]} AS zipcode, {_TYPED["state"]} AS state, {_TYPED["city"]} AS city,
+             {_TYPED["lat"]} AS north, {_TYPED["long"]} AS east
+      FROM {cells_sql()} WHERE line_no <> 1)
+WHERE zipcode IS NOT NULL
+GROUP BY 1, 2, 3
+WINDOW code AS (PARTITION BY zipcode)
+QUALIFY row_number() OVER (code ORDER BY count(*) DESC, state NULLS FIRST, city NULLS FIRST) = 1
+"""

@@ -6,11 +6,11 @@ With `every`, such as "1 minute", a job keeps running; otherwise it ends once it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.order_updates import VERSION
 from tallymill.plans.cases.reports import PLACE, clean_cases, place_figures
 from tallymill.plans.orders.dimensions import typed_orders
 from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels, with_sla
 from tallymill.plans.orders.trends import department_days
+from tallymill.plans.orders.updates import VERSION, progress, status_at
 from tallymill.plans.transactions.reports import parse_transactions, rejected_lines
 from tallymill.plans.words.reports import count_words
 from tallymill.storage import join_path
@@ -36,12 +36,7 @@ def track_word_counts(lines: DataFrame, output: str, every: str | None = None) -
 
 def track_order_status(updates: DataFrame, output: str, every: str | None = None) -> StoredStream:
     """Keep each order's status and amount as of its latest version, and the time of its first."""
-    status = (
-        F.when(F.col("delivered_ts").isNotNull(), "delivered")
-        .when(F.col("ship_ts").isNotNull(), "shipped")
-        .otherwise("placed")
-    )
-    version = F.struct(*VERSION, status.alias("status"), "amount")
+    version = F.struct(*VERSION, status_at(progress()).alias("status"), "amount")
     orders = typed_orders(updates).groupBy("order_id")
     state = orders.agg(F.max(version).alias("latest"), F.min("changed_at").alias("first_changed_at"))
     current = state.select(

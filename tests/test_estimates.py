@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import frequent_items, hot_values
 from tallymill.plans.orders import queries as orders
-from tallymill.plans.orders.sql import typed_orders_sql
+from tallymill.plans.orders import sql
 from tallymill.plans.words import queries as words
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
-ORDERS = typed_orders_sql("raw_orders")
+ORDERS = sql.typed_orders_sql("raw_orders")
 
 
 def near(estimate: int, exact: int, share: float) -> bool:
@@ -31,6 +31,20 @@ def test_customers_per_department(spark, data_dir):
         assert (estimate == 0) == (exact[department][1] == 0)
 
 
+def test_the_overview_holds_the_figures_of_the_department_reports(spark, data_dir):
+    overview = orders.department_overview(spark, data_dir)
+    exact = f"""
+        SELECT kpis.*, first_product_seen, last_product_seen, product_catalogue
+        FROM ({sql.DEPARTMENT_KPIS}) kpis
+        LEFT JOIN ({sql.DEPARTMENT_FIRST_LAST_PRODUCT}) ends
+             ON kpis.department IS NOT DISTINCT FROM ends.department
+        JOIN ({sql.DEPARTMENT_PRODUCT_CATALOGUE}) catalogues
+             ON kpis.department IS NOT DISTINCT FROM catalogues.department"""
+    assert_matches_sql(overview.drop("approx_unique_cust"), exact, data_dir)
+    estimates = orders.department_approx_customers(spark, data_dir)
+    assert_same_rows(overview.select(*estimates.columns), estimates)
+
+
 def test_reconciliation_is_exact_but_for_the_customers(spark, data_dir):
     totals = f"""
         SELECT round(sum(exact), 2)::DOUBLE, round(sum(DISTINCT exact), 2)::DOUBLE, count(order_id),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.cells import narrowest_type, parse_cell
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.text import csv_cell_count, csv_cells, lines_of, words_of
-from tallymill.functions.times import next_sunday, parse_time, utc_clock, utc_instant
+from tallymill.functions.times import next_sunday, parse_date, parse_time, utc_clock, utc_instant
 from tests.awkward_tables import BAD_TIMES, NOT_DECIMALS, NOT_INT32
 from tests.comparing import rows_of
 
@@ -67,6 +67,12 @@ def test_times_are_utc_even_in_an_hour_that_the_session_zone_skips(evaluate):
     assert evaluate(lambda text: utc_clock(utc_instant(parse_time(text))), texts) == expected
 
 
+def test_dates_are_read_in_two_layouts(evaluate):
+    others = [None, "", "20230229", "2024-0229", "2024-2-29", "240229", " 20240229", "20240229\n"]
+    dates = evaluate(parse_date, ["2024-02-29", "20240229", *others])
+    assert dates == [dt.date(2024, 2, 29)] * 2 + [None] * len(others)
+
+
 def test_a_sunday_belongs_to_the_following_reporting_week(evaluate):
     saturday, sunday = dt.date(2025, 1, 4), dt.date(2025, 1, 5)
     assert evaluate(next_sunday, [saturday, sunday], "date") == [sunday, dt.date(2025, 1, 12)]

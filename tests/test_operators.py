@@ -2,15 +2,17 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.columns import compute_once, drop_columns, name_by_position, parse_columns
 from tallymill.operators.delimited import invalid_lines, valid_records
-from tallymill.operators.joins import join_groups
+from tallymill.operators.joins import gather_figures, join_groups
 from tallymill.operators.lists import all_values, distinct_values
 from tallymill.operators.nested import flatten, nest, unfold
 from tallymill.operators.partitions import spread
 from tallymill.operators.profiling import describe_fields
+from tallymill.operators.quality import count_faults, spelling_variants
 from tallymill.operators.versions import latest_per_key, replace_by_key
 from tests.comparing import assert_same_rows, rows_of
 
@@ -106,6 +108,25 @@ def test_the_null_group_joins_itself_and_not_the_empty_one(frame):
     assert_same_rows(join_groups(left, right, ["key"], "left"), [(None, 1, 3), ("", 2, None)])
 
 
+def test_gathered_figures_cover_the_groups_of_all_reports(frame):
+    sizes = frame("key string, size int", [(None, 1), ("a", None)])
+    tags = frame("key string, tags array<string>", [(None, []), ("b", ["x"])])
+    expected = [(None, 1, []), ("a", None, None), ("b", None, ["x"])]
+    assert_same_rows(gather_figures([sizes, tags], ["key"]), expected)
+
+
+def test_a_fault_that_cannot_be_decided_is_not_counted(frame):
+    sizes = frame("size int", [(-1,), (None,), (2,), (3,)])
+    counts = count_faults(sizes, {"negative": F.col("size") < 0, "huge": F.col("size") > 9})
+    assert_same_rows(counts, [("negative", 1, 4, 0.25), ("huge", 0, 4, 0.0)])
+
+
+def test_variants_point_to_the_usual_spelling_of_their_own_column(frame):
+    names = [("toys", "Toys"), ("toys", "b"), ("Toys ", "B"), ("to ys", None), (None, None)]
+    variants = spelling_variants(frame("shelf string, item string", names), ["shelf", "item"])
+    assert_same_rows(variants, [("shelf", "Toys ", 1, "toys", 2), ("item", "b", 1, "B", 1)])
+
+
 def test_the_latest_version_wins_whole_and_replaces_all_copies(frame):
     schema = "day int, key int, serial int, value string"
     versions = frame(schema, [(1, 7, 9, "old"), (2, 7, 1, "tied"), (2, 7, 2, None), (2, 7, 2, None)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.distributions import cumulate, exact_percentiles
 from tallymill.operators.ranking import rank_counts, rank_within, top_ranks
 from tallymill.operators.running import period_trend, running_history
 from tests.comparing import assert_same_rows
@@ -52,6 +53,23 @@ def test_top_ranks_keep_all_ties_and_rank_null_last(scores, groups, k):
     assert_same_rows(top_ranks(scores, groups, "score", k, "place"), expected)
 
 
+@pytest.mark.parametrize("groups", [[], ["team"]])
+@pytest.mark.parametrize("slices", [None, 7, 60])
+def test_cumulate_equals_a_window_however_it_is_sliced(scores, groups, slices):
+    order = [F.desc("score"), "name"]
+    group = Window.partitionBy(*groups)
+    before = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    expected = scores.select("*", F.zeroifnull(F.sum("score").over(before)), F.sum("score").over(group))
+    assert_same_rows(cumulate(scores, groups, order, "score", slices), expected)
+
+
+def test_a_percentile_is_the_first_value_that_covers_its_share(frame):
+    values = [("a", value) for value in (4, 1, 1, None, 9)] + [(None, 7), ("no values", None)]
+    found = exact_percentiles(frame("key string, value int", values), ["key"], "value", [0, 50, 51, 100])
+    assert found.columns == ["key", "count", "p0", "p50", "p51", "p100"]
+    assert_same_rows(found, [("a", 4, 1, 1, 4, 9), (None, 1, 7, 7, 7, 7)])
+
+
 def test_equal_counts_share_a_rank_and_leave_a_gap(frame):
     counts = frame("word string, n bigint", [("a", 1), ("b", 1), ("c", 5), ("d", 2), ("e", 5)])
     expected = [("a", 1, 1), ("b", 1, 1), ("d", 2, 3), ("c", 5, 4), ("e", 5, 4)]
