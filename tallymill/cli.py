@@ -1,232 +1,89 @@
 """Run a report, a batch job or a stream."""
 
 import datetime as dt
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
+from tallymill import commands
 from tallymill.catalog import named_queries
-from tallymill.jobs import (
-    cases,
-    clubs,
-    combined,
-    exports,
-    order_updates,
-    orders,
-    transactions,
-    words,
-    zipcodes,
-)
-from tallymill.plans.cases.reports import STANDARD_FOCUS, Focus
-from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels
-from tallymill.plans.zipcodes.reports import malformed_lines
+from tallymill.plans.cases.reports import STANDARD_FOCUS
+from tallymill.plans.orders.sla import STANDARD_LEVELS
 from tallymill.session import start_session
-from tallymill.sources import files, schemas
-from tallymill.streaming import jobs as streams
-from tallymill.streaming.sinks import await_all
-
-_STREAMS = {
-    "daily-revenue": (streams.track_daily_revenue, schemas.RAW_ORDERS),
-    "order-status": (streams.track_order_status, schemas.ORDER_UPDATES),
-    "sla-alerts": (streams.raise_sla_alerts, schemas.ORDER_UPDATES),
-    "transactions": (streams.ingest_transactions, schemas.TRANSACTION_LINES),
-    "case-totals": (streams.track_case_totals, schemas.CASE_REPORTS),
-    "word-counts": (streams.track_word_counts, schemas.FILE_LINES),
-}
+from tallymill.sources.files import BATCH_BYTES, FILE_FORMATS, SAVE_MODES
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the session that `spark-submit` configured, or in a local one."""
     options = _parser().parse_args(arguments)
-    options.run(options)
-
-
-def _read(path: str, file_format: str, schema: StructType) -> DataFrame:
-    """Files that carry a schema must have the declared one. Text formats are read under it."""
-    if file_format in ("parquet", "orc"):
-        return schemas.require_schema(files.read_files(start_session(), path, file_format), schema)
-    checked_header = {"header": True, "enforceSchema": False} if file_format == "csv" else {}
-    return files.read_files(start_session(), path, file_format, schema, **checked_header)
-
-
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        files.write_files(result, options.output, options.output_format, options.mode, header=True)
-    else:
-        result.printSchema()
-        result.show(options.rows, truncate=False)
-
-
-def _list(options: Namespace) -> None:
-    """Name and describe all reports."""
-    for name, query in named_queries().items():
-        print(f"{name}: {query.__doc__}")
-
-
-def _report(options: Namespace) -> None:
-    """Compute a named report from a folder of <table>.parquet inputs."""
-    _deliver(named_queries()[options.name](start_session(), options.data_dir), options)
-
-
-def _sql(options: Namespace) -> None:
-    """Offer stored files to SQL under a name and answer a statement over them."""
-    stored = files.read_files(start_session(), options.path, options.format, header=True)
-    stored.createOrReplaceTempView(options.view)
-    _deliver(start_session().sql(options.statement), options)
-
-
-def _word_count(options: Namespace) -> None:
-    """Count the words of UTF-8 text files."""
-    _deliver(words.count_words_in_files(start_session(), options.text_files, options.per_file), options)
-
-
-def _describe_csv(options: Namespace) -> None:
-    """Infer the column types of CSV files, with and without a header."""
-    _deliver(files.describe_csv(start_session(), options.csv_files, delimiter=options.delimiter), options)
-
-
-def _check_zipcodes(options: Namespace) -> None:
-    """List the lines of postal code files that don't fit the declared schema."""
-    _deliver(malformed_lines(files.read_numbered_lines(start_session(), options.csv_files)), options)
-
-
-def _order_analysis(options: Namespace) -> None:
-    """Store the order reports and the audit row."""
-    raw_orders = _read(options.raw_orders, options.format, schemas.RAW_ORDERS)
-    levels = ServiceLevels(options.ship_days, options.delivery_days)
-    orders.run_order_analysis(raw_orders, options.output, options.run_at, levels)
-
-
-def _ingest_orders(options: Namespace) -> None:
-    """Store the usable orders typed and set the others aside."""
-    orders.ingest_orders(_read(options.raw_orders, options.format, schemas.RAW_ORDERS), options.output)
-
-
-def _merge_orders(options: Namespace) -> None:
-    """Merge updates into the table of current orders, starting it from the extract if it is new."""
-    table = order_updates.OrderTable(start_session(), options.table)
-    table.create(_read(options.raw_orders, options.format, schemas.RAW_ORDERS))
-    table.merge(_read(options.updates, options.format, schemas.ORDER_UPDATES))
-    _deliver(table.read(), options)
-
-
-def _append_updates(options: Namespace) -> None:
-    """Append new deliveries of order updates to their history."""
-    history = order_updates.UpdateHistory(start_session(), options.table)
-    history.append(_read(options.updates, options.format, schemas.ORDER_UPDATES))
-    _deliver(history.deliveries(), options)
-
-
-def _refresh_trend(options: Namespace) -> None:
-    """Restate the stored daily revenue by all updates since the extract."""
-    raw_orders = _read(options.raw_orders, options.format, schemas.RAW_ORDERS)
-    trend = order_updates.DailyTrend(start_session(), options.table)
-    trend.create(raw_orders)
-    trend.refresh(raw_orders, _read(options.updates, options.format, schemas.ORDER_UPDATES))
-    _deliver(trend.read(), options)
-
-
-def _case_analysis(options: Namespace) -> None:
-    """Store the five infection case reports from CSV files with a header."""
-    focus = Focus(options.province, options.above)
-    cases.run_case_analysis(start_session(), options.csv_files, options.output, focus, options.multiline)
-
-
-def _transactions(options: Namespace) -> None:
-    """Store transaction text files as a typed table with its views, and set bad lines aside."""
-    transactions.run_transactions(files.read_lines(start_session(), options.text_files), options.output)
-
-
-def _load_clubs(options: Namespace) -> None:
-    """Check nested club records and store them."""
-    clubs.load_clubs(_read(options.clubs, options.format, schemas.CLUBS), options.output)
-
-
-def _combined(options: Namespace) -> None:
-    """Run the transaction, club and case jobs in turn."""
-    lines = files.read_lines(start_session(), options.text_files)
-    records = _read(options.clubs, options.format, schemas.CLUBS)
-    combined.run_combined(lines, records, options.csv_files, options.output, options.multiline).show()
-
-
-def _export_zipcodes(options: Namespace) -> None:
-    """Type postal code CSV files and replace the last export."""
-    zipcodes.export_zipcodes(start_session(), options.csv_files, options.output)
-
-
-def _convert_people(options: Namespace) -> None:
-    """Store staff records as Parquet, ORC and JSON lines."""
-    people = _read(options.people, options.format, schemas.PEOPLE)
-    exports.convert_formats(people, options.output, "people", options.mode)
-
-
-def _stream(options: Namespace) -> None:
-    """Keep a stored table current from the files that arrive in a folder."""
-    start, schema = _STREAMS[options.name]
-    arriving = files.stream_files(
-        start_session(), options.source, schema, options.format, header=True, maxBytesPerTrigger=options.batch
-    )
-    started = start(arriving, options.output, options.every)
-    await_all(started if isinstance(started, tuple) else [started])
+    if options.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallymill").setLevel(logging.INFO)
+    options.run(start_session(), options)
 
 
 def _parser() -> ArgumentParser:
     reads = ArgumentParser(add_help=False)
     reads.add_argument(
-        "--format", choices=files.FILE_FORMATS, default="parquet", help="of the input; CSV has a header"
+        "--format", choices=FILE_FORMATS, default="parquet", help="of the input; CSV has a header"
     )
     saves = ArgumentParser(add_help=False)
-    saves.add_argument("--mode", choices=files.SAVE_MODES, default="error", help="if the output exists")
+    saves.add_argument("--mode", choices=SAVE_MODES, default="error", help="if the output exists")
     delivers = ArgumentParser(add_help=False, parents=[saves])
     delivers.add_argument("--output", help="write the result to this folder instead of showing it")
-    delivers.add_argument("--output-format", choices=files.FILE_FORMATS, default="parquet")
+    delivers.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
     delivers.add_argument("--rows", type=int, default=20, help="how many rows to show")
     multiline = ArgumentParser(add_help=False)
     multiline.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
 
     parser = ArgumentParser(prog="tallymill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(run: Callable, positional: str, *shared: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        command = choices.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in positional.split():
             command.add_argument(argument)
         return command
 
-    add(_list, "")
-    command = add(_report, "", delivers)
+    choices.add_parser("list", help="Name and describe all reports.")
+    command = add(commands.report, "", delivers)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data_dir")
-    add(_sql, "path view statement", reads, delivers)
-    add(_word_count, "text_files", delivers).add_argument("--per-file", action="store_true")
-    add(_describe_csv, "csv_files", delivers).add_argument("--delimiter", default=",")
-    add(_check_zipcodes, "csv_files", delivers)
+    add(commands.sql, "path view statement", reads, delivers)
+    add(commands.describe, "path", reads, delivers)
+    add(commands.describe_csv, "csv_files", delivers).add_argument("--delimiter", default=",")
+    add(commands.word_count, "text_files", delivers).add_argument("--per-file", action="store_true")
+    add(commands.check_zipcodes, "csv_files", delivers)
 
-    command = add(_order_analysis, "raw_orders output", reads)
+    command = add(commands.order_analysis, "raw_orders output", reads)
     command.add_argument("--run-at", type=dt.datetime.fromisoformat, help="in UTC; default: now")
     command.add_argument("--ship-days", type=int, default=STANDARD_LEVELS.ship_days)
     command.add_argument("--delivery-days", type=int, default=STANDARD_LEVELS.delivery_days)
-    add(_ingest_orders, "raw_orders output", reads)
-    add(_merge_orders, "raw_orders updates table", reads, delivers)
-    add(_append_updates, "updates table", reads, delivers)
-    add(_refresh_trend, "raw_orders updates table", reads, delivers)
-    command = add(_case_analysis, "csv_files output", multiline)
+    add(commands.ingest_orders, "raw_orders output", reads)
+    add(commands.merge_orders, "raw_orders updates table", reads, delivers)
+    add(commands.append_updates, "updates table", reads, delivers)
+    add(commands.refresh_trend, "raw_orders updates table", reads, delivers)
+    command = add(commands.case_analysis, "csv_files output", multiline)
     command.add_argument("--province", default=STANDARD_FOCUS.province, help="the focus province")
     command.add_argument("--above", type=int, default=STANDARD_FOCUS.above, help="its case threshold")
-    add(_transactions, "text_files output")
-    add(_load_clubs, "clubs output", reads)
-    add(_combined, "text_files clubs csv_files output", reads, multiline)
-    add(_export_zipcodes, "csv_files output")
-    add(_convert_people, "people output", reads, saves)
-
-    command = add(_stream, "", reads)
-    command.add_argument("name", choices=_STREAMS)
+    add(commands.transactions, "text_files output")
+    add(commands.load_clubs, "clubs output", reads)
+    add(commands.combined, "text_files clubs csv_files output", reads, multiline)
+    add(commands.export_zipcodes, "csv_files output")
+    add(commands.convert_people, "people output", reads, saves)
+    add(commands.export_people, "people output", reads, saves).add_argument("--separator", default="|")
+
+    command = add(commands.stream, "")
+    command.add_argument("name", choices=commands.STREAMS)
     command.add_argument("source")
     command.add_argument("output")
+    command.add_argument("--format", choices=[*FILE_FORMATS, "text"], default="parquet")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.add_argument("--batch", type=int, default=files.BATCH_BYTES, help="most bytes read per batch")
+    command.add_argument("--batch", type=int, default=BATCH_BYTES, help="most bytes read per batch")
+    add(commands.stream_result, "folder", delivers)
     return parser

@@ -5,6 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallymill.functions.text import CSV_QUOTING, text_schema
@@ -132,9 +133,7 @@ def read_csv_declared(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text files line by line, as `file_name` (the whole path) and `line`."""
-    return spark.read.text(str(path)).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    return _named_lines(spark.read.text(str(path)))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -168,8 +167,21 @@ def stream_files(
 
     A batch takes `BATCH_BYTES`, unless `options` set `maxBytesPerTrigger` or `maxFilesPerTrigger`.
     """
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
+    return _arriving(spark, _format_options(file_format, options)).load(str(path), file_format, schema)
+
+
+def stream_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read text files like `read_lines`, but as a stream like that of `stream_files`."""
+    return _named_lines(_arriving(spark, options).text(str(path)))
+
+
+def _arriving(spark: SparkSession, options: dict) -> DataStreamReader:
     # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
-    options = {"maxFileAge": "36500d", **_format_options(file_format, options)}
-    return spark.readStream.load(str(path), file_format, schema, **options)
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = BATCH_BYTES
+    return spark.readStream.options(**defaults | options)
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

@@ -15,6 +15,8 @@ from tallymill.operators.versions import latest_per_key, replace_by_key
 from tallymill.storage import join_path, matching_paths, path_exists
 
 STEP = "step"
+# The column metadata by which the files of a keyed table name its keys.
+_KEY_MARK = "tallymill.key"
 
 _log = logging.getLogger(__name__)
 
@@ -90,7 +92,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table with `rows`, in which keys may repeat. An existing table is left alone."""
         if not self.steps():
-            self._snapshots.write(rows, 0)
+            self._snapshots.write(self._with_marked_keys(rows), 0)
 
     def write(self, rows: DataFrame, step: int) -> None:
         """Store `rows`, at most one per key, as the step that follows the last finished one."""
@@ -98,9 +100,9 @@ class KeyedTable:
             raise ValueError(f"step {step} is not later than the finished steps")
         if step > 0 and not self.has(step - 1):
             raise ValueError(f"step {step} doesn't follow a finished step")
-        self._changes.write(rows, step)
+        self._changes.write(self._with_marked_keys(rows), step)
         if step > 0 and step % self.max_changes == 0:
-            self._snapshots.write(self.read(), step)
+            self._snapshots.write(self._with_marked_keys(self.read()), step)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -119,3 +121,21 @@ class KeyedTable:
         snapshot = self._snapshots.steps()[-1:]
         folded = max(snapshot, default=-1)
         return snapshot, [step for step in self._changes.steps() if step > folded]
+
+    def _with_marked_keys(self, rows: DataFrame) -> DataFrame:
+        for key in self.keys:
+            rows = rows.withMetadata(key, {_KEY_MARK: True})
+        return rows
+
+
+def open_table(spark: SparkSession, path: str) -> Journal | KeyedTable:
+    """The table at `path`, with the columns and keys that its files name."""
+    finished = f"{STEP}=*/_SUCCESS"
+    keyed = matching_paths(spark, join_path(path, "{snapshots,changes}", finished))
+    markers = keyed or matching_paths(spark, join_path(path, finished))
+    if not markers:
+        raise FileNotFoundError(f"no table has a finished step in {path}")
+    schema = spark.read.parquet(markers[0].removesuffix("_SUCCESS")).schema
+    keys = [field.name for field in schema if field.metadata.get(_KEY_MARK)]
+    schema = StructType([StructField(field.name, field.dataType) for field in schema])
+    return KeyedTable(spark, path, schema, keys) if keyed else Journal(spark, path, schema)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.sources.journal import Journal, KeyedTable
+from tallymill.sources.journal import Journal, KeyedTable, open_table
 from tallymill.storage import join_path
 
 # State grows with the number of keys, so it belongs on the executors' disks and not in their heap.
@@ -38,6 +38,11 @@ class StoredStream:
         return self.table.read()
 
 
+def read_stored(spark: SparkSession, output: str) -> DataFrame:
+    """What the stream with that `output` folder has stored so far, for readers in other programs."""
+    return open_table(spark, join_path(output, "table")).read()
+
+
 def await_all(streams: Sequence[StoredStream]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = [stream.query for stream in streams]
