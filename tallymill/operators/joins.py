@@ -17,15 +17,6 @@ def join_groups(
     return joined.drop(*right_names.values())
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `rows` that agree with a row of `keys` in all its columns.
-
-    Spark splits a hot key only if nothing reuses the partitioning of the join. An aggregate on the
-    same key would reuse that of a plain join, but can't reuse that of this null-safe one.
-    """
-    return join_groups(rows, keys, keys.columns, "left_semi")
-
-
 def gather_figures(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per group, with the columns of all `reports`; null where a report lacks the group.
 

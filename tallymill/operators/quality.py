@@ -28,9 +28,10 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Returns `column_name`, the `spelling` with its `spelling_rows`, and the `usual_spelling` with its
     `usual_rows`. Among equally frequent spellings the first by code point counts as the usual one.
     """
-    cells = rows.unpivot([], list(columns), "column_name", "spelling").dropna()
+    cells = rows.unpivot([], list(columns), "column_name", "spelling")
     spellings = (
-        cells.groupBy("column_name", "spelling")
+        cells.where(F.col("spelling").isNotNull())
+        .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("spelling_rows"))
         .withColumn("_name", F.lower(F.trim("spelling")))
     )

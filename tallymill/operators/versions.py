@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_groups
+from tallymill.operators.membership import rows_without_keys
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -19,5 +19,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def replace_by_key(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`replacements`, and those of `rows` whose key they don't hold."""
-    return join_groups(rows, replacements.select(*keys), keys, "left_anti").unionByName(replacements)
+    """`replacements`, which hold a key at most once, and those of `rows` whose key they don't hold."""
+    return rows_without_keys(rows, replacements.select(*keys)).unionByName(replacements)

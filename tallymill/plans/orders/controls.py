@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import parse_time
 from tallymill.operators.columns import compute_once
-from tallymill.operators.joins import matching_rows
+from tallymill.operators.membership import rows_with_keys
 from tallymill.operators.quality import count_faults
 from tallymill.plans.orders.dimensions import TIME_COLUMNS, with_instants
 from tallymill.storage import work_table
@@ -42,7 +42,7 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
     """
     ids = raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
     repeated_ids = work_table(ids.where(F.col("count") > 1).select("order_id"), "repeated-ids")
-    repeated = matching_rows(raw_orders, repeated_ids)
+    repeated = rows_with_keys(raw_orders, repeated_ids)
     versions = repeated.groupBy(*raw_orders.columns).agg(F.count("*").alias("copies"))
     amounts = versions.groupBy("order_id", "amount").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("versions")

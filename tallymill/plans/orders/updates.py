@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import date_literal
-from tallymill.operators.joins import matching_rows
+from tallymill.operators.membership import rows_with_keys
 from tallymill.operators.versions import latest_per_key, replace_by_key
 from tallymill.plans.orders.dimensions import dated_orders, typed_orders
 from tallymill.storage import work_table
@@ -56,7 +56,7 @@ def status_transitions(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     """
     now = latest_versions(typed_orders(updates).withColumn("reached", progress()), "reached", "amount")
     now = work_table(now.drop(*VERSION), "latest-progress")
-    extract = typed_orders(matching_rows(raw_orders, now.select("order_id"))).groupBy("order_id")
+    extract = typed_orders(rows_with_keys(raw_orders, now.select("order_id"))).groupBy("order_id")
     before = extract.agg(F.max(progress()).alias("had_reached"), exact_sum(F.col("amount")).alias("was"))
     moves = now.join(before, "order_id", "left").groupBy(
         F.coalesce(status_at(F.col("had_reached")), F.lit("absent")).alias("status_before"),
@@ -82,6 +82,6 @@ def revenue_moves(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     The extract's rows of updated orders leave their days, and the latest versions enter theirs.
     """
     latest = work_table(latest_versions(updates, "order_ts", "amount"), "latest-versions")
-    replaced = raw_orders.join(latest.select("order_id"), "order_id", "left_semi")
+    replaced = rows_with_keys(raw_orders, latest.select("order_id"))
     leaving = dated_amounts(replaced).withColumn("amount", -F.col("amount"))
     return leaving.union(dated_amounts(latest))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import schemas
 from tallymill.sources.files import read_files, stream_files
-from tallymill.storage import join_path
+from tallymill.storage import join_path, path_exists
 
 TABLE_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -38,5 +38,7 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
+    if not path_exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     # A stream takes a folder or a pattern, so a pattern is what also fits a one-file table.
     return stream_files(spark, table_path(data_dir, f"{{{name}}}"), TABLE_SCHEMAS[name])

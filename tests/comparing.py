@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from pathlib import Path
 
@@ -66,3 +68,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     layout = from_arrow_schema(expected.schema).simpleString()
     assert result.schema.simpleString().replace("timestamp_ntz", "timestamp") == layout, layout
     assert_same_rows(result, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once `result` has been collected, also the one that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

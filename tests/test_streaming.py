@@ -99,6 +99,11 @@ def test_a_table_of_several_files_can_be_streamed(spark, awkward_dir, tmp_path):
     assert_matches_sql(queries.stream_word_count(spark, tmp_path), sql.STREAM_WORD_COUNT, awkward_dir)
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="text_lines"):
+        queries.stream_word_count(spark, tmp_path)
+
+
 @pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
 def test_state_is_on_disk_unless_the_session_chooses_otherwise(spark, tmp_path, configure, chosen):
     if chosen:
