@@ -1,32 +1,58 @@
 """Finding the named reports and trial runs, for the command line."""
 
-import importlib
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.jobs import queries as jobs
+from tallymill.models import queries as models
+from tallymill.plans.cases import queries as cases
+from tallymill.plans.orders import queries as orders
+from tallymill.plans.records import queries as records
+from tallymill.plans.transactions import queries as transactions
+from tallymill.plans.words import queries as words
+from tallymill.plans.zipcodes import queries as zipcodes
+from tallymill.streaming import queries as streams
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = (
-    "plans.orders",
-    "plans.cases",
-    "plans.transactions",
-    "plans.words",
-    "plans.records",
-    "plans.zipcodes",
-    "models",
-    "jobs",
-    "streaming",
-)
+_MODULES = (orders, cases, transactions, words, records, zipcodes, models, jobs, streams)
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: {"true": True, "false": False}[text],
+    tuple: lambda text: tuple(text.split(",")),
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+}
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of every `queries` module. Each takes a session and a data folder."""
-    modules = [importlib.import_module(f"tallymill.{package}.queries") for package in _PACKAGES]
     return {
         name: member
-        for module in modules
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def defaults_of(query: Query) -> dict[str, object]:
+    """The parameters that a query takes beside the session and the folder, with their defaults."""
+    _, _, *further = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
+
+
+def read_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Texts like `report_date=2025-03-01` as arguments for `query`, in the types of its defaults."""
+    defaults, arguments = defaults_of(query), {}
+    for assignment in assignments:
+        try:
+            name, text = assignment.split("=", 1)
+            arguments[name] = _READERS[type(defaults[name])](text)
+        except (KeyError, ValueError) as error:
+            raise ValueError(f"cannot set {assignment!r}; the defaults are {defaults}") from error
+    return arguments

@@ -6,7 +6,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from tallymill import commands
-from tallymill.catalog import named_queries
+from tallymill.catalog import defaults_of, named_queries
 from tallymill.plans.cases.reports import STANDARD_FOCUS
 from tallymill.plans.orders.sla import STANDARD_LEVELS
 from tallymill.session import start_session
@@ -19,6 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__}")
+            for parameter, default in defaults_of(query).items():
+                print(f"    {parameter}, by default {default}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
@@ -54,6 +56,7 @@ def _parser() -> ArgumentParser:
     command = add(commands.report, "", delivers)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data_dir")
+    command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     add(commands.sql, "path view statement", reads, delivers)
     add(commands.describe, "path", reads, delivers)
     add(commands.describe_csv, "csv_files", delivers).add_argument("--delimiter", default=",")
@@ -65,6 +68,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--ship-days", type=int, default=STANDARD_LEVELS.ship_days)
     command.add_argument("--delivery-days", type=int, default=STANDARD_LEVELS.delivery_days)
     add(commands.ingest_orders, "raw_orders output", reads)
+    add(commands.update_orders, "raw_orders updates output", reads)
     add(commands.merge_orders, "raw_orders updates table", reads, delivers)
     add(commands.append_updates, "updates table", reads, delivers)
     add(commands.refresh_trend, "raw_orders updates table", reads, delivers)

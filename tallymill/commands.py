@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.catalog import named_queries
+from tallymill.catalog import named_queries, read_parameters
 from tallymill.jobs import cases, clubs, exports, order_updates, orders, words, zipcodes
 from tallymill.jobs.combined import run_combined
 from tallymill.jobs.transactions import run_transactions
@@ -64,7 +64,8 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Compute a named report from a folder of <table>.parquet inputs."""
-    _deliver(named_queries()[options.name](spark, options.data_dir), options)
+    query = named_queries()[options.name]
+    _deliver(query(spark, options.data_dir, **read_parameters(query, options.set)), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -104,6 +105,12 @@ def ingest_orders(spark: SparkSession, options: Namespace) -> None:
     orders.ingest_orders(_raw_orders(spark, options), options.output)
 
 
+def update_orders(spark: SparkSession, options: Namespace) -> None:
+    """Take in new deliveries of updates: extend the history, merge the orders, restate the trend."""
+    raw_orders, updates = _raw_orders(spark, options), _updates(spark, options)
+    order_updates.apply_deliveries(raw_orders, updates, options.output)
+
+
 def merge_orders(spark: SparkSession, options: Namespace) -> None:
     """Merge updates into the table of current orders, starting it from the extract if it is new."""
     table = order_updates.OrderTable(spark, options.table)

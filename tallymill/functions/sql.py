@@ -31,7 +31,8 @@ def spelling_variants_sql(rows: str, *columns: str) -> str:
     cells = " UNION ALL ".join(f"SELECT '{name}', {name} FROM {rows}" for name in columns)
     return f"""
 SELECT column_name, spelling, count(*) AS spelling_rows,
-       first_value(spelling) OVER usual AS usual_spelling, first_value(count(*)) OVER usual AS usual_rows
+       first_value(spelling) OVER usual AS usual_spelling,
+       first_value(count(*)) OVER usual AS usual_rows
 FROM ({cells}) cells(column_name, spelling)
 GROUP BY 1, 2
 WINDOW usual AS (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
+from tallymill.jobs.publishing import Tables
 from tallymill.plans.orders.updates import VERSION, dated_amounts, latest_versions, revenue_moves
 from tallymill.sources.journal import STEP, Journal, KeyedTable
 from tallymill.sources.schemas import BOOLEAN, DATE, DOUBLE, ORDER_UPDATES, RAW_ORDERS, record
+from tallymill.storage import join_path
 
 _STORED_ORDERS = StructType([*RAW_ORDERS, *[ORDER_UPDATES[name] for name in VERSION]])
 _STORED_TREND = record(
@@ -21,6 +23,27 @@ _STORED_TREND = record(
 )
 
 
+def apply_deliveries(raw_orders: DataFrame, updates: DataFrame, output: str) -> Tables:
+    """The daily run: bring `update_history`, `current_orders` and `daily_trend` up to date.
+
+    `updates` need only hold the new deliveries. Each step can be repeated without harm, so after a
+    stop the same call completes the run.
+    """
+    spark = raw_orders.sparkSession
+    history = UpdateHistory(spark, join_path(output, "update_history"))
+    history.append(updates)
+
+    orders = OrderTable(spark, join_path(output, "current_orders"))
+    orders.create(raw_orders)
+    orders.merge(updates)
+
+    trend = DailyTrend(spark, join_path(output, "daily_trend"))
+    trend.create(raw_orders)
+    trend.refresh(raw_orders, history.read())
+    tables = {"update_history": history, "current_orders": orders, "daily_trend": trend}
+    return {name: table.read() for name, table in tables.items()}
+
+
 class OrderTable:
     """The current orders: an extract, with every updated order replaced by its latest version."""
 

@@ -44,6 +44,13 @@ def daily_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.read()
 
 
+def order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the updates as the daily run does; return the rows and revenue of its three tables."""
+    raw_orders, output = load_table(spark, data_dir, "raw_orders"), new_work_folder(spark, "daily-run")
+    updates = load_table(spark, data_dir, "order_updates")
+    return orders.stored_revenue(order_updates.apply_deliveries(raw_orders, updates, output))
+
+
 def transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transaction job; return the rows and units of each stored table."""
     lines = load_table(spark, data_dir, "transaction_lines")

@@ -65,6 +65,17 @@ FROM (SELECT order_date, round(coalesce(sum(exact) FILTER (NOT is_current), 0),
       GROUP BY 1)
 """
 
+ORDER_UPDATES_JOB = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, count(*) AS row_count,
+               round(sum({exact_sql(amount)}), 2)::DOUBLE AS revenue
+        FROM ({rows})"""
+    for name, rows, amount in [
+        ("update_history", "FROM order_updates", "amount"),
+        ("current_orders", ORDERS_UPSERT, "amount"),
+        ("daily_trend", DAILY_TREND_REFRESH, "daily_revenue"),
+    ]
+)
+
 TRANSACTIONS_JOB = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count, {units}::BIGINT AS total_quantity FROM ({rows})"
     for name, rows, units in [

@@ -25,9 +25,9 @@ def late_delivery_model(
     return late_delivery.backtest(_orders(spark, data_dir), cutoff)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Each department's expected daily revenue for the next two weeks."""
-    return forecast.forecast_revenue(_orders(spark, data_dir))
+    return forecast.forecast_revenue(_orders(spark, data_dir), days)
 
 
 def customer_segments(

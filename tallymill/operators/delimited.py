@@ -18,7 +18,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 def valid_records(
     lines: DataFrame, schema: StructType, separator: str = ",", strict: bool = False
 ) -> DataFrame:
-    """Each valid `line` as a row of `schema`. Invalid ones are left out, or fail the job if `strict`."""
+    """Each valid `line` as a row of `schema`. Others are left out, or fail the job if `strict`."""
     pieces = _split(separator)
     reason = _first_fault(pieces, schema)
     valid = _surely_valid(schema, separator) | reason.isNull()

@@ -1,4 +1,4 @@
-"""Describing the columns of a table, each in one pass and without shuffling its rows."""
+"""Describing the columns of a table in one pass, without shuffling its rows."""
 
 from collections.abc import Iterator
 
@@ -9,18 +9,29 @@ from pyspark.sql.types import StructType
 from tallymill.functions.cells import narrowest_type
 from tallymill.functions.names import column_named
 
+_GLANCE_ROWS = 100
 
-def column_types(cells: DataFrame) -> DataFrame:
-    """Per text column: `column_no` from 0, `column_name` and the `data_type` that fits all values."""
-    values = cells.select(F.array(*[column_named(name) for name in cells.columns]).alias("cells"))
-    # A row of nulls changes no type, but gives every column a result even if there are no rows.
-    nulls = F.array_repeat(F.lit(None).cast("string"), len(cells.columns))
-    values = values.union(cells.sparkSession.range(0, 1, numPartitions=1).select(nulls))
-    columns = values.select(F.posexplode("cells").alias("column_no", "cell")).groupBy("column_no")
-    return columns.agg(
-        F.get(F.lit(cells.columns), "column_no").alias("column_name"),
-        narrowest_type(F.col("cell")).alias("data_type"),
-    )
+
+def column_types(cells: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type that fits all its values; `string` if it has none.
+
+    One value is enough to make a column text, and most text columns show one at once. So a glance
+    settles those, and the pass over all rows has only the other columns to check.
+    """
+    # Left inside the plan, the limit would start a task for every block of the input.
+    glance = _narrowest_types(cells.sparkSession.createDataFrame(cells.limit(_GLANCE_ROWS).toArrow()))
+    still_open = cells.drop(*[name for name, data_type in glance.items() if data_type == "string"])
+    return dict.fromkeys(cells.columns, "string") | _narrowest_types(still_open)
+
+
+def _narrowest_types(cells: DataFrame) -> dict[str, str]:
+    """The types of the columns that have values."""
+    names = cells.columns
+    if not names:
+        return {}
+    values = cells.select(F.posexplode(F.array(*map(column_named, names))).alias("position", "cell"))
+    types = values.dropna().groupBy("position").agg(narrowest_type(F.col("cell")))
+    return {names[position]: data_type for position, data_type in types.collect()}
 
 
 def describe_fields(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from tallymill.operators.quality import spelling_variants
 from tallymill.plans.cases import geography, reports
 from tallymill.sources.tables import load_table
 
+_FOCUS = reports.STANDARD_FOCUS
+
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.clean_cases(load_table(spark, data_dir, "case_reports"))
@@ -26,29 +28,34 @@ def cases_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.place_totals(_cases(spark, data_dir))
 
 
-def cases_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_top_places(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The places with the two highest totals, ties included."""
-    return reports.highest_totals(reports.totals_by(_cases(spark, data_dir), reports.PLACE))
+    return reports.highest_totals(reports.totals_by(_cases(spark, data_dir), reports.PLACE), k)
 
 
-def cases_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_top_provinces(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The provinces with the two highest totals, ties included."""
-    return reports.highest_totals(reports.totals_by(_cases(spark, data_dir), ["province"]))
+    return reports.highest_totals(reports.totals_by(_cases(spark, data_dir), ["province"]), k)
 
 
-def cases_focus_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_focus_cities(
+    spark: SparkSession, data_dir: str, province: str = _FOCUS.province, above: int = _FOCUS.above
+) -> DataFrame:
     """The cities of the focus province with more than ten cases in total."""
-    return reports.focus_places(reports.totals_by(_cases(spark, data_dir), reports.PLACE))
+    totals = reports.totals_by(_cases(spark, data_dir), reports.PLACE)
+    return reports.focus_places(totals, reports.Focus(province, above))
 
 
-def cases_focus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_focus_rows(
+    spark: SparkSession, data_dir: str, province: str = _FOCUS.province, above: int = _FOCUS.above
+) -> DataFrame:
     """The single reports of more than ten cases in the focus province."""
-    return reports.focus_reports(_cases(spark, data_dir))
+    return reports.focus_reports(_cases(spark, data_dir), reports.Focus(province, above))
 
 
-def cases_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_top_sources(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Each province's leading infection sources and their share of its cases."""
-    return reports.leading_sources(_cases(spark, data_dir))
+    return reports.leading_sources(_cases(spark, data_dir), k)
 
 
 def cases_province_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +73,6 @@ def cases_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(_cases(spark, data_dir), [*reports.PLACE, "infection_source"])
 
 
-def case_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_hotspots(spark: SparkSession, data_dir: str, cells_per_degree: int = 64) -> DataFrame:
     """Connected areas of case locations, across city and province borders, with their totals."""
-    return geography.hotspots(_cases(spark, data_dir))
+    return geography.hotspots(_cases(spark, data_dir), cells_per_degree)

@@ -80,8 +80,8 @@ def daily_product_lists(orders: DataFrame) -> DataFrame:
 def daily_product_counts(orders: DataFrame) -> DataFrame:
     """What `daily_product_lists` holds, as one row per product. It has no limit on a day's orders."""
     sales = orders.where(F.col("product").isNotNull())
-    products = sales.groupBy("department", F.col("order_ts").cast("date").alias("order_date"), "product")
-    return products.agg(F.count("*").alias("order_rows"))
+    order_date = F.col("order_ts").cast("date").alias("order_date")
+    return sales.groupBy("department", order_date, "product").agg(F.count("*").alias("order_rows"))
 
 
 def first_and_last_product(orders: DataFrame) -> DataFrame:

@@ -133,9 +133,9 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.product_classes(_raw_orders(spark, data_dir))
 
 
-def monthly_top_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_top_reps(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each department's top three reps of every month, with their rank in the month before."""
-    return rankings.top_reps_by_month(_orders(spark, data_dir))
+    return rankings.top_reps_by_month(_orders(spark, data_dir), k)
 
 
 def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +143,9 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hour_profile(_orders(spark, data_dir))
 
 
-def orders_top_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_top_amounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty largest orders."""
-    return rankings.largest_orders(_raw_orders(spark, data_dir))
+    return rankings.largest_orders(_raw_orders(spark, data_dir), k)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,9 +137,7 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
     steps = ["placed", "dispatched", "delivered"]
     counted = journeys.groupBy("department", *steps).count()
     movements = counted.unpivot(["department", "count"], steps, "step", "day").dropna(subset="day")
-    days = movements.groupBy("department", "day").agg(
-        *[F.sum(F.when(F.col("step") == step, F.col("count")).otherwise(0)).alias(step) for step in steps]
-    )
+    days = movements.groupBy("department", "day").pivot("step", steps).sum("count").fillna(0)
     so_far = Window.partitionBy("department").orderBy("day")
     return days.withColumns(
         {

@@ -241,7 +241,8 @@ WITH journeys AS (
     FROM {_DATED}),
 days AS (SELECT DISTINCT department, unnest([placed, dispatched, delivered]) AS day FROM journeys)
 SELECT days.department, day, count(*) FILTER (j.placed = day) AS placed,
-       count(*) FILTER (j.dispatched = day) AS dispatched, count(*) FILTER (j.delivered = day) AS delivered,
+       count(*) FILTER (j.dispatched = day) AS dispatched,
+       count(*) FILTER (j.delivered = day) AS delivered,
        count(*) FILTER (j.placed <= day AND coalesce(j.dispatched > day, true)) AS awaiting_dispatch,
        count(*) FILTER (j.dispatched <= day AND coalesce(j.delivered > day, true)) AS in_transit
 FROM days JOIN journeys j ON days.department IS NOT DISTINCT FROM j.department
@@ -265,11 +266,13 @@ GROUP BY 1
 """
 
 PRODUCT_REVENUE_CLASSES = f"""
-SELECT department, product, revenue::DOUBLE AS product_revenue, so_far::DOUBLE / total AS cumulative_share,
+SELECT department, product, revenue::DOUBLE AS product_revenue,
+       so_far::DOUBLE / total AS cumulative_share,
        CASE WHEN (so_far - revenue)::DOUBLE / total < 0.8 THEN 'A'
             WHEN (so_far - revenue)::DOUBLE / total < 0.95 THEN 'B' ELSE 'C' END AS revenue_class
 FROM (SELECT *, (sum(revenue) OVER (PARTITION BY department))::DOUBLE AS total,
-             sum(revenue) OVER (PARTITION BY department ORDER BY revenue DESC, product NULLS LAST) AS so_far
+             sum(revenue) OVER (PARTITION BY department ORDER BY revenue DESC, product NULLS LAST)
+                 AS so_far
       FROM (SELECT department, product, round(sum(exact), 2) AS revenue FROM {_ORDERS} GROUP BY 1, 2)
       WHERE revenue > 0)
 """

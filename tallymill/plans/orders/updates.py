@@ -57,14 +57,16 @@ def status_transitions(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     now = latest_versions(typed_orders(updates).withColumn("reached", progress()), "reached", "amount")
     now = work_table(now.drop(*VERSION), "latest-progress")
     extract = typed_orders(rows_with_keys(raw_orders, now.select("order_id"))).groupBy("order_id")
-    before = extract.agg(F.max(progress()).alias("had_reached"), exact_sum(F.col("amount")).alias("was"))
+    before = extract.agg(
+        F.max(progress()).alias("had_reached"), exact_sum(F.col("amount")).alias("amount_before")
+    )
     moves = now.join(before, "order_id", "left").groupBy(
         F.coalesce(status_at(F.col("had_reached")), F.lit("absent")).alias("status_before"),
         status_at(F.col("reached")).alias("status_after"),
     )
     totals = moves.agg(
         F.count("*").alias("orders"),
-        F.zeroifnull(money_sum(F.col("was"))).alias("revenue_before"),
+        F.zeroifnull(money_sum(F.col("amount_before"))).alias("revenue_before"),
         F.zeroifnull(money_sum(F.col("amount"))).alias("revenue_after"),
     )
     change = round_money(F.col("revenue_after") - F.col("revenue_before"))

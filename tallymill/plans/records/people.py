@@ -20,7 +20,7 @@ def flatten_names(people: DataFrame) -> DataFrame:
 
 
 def salary_profile(people: DataFrame) -> DataFrame:
-    """Per gender and decade of birth: the flat records, and their salaries. A negative one is unknown."""
+    """Per gender and decade of birth: the records and their salaries. A negative one is unknown."""
     salary = F.when(F.col("salary") >= 0, F.col("salary"))
     birthdays = people.groupBy("gender", "dob").agg(
         F.count("*").alias("records"),

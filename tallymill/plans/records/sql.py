@@ -65,8 +65,9 @@ SCHEMA_REPORT = " UNION ALL ".join(
 )
 
 PEOPLE_SALARY_PROFILE = r"""
-SELECT gender, (nullif(greatest(year(born), 0), 0) // 10 * 10)::INT AS birth_decade, count(*) AS records,
-       count(known) AS known_salaries, avg(known) AS mean_salary, max(known) AS max_salary
+SELECT gender, (nullif(greatest(year(born), 0), 0) // 10 * 10)::INT AS birth_decade,
+       count(*) AS records, count(known) AS known_salaries,
+       avg(known) AS mean_salary, max(known) AS max_salary
 FROM (SELECT gender, if(salary >= 0, salary, NULL) AS known,
              CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d|\d{8}')
                   THEN try_strptime(replace(dob, '-', ''), '%Y%m%d') END AS born

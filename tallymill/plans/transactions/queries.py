@@ -16,9 +16,9 @@ def transactions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rejected_lines(load_table(spark, data_dir, "transaction_lines"))
 
 
-def transactions_high_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_high_quantity(spark: SparkSession, data_dir: str, above: int = 1) -> DataFrame:
     """The transactions for more than one unit."""
-    return reports.high_quantity(transactions_parse(spark, data_dir))
+    return reports.high_quantity(transactions_parse(spark, data_dir), above)
 
 
 def transactions_electronics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchases_by_customer(transactions_parse(spark, data_dir))
 
 
-def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The three best-selling products of each category."""
-    return reports.best_sellers(transactions_parse(spark, data_dir))
+    return reports.best_sellers(transactions_parse(spark, data_dir), k)
 
 
 def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:

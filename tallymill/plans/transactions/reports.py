@@ -77,7 +77,7 @@ def best_sellers(transactions: DataFrame, k: int = 3) -> DataFrame:
 
 
 def returns_by_category(transactions: DataFrame) -> DataFrame:
-    """Per category: units sold and returned, refunds and net revenue. A return has a negative quantity."""
+    """Per category: sales, returns and net revenue. A return has a negative quantity."""
     quantity = F.col("quantity")
     categories = transactions.groupBy("category").agg(
         F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),

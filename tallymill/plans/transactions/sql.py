@@ -57,7 +57,8 @@ QUALIFY revenue_rank <= 3
 CATEGORY_RETURNS = f"""
 SELECT category, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
        coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,
-       round(coalesce(-sum({exact_sql("price")} * quantity) FILTER (quantity < 0), 0), 2)::DOUBLE AS refunds,
+       round(coalesce(-sum({exact_sql("price")} * quantity) FILTER (quantity < 0), 0), 2)::DOUBLE
+           AS refunds,
        {_REVENUE}::DOUBLE AS net_revenue, units_returned / nullif(units_sold, 0) AS return_rate
 FROM ({TRANSACTIONS_PARSE})
 GROUP BY 1

@@ -39,7 +39,9 @@ def vocabulary_by_frequency(lines: DataFrame) -> DataFrame:
 
 def control_totals(lines: DataFrame) -> DataFrame:
     """One row: how many files, lines, words, empty words and different words there are."""
-    sizes = F.struct(F.count_distinct("file_name").alias("file_count"), F.count("*").alias("line_count"))
+    sizes = F.struct(
+        F.count_distinct("file_name").alias("file_count"), F.count("*").alias("line_count")
+    )
     vocabulary = count_words(lines).agg(
         F.zeroifnull(F.sum("n")).alias("total_words"),
         F.zeroifnull(F.sum(F.when(F.col("word") == "", F.col("n")))).alias("empty_words"),

@@ -94,11 +94,7 @@ def read_csv_inferred(
     like, which protects codes with leading zeros.
     """
     cells = read_csv(spark, path, **layout)
-    candidates = cells.drop(*keep_text)
-    if not candidates.columns:
-        return cells
-    types = {row.column_name: row.data_type for row in column_types(candidates).collect()}
-    return parse_columns(cells, types, padded=False)
+    return parse_columns(cells, column_types(cells.drop(*keep_text)), padded=False)
 
 
 def describe_csv(spark: SparkSession, path: str, **layout) -> DataFrame:
@@ -106,13 +102,12 @@ def describe_csv(spark: SparkSession, path: str, **layout) -> DataFrame:
 
     For unknown files this shows whether they have one: read as data, a header turns all into text.
     """
-    with_header, without = (
-        column_types(read_csv(spark, path, header=header, **layout)).select(
-            F.lit(header).alias("with_header"), "*"
-        )
-        for header in (True, False)
-    )
-    return with_header.union(without)
+    columns = []
+    for header in (True, False):
+        types = column_types(read_csv(spark, path, header=header, **layout))
+        columns += [(header, position, *column) for position, column in enumerate(types.items())]
+    schema = "with_header boolean, column_no int, column_name string, data_type string"
+    return spark.createDataFrame(columns, schema)
 
 
 def read_csv_declared(

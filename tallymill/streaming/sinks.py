@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.sources.journal import Journal, KeyedTable, open_table
-from tallymill.storage import join_path
+from tallymill.storage import join_path, path_exists
 
 # State grows with the number of keys, so it belongs on the executors' disks and not in their heap.
 # Counting its rows would cost a further lookup for each one written.
@@ -75,10 +75,16 @@ def append_stream(rows: DataFrame, output: str, every: str | None = None) -> Sto
 def _start(
     rows: DataFrame, table: Journal | KeyedTable, output: str, every: str | None
 ) -> StoredStream:
+    checkpoint = join_path(output, "checkpoint")
+    mismatch = RuntimeError(f"the table and the checkpoint in {output} don't belong together")
+    if not path_exists(rows.sparkSession, checkpoint) and table.steps():
+        raise mismatch
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id + 1) or (batch_id > 0 and not table.has(batch_id - 1)):
-            raise RuntimeError(f"the table and the checkpoint in {output} don't belong together")
-        if table.has(batch_id):
+        replayed, follows_on = table.has(batch_id), batch_id == 0 or table.has(batch_id - 1)
+        if table.has(batch_id + 1) or not (replayed or follows_on):
+            raise mismatch
+        if replayed:
             # Only running the replayed batch brings the stream's state up to date.
             batch.write.format("noop").mode("overwrite").save()
         else:
@@ -87,7 +93,7 @@ def _start(
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(store_batch)
-        .option("checkpointLocation", join_path(output, "checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _state_defaults(rows.sparkSession):

@@ -36,7 +36,12 @@ BAD_TIMES = [
     "0000-01-01 00:00:00",
 ]
 # A leap day, the turn of an ISO year, month ends, and an hour that clocks skip in the tests' zone.
-EDGE_TIMES = ["2024-02-29 23:59:59", "2024-12-30 00:00:00", "2024-04-30 12:00:00", "2024-03-10 02:30:00"]
+EDGE_TIMES = [
+    "2024-02-29 23:59:59",
+    "2024-12-30 00:00:00",
+    "2024-04-30 12:00:00",
+    "2024-03-10 02:30:00",
+]
 AMOUNTS = [None, 0.0, -0.0, -5.0, 10.0, 10.0, 10.0, 0.1, 0.2, 0.3, 1.005, -0.005, 19.99, 90000.0]
 INTEGERS = ["1", "2", "2", "11", "007", "+3", "-2", " 5 ", "\t4", "0", "2147483647"]
 NOT_INT32 = ["", "-", "1.0", "1e2", "<5", "1 0", "2147483648", "9223372036854775808", "٣", "0x1"]
@@ -45,7 +50,9 @@ NOT_DECIMALS = ["", "NaN", "Infinity", "1e999", "$5", "1f", "1d", "0x1p3", "1_0"
 
 
 def arrow_table(schema: StructType, rows: list) -> pa.Table:
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 

@@ -2,16 +2,19 @@
 
 import datetime as dt
 import json
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 
+from tallymill.catalog import defaults_of, named_queries, read_parameters
 from tallymill.cli import main
 from tallymill.jobs import sql as job_sql
+from tallymill.jobs.order_updates import DailyTrend, OrderTable
 from tallymill.plans.cases.sql import CASES_TOP_PROVINCES
-from tallymill.sources.files import read_files
+from tallymill.sources.files import read_files, write_files
 from tallymill.sources.journal import open_table
 from tallymill.sources.schemas import PEOPLE, RAW_ORDERS, ZIPCODES, SchemaMismatch
 from tallymill.streaming.sql import STREAM_CASE_TOTALS
@@ -63,6 +66,11 @@ def test_reports_are_listed_with_their_purpose(capsys):
     assert "orders_top_amounts: The twenty largest orders." in capsys.readouterr().out.splitlines()
 
 
+def test_the_manual_lists_exactly_the_reports():
+    manual = Path(__file__).parents[1] / "docs" / "reports.md"
+    assert re.findall(r"^- \*\*`(\w+)`", manual.read_text(), re.MULTILINE) == list(named_queries())
+
+
 def test_an_unknown_report_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "anywhere"])
@@ -77,6 +85,22 @@ def test_a_report_is_shown_or_written(run, result_of, awkward_dir, capsys):
     assert_matches_sql(written, CASES_TOP_PROVINCES, awkward_dir)
 
 
+def test_a_report_takes_parameters(result_of, awkward_dir):
+    assert result_of("report", "orders_top_amounts", awkward_dir, "--set", "k=3").count() == 3
+    overdue = ["report", "open_orders_overdue", awkward_dir, "--set"]
+    assert result_of(*overdue, "report_date=2020-01-01").isEmpty()
+    for wrong in ("report_date=soon", "day=2020-01-01", "report_date"):
+        with pytest.raises(ValueError, match=wrong):
+            result_of(*overdue, wrong)
+
+
+def test_every_default_can_also_be_given_as_text():
+    for query in named_queries().values():
+        for name, default in defaults_of(query).items():
+            text = {tuple: ",".join, bool: json.dumps}.get(type(default), str)(default)
+            assert read_parameters(query, [f"{name}={text}"]) == {name: default}
+
+
 def test_unknown_csv_files_can_be_described_and_queried(result_of, file_with):
     staff = file_with("name,salary\nIna,900\nOle,4000\n,12000\n")
     fields = [("name", 1, "string", 3, 1), ("salary", 2, "int", 3, 0)]
@@ -128,6 +152,19 @@ def test_applying_updates_twice_changes_nothing(result_of, awkward_dir, tmp_path
         assert_matches_sql(result_of(command, *inputs, tmp_path), statement, awkward_dir)
 
 
+def test_daily_runs_add_up_to_one_run_over_all_deliveries(spark, run, awkward_dir, tmp_path):
+    updates, output = read_files(spark, f"{awkward_dir}/order_updates.parquet"), tmp_path / "out"
+    for name, condition in [("first", "day(batch_date) <= 2"), ("second", "day(batch_date) >= 2")]:
+        write_files(updates.where(condition), tmp_path / name)
+        run("update-orders", f"{awkward_dir}/raw_orders.parquet", tmp_path / name, output)
+    for table, statement in [
+        (open_table(spark, output / "update_history"), "FROM order_updates"),
+        (OrderTable(spark, output / "current_orders"), job_sql.ORDERS_UPSERT),
+        (DailyTrend(spark, output / "daily_trend"), job_sql.DAILY_TREND_REFRESH),
+    ]:
+        assert_matches_sql(table.read(), statement, awkward_dir)
+
+
 def test_updates_are_appended_to_their_history(spark, run, awkward_dir, tmp_path):
     run("append-updates", f"{awkward_dir}/order_updates.parquet", tmp_path)
     assert_matches_sql(open_table(spark, tmp_path).read(), "FROM order_updates", awkward_dir)
@@ -192,4 +229,5 @@ chosen = {"spark.sql.session.timeZone": "Asia/Tokyo"}
 spark = start_session({"spark.master": "local[1]", "spark.ui.enabled": "false"} | chosen)
 assert {key: spark.conf.get(key) for key in DEFAULTS} == DEFAULTS | chosen
 """
-    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, timeout=120)
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", program], cwd=repository, check=True, timeout=120)

@@ -21,7 +21,8 @@ def near(estimate: int, exact: int, share: float) -> bool:
 
 
 def test_customers_per_department(spark, data_dir):
-    counts = "SELECT department, count(order_id), count(DISTINCT customer_id) FROM raw_orders GROUP BY 1"
+    counts = """
+        SELECT department, count(order_id), count(DISTINCT customer_id) FROM raw_orders GROUP BY 1"""
     exact = {department: rest for department, *rest in rows_of(run_sql(counts, data_dir))}
     found = rows_of(orders.department_approx_customers(spark, data_dir))
     assert len(found) == len(exact)

@@ -49,6 +49,12 @@ def test_types_are_inferred_from_all_files(spark, csv_folder):
     assert protected.dtypes == [("code", "string"), ("size", "double"), ("note", "string")]
 
 
+def test_the_last_line_of_a_long_file_still_decides_the_types(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("a,b,c,d\n" + "1,1,,x\n" * 5000 + "1.5,x,7,1\n")
+    inferred = files.read_csv_inferred(spark, tmp_path, header=True)
+    assert inferred.dtypes == [("a", "double"), ("b", "string"), ("c", "int"), ("d", "string")]
+
+
 def test_types_are_inferred_without_a_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1,true\n3000000000,\n")
     assert files.read_csv_inferred(spark, tmp_path).dtypes == [("_c0", "bigint"), ("_c1", "boolean")]

@@ -94,7 +94,8 @@ def test_cells_are_typed_strictly(evaluate, data_type, fitting, others):
 
 
 def test_padding_can_be_refused(evaluate):
-    assert evaluate(lambda text: parse_cell(text, "int", padded=False), ["1", " 1", "1\n"]) == [1, None, None]
+    parsed = evaluate(lambda text: parse_cell(text, "int", padded=False), ["1", " 1", "1\n"])
+    assert parsed == [1, None, None]
 
 
 def test_an_unsupported_type_is_named(evaluate):
@@ -128,7 +129,8 @@ def test_halves_round_away_from_zero(evaluate):
 
 
 def test_rounding_gives_no_negative_zero(evaluate):
-    assert [math.copysign(1, zero) for zero in evaluate(round_money, [-0.001, -0.0], "double")] == [1, 1]
+    zeros = evaluate(round_money, [-0.001, -0.0], "double")
+    assert [math.copysign(1, zero) for zero in zeros] == [1, 1]
 
 
 def test_cents_add_up_exactly_however_rows_are_partitioned(spark):

@@ -54,7 +54,9 @@ def stop_expected():
     return pytest.raises(Exception, match="stopped")
 
 
-def test_order_analysis_stores_each_report_after_a_stopped_rerun(spark, raw_orders, awkward_dir, tmp_path):
+def test_order_analysis_stores_each_report_after_a_stopped_rerun(
+    spark, raw_orders, awkward_dir, tmp_path
+):
     orders.run_order_analysis(raw_orders.where("amount > 10"), tmp_path, RUN_MOMENT)
     with stop_expected():
         orders.run_order_analysis(failing(raw_orders), tmp_path, RUN_MOMENT)
@@ -97,7 +99,9 @@ def test_orders_in_another_layout_are_refused(raw_orders, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_merging_in_any_order_or_twice_gives_the_same_orders(spark, raw_orders, updates, awkward_dir, tmp_path):
+def test_merging_in_any_order_or_twice_gives_the_same_orders(
+    spark, raw_orders, updates, awkward_dir, tmp_path
+):
     table = OrderTable(spark, tmp_path)
     table.create(raw_orders)
     table.merge(updates.where("day(changed_at) >= 2"))
@@ -130,7 +134,8 @@ def test_history_takes_each_delivery_once_and_completes_a_stopped_load(spark, up
     for _ in range(2):
         history.append(updates)
         assert_same_rows(history.read(), updates)
-    assert {date.day: load for date, load, *_ in rows_of(history.deliveries())} == {1: 2, 2: 1, 3: 1, 4: 2, 5: 2}
+    loads = {date.day: load for date, load, *_ in rows_of(history.deliveries())}
+    assert loads == {1: 2, 2: 1, 3: 1, 4: 2, 5: 2}
     assert first_load == {path: path.stat().st_mtime_ns for path in first_load}
     assert not (tmp_path / "step=3").exists()
 

@@ -61,7 +61,8 @@ def test_delivery_risk_beats_the_department_rate_on_held_out_orders(spark, sampl
         SELECT department, grouping(department), avg((days_to_deliver > 7)::INT) FROM {ORDERS}
         WHERE order_date < DATE '{CUTOFF}' AND days_to_deliver IS NOT NULL GROUP BY ROLLUP (1)"""
     rate = {(name, overall): share for name, overall, share in rows_of(run_sql(rates, sample_dir))}
-    known = [row for row in rows_of(queries.late_delivery_model(spark, sample_dir)) if row[3] is not None]
+    scored = rows_of(queries.late_delivery_model(spark, sample_dir))
+    known = [row for row in scored if row[3] is not None]
     model_error = sum((risk - late) ** 2 for *_, late, risk in known)
     plain_error = sum((rate.get((row[1], 0), rate[None, 1]) - row[3]) ** 2 for row in known)
     assert model_error < plain_error
@@ -118,7 +119,9 @@ def unrelated_figures() -> list[tuple]:
 @pytest.mark.parametrize(
     "figures",
     [
-        pytest.param([(10, 1, 5.0)] * 500 + [(10 + n, 1, 5.0) for n in (1, 2, 3, 9000)], id="five kinds"),
+        pytest.param(
+            [(10, 1, 5.0)] * 500 + [(10 + n, 1, 5.0) for n in (1, 2, 3, 9000)], id="five kinds"
+        ),
         pytest.param([(1, 1, 1000 + n / 100) for n in range(4)] + [(1, 1, 0.0)], id="a cent apart"),
         pytest.param(unrelated_figures(), id="no natural groups"),
     ],
@@ -130,4 +133,5 @@ def test_all_five_segments_occur(frame, figures):
 
 def test_customers_with_equal_features_share_a_segment(frame):
     customers = frame(CUSTOMERS, [("a", 1, 2, -3.0), ("b", 1, 2, 0.0), ("c", 1, 2, 9.0)])
-    assert {row[0]: row[-1] for row in rows_of(segment_customers(customers))} == {"a": 0, "b": 0, "c": 1}
+    segments = {row[0]: row[-1] for row in rows_of(segment_customers(customers))}
+    assert segments == {"a": 0, "b": 0, "c": 1}

@@ -65,7 +65,8 @@ def test_cumulate_equals_a_window_however_it_is_sliced(scores, groups, slices):
 
 def test_a_percentile_is_the_first_value_that_covers_its_share(frame):
     values = [("a", value) for value in (4, 1, 1, None, 9)] + [(None, 7), ("no values", None)]
-    found = exact_percentiles(frame("key string, value int", values), ["key"], "value", [0, 50, 51, 100])
+    rows = frame("key string, value int", values)
+    found = exact_percentiles(rows, ["key"], "value", [0, 50, 51, 100])
     assert found.columns == ["key", "count", "p0", "p50", "p51", "p100"]
     assert_same_rows(found, [("a", 4, 1, 1, 4, 9), (None, 1, 7, 7, 7, 7)])
 

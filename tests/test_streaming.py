@@ -66,7 +66,9 @@ def run_interrupted(spark, awkward_dir, tmp_path, configure):
         ),
     ],
 )
-def test_a_resumed_stream_neither_loses_nor_doubles_rows(run_interrupted, awkward_dir, job, table, statements):
+def test_a_resumed_stream_neither_loses_nor_doubles_rows(
+    run_interrupted, awkward_dir, job, table, statements
+):
     for stored, statement in zip(run_interrupted(job, table), statements, strict=True):
         assert_matches_sql(stored, statement, awkward_dir)
 
@@ -110,7 +112,8 @@ def test_state_is_on_disk_unless_the_session_chooses_otherwise(spark, tmp_path,
         configure({PROVIDER: f"org.apache.spark.sql.execution.streaming.state.{chosen}"})
     before = spark.conf.get(PROVIDER, None)
     (tmp_path / "a.txt").write_text("a")
-    counts = jobs.track_word_counts(stream_files(spark, tmp_path / "*.txt", LINES, "csv"), tmp_path / "out")
+    lines = stream_files(spark, tmp_path / "*.txt", LINES, "csv")
+    counts = jobs.track_word_counts(lines, tmp_path / "out")
     counts.result()
     metrics = counts.query.lastProgress.stateOperators[0].customMetrics
     assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)
@@ -127,13 +130,16 @@ def test_one_failed_stream_stops_the_others(spark, tmp_path):
     assert not healthy.query.isActive
 
 
-@pytest.mark.parametrize("kept", ["table", "checkpoint"])
-def test_a_stream_refuses_to_resume_from_half_of_its_folder(spark, tmp_path, kept):
+@pytest.mark.parametrize("batches", ["a", "ab"])
+@pytest.mark.parametrize(
+    ("kept", "error"), [("table", RuntimeError), ("checkpoint", StreamingQueryException)]
+)
+def test_a_stream_refuses_to_resume_from_half_of_its_folder(spark, tmp_path, kept, error, batches):
     lines = stream_files(spark, tmp_path / "*.txt", LINES, "csv", maxFilesPerTrigger=1)
-    for name in "ab":
+    for name in batches:
         (tmp_path / f"{name}.txt").write_text(name)
     append_stream(lines, tmp_path / "whole").result()
     shutil.copytree(tmp_path / "whole" / kept, tmp_path / "half" / kept)
     (tmp_path / "c.txt").write_text("c")
-    with pytest.raises(StreamingQueryException, match="don't belong together"):
+    with pytest.raises(error, match="don't belong together"):
         append_stream(lines, tmp_path / "half").result()

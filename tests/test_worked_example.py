@@ -44,11 +44,13 @@ def raw_orders(frame):
 
 @pytest.fixture(scope="module")
 def stored(raw_orders, tmp_path_factory):
-    return run_order_analysis(raw_orders, tmp_path_factory.mktemp("example"), dt.datetime(2025, 2, 28, 6))
+    run_at = dt.datetime(2025, 2, 28, 6)
+    return run_order_analysis(raw_orders, tmp_path_factory.mktemp("example"), run_at)
 
 
 def test_the_last_days_of_the_year_lie_in_week_one(stored):
-    days = stored["orders_time_dimensions"].select("order_date_fmt", "order_year", "order_week", "order_dow")
+    orders = stored["orders_time_dimensions"]
+    days = orders.select("order_date_fmt", "order_year", "order_week", "order_dow")
     expected = [("Dec-28-2024", 2024, 52, 7), ("Dec-29-2024", 2024, 52, 1), ("Dec-31-2024", 2024, 1, 3)]
     assert_same_rows(days.distinct(), expected)
 
