@@ -5,10 +5,14 @@ weekdays divided by the variance of the day within them. So the fit is a plain a
 departments are fitted at once.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum
+from tallymill.functions.times import date_literal
+from tallymill.operators.joins import join_groups
 from tallymill.plans.orders.dimensions import dated_orders
 from tallymill.storage import cut_lineage
 
@@ -18,11 +22,36 @@ def forecast_revenue(orders: DataFrame, days: int = 14) -> DataFrame:
 
     Departments with fewer than two days of revenue on any weekday get no forecast.
     """
-    daily = (
+    return _extrapolate(_daily_revenue(orders), days)
+
+
+def backtest(orders: DataFrame, cutoff: dt.date, days: int = 14) -> DataFrame:
+    """Per department, how far a forecast from the orders before `cutoff` missed what came after.
+
+    Like the fit, the comparison covers only days with revenue. A positive `mean_error` is optimism.
+    """
+    daily = cut_lineage(_daily_revenue(orders))
+    expected = _extrapolate(daily.where(F.col("day") < F.unix_date(date_literal(cutoff))), days)
+    actual = daily.withColumn("forecast_date", F.date_from_unix_date("day"))
+    error = F.col("forecast_revenue") - F.col("revenue")
+    compared = join_groups(expected, actual, ["department", "forecast_date"]).groupBy("department")
+    return compared.agg(
+        F.count("*").alias("compared_days"),
+        F.avg("revenue").alias("mean_revenue"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+    )
+
+
+def _daily_revenue(orders: DataFrame) -> DataFrame:
+    return (
         dated_orders(orders.where(F.col("amount").isNotNull()))
         .groupBy("department", F.unix_date("order_date").alias("day"))
         .agg(exact_sum(F.col("amount")).alias("revenue"))
     )
+
+
+def _extrapolate(daily: DataFrame, days: int) -> DataFrame:
     weekdays = daily.groupBy("department", F.pmod("day", F.lit(7)).alias("weekday")).agg(
         F.count("*").alias("observations"),
         F.max("day").alias("last_day"),

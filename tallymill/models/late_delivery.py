@@ -109,3 +109,16 @@ def backtest(
         F.col("delivery_sla_breach").alias("late"),
         "late_probability",
     )
+
+
+def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
+    """The delivered orders of a `backtest` in equal bands of risk: predicted beside real lateness."""
+    risk, late = F.col("late_probability"), F.col("late").cast("int")
+    band = (F.floor(risk * bands) / bands).alias("risk_from")
+    delivered = scored.where(late.isNotNull()).groupBy(band)
+    return delivered.agg(
+        F.count("*").alias("delivered"),
+        F.avg(risk).alias("predicted_rate"),
+        F.avg(late).alias("late_rate"),
+        F.avg((risk - late) ** 2).alias("mean_squared_error"),
+    )

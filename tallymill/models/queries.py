@@ -12,6 +12,8 @@ from tallymill.sources.tables import load_table
 
 # The last half year of the extract is held out from training.
 TRAINING_CUTOFF = dt.date(2024, 7, 1)
+# Its last two weeks test the forecast.
+FORECAST_CUTOFF = EXTRACT_DATE - dt.timedelta(days=14)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,25 @@ def late_delivery_model(
     return late_delivery.backtest(_orders(spark, data_dir), cutoff)
 
 
+def late_delivery_calibration(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Whether the delivery risks can be taken at face value: predicted and real lateness by band."""
+    return late_delivery.calibration(late_delivery_model(spark, data_dir, cutoff))
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Each department's expected daily revenue for the next two weeks."""
     return forecast.forecast_revenue(_orders(spark, data_dir), days)
 
 
+def revenue_forecast_errors(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_CUTOFF
+) -> DataFrame:
+    """How far each department's forecast would have missed the last two weeks of the extract."""
+    return forecast.backtest(_orders(spark, data_dir), cutoff)
+
+
 def customer_segments(
     spark: SparkSession, data_dir: str, report_date: dt.date = EXTRACT_DATE
 ) -> DataFrame:

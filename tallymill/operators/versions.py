@@ -1,11 +1,12 @@
-"""Choosing between several versions of a row."""
+"""Several versions of a row: choosing between them, and putting them in sequence."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.membership import rows_without_keys
+from tallymill.operators.partitions import SLICE, ordered_slices
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -21,3 +22,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def replace_by_key(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`replacements`, which hold a key at most once, and those of `rows` whose key they don't hold."""
     return rows_without_keys(rows, replacements.select(*keys)).unionByName(replacements)
+
+
+def with_next_version(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], slices: int | None = None
+) -> DataFrame:
+    """Add `next_version`, a struct of the key's following `version` columns; null for its last row.
+
+    No key is sorted in one task. The rows are cut into even slices, and each slice borrows the first
+    row of the next, which is all that it needs to know of the others.
+    """
+    sliced = ordered_slices(rows, [*keys, *version], slices)
+    firsts = sliced.groupBy(SLICE).agg(F.min(F.struct(*keys, *version)).alias("first"))
+    borrowed = firsts.select(
+        F.lag(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), "first.*", F.lit(True).alias("_borrowed")
+    )
+    following = F.lead(F.struct(*version)).over(Window.partitionBy(SLICE, *keys).orderBy(*version))
+    return (
+        sliced.unionByName(borrowed, allowMissingColumns=True)
+        .withColumn("next_version", following)
+        .where(F.col("_borrowed").isNull())
+        .drop(SLICE, "_borrowed")
+    )

@@ -1,4 +1,4 @@
-"""The order reports over the table `raw_orders` of a data folder."""
+"""The order reports over the tables `raw_orders` and `order_updates` of a data folder."""
 
 import datetime as dt
 
@@ -31,6 +31,10 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.typed_orders(_raw_orders(spark, data_dir))
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "order_updates")
+
+
 def orders_time_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with typed times and the calendar fields that reports group by."""
     return dimensions.with_time_dimensions(_orders(spark, data_dir))
@@ -183,16 +187,19 @@ def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rolling_customers(_orders(spark, data_dir))
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each updated order, with the time from and until which it held."""
+    return updates.version_history(_updates(spark, data_dir))
+
+
 def orders_as_known(spark: SparkSession, data_dir: str, day: dt.date = MID_MONTH) -> DataFrame:
     """The orders as they were known after a given day's delivery of updates."""
-    later = load_table(spark, data_dir, "order_updates")
-    return updates.known_orders(_raw_orders(spark, data_dir), later, day)
+    return updates.known_orders(_raw_orders(spark, data_dir), _updates(spark, data_dir), day)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders the updates move from one status to another, and with what revenue."""
-    later = load_table(spark, data_dir, "order_updates")
-    return updates.status_transitions(_raw_orders(spark, data_dir), later)
+    return updates.status_transitions(_raw_orders(spark, data_dir), _updates(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -307,6 +307,15 @@ FROM kinds
 GROUP BY 1
 """
 
+ORDER_VERSION_HISTORY = f"""
+SELECT order_id, update_id,
+       CASE WHEN delivered_ts IS NOT NULL THEN 'delivered'
+            WHEN ship_ts IS NOT NULL THEN 'shipped' ELSE 'placed' END AS status,
+       amount, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS valid_to
+FROM {typed_orders_sql("(SELECT DISTINCT * FROM order_updates)")}
+"""
+
 _LATEST_FIRST = "row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC)"
 
 ORDERS_AS_KNOWN = f"""

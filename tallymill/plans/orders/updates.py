@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import date_literal
 from tallymill.operators.membership import rows_with_keys
-from tallymill.operators.versions import latest_per_key, replace_by_key
+from tallymill.operators.versions import latest_per_key, replace_by_key, with_next_version
 from tallymill.plans.orders.dimensions import dated_orders, typed_orders
 from tallymill.storage import work_table
 
@@ -36,6 +36,24 @@ def latest_versions(updates: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(updates.select("order_id", *VERSION, *columns), ["order_id"], VERSION)
 
 
+def version_history(updates: DataFrame) -> DataFrame:
+    """Each different update with its status, its amount and the time for which it was the latest.
+
+    `valid_to` is null for an order's current version, and equals `valid_from` for one that was
+    replaced within the same second.
+    """
+    status = status_at(progress()).alias("status")
+    versions = typed_orders(updates).select("order_id", *VERSION, status, "amount").distinct()
+    return with_next_version(versions, ["order_id"], VERSION).select(
+        "order_id",
+        "update_id",
+        "status",
+        "amount",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next_version.changed_at").alias("valid_to"),
+    )
+
+
 def known_orders(raw_orders: DataFrame, updates: DataFrame, day: dt.date) -> DataFrame:
     """The orders as they were known after the delivery of `day`, to retrace an earlier report.
 

@@ -32,9 +32,11 @@ def test_only_estimates_models_and_iterations_lack_sql():
         "customer_segments",
         "department_approx_customers",
         "department_overview",
+        "late_delivery_calibration",
         "late_delivery_model",
         "order_amount_clipping",
         "revenue_forecast",
+        "revenue_forecast_errors",
         "revenue_reconciliation",
     }
 

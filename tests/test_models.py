@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import queries
+from tallymill.models import forecast, queries
 from tallymill.models.late_delivery import backtest
 from tallymill.models.segments import segment_customers
 from tallymill.plans.orders.dimensions import typed_orders
@@ -47,6 +47,32 @@ def test_forecast_is_the_least_squares_fit(spark, data_dir):
         assert figures == pytest.approx(expected[department, date], rel=1e-8, abs=1e-6)
 
 
+def test_forecast_errors_are_the_held_out_departures_from_a_perfect_pattern(frame):
+    start, departures = dt.date(2024, 1, 1), {21: 30.0, 22: -10.0, 30: 0.0, 40: 999.0}
+    revenue = {day: 100.0 + 2 * day + 50 * (day % 7 == 5) for day in [*range(21), *departures]}
+    rows = [
+        {"order_ts": f"{start + dt.timedelta(day)} 12:00:00", "amount": usual + departures.get(day, 0)}
+        for day, usual in revenue.items()
+    ]
+    odd = [{"amount": 5.0}, {"order_ts": "2024-01-25 00:00:00"}, {**rows[-2], "department": "new"}]
+    errors = forecast.backtest(typed_orders(frame(RAW_ORDERS, rows + odd)), start + dt.timedelta(21))
+    assert_same_rows(errors, [(None, 3, (172 + 134 + 160) / 3, -20 / 3, 40 / 3)])
+
+
+def test_forecast_errors_cover_the_departments_with_a_history(spark, sample_dir):
+    errors = rows_of(queries.revenue_forecast_errors(spark, sample_dir))
+    assert errors and all(days <= 14 and abs(bias) <= miss for _, days, _, bias, miss in errors)
+
+
+def test_calibration_sums_up_the_scored_orders(spark, data_dir):
+    bands = defaultdict(list)
+    for *_, late, risk in rows_of(queries.late_delivery_model(spark, data_dir)):
+        if late is not None:
+            bands[int(risk * 20) / 20].append((risk, late, (risk - late) ** 2))
+    expected = [(band, len(rows), *np.mean(rows, axis=0).tolist()) for band, rows in bands.items()]
+    assert_same_rows(queries.late_delivery_calibration(spark, data_dir), expected)
+
+
 def test_every_held_out_order_gets_a_probability(spark, data_dir):
     held_out = f"""
         SELECT order_id, department, order_ts, days_to_deliver > 7 FROM {ORDERS}
@@ -56,16 +82,21 @@ def test_every_held_out_order_gets_a_probability(spark, data_dir):
     assert all(0 < row[4] < 1 for row in scored)
 
 
-def test_delivery_risk_beats_the_department_rate_on_held_out_orders(spark, sample_dir):
+def relative_risk_error(spark, data_dir: str) -> float:
+    """The squared error on held-out orders, as a share of that of each department's plain rate."""
     rates = f"""
         SELECT department, grouping(department), avg((days_to_deliver > 7)::INT) FROM {ORDERS}
         WHERE order_date < DATE '{CUTOFF}' AND days_to_deliver IS NOT NULL GROUP BY ROLLUP (1)"""
-    rate = {(name, overall): share for name, overall, share in rows_of(run_sql(rates, sample_dir))}
-    scored = rows_of(queries.late_delivery_model(spark, sample_dir))
+    rate = {(name, overall): share for name, overall, share in rows_of(run_sql(rates, data_dir))}
+    scored = rows_of(queries.late_delivery_model(spark, data_dir))
     known = [row for row in scored if row[3] is not None]
     model_error = sum((risk - late) ** 2 for *_, late, risk in known)
     plain_error = sum((rate.get((row[1], 0), rate[None, 1]) - row[3]) ** 2 for row in known)
-    assert model_error < plain_error
+    return model_error / plain_error
+
+
+def test_delivery_risk_beats_the_department_rate_on_held_out_orders(spark, sample_dir):
+    assert relative_risk_error(spark, sample_dir) < 1
 
 
 def test_delivery_risk_does_not_look_at_held_out_outcomes(spark, awkward_dir):

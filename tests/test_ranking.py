@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.distributions import cumulate, exact_percentiles
 from tallymill.operators.ranking import rank_counts, rank_within, top_ranks
 from tallymill.operators.running import period_trend, running_history
+from tallymill.operators.versions import with_next_version
 from tests.comparing import assert_same_rows
 
 
@@ -63,6 +64,14 @@ def test_cumulate_equals_a_window_however_it_is_sliced(scores, groups, slices):
     assert_same_rows(cumulate(scores, groups, order, "score", slices), expected)
 
 
+@pytest.mark.parametrize("slices", [None, 7, 60])
+def test_the_next_version_is_found_across_slices(scores, slices):
+    version = ["score", "name"]
+    following = F.lead(F.struct(*version)).over(Window.partitionBy("team").orderBy(*version))
+    found = with_next_version(scores, ["team"], version, slices)
+    assert_same_rows(found, scores.select("*", following))
+
+
 def test_a_percentile_is_the_first_value_that_covers_its_share(frame):
     values = [("a", value) for value in (4, 1, 1, None, 9)] + [(None, 7), ("no values", None)]
     rows = frame("key string, value int", values)
