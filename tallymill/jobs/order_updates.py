@@ -1,10 +1,13 @@
 """The jobs that keep stored order data current as later versions of orders are delivered."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
+from tallymill.functions.times import date_literal
 from tallymill.jobs.publishing import Tables
 from tallymill.plans.orders.updates import VERSION, dated_amounts, latest_versions, revenue_moves
 from tallymill.sources.journal import STEP, Journal, KeyedTable
@@ -78,13 +81,11 @@ class UpdateHistory:
 
     def append(self, updates: DataFrame) -> None:
         """Store the deliveries among `updates` that are new, whole, as one further load."""
-        loads = self._journal.steps()
-        if loads:
-            # One row per day with a delivery, so the calendar bounds it.
-            stored_days = F.broadcast(self.read().select("batch_date").distinct())
-            updates = updates.join(stored_days, "batch_date", "left_anti")
-        if not updates.isEmpty():
-            self._journal.write(updates, max(loads, default=0) + 1, partition_by=["batch_date"])
+        stored_days = map(dt.date.fromisoformat, self._journal.partitions("batch_date"))
+        new = updates.where(~F.col("batch_date").isin([date_literal(day) for day in stored_days]))
+        if not new.isEmpty():
+            load = max(self._journal.steps(), default=0) + 1
+            self._journal.write(new, load, partition_by=["batch_date"])
 
     def read(self) -> DataFrame:
         """All stored updates."""

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -105,9 +106,12 @@ def describe_csv(spark: SparkSession, path: str, **layout) -> DataFrame:
     columns = []
     for header in (True, False):
         types = column_types(read_csv(spark, path, header=header, **layout))
-        columns += [(header, position, *column) for position, column in enumerate(types.items())]
+        columns += [
+            {"with_header": header, "column_no": position, "column_name": name, "data_type": data_type}
+            for position, (name, data_type) in enumerate(types.items())
+        ]
     schema = "with_header boolean, column_no int, column_name string, data_type string"
-    return spark.createDataFrame(columns, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(columns) if columns else [], schema)
 
 
 def read_csv_declared(

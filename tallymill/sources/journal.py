@@ -17,6 +17,11 @@ from tallymill.storage import join_path, matching_paths, path_exists
 STEP = "step"
 # The column metadata by which the files of a keyed table name its keys.
 _KEY_MARK = "tallymill.key"
+# Whatever the cluster's defaults, a step gets its marker and keeps nothing of an earlier attempt.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -41,10 +46,16 @@ class Journal:
         if self.has(step):
             raise ValueError(f"step {step} of {self.path} is already finished")
         _log.info("writing step %d of %s", step, self.path)
-        writer = rows.to(self.schema).write.partitionBy(*partition_by)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.to(self.schema).write.partitionBy(*partition_by).options(**_WRITE_OPTIONS)
         writer.parquet(self._folder(step), mode="overwrite")
 
+    def partitions(self, column: str) -> set[str]:
+        """The values of the first partition column in finished steps, as the folders spell them."""
+        finished = {f"{STEP}={step}" for step in self.steps()}
+        folders = matching_paths(self.spark, join_path(self._folder("*"), f"{column}=*"))
+        names = [folder.split("/")[-2:] for folder in folders]
+        return {name.removeprefix(f"{column}=") for step, name in names if step in finished}
+
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of the given steps, with their number in the column `step`."""
         schema = StructType([*self.schema, StructField(STEP, LongType())])

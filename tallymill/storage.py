@@ -73,11 +73,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def work_table(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, to be joined with many rows.
+    """Compute `rows` once into a Parquet table in the shared folder.
 
-    Spark knows the size of a stored table before it plans the join. If it is small, the other side
-    is never shuffled. Otherwise both sides are, and adaptive execution can split hot keys, which it
-    can't where a side comes straight from an aggregate on the join key.
+    Unlike `cut_lineage`, this lets each later use read only its own columns, and tells Spark the
+    true size of the rows before it plans a join with them.
     """
     path = new_work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
