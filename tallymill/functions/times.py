@@ -32,7 +32,7 @@ def parse_time(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A real date written `yyyy-MM-dd` or `yyyyMMdd`, otherwise null."""
     dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-    return parse_time(F.concat(dashed, F.lit(" 00:00:00"))).cast("date")
+    return F.when(text.rlike(r"\A(?!0000)(\d{4}-\d\d-\d\d|\d{8})\z"), dashed.try_cast("date"))
 
 
 def date_literal(day: dt.date) -> Column:
