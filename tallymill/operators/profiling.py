@@ -9,23 +9,9 @@ from pyspark.sql.types import StructType
 from tallymill.functions.cells import narrowest_type
 from tallymill.functions.names import column_named
 
-_GLANCE_ROWS = 100
-
 
 def column_types(cells: DataFrame) -> dict[str, str]:
-    """For each text column, the narrowest type that fits all its values; `string` if it has none.
-
-    One value is enough to make a column text, and most text columns show one at once. So a glance
-    settles those, and the pass over all rows has only the other columns to check.
-    """
-    # Left inside the plan, the limit would start a task for every block of the input.
-    glance = _narrowest_types(cells.sparkSession.createDataFrame(cells.limit(_GLANCE_ROWS).toArrow()))
-    still_open = cells.drop(*[name for name, data_type in glance.items() if data_type == "string"])
-    return dict.fromkeys(cells.columns, "string") | _narrowest_types(still_open)
-
-
-def _narrowest_types(cells: DataFrame) -> dict[str, str]:
-    """The types of the columns that have values."""
+    """For each text column that has values, the narrowest type that fits them all."""
     names = cells.columns
     if not names:
         return {}

@@ -103,13 +103,21 @@ def describe_csv(spark: SparkSession, path: str, **layout) -> DataFrame:
 
     For unknown files this shows whether they have one: read as data, a header turns all into text.
     """
-    columns = []
-    for header in (True, False):
-        types = column_types(read_csv(spark, path, header=header, **layout))
-        columns += [
-            {"with_header": header, "column_no": position, "column_name": name, "data_type": data_type}
-            for position, (name, data_type) in enumerate(types.items())
-        ]
+    named, positional = (read_csv(spark, path, header=header, **layout) for header in (True, False))
+    named_types = column_types(named)
+    # Further lines can't make numbers of a text column, so the second pass leaves those out.
+    text = [f"_c{i}" for i, name in enumerate(named.columns) if named_types.get(name) == "string"]
+    readings = [(True, named, named_types), (False, positional, column_types(positional.drop(*text)))]
+    columns = [
+        {
+            "with_header": header,
+            "column_no": position,
+            "column_name": name,
+            "data_type": types.get(name, "string"),
+        }
+        for header, cells, types in readings
+        for position, name in enumerate(cells.columns)
+    ]
     schema = "with_header boolean, column_no int, column_name string, data_type string"
     return spark.createDataFrame(pa.Table.from_pylist(columns) if columns else [], schema)
 
