@@ -15,6 +15,7 @@ from tallymill.operators.versions import latest_per_key, replace_by_key
 from tallymill.storage import join_path, matching_paths, path_exists
 
 STEP = "step"
+MAX_CHANGES = 50
 # The column metadata by which the files of a keyed table name its keys.
 _KEY_MARK = "tallymill.key"
 # Whatever the cluster's defaults, a step gets its marker and keeps nothing of an earlier attempt.
@@ -30,7 +31,8 @@ class Journal:
     """An append-only table: the rows of all finished `step=N` folders below `path`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, str(path), schema
+        # Files give every column back as nullable, and rows that were read must be writable again.
+        self.spark, self.path, self.schema = spark, str(path), schema.toNullable()
 
     def steps(self) -> list[int]:
         """The numbers of the finished steps, ascending."""
@@ -86,7 +88,7 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        max_changes: int = 50,
+        max_changes: int = MAX_CHANGES,
     ):
         self.keys, self.max_changes = list(keys), max_changes
         self._snapshots = Journal(spark, join_path(path, "snapshots"), schema)

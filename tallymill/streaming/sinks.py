@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.sources.journal import Journal, KeyedTable, open_table
+from tallymill.sources.journal import MAX_CHANGES, Journal, KeyedTable, open_table
 from tallymill.storage import join_path, path_exists
 
 # State grows with the number of keys, so it belongs on the executors' disks and not in their heap.
@@ -55,14 +55,18 @@ def await_all(streams: Sequence[StoredStream]) -> None:
 
 
 def upsert_stream(
-    rows: DataFrame, output: str, keys: Sequence[str], every: str | None = None
+    rows: DataFrame,
+    output: str,
+    keys: Sequence[str],
+    every: str | None = None,
+    max_changes: int = MAX_CHANGES,
 ) -> StoredStream:
     """Keep one stored row per key of a streaming aggregate, writing only the keys that change.
 
     With `every`, such as "1 minute", the stream keeps running; otherwise it ends once it has
-    caught up with its source.
+    caught up with its source. The changes are folded into a full copy every `max_changes` batches.
     """
-    table = KeyedTable(rows.sparkSession, join_path(output, "table"), rows.schema, keys)
+    table = KeyedTable(rows.sparkSession, join_path(output, "table"), rows.schema, keys, max_changes)
     return _start(rows, table, output, every)
 
 

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.plans.transactions.sql import TRANSACTIONS_REJECTS
-from tallymill.sources.files import stream_files
+from tallymill.plans.words.reports import count_words
+from tallymill.sources.files import stream_files, stream_lines
 from tallymill.sources.schemas import TEXT, record
 from tallymill.sources.tables import TABLE_SCHEMAS
 from tallymill.streaming import jobs, queries, sql
-from tallymill.streaming.sinks import append_stream, await_all
+from tallymill.streaming.sinks import append_stream, await_all, upsert_stream
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 LINES = record(line=TEXT)
@@ -95,6 +96,16 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
         counts.query.stop()
 
 
+def test_a_long_stream_folds_its_changes_into_snapshots(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for name in "uvwxyz":
+        (tmp_path / f"{name}.txt").write_text(f"a {name}")
+    counts = count_words(stream_lines(spark, tmp_path / "*.txt", maxFilesPerTrigger=1))
+    stored = upsert_stream(counts, tmp_path / "out", ["word"], max_changes=2).result()
+    assert_same_rows(stored, [("a", 6), *[(name, 1) for name in "uvwxyz"]])
+    assert any("snapshots/step=4" in path for path in stored.inputFiles())
+
+
 def test_a_table_of_several_files_can_be_streamed(spark, awkward_dir, tmp_path):
     lines = spark.read.parquet(f"{awkward_dir}/text_lines.parquet")
     lines.repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
