@@ -164,7 +164,8 @@ def flight(chance: np.ndarray, balance: np.ndarray, random: np.random.Generator)
         teams = undecided[: len(undecided) // width * width].reshape(-1, width)
         pull = random.normal(0, 1e-4, (*teams.shape, 1))
         pull[:, 0] = 1
-        direction = (pull - balance[teams] @ (np.linalg.pinv(balance[teams]) @ pull))[..., 0]
+        fixed, _ = np.linalg.qr(balance[teams])
+        direction = (pull - fixed @ (fixed.swapaxes(1, 2) @ pull))[..., 0]
 
         now, rising = chance[teams], direction > 0
         with np.errstate(divide="ignore"):
