@@ -24,6 +24,11 @@ class _RunRule:
     min_lines: int
     min_words: int
 
+    @property
+    def reach(self) -> int:
+        """How many lines an extension adds. It is at least one, to bridge the blank lines in a run."""
+        return max(self.min_lines - 1, 1)
+
     def counts(self, run: Column) -> Column:
         return (F.size(run) >= self.min_lines) | (_words_in(run) >= self.min_words)
 
@@ -94,7 +99,7 @@ def _window_minima(lines: Column, rule: _RunRule) -> Column:
 
 def _shared_positions(hashed: DataFrame, rule: _RunRule) -> DataFrame:
     """Each place of a fingerprint that occurs twice or more: the lines `around` it and its `centre`."""
-    lines, reach = F.col("lines"), rule.min_lines - 1
+    lines, reach = F.col("lines"), rule.reach
 
     def describe(index: Column) -> Column:
         centre = F.least(index, F.lit(reach))
@@ -131,8 +136,8 @@ def _extend(positions: DataFrame, rule: _RunRule) -> DataFrame:
             (centre >= before) & (centre + after < F.size("around")),
             let(F.slice("around", centre - before + 1, before + 1 + after), describe),
         )
-        for before in range(rule.min_lines)
-        for after in range(rule.min_lines - before)
+        for before in range(rule.reach + 1)
+        for after in range(rule.reach + 1 - before)
     ]
     runs = positions.select("document", F.inline(F.array_compact(F.array(*extensions))))
     return work_table(runs, "extended-runs")
