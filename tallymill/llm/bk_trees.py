@@ -4,7 +4,7 @@ A tree keys each child by its distance to the parent. A probe at distance d from
 matches below the edges from d - radius to d + radius, and follows no others.
 
 Sending every tree to every fingerprint would be quadratic. So the bits are split into blocks, of which
-two close fingerprints must have all but `radius` in common, and only fingerprints that share such blocks
+two close fingerprints must have all but `radius` in common, and only those that share such blocks
 form a bucket. A bucket is one shard with one tree. A crowded bucket is cut into several, and their
 trees are broadcast to its other shards, so that no link is lost.
 """
@@ -47,7 +47,9 @@ def close_links(fingerprints: DataFrame, radius: int, shard_size: int = 1024) ->
     crowded_nodes = crowded.agg(F.sum(F.size("nodes"))).first()[0]
     if crowded_nodes:
         earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
-        visitors = crowded.where(F.col("shard") > 0).select("bucket", earlier, F.col("nodes").alias("probes"))
+        visitors = crowded.where(F.col("shard") > 0).select(
+            "bucket", earlier, F.col("nodes").alias("probes")
+        )
         fits = crowded_nodes * _NODE_BYTES <= BROADCAST_BYTES
         hosts = F.broadcast(crowded) if fits else crowded
         visits = visitors.repartition("bucket", "shard").join(hosts, ["bucket", "shard"])
@@ -66,10 +68,10 @@ def block_masks(radius: int, fingerprints: int) -> list[int]:
 
     More fingerprints get wider masks, and more of them, so that unrelated ones rarely share a bucket.
     """
-    shared = 1
-    while shared < _MOST_SHARED_BLOCKS and fingerprints >> 64 * shared // (shared + radius) > _USUAL_BUCKET:
-        shared += 1
-    count = shared + radius
+    for shared in range(1, _MOST_SHARED_BLOCKS + 1):
+        count = shared + radius
+        if fingerprints / 2 ** (64 * shared // count) <= _USUAL_BUCKET:
+            break
     blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in itertools.combinations(blocks, shared)]
 
@@ -137,7 +139,7 @@ def search_trees(
 
 
 def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All fingerprints as unsigned numbers, where each list starts, and the list of each fingerprint."""
+    """All fingerprints, unsigned; where each list starts; and the list of each fingerprint."""
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return lists.flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes, owners

@@ -101,14 +101,18 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
-        return _in_calls(texts, lambda some: [one.ids for one in encode(some, add_special_tokens=False)])
+        return _in_calls(
+            texts, lambda some: [one.ids for one in encode(some, add_special_tokens=False)]
+        )
 
     def _merge_each(self, words: pa.Array) -> pa.ListArray:
-        """Words of ASCII letters need only lower-casing, so they go straight to the tokenizer's model."""
+        """Words of ASCII letters need only lower-casing, so they go straight to the merging model."""
         merge = self._tokenizer.model.tokenize
         return _in_calls(pc.ascii_lower(words), lambda some: [[t.id for t in merge(w)] for w in some])
 
 
 def _in_calls(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     starts = range(0, len(texts) + 1, _CALL_SIZE)
-    return pa.concat_arrays([pa.array(encode(texts[n : n + _CALL_SIZE].to_pylist()), _IDS) for n in starts])
+    return pa.concat_arrays(
+        [pa.array(encode(texts[n : n + _CALL_SIZE].to_pylist()), _IDS) for n in starts]
+    )

@@ -1,4 +1,4 @@
-"""Shifted Hilbert curves through projections of vectors: orders in which near vectors tend to be near."""
+"""Shifted Hilbert curves through projections of vectors: orders that keep neighbours together."""
 
 from dataclasses import dataclass
 
@@ -30,7 +30,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curve:
-    """One ordering: a projection on a few axes, a shift of the grid, and the Hilbert curve through it."""
+    """One ordering: the Hilbert curve through a shifted grid over a projection on a few axes."""
 
     centre: np.ndarray
     projection: np.ndarray

@@ -97,11 +97,13 @@ def _unit() -> Column:
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
-    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
+    values = list(map(float, weights.values() if isinstance(weights, Mapping) else weights))
     if not values or min(values) < 0:
         raise ValueError("expected at least one weight, and none below 0")
     if isinstance(weights, Mapping):
-        named = [F.when(F.col("source").eqNullSafe(name), value) for name, value in zip(weights, values)]
+        named = [
+            F.when(F.col("source").eqNullSafe(name), value) for name, value in zip(weights, values)
+        ]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     ranked = totals_before(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
     return ranked.withColumn("weight", F.lit(values)[(F.col("rank") % len(values)).cast("int")])
@@ -125,7 +127,7 @@ def _target(sources: DataFrame, budget_share: float, max_repeats: int) -> Column
 
 
 def _draw(walkers: DataFrame, block_size: int) -> DataFrame:
-    """Bring every `chance` to 0 or 1. A block leaves two open, so half a block's worth of blocks merge."""
+    """Bring every `chance` to 0 or 1. What many blocks leave open fills one block of the next level."""
     walked = walkers.groupBy("source", "block").applyInArrow(_walk_block, walkers.schema)
     walked = work_table(walked, "mix-walk")
     is_open = ~F.col("chance").isin(0.0, 1.0)
@@ -179,8 +181,9 @@ def flight(chance: np.ndarray, balance: np.ndarray, random: np.random.Generator)
 def landing(chance: np.ndarray, balance: np.ndarray) -> np.ndarray:
     """Round the few open chances so as to miss the first total least, and then the next."""
     chance, undecided = chance.copy(), np.flatnonzero((chance > 0) & (chance < 1))
-    chance[undecided] = min(
-        itertools.product((0.0, 1.0), repeat=len(undecided)),
-        key=lambda outcome: np.abs((outcome - chance[undecided]) @ balance[undecided]).round(6).tolist(),
-    )
+
+    def misses(outcome: tuple) -> list[float]:
+        return np.abs((outcome - chance[undecided]) @ balance[undecided]).round(6).tolist()
+
+    chance[undecided] = min(itertools.product((0.0, 1.0), repeat=len(undecided)), key=misses)
     return chance

@@ -28,7 +28,7 @@ _MERGE_GROUPS = 16
 
 @dataclass(frozen=True)
 class Search:
-    """The `neighbours`, the positions searched on each side (`window`) and the `recall` on the sample."""
+    """The `neighbours`, the positions searched on each side (`window`) and the sample's `recall`."""
 
     neighbours: DataFrame
     window: int
@@ -61,7 +61,8 @@ def nearest_neighbours(
         raise ValueError("expected sizes of at least 1 and a recall above 0 and up to 1")
     vectors, queries = work_table(_usable(vectors), "vectors"), work_table(_usable(queries), "queries")
     extent = [F.count("*"), F.max(F.size("embedding")), F.max(_norm(F.col("embedding")))]
-    (count, width, longest), (asked, query_width, _) = (rows.agg(*extent).first() for rows in (vectors, queries))
+    count, width, longest = vectors.agg(*extent).first()
+    asked, query_width, _ = queries.agg(*extent).first()
     if not count or not asked:
         return Search(vectors.sparkSession.createDataFrame([], _NEIGHBOURS), 0, 1.0)
     width = max(width, query_width)
@@ -87,7 +88,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     # A null makes the norm null, and Spark orders NaN above infinity.
     norm = _norm(F.col("embedding"))
     usable = rows.where(F.col("vec_id").isNotNull() & (norm > 0) & (norm < math.inf))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max("embedding").alias("embedding"))
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
+    return by_id.agg(F.max("embedding").alias("embedding"))
 
 
 def _draw(rows: DataFrame, count: int, seed: int) -> pa.Table:
@@ -130,7 +132,9 @@ def _positions(
 
     is_vector = F.col("is_vector").cast("int")
     entries = work_table(keyed(vectors, True).union(keyed(queries, False)), "curve-keys")
-    ordered = totals_before(entries, ["curve", "key", "is_vector", "id"], position=is_vector, turn=1 - is_vector)
+    ordered = totals_before(
+        entries, ["curve", "key", "is_vector", "id"], position=is_vector, turn=1 - is_vector
+    )
     curve = F.col("curve").cast("long")
     in_curve = {"position": F.col("position") - curve * count, "turn": F.col("turn") - curve * asked}
     return work_table(ordered.withColumns(in_curve).drop("key"), "curve-positions")
@@ -145,12 +149,13 @@ def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, width: int) -> Da
 
 
 def _windows_needed(truth: DataFrame, positions: DataFrame) -> list[int]:
-    """For each true neighbour of the sample, the narrowest window that holds it on some curve; sorted."""
+    """For each true neighbour, the narrowest window that holds it on some curve; sorted."""
     pairs = F.broadcast(truth.select("query_id", "vec_id"))
     of_queries = positions.where("NOT is_vector").join(pairs, F.col("id") == F.col("query_id"))
     of_vectors = positions.where("is_vector").join(pairs, F.col("id") == F.col("vec_id"))
     signed = F.when(F.col("is_vector"), F.col("position")).otherwise(-F.col("position"))
-    gaps = of_queries.union(of_vectors).groupBy("query_id", "vec_id", "curve").agg(F.sum(signed).alias("gap"))
+    both_ends = of_queries.union(of_vectors).groupBy("query_id", "vec_id", "curve")
+    gaps = both_ends.agg(F.sum(signed).alias("gap"))
     reach = F.when(F.col("gap") < 0, -F.col("gap")).otherwise(F.col("gap") + 1)
     return sorted(row[-1] for row in gaps.groupBy("query_id", "vec_id").agg(F.min(reach)).collect())
 
@@ -165,7 +170,7 @@ def _search_windows(
     width: int,
     tile_size: int,
 ) -> DataFrame:
-    """Score tiles: a block of consecutive vectors against a batch of the queries whose windows touch it."""
+    """Score tiles: a block of consecutive vectors against a batch of the queries that reach it."""
     position, tile = F.col("position"), ["curve", "block", "batch"]
 
     def cut(place: Column) -> Column:
@@ -180,19 +185,25 @@ def _search_windows(
     residents = residents.join(tiles, ["curve", "block"]).join(vectors, "id")
 
     def score(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_matches(asking, block, k, width, block["curve"][0].as_py(), window))
+        return pa.Table.from_batches(
+            _best_matches(asking, block, k, width, block["curve"][0].as_py(), window)
+        )
 
-    asking, block = (
-        rows.select(*(F.col(name).alias(name) for name in (*tile, "id", "position", "embedding"))).groupBy(*tile)
-        for rows in (visitors, residents)
-    )
+    # Both sides stem from `positions`; naming their columns anew lets Spark tell them apart.
+    names = [*tile, "id", "position", "embedding"]
+    asking, block = (rows.select(*names).toDF(*names).groupBy(*tile) for rows in (visitors, residents))
     return asking.cogroup(block).applyInArrow(score, _FOUND)
 
 
 def _best_matches(
-    asking: pa.Table, block: pa.Table | pa.RecordBatch, k: int, width: int, part: int, window: int | None = None
+    asking: pa.Table,
+    block: pa.Table | pa.RecordBatch,
+    k: int,
+    width: int,
+    part: int,
+    window: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best `k` in `block`, and within `window` if one is given. `loss` is minus the score."""
+    """Each query's best `k` in `block` and within `window`, if given. `loss` is minus the score."""
     ids, matrix = block["id"].to_numpy(), _matrix(block["embedding"], width)
     # Copies of a vector are scored once, so that rounding can't break their tie.
     distinct, copy_of = np.unique(matrix, axis=0, return_inverse=True)
@@ -213,7 +224,9 @@ def _best_matches(
         matches = pa.StructArray.from_arrays([exact, ids[column]], ["loss", "vec_id"])
         borders = np.searchsorted(row, np.arange(len(some) + 1)).astype(np.int32)
         found = pa.ListArray.from_arrays(borders, matches)
-        yield pa.record_batch({"query_id": query_ids, "part": np.full(len(some), part, np.int32), "found": found})
+        yield pa.record_batch(
+            {"query_id": query_ids, "part": np.full(len(some), part, np.int32), "found": found}
+        )
 
 
 def _rank(found: DataFrame, k: int) -> DataFrame:

@@ -48,13 +48,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     def cut(doc_ids: pa.Array, token_ids: pa.ListArray) -> pa.RecordBatch:
         sizes = token_ids.value_lengths().to_numpy().astype(np.int64)
-        ids = np.insert(token_ids.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<u4", copy=False)
+        ids = np.insert(np.asarray(token_ids.flatten(), "<u4"), np.cumsum(sizes), end_id)
         counts = sizes // capacity + 1
         owner = np.repeat(np.arange(len(sizes)), counts)
         piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
         length = np.minimum(sizes[owner] + 1 - piece * capacity, capacity)
         borders = pa.py_buffer(np.append(0, np.cumsum(length)) * ids.itemsize)
-        packed = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, borders, pa.py_buffer(ids)])
+        packed = pa.Array.from_buffers(
+            pa.large_binary(), len(owner), [None, borders, pa.py_buffer(ids)]
+        )
         columns = [doc_ids.take(owner), piece.astype(np.int32), piece * capacity, length]
         return pa.record_batch(
             [*columns, packed.cast(pa.binary())], names=["doc_id", "piece", "start", "length", "ids"]
@@ -73,7 +75,9 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     length = F.col("length")
     refusal = F.raise_error(F.lit(f"every piece needs a length from 0 to {capacity}"))
     checked = F.when(length.between(0, capacity), length).otherwise(refusal).cast("int")
-    stored = work_table(beside_row(pieces, number=F.monotonically_increasing_id(), length=checked), "pieces")
+    stored = work_table(
+        beside_row(pieces, number=F.monotonically_increasing_id(), length=checked), "pieces"
+    )
 
     pool_count = max(1, math.ceil(stored.count() / evolution.pool_size))
     pooled = stored.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pool_count)))
@@ -94,9 +98,10 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Packed `token_pieces` as one row per `sequence_id`: its `ids`, and its `doc_ids` and `offsets`."""
+    """Packed `token_pieces` as one row per `sequence_id`: its `ids`, `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return packed.groupBy("sequence_id").agg(parts).select(
+    sequences = packed.groupBy("sequence_id").agg(parts)
+    return sequences.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),

@@ -71,7 +71,9 @@ def repeated_words(words: Column) -> Column:
         return F.filter(ordered, lambda own, i: equals(own, i - 1) | equals(own, i + 1))["start"]
 
     def covered(found: Column) -> Column:
-        fresh = F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(REPEAT_WINDOW)))
+        fresh = F.transform(
+            found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, part: total + part)
 
     windows = F.transform(starts, lambda at: F.struct(window(at).alias("text"), at.alias("start")))
@@ -109,12 +111,16 @@ def _shouting(text: Column, words: Column) -> Column:
 # Texts that are too short to learn from, or that go round in circles.
 BASE_RULES = (
     Rule("too_short", lambda _, words: F.size(words) < MIN_WORDS),
-    Rule("repetitive", lambda _, words: _over(repeated_words(words), MAX_REPEAT_PERCENT, F.size(words))),
+    Rule(
+        "repetitive", lambda _, words: _over(repeated_words(words), MAX_REPEAT_PERCENT, F.size(words))
+    ),
 )
 # Texts that don't read like prose.
 PROSE_RULES = (
     Rule("symbols", lambda text, words: _over(symbols(text), 10, F.size(words))),
-    Rule("duplicate_lines", lambda text, _: _over(duplicate_lines(text), 40, F.size(_worded_lines(text)))),
+    Rule(
+        "duplicate_lines", lambda text, _: _over(duplicate_lines(text), 40, F.size(_worded_lines(text)))
+    ),
     Rule("odd_word_length", _odd_word_length),
     Rule("few_letters", _few_letters),
     Rule("shouting", _shouting),
@@ -145,7 +151,8 @@ def plan_cascade(
     """
     if not rules:
         raise ValueError("expected at least one rule")
-    drawn = docs.select(whole_text().alias("text")).sample(min(1.0, sample_size / (docs.count() or 1)), seed)
+    share = min(1.0, sample_size / (docs.count() or 1))
+    drawn = docs.select(whole_text().alias("text")).sample(share, seed)
     drawn = drawn.repartition(1 + sample_size // 1_000).withColumn("words", words_of(F.col("text")))
     sample, text, words = work_table(drawn, "rule-sample"), F.col("text"), F.col("words")
 
@@ -162,7 +169,9 @@ def order_rules(
     """The greedy order, from each rule's `seconds` on a sample and its texts per tuple of verdicts."""
     sampled, waiting, steps = sum(outcomes.values()) or 1, list(range(len(rules))), []
     while waiting:
-        rejections = {n: sum(texts for outcome, texts in outcomes.items() if outcome[n]) for n in waiting}
+        rejections = {
+            n: sum(texts for outcome, texts in outcomes.items() if outcome[n]) for n in waiting
+        }
         best = max(waiting, key=lambda n: (rejections[n] / seconds[n], -seconds[n]))
         rejected = rejections[best] / (sum(outcomes.values()) or 1)
         steps.append(Step(rules[best], seconds[best] / sampled, rejected))

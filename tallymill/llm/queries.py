@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import line_dedup, mixing, packing, quality, secret_scan, simhash, toxicity, url_filter
+from tallymill.llm import mixing, packing, quality, secret_scan, simhash, toxicity, url_filter
 from tallymill.llm.columns import whole_text
 from tallymill.llm.encoding import tokenizer_file
 from tallymill.llm.lexicon import Lexicon
+from tallymill.llm.line_dedup import delete_repeated_runs
 from tallymill.llm.neighbours import nearest_neighbours
 from tallymill.llm.token_counts import length_histogram
 from tallymill.sources.tables import load_as_stored
@@ -38,7 +39,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of secrets in each document, with counts and a digest of the generic kinds."""
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        spans = F.transform(
+            findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.array_join(spans, ",")
 
     def of_kinds(*kinds: str) -> Column:
@@ -56,7 +59,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines or fifty words that have occurred before."""
-    cleaned = line_dedup.delete_repeated_runs(_texts(spark, data_dir))
+    cleaned = delete_repeated_runs(_texts(spark, data_dir))
     return cleaned.withColumn("n_deleted_lines", F.size("deleted_lines").cast("long"))
 
 
@@ -69,7 +72,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < quality.MIN_WORDS) | (100 * repeated > quality.MAX_REPEAT_PERCENT * words)
     return measured.select(
-        *measured.drop("kept").columns, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept")
+        *measured.drop("kept").columns,
+        failed.alias("base_failed"),
+        (~failed & F.col("kept")).alias("kept"),
     )
 
 
@@ -103,7 +108,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a lexicon that never saw the held-out labels."""
     scored = toxicity.score_toxicity(_texts(spark, data_dir), trained_lexicon(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A text is addressed by its SHA-256 and a rule by a digest of its definition. The ledger is a Parquet
 table that records which rule versions have seen which blob, and what they found; it holds positions,
-never the secrets. A run scans only the pairs that the ledger lacks, so new content meets all rules and a
-changed rule meets all content. Each ledger row is complete in itself, so a stopped run loses only work.
+never the secrets. A run scans only the pairs that the ledger lacks, so new content meets all rules and
+a changed rule meets all content. Each ledger row stands alone, so a stopped run loses only work.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import beside_row, let, restore_row, whole_text
 from tallymill.llm.spreading import look_up
-from tallymill.storage import path_exists
+from tallymill.storage import path_exists, require_plain_path
 
 _SPANS = "array<struct<rule_version: string, start: bigint, end: bigint>>"
 _LEDGER = f"blob string, rule_versions array<string>, spans {_SPANS}"
@@ -85,7 +85,8 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = STAN
         raise ValueError("expected at least one rule")
     seen = read_ledger(versions.sparkSession, ledger).groupBy("blob")
     seen = seen.agg(F.flatten(F.collect_list("rule_versions")).alias("seen_by"))
-    blobs = versions.select(_address().alias("blob"), whole_text().alias("text")).dropDuplicates(["blob"])
+    addressed = versions.select(_address().alias("blob"), whole_text().alias("text"))
+    blobs = addressed.dropDuplicates(["blob"])
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen_by", F.array()))
     pending = blobs.join(seen, "blob", "left").withColumn("rule_versions", unseen)
     spans = [
@@ -100,7 +101,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = STAN
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row per scan of a `blob`: the `rule_versions` applied and the `spans` that they found."""
-    if not path_exists(spark, ledger):
+    if not path_exists(spark, require_plain_path(ledger)):
         return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{_LEDGER}>>")))
     return spark.read.schema(_LEDGER).parquet(ledger)
 
@@ -114,7 +115,9 @@ def _spans(text: Column, rule: Rule) -> Column:
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long"))
+        steps = F.zip_with(
+            gaps, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long")
+        )
         spans = F.zip_with(
             _running_sums(steps, F.size(matches)),
             matches,
@@ -141,7 +144,9 @@ def _running_sums(values: Column, count: Column) -> Column:
     return F.aggregate(
         strides,
         values.cast("array<bigint>"),
-        lambda sums, stride: F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - stride))),
+        lambda sums, stride: F.transform(
+            sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - stride))
+        ),
     )
 
 

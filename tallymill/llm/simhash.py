@@ -56,10 +56,13 @@ def near_duplicate_groups(
         return pa.array((fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
 
     printed = docs.select(
-        document_key().alias("document"), fingerprints_of(whole_text().cast("binary")).alias("fingerprint")
+        document_key().alias("document"),
+        fingerprints_of(whole_text().cast("binary")).alias("fingerprint"),
     )
     printed = work_table(printed, "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("count"))
+    distinct = printed.groupBy("fingerprint").agg(
+        F.min("document").alias("first"), F.count("*").alias("count")
+    )
     distinct = work_table(distinct, "distinct-fingerprints")
 
     stars = connected_components(close_links(distinct, max_distance, shard_size))

@@ -50,7 +50,9 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Col
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    opening = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts))
+    opening = F.struct(
+        *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts)
+    )
     opened = sliced.join(F.broadcast(per_slice.select(SLICE, opening.alias("opening"))), SLICE)
     totals = {
         name: F.col("opening")[name] + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts

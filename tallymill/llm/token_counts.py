@@ -18,7 +18,7 @@ from tallymill.storage import work_table
 
 
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """One row per `length` in tokens that occurs among `docs`, by the tokenizer in the file `tokenizer`.
+    """One row per `length` in tokens that occurs among `docs`, by the file `tokenizer`.
 
     - `documents` have this length;
     - `documents_at_least` have this length or more, and hold `tokens_at_least`;
@@ -32,7 +32,8 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     counts = work_table(counted.groupBy("length").agg(F.sum("documents").alias("documents")), "lengths")
     length, documents = F.col("length"), F.col("documents")
     all_documents, all_tokens = (
-        F.lit(total).cast("long") for total in counts.agg(F.sum(documents), F.sum(length * documents)).first()
+        F.lit(total).cast("long")
+        for total in counts.agg(F.sum(documents), F.sum(length * documents)).first()
     )
     summed = totals_before(counts, [length.desc()], longer=documents, longer_tokens=length * documents)
     return summed.select(
@@ -62,12 +63,13 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Per `share`: the smallest occurring `length` that at least this share of documents don't exceed."""
+    """Per `share`: the smallest `length` that occurs and covers at least this share of documents."""
     exact = F.array(*(F.lit(Decimal(str(share))).cast("decimal(13, 12)") for share in shares))
     asked = histogram.withColumn("share", F.explode(exact))
     up_to = F.col("total_documents") - F.col("documents_at_least") + F.col("documents")
     reached = asked.where(up_to >= F.col("share") * F.col("total_documents"))
-    return reached.groupBy(F.col("share").cast("double").alias("share")).agg(F.min("length").alias("length"))
+    per_share = reached.groupBy(F.col("share").cast("double").alias("share"))
+    return per_share.agg(F.min("length").alias("length"))
 
 
 def _count_lengths(_: pa.Array, token_ids: pa.ListArray) -> pa.RecordBatch:

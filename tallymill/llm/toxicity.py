@@ -27,7 +27,7 @@ _MIN_HARMLESS_USES = 3
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """All rows of `docs` with a `score` from 0 to 1, which depends on the whole `text` and nothing else.
+    """All rows of `docs` with a `score` from 0 to 1, from the whole `text` and nothing else.
 
     Null and empty texts, like all without a term, get the lexicon's base rate. An input column called
     `score` is replaced.
@@ -44,7 +44,8 @@ def learn_lexicon(
     terms and as many exceptions. Null labels and ids are ignored, copies of a text count once, and
     contradicting labels count as toxic. Without examples of both classes the lexicon is empty.
     """
-    labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where(F.col("toxic").isin(0, 1))
+    labelled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = work_table(labelled.join(docs.select("doc_id").distinct(), "doc_id"), "labelled-ids")
     population = dict(labelled.groupBy("toxic").count().collect())
     sample = _draw_sample(docs, labelled, per_class)
@@ -55,12 +56,16 @@ def learn_lexicon(
     terms = _candidate_terms(sample, sampled, max_terms)
     candidates = Lexicon(dict.fromkeys(terms, 1.0))
     densities = _per_text(candidates, _densities, "array<struct<term: int, density: double>>", "folded")
-    examples = sample.select("doc_id", "toxic", densities.alias("densities")).toArrow().sort_by("doc_id")
+    examples = sample.select("doc_id", "toxic", densities.alias("found")).toArrow().sort_by("doc_id")
     toxic = examples["toxic"].to_numpy().astype(int)
     # The classes weigh as they do among all labels, so that scores are probabilities there.
     stands_for = np.array([population[label] / sampled[label] for label in (0, 1)])
-    bias, weights = _fit(examples["densities"].combine_chunks(), toxic, stands_for / stands_for.min(), len(terms))
-    lexicon = Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight}, bias=bias)
+    bias, weights = _fit(
+        examples["found"].combine_chunks(), toxic, stands_for / stands_for.min(), len(terms)
+    )
+    lexicon = Lexicon(
+        {term: float(weight) for term, weight in zip(terms, weights) if weight}, bias=bias
+    )
     return replace(lexicon, exceptions=_exception_phrases(sample, lexicon, max_terms))
 
 
@@ -81,12 +86,14 @@ def _draw_sample(docs: DataFrame, labelled: DataFrame, per_class: int) -> DataFr
         labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         for label in (0, 1)
     )
-    drawn = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(harmless.union(toxic)), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    drawn = texts.join(F.broadcast(harmless.union(toxic)), "doc_id")
     one_per_id = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     folded = _per_text(Lexicon({}), lambda _, text: fold(text), "string", "text")
     one_per_text = one_per_id.select("doc_id", "toxic", folded.alias("folded")).groupBy("folded")
     return work_table(
-        one_per_text.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled-texts"
+        one_per_text.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")),
+        "labelled-texts",
     )
 
 
@@ -110,9 +117,11 @@ def _candidate_terms(sample: DataFrame, sampled: dict[int, int], max_terms: int)
     # Of a word and its stems in the very same documents, only the narrowest is needed.
     narrowness = F.struct(~F.col("term").endswith("*"), F.length("term"), "term")
     families = telling.groupBy("documents", F.left("term", F.lit(_STEM_LENGTHS[0]))).agg(
-        F.max_by("term", narrowness).alias("term"), F.max(F.col("toxic") * F.log(leaning)).alias("evidence")
+        F.max_by("term", narrowness).alias("term"),
+        F.max(F.col("toxic") * F.log(leaning)).alias("evidence"),
     )
-    return [row["term"] for row in families.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    strongest = families.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    return [row["term"] for row in strongest.collect()]
 
 
 def _densities(matcher: Matcher, folded: str) -> list[dict]:
@@ -171,4 +180,5 @@ def _exception_phrases(sample: DataFrame, lexicon: Lexicon, most: int) -> tuple[
     uses = sample.select("toxic", F.explode(contexts).alias("phrase")).groupBy("phrase")
     counted = uses.agg(F.max("toxic").alias("toxic"), F.count("*").alias("uses"))
     harmless = counted.where((F.col("toxic") == 0) & (F.col("uses") >= _MIN_HARMLESS_USES))
-    return tuple(row["phrase"] for row in harmless.orderBy(F.desc("uses"), "phrase").limit(most).collect())
+    commonest = harmless.orderBy(F.desc("uses"), "phrase").limit(most)
+    return tuple(row["phrase"] for row in commonest.collect())

@@ -24,7 +24,7 @@ _SUFFIX_SUPPORT = 10
 
 @dataclass(frozen=True)
 class Rule:
-    """A `verdict`, allow or block, for a `host` and its subdomains where the path starts with `path`."""
+    """A `verdict`, allow or block, for a `host` and its subdomains, below a `path`."""
 
     verdict: str
     host: str
@@ -89,8 +89,12 @@ def train_url_model(
     if block_rate in (0.0, 1.0):
         return UrlModel(None, suffixes, block_rate)
 
-    examples = work_table(_with_features(sample, suffixes, block_rate).select("features", "label"), "url-features")
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed)
+    examples = work_table(
+        _with_features(sample, suffixes, block_rate).select("features", "label"), "url-features"
+    )
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed
+    )
     return UrlModel(booster.fit(examples), suffixes, block_rate)
 
 
@@ -177,6 +181,9 @@ def _with_features(parsed: DataFrame, suffixes: DataFrame, block_rate: float) ->
     for kind, suffix in enumerate(_suffixes()):
         # The table has a fixed-width row for at most every second URL of the bounded sample.
         known = F.broadcast(suffixes.toDF(f"suffix_{kind}", f"seen_{kind}"))
-        parsed, seen = parsed.join(known, suffix == F.col(f"suffix_{kind}"), "left"), F.col(f"seen_{kind}")
+        parsed = parsed.join(known, suffix == F.col(f"suffix_{kind}"), "left")
+        seen = F.col(f"seen_{kind}")
         features += [F.coalesce(seen["rate"], F.lit(block_rate)), F.zeroifnull(seen["urls"])]
-    return parsed.withColumn("features", array_to_vector(F.array(*(f.cast("double") for f in features))))
+    return parsed.withColumn(
+        "features", array_to_vector(F.array(*(f.cast("double") for f in features)))
+    )
