@@ -27,7 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated runs of lines. One that loses all its words to them goes."""
-    cleaned = line_dedup.delete_repeated_runs(beside_row(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    cleaned = line_dedup.delete_repeated_runs(
+        beside_row(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    )
     untouched = F.size("deleted_lines") == 0
     return restore_row(
         cleaned.where(untouched | F.col("text").rlike(WORD)),
@@ -69,7 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = ArgumentParser(description="Filter, deduplicate, mix and pack the documents of a data folder.")
+    parser = ArgumentParser(
+        description="Filter, deduplicate, mix and pack the documents of a data folder."
+    )
     parser.add_argument("data_dir")
     parser.add_argument("output")
     options = parser.parse_args()
