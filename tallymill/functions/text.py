@@ -1,5 +1,6 @@
 """Cutting text into lines, words and CSV cells."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -40,6 +41,8 @@ def csv_cells(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(line, F.lit(text_schema(names).json()), CSV_QUOTING)
 
 
-def csv_cell_count(line: Column) -> Column:
-    """How many cells a well-quoted CSV line has, empty ones included."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^",]++', "")) + 1
+def csv_cell_count(record: Column, delimiter: str = ",") -> Column:
+    """How many cells a CSV record has, empty ones included. Only a cell's first quote opens a text."""
+    between = re.escape(delimiter)
+    unquoted = F.regexp_replace(record, rf'(?:\A|(?<={between}))(?:"[^"]*+")++', "")
+    return F.regexp_count(unquoted, F.lit(between)) + 1

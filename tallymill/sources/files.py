@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallymill.functions.text import CSV_QUOTING, text_schema
+from tallymill.functions.text import CSV_QUOTING, csv_cell_count, text_schema
 from tallymill.operators.columns import parse_columns
 from tallymill.operators.profiling import column_types
-from tallymill.storage import cut_lineage, is_read_from
+from tallymill.storage import cut_lineage, is_read_from, require_plain_path
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
@@ -60,7 +61,7 @@ def store(
     rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "error", **options
 ) -> DataFrame:
     """Write `rows` like `write_files` and return what the folder then holds, in the same types."""
-    write_files(rows, path, file_format, mode, **options)
+    write_files(rows, require_plain_path(path), file_format, mode, **options)
     return read_files(rows.sparkSession, path, file_format, rows.schema, **options)
 
 
@@ -70,20 +71,41 @@ def read_csv(
     *,
     header: bool = False,
     delimiter: str = ",",
-    width: int | None = None,
+    width: int | Literal["usual", "widest"] | None = None,
     **options,
 ) -> DataFrame:
     """Read CSV files as text columns, named by each file's header or else `_c0`, `_c1`, ...
 
-    Blank lines are skipped, empty and missing cells are null and extra cells are dropped. Without a
-    header, the first line that Spark happens to read sets the number of columns, so state `width`
-    for ragged files. Pass `multiLine=True` if quoted cells may hold line breaks; a file can then
-    no longer be split between tasks.
+    Blank lines are skipped, empty and missing cells are null and cells beyond the last column are
+    dropped. Without a header, `width` sets the number of columns. Unless it is a number, a pass over
+    all records finds the `usual` one, with a warning if some records are longer, or the `widest`.
+    Pass `multiLine=True` if quoted cells may hold line breaks; a file can then no longer be split
+    between tasks.
     """
     if header and width:
         raise ValueError("the header sets the number of columns; give either header or width")
-    schema = text_schema([f"_c{position}" for position in range(width)]) if width else None
-    return read_files(spark, path, "csv", schema, header=header, sep=delimiter, **options)
+    if header:
+        return read_files(spark, path, "csv", header=True, sep=delimiter, **options)
+    if not isinstance(width, int):
+        width = _find_width(spark, path, width or "usual", delimiter, options)
+    schema = text_schema([f"_c{position}" for position in range(width)])
+    return read_files(spark, path, "csv", schema, sep=delimiter, **options)
+
+
+def _find_width(spark: SparkSession, path: str, rule: str, delimiter: str, options: dict) -> int:
+    if rule not in ("usual", "widest"):
+        raise ValueError(f"a width is a number, usual or widest, not {rule!r}")
+    # Under a schema of one cell, Spark hands back the whole text of every longer record.
+    probing = {**options, "sep": delimiter, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
+    probed = read_files(spark, path, "csv", text_schema(["cell", "record"]), **probing)
+    cells = F.coalesce(csv_cell_count(F.col("record"), delimiter), F.lit(1))
+    # Spark refuses to read that text alone, so the cell is counted too.
+    counted = probed.groupBy(cells).agg(F.count("*"), F.count("cell"))
+    records = {width: count for width, count, _ in counted.collect()}
+    width = max(records, key=lambda width: (rule == "usual" and records[width], width), default=0)
+    if longer := sum(count for other, count in records.items() if other > width):
+        _log.warning("%d records of %s lose their cells after the first %d", longer, path, width)
+    return width
 
 
 def read_csv_inferred(
@@ -103,7 +125,8 @@ def describe_csv(spark: SparkSession, path: str, **layout) -> DataFrame:
 
     For unknown files this shows whether they have one: read as data, a header turns all into text.
     """
-    named, positional = (read_csv(spark, path, header=header, **layout) for header in (True, False))
+    named = read_csv(spark, path, header=True, **layout)
+    positional = read_csv(spark, path, width=len(named.columns), **layout)
     named_types = column_types(named)
     # Further lines can't make numbers of a text column, so the second pass leaves those out.
     text = [f"_c{i}" for i, name in enumerate(named.columns) if named_types.get(name) == "string"]

@@ -17,6 +17,13 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def require_plain_path(path: str) -> str:
+    """`path`, unless Spark would write to it as it is but read it as a pattern."""
+    if special := sorted(set(str(path)) & set("*?[]{}\\")):
+        raise ValueError(f"a table at {path} could not be read back; avoid {' '.join(special)}")
+    return str(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)

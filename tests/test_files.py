@@ -35,6 +35,22 @@ def test_a_stated_width_saves_cells_that_a_short_first_line_would_cost(spark, tm
         files.read_csv(spark, tmp_path, width=2, header=True)
 
 
+@pytest.mark.parametrize("first", ["a,b", "a,b,c,d,e,f"])
+def test_the_width_comes_from_all_lines_and_not_from_the_first(spark, tmp_path, caplog, first):
+    (tmp_path / "a.csv").write_text(f'{first}\n1,"2,""x,y""",3,4\n5" disk,6",7,8\n')
+    table = files.read_csv(spark, tmp_path)
+    assert rows_of(table)[1:] == [("1", '2,"x,y"', "3", "4"), ('5" disk', '6"', "7", "8")]
+    assert ("1 records" in caplog.text) == ("f" in first)
+    assert len(files.read_csv(spark, tmp_path, width="widest").columns) == max(4, len(first.split(",")))
+
+
+def test_the_width_of_records_that_span_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1|"x\ny\nz|"|2\n')
+    assert rows_of(files.read_csv(spark, tmp_path, delimiter="|", multiLine=True)) == [
+        ("1", "x\ny\nz|", "2")
+    ]
+
+
 def test_the_header_of_every_file_is_skipped(spark, csv_folder):
     table = files.read_csv(spark, csv_folder, header=True, delimiter=";")
     assert table.columns == ["code", "size", "note"]
