@@ -19,15 +19,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def bundle(rows: DataFrame, most_tasks: int = 10_000) -> DataFrame:
-    """Let each task read several partitions of a very wide scan. No row is shuffled or left out.
-
-    It pays before sketching: every task sends on a sketch per group, and one task merges those of a
-    group. This way their number stops growing with the data.
-    """
-    return rows.coalesce(most_tasks)
-
-
 def ordered_slices(
     rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
 ) -> DataFrame:

@@ -1,20 +1,27 @@
-"""Estimates from fixed-size sketches, which spare the shuffle of every different value."""
+"""Estimates from fixed-size sketches, which spare the shuffle of every different value.
+
+The tasks' sketches are merged in two steps, so that no task has to merge them all.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.partitions import bundle
-
 # 2**12 registers give distinct counts a relative standard error of 1.6%.
 _LOG2_REGISTERS = 12
 # A frequent-items sketch that tracks m items overcounts by less than this many N / m.
 _OVERCOUNT = 3.5
+# A quantile sketch of size k misses by less than this many n / k, but for a negligible chance.
+_RANK_MISS = 6
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def rolling_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataFrame:
     """Per date: its `rows`, and estimates of different values `on_day`, `in_window` and `to_date`.
 
@@ -23,9 +30,11 @@ def rolling_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataF
     """
     # Sketches skip empty text, but not its hash.
     item = F.when(F.col(value).isNotNull(), F.xxhash64(value))
-    items = bundle(rows.select(date, item.alias("item")))
-    daily = items.groupBy(date).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg("item", _LOG2_REGISTERS).alias("sketch")
+    partial = rows.groupBy(date, _merge_group()).agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg(item, _LOG2_REGISTERS).alias("sketch")
+    )
+    daily = partial.groupBy(date).agg(
+        F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch")
     )
     so_far = Window.orderBy(F.unix_date(date))
     recent = so_far.rangeBetween(1 - days, Window.currentRow)
@@ -41,14 +50,18 @@ def rolling_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataF
 def percentiles(
     rows: DataFrame, group: str, value: str, shares: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """Per group: the `count` of non-null values and the list of their `percentiles` at `shares`.
+    """Per group with values: the `count` of these whole numbers, and their `percentiles` at `shares`.
 
     Each is an observed value whose position is off by at most `rank_error` of the count.
     """
-    groups = bundle(rows.select(group, value)).groupBy(group)
-    return groups.agg(
-        F.count(value).alias("count"),
-        F.percentile_approx(value, list(shares), round(1 / rank_error)).alias("percentiles"),
+    size = math.ceil(_RANK_MISS / rank_error)
+    parts = rows.where(F.col(value).isNotNull()).groupBy(group, _merge_group())
+    partial = parts.agg(F.kll_sketch_agg_bigint(value, size).alias("sketch"))
+    merged = partial.groupBy(group).agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    return merged.select(
+        group,
+        F.kll_sketch_get_n_bigint("sketch").alias("count"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(shares))).alias("percentiles"),
     )
 
 
@@ -56,15 +69,14 @@ def frequent_items(rows: DataFrame, value: str, min_share: float, max_error: flo
     """The frequent non-null values with their `estimate` of occurrences and the exact `total`.
 
     Every value that makes up `min_share` of the total is returned. An estimate is never too low,
-    and too high by less than `max_error` of the total. The tasks' sketches are merged in two steps,
-    so that no task has to merge them all.
+    and too high by less than `max_error` of the total.
     """
     if not 0 < max_error < min_share <= 1:
         raise ValueError("expected 0 < max_error < min_share <= 1")
     tracked = math.ceil(_OVERCOUNT / max_error)
     most_frequent = min(tracked, math.ceil(1 / (min_share - max_error)))
-    items = bundle(rows.where(F.col(value).isNotNull()).select(F.col(value).alias("item")))
-    partial = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    items = rows.where(F.col(value).isNotNull()).select(F.col(value).alias("item"))
+    partial = items.groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
