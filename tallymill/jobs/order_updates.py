@@ -1,6 +1,7 @@
 """The jobs that keep stored order data current as later versions of orders are delivered."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,12 +10,12 @@ from pyspark.sql.types import StructType
 from tallymill.functions.money import exact_sum, money_sum, round_money
 from tallymill.functions.times import date_literal
 from tallymill.jobs.publishing import Tables
+from tallymill.operators.membership import rows_with_keys, rows_without_keys
 from tallymill.plans.orders.updates import VERSION, dated_amounts, latest_versions, revenue_moves
 from tallymill.sources.journal import STEP, Journal, KeyedTable
-from tallymill.sources.schemas import BOOLEAN, DATE, DOUBLE, ORDER_UPDATES, RAW_ORDERS, record
-from tallymill.storage import join_path
+from tallymill.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, ORDER_UPDATES, RAW_ORDERS, record
+from tallymill.storage import join_path, work_table
 
-_STORED_ORDERS = StructType([*RAW_ORDERS, *[ORDER_UPDATES[name] for name in VERSION]])
 _STORED_TREND = record(
     order_date=DATE,
     revenue_before=DOUBLE,
@@ -23,54 +24,85 @@ _STORED_TREND = record(
     running_total=DOUBLE,
     in_extract=BOOLEAN,
     unrounded_before=DOUBLE,
+    moved=DOUBLE,
+    moved_rows=BIGINT,
 )
+# What an edition of the trend holds only to compute the next one from.
+_CARRIED = ("in_extract", "unrounded_before", "moved", "moved_rows")
 
 
 def apply_deliveries(raw_orders: DataFrame, updates: DataFrame, output: str) -> Tables:
     """The daily run: bring `update_history`, `current_orders` and `daily_trend` up to date.
 
-    `updates` need only hold the new deliveries. Each step can be repeated without harm, so after a
-    stop the same call completes the run.
+    `updates` need only hold the new deliveries. Every update that the history lacks is stored there,
+    and both other tables then take in the loads of the history that they haven't seen, so the three
+    agree. A repeat writes nothing, and any later run completes one that was stopped.
     """
     spark = raw_orders.sparkSession
     history = UpdateHistory(spark, join_path(output, "update_history"))
-    history.append(updates)
+    history.append(updates, complete_stored_days=True)
 
     orders = OrderTable(spark, join_path(output, "current_orders"))
     orders.create(raw_orders)
-    orders.merge(updates)
+    orders.merge(*history.loads_after(orders.merged_load()))
 
     trend = DailyTrend(spark, join_path(output, "daily_trend"))
     trend.create(raw_orders)
-    trend.refresh(raw_orders, history.read())
+    trend.refresh(raw_orders, *history.loads_after(trend.merged_load()))
     tables = {"update_history": history, "current_orders": orders, "daily_trend": trend}
     return {name: table.read() for name, table in tables.items()}
 
 
+class _Versions(KeyedTable):
+    """Some `details` of orders, in which a later version replaces all that an order had."""
+
+    def __init__(self, spark: SparkSession, path: str, details: Sequence[str]):
+        fields = [ORDER_UPDATES[name] for name in ("order_id", *details, *VERSION)]
+        super().__init__(spark, path, StructType([*fields, *record(load_no=BIGINT)]), ["order_id"])
+        self._details = details
+
+    def merge(self, updates: DataFrame, load_no: int | None) -> None:
+        """Store the updates that are later than their order's stored version, if there are any."""
+        if not (steps := self.steps()):
+            raise ValueError("create the table before merging updates into it")
+        offered = work_table(latest_versions(updates, *self._details), "offered-versions")
+        stored = self.read(offered.select("order_id")).where(F.col("update_id").isNotNull())
+        versions = stored.select("order_id", F.struct(*VERSION).alias("stored_version"))
+        is_later = F.col("stored_version").isNull() | (F.struct(*VERSION) > F.col("stored_version"))
+        later = offered.join(versions, "order_id", "left").where(is_later)
+        if not later.isEmpty():
+            self.write(later.withColumn("load_no", F.lit(load_no)), steps[-1] + 1)
+
+    def merged_load(self) -> int:
+        """The load of the history up to which all are known to be merged; 0 if none is."""
+        return self.written_in(max(self.steps(), default=0)).agg(F.max("load_no")).first()[0] or 0
+
+
 class OrderTable:
     """The current orders: an extract, with every updated order replaced by its latest version."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STORED_ORDERS, ["order_id"])
+        self._versions = _Versions(spark, path, RAW_ORDERS.names[1:])
 
     def create(self, raw_orders: DataFrame) -> None:
         """Start the table from an extract, repeats included. An existing table is left alone."""
-        self._table.create(raw_orders.withColumns({name: F.lit(None) for name in VERSION}))
-
-    def merge(self, updates: DataFrame) -> None:
-        """Store the updates that are later than their order's stored version, and nothing else."""
-        steps = self._table.steps()
-        if not steps:
-            raise ValueError("create the order table before merging updates into it")
-        updated = self._table.read().where(F.col("update_id").isNotNull())
-        stored = updated.select("order_id", F.struct(*VERSION).alias("stored_version"))
-        offered = latest_versions(updates, *RAW_ORDERS.names[1:]).join(stored, "order_id", "left")
-        is_later = F.col("stored_version").isNull() | (F.struct(*VERSION) > F.col("stored_version"))
-        self._table.write(offered.where(is_later), steps[-1] + 1)
+        self._versions.create(raw_orders)
+
+    def merge(self, updates: DataFrame, load_no: int | None = None) -> None:
+        """Store the updates that are later than their order's stored version, and nothing else.
+
+        `load_no` says that they complete the history up to that load.
+        """
+        self._versions.merge(updates, load_no)
+        self._versions.fold_large_changes()
+
+    def merged_load(self) -> int:
+        """The `load_no` of the last merge that changed the table, or 0."""
+        return self._versions.merged_load()
 
     def read(self) -> DataFrame:
         """All current orders, with the `update_id` that each came from; null if from the extract."""
-        return self._table.read().drop("changed_at")
+        return self._versions.read().drop("changed_at", "load_no")
 
 
 class UpdateHistory:
@@ -79,10 +111,18 @@ class UpdateHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path, ORDER_UPDATES)
 
-    def append(self, updates: DataFrame) -> None:
-        """Store the deliveries among `updates` that are new, whole, as one further load."""
+    def append(self, updates: DataFrame, complete_stored_days: bool = False) -> None:
+        """Store the deliveries among `updates` that are new, whole, as one further load.
+
+        A day that is already stored is skipped. With `complete_stored_days` its updates are compared
+        with the stored ones by `update_id`, and the missing ones join the load.
+        """
         stored_days = map(dt.date.fromisoformat, self._journal.partitions("batch_date"))
-        new = updates.where(~F.col("batch_date").isin([date_literal(day) for day in stored_days]))
+        of_stored_day = F.col("batch_date").isin([date_literal(day) for day in stored_days])
+        new, again = updates.where(~of_stored_day), updates.where(of_stored_day)
+        if complete_stored_days and (days := again.select("batch_date").distinct().collect()):
+            known = self.read().where(F.col("batch_date").isin([date_literal(day) for (day,) in days]))
+            new = new.union(rows_without_keys(again, known.select("update_id").distinct()))
         if not new.isEmpty():
             load = max(self._journal.steps(), default=0) + 1
             self._journal.write(new, load, partition_by=["batch_date"])
@@ -91,6 +131,11 @@ class UpdateHistory:
         """All stored updates."""
         return self._journal.read()
 
+    def loads_after(self, load_no: int) -> tuple[DataFrame, int]:
+        """The updates of all later loads, and the number of the last load."""
+        later = [step for step in self._journal.steps() if step > load_no]
+        return self._journal.read_steps(later).drop(STEP), max(later, default=load_no)
+
     def deliveries(self) -> DataFrame:
         """Per delivery: the load that stored it, its rows, updates, orders and rows that came late."""
         rows = self._journal.read_steps(self._journal.steps())
@@ -105,45 +150,64 @@ class UpdateHistory:
 class DailyTrend:
     """Revenue per order date as first reported from an extract, and as restated by updates.
 
-    The table has one row per day, so each refresh stores it whole as a new edition.
+    The table has one row per day, so each change stores it whole as a new edition. Beside the editions
+    lie the time and amount of each updated order. Edition N follows from edition N - 1 and step N of
+    those versions, so a refresh works only on the orders that it is offered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._editions = Journal(spark, path, _STORED_TREND)
+        self._versions = _Versions(spark, join_path(path, "versions"), ["order_ts", "amount"])
 
     def create(self, raw_orders: DataFrame) -> None:
         """Store the trend of an extract. An existing table is left alone."""
+        self._versions.create(raw_orders.limit(0))
         if not self._editions.steps():
             days = dated_amounts(raw_orders).withColumnRenamed("amount", "unrounded_before")
-            unchanged = days.withColumns({"in_extract": F.lit(True), "amount": F.lit(0.0)})
-            self._editions.write(_restated(unchanged), 0)
+            unmoved = {"in_extract": F.lit(True), "moved": F.lit(0.0), "moved_rows": F.lit(0)}
+            self._editions.write(_restated(days.withColumns(unmoved)), 0)
 
-    def refresh(self, raw_orders: DataFrame, updates: DataFrame) -> None:
-        """Restate the days that `updates`, all updates since the extract, take from or add to."""
-        editions = self._editions.steps()
-        if not editions:
+    def refresh(self, raw_orders: DataFrame, updates: DataFrame, load_no: int | None = None) -> None:
+        """Restate the days that `updates` take from or add to. Earlier ones need not be offered again.
+
+        `load_no` says that they complete the history up to that load.
+        """
+        if not (editions := self._editions.steps()):
             raise ValueError("create the daily trend before refreshing it")
-        stored = self._editions.read_steps(editions[-1:]).where("in_extract")
-        entries = stored.select("order_date", "in_extract", "unrounded_before").unionByName(
-            revenue_moves(raw_orders, updates), allowMissingColumns=True
-        )
-        self._editions.write(_restated(entries), editions[-1] + 1)
+        self._versions.merge(updates, load_no)
+        for step in range(editions[-1] + 1, self._versions.steps()[-1] + 1):
+            carried = self._editions.read_steps([step - 1]).select("order_date", *_CARRIED)
+            entries = carried.unionByName(self._moves(raw_orders, step), allowMissingColumns=True)
+            self._editions.write(_restated(entries), step)
+
+    def merged_load(self) -> int:
+        """The `load_no` of the last refresh that brought a later version, or 0."""
+        return self._versions.merged_load()
 
     def read(self) -> DataFrame:
         """The latest edition."""
-        latest = self._editions.read_steps(self._editions.steps()[-1:])
-        return latest.drop(STEP, "in_extract", "unrounded_before")
+        return self._editions.read_steps(self._editions.steps()[-1:]).drop(STEP, *_CARRIED)
+
+    def _moves(self, raw_orders: DataFrame, step: int) -> DataFrame:
+        """A step's versions replace the ones before them or, if there are none, rows of the extract."""
+        entering, columns = self._versions.written_in(step), ["order_id", "order_ts", "amount"]
+        changed = entering.select("order_id")
+        earlier = work_table(self._versions.read(changed, before=step).select(*columns), "replaced")
+        original = rows_with_keys(raw_orders, changed.join(earlier, "order_id", "left_anti"))
+        return revenue_moves(earlier.union(original.select(*columns)), entering)
 
 
 def _restated(entries: DataFrame) -> DataFrame:
-    """The trend from entries that carry the extract's revenue or an `amount` that moves it."""
+    """The trend from entries that carry the extract's revenue, or revenue and rows `moved` since."""
     days = entries.groupBy("order_date").agg(
-        (F.count("in_extract") > 0).alias("in_extract"),
+        (F.count_if("in_extract") > 0).alias("in_extract"),
         F.zeroifnull(exact_sum(F.col("unrounded_before"))).alias("unrounded_before"),
-        F.zeroifnull(exact_sum(F.col("amount"))).alias("moved"),
+        F.zeroifnull(exact_sum(F.col("moved"))).alias("moved"),
+        F.sum("moved_rows").alias("moved_rows"),
     )
     before = F.col("unrounded_before")
-    return days.withColumns(
+    with_orders = days.where(F.col("in_extract") | (F.col("moved_rows") > 0))
+    return with_orders.withColumns(
         {"revenue_before": round_money(before), "daily_revenue": round_money(before + F.col("moved"))}
     ).withColumns(
         {

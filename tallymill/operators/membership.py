@@ -1,44 +1,73 @@
-"""Keeping or dropping rows by a table of keys, where one key may have a large share of the rows.
+"""Matching rows with a table of keys, where one key may have a large share of the rows.
 
 Spark's own skew handling goes by compressed bytes, and so overlooks a mass of exact copies. Here
-the rows of a hot key are never shuffled. If the keys are measured to be small, they are broadcast.
-Otherwise only the hot ones among them are, and the remaining rows meet their keys in a shuffle.
+the rows of a hot key are never shuffled. If the table is measured to be small, it is broadcast.
+Otherwise only its hot keys are, with a Bloom filter of the others, and just the rows that pass that
+filter meet their keys in a shuffle.
 
-`keys` holds each key once, in columns named like those of `rows`; null matches null. It is read
+The table holds each key once, in columns named like those of `rows`; null matches null. It is read
 more than once, so it should come from a stored table.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_groups
 from tallymill.operators.sketches import hot_values
 
 BROADCAST_BYTES = 64 * 2**20
-# What a key takes in a broadcast hash table beside its own text.
+# What a row takes in a broadcast hash table beside its own text.
 _ENTRY_BYTES = 64
+# The Bloom filter has at most this many rows of 64 bits. Ten million keys let 1% of other rows pass.
+_FILTER_WORDS = 2**21
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` whose key is among `keys`."""
-    return _filter(rows, keys, "left_semi")
+    return join_by_key(rows, keys, keys.columns, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` whose key is not among `keys`."""
-    return _filter(rows, keys, "left_anti")
+    return join_by_key(rows, keys, keys.columns, "left_anti")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of plain columns measures at most `BROADCAST_BYTES`."""
+    entry_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ENTRY_BYTES
+    return table.agg(F.zeroifnull(F.sum(entry_bytes))).first()[0] <= BROADCAST_BYTES
 
 
-def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    entry_bytes = F.octet_length(F.concat_ws("", *names)) + _ENTRY_BYTES
-    if keys.agg(F.zeroifnull(F.sum(entry_bytes))).first()[0] <= BROADCAST_BYTES:
-        return join_groups(rows, F.broadcast(keys), names, how)
+def join_by_key(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The `inner`, `left`, `left_semi` or `left_anti` join of `rows` with `table`."""
+    if fits_broadcast(table):
+        return join_groups(rows, F.broadcast(table), keys, how)
 
-    fingerprint = F.xxhash64(*names)
+    fingerprint = F.xxhash64(*keys)
     hot = hot_values(rows.select(fingerprint.alias("fingerprint")), "fingerprint")
-    if not hot:
-        return join_groups(rows, keys, names, how)
-    is_hot = fingerprint.isin(hot)
-    in_place = join_groups(rows.where(is_hot), F.broadcast(keys.where(is_hot)), names, how)
-    return join_groups(rows.where(~is_hot), keys, names, how).union(in_place)
+    is_hot = fingerprint.isin(hot) if hot else F.lit(False)
+    candidates, strangers = _split_by_filter(rows.where(~is_hot), table, fingerprint)
+    parts = [
+        join_groups(candidates, table, keys, how),
+        join_groups(strangers, table.limit(0), keys, how),
+        join_groups(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how),
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _split_by_filter(
+    rows: DataFrame, table: DataFrame, fingerprint: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and those whose key is not. A key sets 3 bits of a word."""
+    word = F.pmod(fingerprint, F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.shiftright(fingerprint, shift), F.lit(64)).cast("int") for shift in (40, 46, 52))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")

@@ -96,12 +96,11 @@ def dated_amounts(raw_orders: DataFrame) -> DataFrame:
     return dated_orders(typed_orders(raw_orders)).select("order_date", "amount")
 
 
-def revenue_moves(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each `amount` that the updates take from an `order_date`, as a negative one, or add to it.
+def revenue_moves(leaving: DataFrame, entering: DataFrame) -> DataFrame:
+    """The revenue (`moved`) and `moved_rows` that raw orders take from or add to an `order_date`."""
 
-    The extract's rows of updated orders leave their days, and the latest versions enter theirs.
-    """
-    latest = work_table(latest_versions(updates, "order_ts", "amount"), "latest-versions")
-    replaced = rows_with_keys(raw_orders, latest.select("order_id"))
-    leaving = dated_amounts(replaced).withColumn("amount", -F.col("amount"))
-    return leaving.union(dated_amounts(latest))
+    def signed(raw_orders: DataFrame, sign: int) -> DataFrame:
+        moves = {"moved": F.col("amount") * sign, "moved_rows": F.lit(sign)}
+        return dated_amounts(raw_orders).withColumns(moves).drop("amount")
+
+    return signed(leaving, -1).union(signed(entering, 1))

@@ -6,13 +6,15 @@ must have one writer at a time.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallymill.operators.membership import fits_broadcast, rows_with_keys
 from tallymill.operators.versions import latest_per_key, replace_by_key
-from tallymill.storage import join_path, matching_paths, path_exists
+from tallymill.storage import join_path, matching_paths, path_exists, require_plain_path
 
 STEP = "step"
 MAX_CHANGES = 50
@@ -32,7 +34,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         # Files give every column back as nullable, and rows that were read must be writable again.
-        self.spark, self.path, self.schema = spark, str(path), schema.toNullable()
+        self.spark, self.path, self.schema = spark, require_plain_path(path), schema.toNullable()
 
     def steps(self) -> list[int]:
         """The numbers of the finished steps, ascending."""
@@ -79,7 +81,7 @@ class KeyedTable:
 
     A write costs as much as its own rows, not as the table: it goes to `changes/`, and readers lay
     the changes over the newest full copy in `snapshots/`. After `max_changes` writes they are folded
-    into a new snapshot. Folders with a lower number than that snapshot are no longer read.
+    into a new snapshot. The current rows need no folder with a lower number than that snapshot.
     """
 
     def __init__(
@@ -117,23 +119,33 @@ class KeyedTable:
         if step > 0 and step % self.max_changes == 0:
             self._snapshots.write(self._with_marked_keys(self.read()), step)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, changes = self._live_steps()
+    def fold_large_changes(self) -> None:
+        """Write a snapshot if the changed keys are too many to broadcast, so no reader shuffles."""
+        _, changes = self._live_steps()
+        if changes and not fits_broadcast(self._changes.read_steps(changes).select(*self.keys)):
+            self._snapshots.write(self._with_marked_keys(self.read()), changes[-1])
+
+    def read(self, keys: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or those `before` a step; with a table of `keys`, only theirs."""
+        snapshot, changes = self._live_steps(before)
+        base, newest = self._snapshots.read_steps(snapshot), self._changes.read_steps(changes)
+        if keys is not None:
+            base, newest = rows_with_keys(base, keys), rows_with_keys(newest, keys)
         if not changes:
-            return self._snapshots.read_steps(snapshot).drop(STEP)
-        newest = self._changes.read_steps(changes)
+            return base.drop(STEP)
         if len(changes) > 1:
             newest = latest_per_key(newest, self.keys, [STEP])
-        if snapshot:
-            newest = replace_by_key(self._snapshots.read_steps(snapshot), newest, self.keys)
-        return newest.drop(STEP)
+        return (replace_by_key(base, newest, self.keys) if snapshot else newest).drop(STEP)
+
+    def written_in(self, step: int) -> DataFrame:
+        """The rows that `write` stored as that step; none for the step that created the table."""
+        return self._changes.read_steps([step] if self._changes.has(step) else []).drop(STEP)
 
-    def _live_steps(self) -> tuple[list[int], list[int]]:
+    def _live_steps(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes made after it."""
-        snapshot = self._snapshots.steps()[-1:]
+        snapshot = [step for step in self._snapshots.steps() if step < before][-1:]
         folded = max(snapshot, default=-1)
-        return snapshot, [step for step in self._changes.steps() if step > folded]
+        return snapshot, [step for step in self._changes.steps() if folded < step < before]
 
     def _with_marked_keys(self, rows: DataFrame) -> DataFrame:
         for key in self.keys:
@@ -143,7 +155,7 @@ class KeyedTable:
 
 def open_table(spark: SparkSession, path: str) -> Journal | KeyedTable:
     """The table at `path`, with the columns and keys that its files name."""
-    finished = f"{STEP}=*/_SUCCESS"
+    path, finished = require_plain_path(path), f"{STEP}=*/_SUCCESS"
     keyed = matching_paths(spark, join_path(path, "{snapshots,changes}", finished))
     markers = keyed or matching_paths(spark, join_path(path, finished))
     if not markers:

@@ -4,14 +4,15 @@ import datetime as dt
 import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.order_updates import OrderTable
+from tallymill.jobs.order_updates import DailyTrend, OrderTable
 from tallymill.operators import membership
 from tallymill.plans.orders.controls import repeated_orders
-from tallymill.plans.orders.updates import known_orders, revenue_moves, status_transitions
+from tallymill.plans.orders.updates import known_orders, status_transitions
 from tallymill.sources.schemas import ORDER_UPDATES, RAW_ORDERS
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -52,7 +53,8 @@ def largest_task(rows: DataFrame) -> int:
 
 def assert_hot_rows_stay_in_place(result: DataFrame) -> None:
     plan = plan_of(result)
-    assert re.search(r"Exchange hashpartitioning.*\n(.*Project .*\n)*.*Filter .*NOT .*xxhash64", plan)
+    steps = ["Exchange hashpartitioning", "BroadcastHashJoin .*_word", "Filter .*NOT .*xxhash64"]
+    assert re.search(r".*\n(.*Project .*\n)*.*".join(steps), plan)
     assert re.search("BroadcastHashJoin .* Left(Semi|Anti)", plan)
 
 
@@ -72,7 +74,7 @@ def test_rows_are_divided_by_their_keys_into_even_tasks(request, spark, frame, h
     assert max(largest_task(kept), largest_task(dropped)) <= ROWS // 8
 
 
-@pytest.mark.parametrize("report", [revenue_moves, status_transitions, partial(known_orders, day=DAY)])
+@pytest.mark.parametrize("report", [status_transitions, partial(known_orders, day=DAY)])
 def test_applying_updates(too_large_to_broadcast, extract, versions, report):
     assert_hot_rows_stay_in_place(report(extract, versions.where("update_id < 500")))
 
@@ -83,9 +85,25 @@ def test_reading_merged_orders(too_large_to_broadcast, spark, extract, versions,
     for merged, left in [("order_id IN (1, 2)", ROWS), ("update_id < 500", ROWS - ROWS // 3 + 1)]:
         table.merge(versions.where(merged))
         current = table.read()
-        assert_hot_rows_stay_in_place(current)
+        assert not re.search("Exchange|Join", plan_of(current))
         assert current.count() == left
-        assert largest_task(current) <= ROWS // 4
+    written_by_tasks = [pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet")]
+    assert max(written_by_tasks) <= ROWS // 4
+
+
+def test_refreshing_the_trend(too_large_to_broadcast, spark, extract, versions, tmp_path):
+    trend = DailyTrend(spark, tmp_path)
+    trend.create(extract)
+    trend.refresh(extract, versions.where("update_id < 500"))
+    assert rows_of(trend.read().select("daily_revenue")) == [(2.5 * (ROWS - ROWS // 3 + 1),)]
+
+
+def test_rows_without_a_key_in_the_table_stay_out_of_the_shuffle(too_large_to_broadcast, spark):
+    rows, table = spark.range(50_000), spark.range(0, 50_000, 100).withColumn("name", F.lit("known"))
+    candidates, strangers = membership._split_by_filter(rows, table, F.xxhash64("id"))
+    assert 500 <= candidates.count() < 510 and candidates.count() + strangers.count() == 50_000
+    joined = membership.join_by_key(rows, table, ["id"], "left")
+    assert_same_rows(joined.groupBy("name").count(), [("known", 500), (None, 49_500)])
 
 
 def test_checking_for_repeats(too_large_to_broadcast, extract):
