@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import date_literal, utc_instant
-from tallymill.operators.joins import join_groups
+from tallymill.operators.membership import join_by_key
 from tallymill.plans.orders.dimensions import dated_orders
 from tallymill.plans.orders.sla import STANDARD_LEVELS, ServiceLevels, with_sla
 from tallymill.storage import cut_lineage, work_table
@@ -24,7 +24,8 @@ _WEEKDAYS, _MONTHS = 7, 12
 _PRIOR_ORDERS = 3.0
 # The ridge penalty; it amounts to expecting calendar effects of about 0.2 in log-odds.
 _PENALTY = 25.0
-_MAX_STEPS, _SMALL_STEP = 10, 0.1
+# The fit has converged once no effect moves further; it fails if that takes more steps.
+_SMALL_STEP, _MOST_STEPS = 1e-4, 100
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,12 @@ class LateDeliveryModel:
             + F.element_at(F.lit(list(self.weekdays)), weekday)
             + F.element_at(F.lit(list(self.months)), month)
         )
-        known = join_groups(rows, self.departments, ["department"], "left")
+        known = join_by_key(rows, self.departments, ["department"], "left")
         return known.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("late_probability"))
 
 
 def train(orders: DataFrame, levels: ServiceLevels = STANDARD_LEVELS) -> LateDeliveryModel:
-    """Fit the model to those of `orders` that have been delivered."""
+    """Fit the model to those of `orders` that have been delivered, or raise `ArithmeticError`."""
     calendar = [F.dayofweek("order_date").alias("weekday"), F.month("order_date").alias("month")]
     counts = cut_lineage(
         with_sla(orders, levels)
@@ -70,14 +71,14 @@ def train(orders: DataFrame, levels: ServiceLevels = STANDARD_LEVELS) -> LateDel
 
     model = LateDeliveryModel(float(np.log(overall / (1 - overall))), departments)
     effects = np.zeros(_WEEKDAYS + _MONTHS)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_MOST_STEPS):
         step = _newton_step(model._score(counts, F.col("weekday"), F.col("month")), effects)
         effects += step
         weekdays, months = (tuple(part.tolist()) for part in np.split(effects, [_WEEKDAYS]))
         model = LateDeliveryModel(model.overall, departments, weekdays, months)
         if np.abs(step).max() < _SMALL_STEP:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"the calendar effects have not converged after {_MOST_STEPS} steps")
 
 
 def _newton_step(scored_counts: DataFrame, effects: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Customer segments by k-means on recency, frequency and spend.
 
 k-means reads its points dozens of times. So the customers are first summed up in a fine grid over
-their scaled features, and the centres are fitted to the grid's cells, each weighted by its customers.
-Every customer is then assigned by their own exact features.
+their scaled features, and starting centres are fitted to the grid's cells, each weighted by its
+customers. From there k-means goes on over the real customers until their segments have settled.
 """
 
 from collections.abc import Sequence
@@ -17,9 +17,10 @@ from tallymill.storage import cut_lineage
 Point = Sequence[float]
 
 _AXES = ("scaled_recency", "scaled_frequency", "scaled_spend")
-# Both in standard deviations. Once no centre moves further, hardly any customer changes segment.
-_CELL_WIDTH, _TOLERANCE = 0.05, 0.01
-_MAX_ITERATIONS = 100
+# These only shape the starting centres. The first two are in standard deviations.
+_CELL_WIDTH, _TOLERANCE, _GRID_ITERATIONS = 0.05, 0.01, 100
+# The fit ends once at most this share of the customers are nearer to another segment's mean.
+_UNSETTLED_SHARE = 0.01
 
 
 def segment_customers(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -30,7 +31,7 @@ def segment_customers(customers: DataFrame, k: int = 5, seed: int = 0) -> DataFr
     """
     features = [F.col("recency_days"), F.log("order_rows"), F.log1p(F.greatest("spend", F.lit(0.0)))]
     points = _with_scaled_axes(cut_lineage(customers), features)
-    centres = _use_every_centre(points, _fit_centres(points, k, seed), k)
+    centres = _settle(points, _starting_centres(points, k, seed), k)
     by_spend = sorted(centres, key=lambda centre: centre[-1])
     return _assign(points, by_spend).select(*customers.columns, "segment")
 
@@ -45,7 +46,7 @@ def _with_scaled_axes(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     return rows.withColumns(dict(zip(_AXES, scaled, strict=True)))
 
 
-def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
+def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     cells = points.groupBy(*[F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]).agg(
         array_to_vector(F.array(*[F.avg(axis) for axis in _AXES])).alias("features"),
         F.count("*").alias("weight"),
@@ -55,11 +56,24 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
         return [[0.0] * len(_AXES)]
     # The block solver fails if there are fewer than k different points.
     k_means = KMeans(
-        k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="weight", solver="row"
+        k=k, seed=seed, maxIter=_GRID_ITERATIONS, tol=_TOLERANCE, weightCol="weight", solver="row"
     )
     return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]
 
 
+def _settle(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
+    """Move the centres to their customers' means. Each pass shortens the distances, so it ends."""
+    while True:
+        centres = _use_every_centre(points, centres, k)
+        assigned = _assign(points, centres).withColumnRenamed("segment", "own")
+        found = assigned.groupBy("own").agg(F.array(*[F.avg(axis) for axis in _AXES])).collect()
+        means = [mean for _, mean in sorted(found)] or centres
+        moves = (F.col("distance") < F.col("distances")[F.col("own")]).cast("int")
+        if _assign(assigned, means).agg(F.zeroifnull(F.avg(moves))).first()[0] <= _UNSETTLED_SHARE:
+            return centres
+        centres = means
+
+
 def _use_every_centre(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
     """Among many equal points k-means can leave centres unused. The worst served points take them."""
     while True:

@@ -115,6 +115,12 @@ def test_unseen_department_after_one_sided_or_no_training(frame, delivered, low,
     assert late is None and low <= risk <= high
 
 
+def test_a_risk_model_that_has_not_converged_is_not_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tallymill.models.late_delivery._MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        queries.late_delivery_model(spark, sample_dir)
+
+
 def assert_well_separated(segmented: list[tuple]) -> None:
     features = np.array([[r, np.log(n), np.log1p(max(spend, 0))] for _, r, n, spend, _ in segmented])
     spread = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
@@ -162,6 +168,12 @@ def test_all_five_segments_occur(frame, figures):
     assert_well_separated(rows_of(segment_customers(customers)))
 
 
+def test_segments_settle_on_the_real_customers_from_a_useless_start(frame, monkeypatch):
+    monkeypatch.setattr("tallymill.models.segments._starting_centres", lambda *_: [[9.0, 9.0, 9.0]])
+    customers = frame(CUSTOMERS, [(str(n), *row) for n, row in enumerate(unrelated_figures())])
+    assert_well_separated(rows_of(segment_customers(customers)))
+
+
 def test_customers_with_equal_features_share_a_segment(frame):
     customers = frame(CUSTOMERS, [("a", 1, 2, -3.0), ("b", 1, 2, 0.0), ("c", 1, 2, 9.0)])
     segments = {row[0]: row[-1] for row in rows_of(segment_customers(customers))}
