@@ -56,7 +56,10 @@ def raise_sla_alerts(
     every: str | None = None,
     levels: ServiceLevels = STANDARD_LEVELS,
 ) -> StoredStream:
-    """Store one alert per order and kind of breach when it first shows. None is ever withdrawn."""
+    """Store one alert per order and kind of breach when it first shows. None is ever withdrawn.
+
+    `days_taken` comes from any one of the rows that show the breach in that batch.
+    """
 
     def check(breach: str, limit: int, days: str) -> Column:
         return F.struct(
@@ -71,9 +74,7 @@ def raise_sla_alerts(
     )
     checked = with_sla(typed_orders(updates), levels).select("order_id", F.inline(checks))
     breaches = checked.where(F.col("days_taken") > F.col("limit_days"))
-    longest = F.max("days_taken").alias("days_taken")
-    alerts = first_sightings(breaches, ["order_id", "breach", "limit_days"], longest)
-    return append_stream(alerts, output, every)
+    return append_stream(first_sightings(breaches, ["order_id", "breach"]), output, every)
 
 
 def ingest_transactions(

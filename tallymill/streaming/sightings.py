@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LANES = 256
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Each key once, in the batch in which it first arrives, with `figures` aggregated over that batch.
 
-    A streaming `dropDuplicates` would send all copies of a key to one task. As an aggregate, copies
-    are folded where they are read. In a stream the current time is that of the batch, also when it
-    is replayed, so a key is new exactly while its first and last arrival are the same. The stream
-    must run in update mode.
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, in the batch in which it first arrives. The stream's state alone decides.
+
+    A plain `dropDuplicates` would send all copies of a key to one task. Here each reading task sends
+    its copies down a lane of its own, and only the first of each lane goes on to meet the others.
     """
-    stamped = rows.withColumn("_arrival", F.current_timestamp())
-    is_new = (F.min("_arrival") == F.max("_arrival")).alias("_is_new")
-    return stamped.groupBy(*keys).agg(is_new, *figures).where("_is_new").drop("_is_new")
+    # The state compares bytes. Adding zero turns -0.0 into 0.0.
+    numbers = {name: F.col(name) + 0.0 for name, kind in rows.select(*keys).dtypes if kind == "double"}
+    in_lanes = rows.withColumns({**numbers, "_lane": F.spark_partition_id() % _LANES})
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))

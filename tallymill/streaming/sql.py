@@ -37,13 +37,14 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, updat
 """
 
 # With all updates in one batch, an alert carries the longest time that any of them shows.
-STREAM_SLA_ALERTS = f"""
+# The stream raises exactly one of these for each order and kind of breach.
+POSSIBLE_SLA_ALERTS = f"""
 WITH updates AS {typed_orders_sql("order_updates")}
-SELECT order_id, 'ship' AS breach, 2 AS limit_days, max(days_to_ship) AS days_taken
-FROM updates WHERE days_to_ship > 2 GROUP BY 1
-UNION ALL
-SELECT order_id, 'delivery', 7, max(days_to_deliver)
-FROM updates WHERE days_to_deliver > 7 GROUP BY 1
+SELECT order_id, 'ship' AS breach, 2 AS limit_days, days_to_ship AS days_taken
+FROM updates WHERE days_to_ship > 2
+UNION
+SELECT order_id, 'delivery', 7, days_to_deliver
+FROM updates WHERE days_to_deliver > 7
 """
 
 STREAM_TRANSACTIONS_INGEST = f"SELECT DISTINCT * FROM ({TRANSACTIONS_PARSE})"

@@ -23,7 +23,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
 
-def test_only_estimates_models_and_iterations_lack_sql():
+def test_only_estimates_models_iterations_and_free_choices_lack_sql():
     assert {name for name in QUERIES if not statement_of(name)} == {
         "approx_delivery_percentiles",
         "approx_frequent_words",
@@ -38,6 +38,7 @@ def test_only_estimates_models_and_iterations_lack_sql():
         "revenue_forecast",
         "revenue_forecast_errors",
         "revenue_reconciliation",
+        "stream_sla_alerts",
     }
 
 

@@ -17,7 +17,7 @@ from tallymill.sources.schemas import TEXT, record
 from tallymill.sources.tables import TABLE_SCHEMAS
 from tallymill.streaming import jobs, queries, sql
 from tallymill.streaming.sinks import append_stream, await_all, upsert_stream
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 LINES = record(line=TEXT)
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -74,11 +74,29 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(
         assert_matches_sql(stored, statement, awkward_dir)
 
 
+def assert_one_alert_per_breach(alerts, data_dir: str) -> None:
+    raised = f"SELECT DISTINCT * EXCLUDE (days_taken) FROM ({sql.POSSIBLE_SLA_ALERTS})"
+    assert_matches_sql(alerts.drop("days_taken"), raised, data_dir)
+    assert alerts.dtypes[-1] == ("days_taken", "int")
+    assert set(rows_of(alerts)) <= set(rows_of(run_sql(sql.POSSIBLE_SLA_ALERTS, data_dir)))
+
+
+def test_every_breach_raises_one_alert(spark, data_dir):
+    assert_one_alert_per_breach(queries.stream_sla_alerts(spark, data_dir), data_dir)
+
+
 def test_a_resumed_stream_neither_loses_nor_repeats_alerts(run_interrupted, awkward_dir):
     [alerts] = run_interrupted(jobs.raise_sla_alerts, "order_updates")
-    raised = f"SELECT * EXCLUDE (days_taken) FROM ({sql.STREAM_SLA_ALERTS})"
-    assert_matches_sql(alerts.drop("days_taken"), raised, awkward_dir)
-    assert alerts.where("days_taken <= limit_days").isEmpty()
+    assert_one_alert_per_breach(alerts, awkward_dir)
+
+
+def test_a_resent_transaction_is_known_even_if_the_clock_stands_still(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
+    for name, price in [("a", "0"), ("b", "-0.0"), ("c", "0")]:
+        (tmp_path / f"{name}.txt").write_text(f"1,2,3,Sample,Toys,{price},1")
+    lines = stream_lines(spark, tmp_path / "*.txt", maxFilesPerTrigger=1)
+    typed, rejected = (stream.result() for stream in jobs.ingest_transactions(lines, tmp_path / "out"))
+    assert rows_of(typed) == [(1, 2, 3, "Sample", "Toys", 0.0, 1)] and rejected.isEmpty()
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
