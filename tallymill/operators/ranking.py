@@ -10,36 +10,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_groups
+from tallymill.operators.membership import join_by_key
 from tallymill.operators.partitions import SLICE, ordered_slices
+from tallymill.storage import cut_lineage
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, k: int, name: str) -> DataFrame:
     """The rows that hold one of their group's `k` highest values, with the dense rank as `name`.
 
     Null ranks last and all ties stay. Only different values compete, and each task passes on no
-    more than its own best `k` per group; the rows are then picked by a join. So `rows` is used
-    twice: cut its lineage first if it is costly to compute.
+    more than its own best `k` per group. The winners are then broadcast, so that a long tie is
+    never shuffled. `rows` is used more than once: cut its lineage first if it is costly to compute.
     """
     highest_first = F.desc_nulls_last(value)
-    levels = rows.select(*groups, value).distinct()
-    if not groups:
-        levels = levels.orderBy(highest_first).limit(k)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(highest_first))
-    best = levels.withColumn(name, rank).where(F.col(name) <= k)
-    return join_groups(rows, best, [*groups, value])
+    if not groups:
+        best = rows.select(value).distinct().orderBy(highest_first).limit(k)
+        return join_groups(rows, F.broadcast(best.withColumn(name, rank)), [value])
+    best = rows.select(*groups, value).distinct().withColumn(name, rank).where(F.col(name) <= k)
+    return join_by_key(rows, best, [*groups, value])
 
 
 def rank_counts(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of rows with a smaller `count`, a positive whole number.
 
     Counts that add up to N take fewer than sqrt(2N) different values, so the running total behind
-    the rank only has that histogram to cover.
+    the rank only has that histogram to cover. It goes to the rows, most of which share a few counts.
     """
+    rows = cut_lineage(rows)
     histogram = rows.groupBy(count).agg(F.count("*").alias("_rows"))
     smaller = F.sum("_rows").over(Window.orderBy(count)) - F.col("_rows")
-    return rows.join(histogram.select(count, (smaller + 1).alias(name)), count).select(
-        *rows.columns, name
-    )
+    return join_by_key(rows, histogram.select(count, (smaller + 1).alias(name)), [count])
 
 
 def rank_within(

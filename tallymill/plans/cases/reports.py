@@ -10,8 +10,10 @@ from tallymill.functions.cells import parse_cell
 from tallymill.operators.columns import drop_columns, parse_columns
 from tallymill.operators.joins import join_groups
 from tallymill.operators.ranking import top_ranks
+from tallymill.storage import cut_lineage
 
 PLACE = ("province", "city")
+TRIMMED_AWAY = ("case_id", "latitude", "longitude")
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,12 @@ def clean_cases(reports: DataFrame) -> DataFrame:
     return parse_columns(renamed, {"confirmed": "int"})
 
 
+def has_unreadable_count() -> Column:
+    """Whether a raw report has a count that is neither missing, empty nor a 32-bit integer."""
+    text = F.coalesce("confirmed", F.lit(""))
+    return (text != "") & parse_cell(text, "int").isNull()
+
+
 def unreadable_counts(reports: DataFrame) -> DataFrame:
     """Per province and text of the count, the raw reports whose count `clean_cases` makes null."""
     text = F.col("confirmed")
@@ -49,7 +57,7 @@ def source_view(cases: DataFrame) -> DataFrame:
 
 def trimmed(cases: DataFrame) -> DataFrame:
     """Each report without its id and coordinates."""
-    return drop_columns(cases, ["case_id", "latitude", "longitude"])
+    return drop_columns(cases, TRIMMED_AWAY)
 
 
 def place_figures(cases: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def focus_reports(cases: DataFrame, focus: Focus = STANDARD_FOCUS) -> DataFrame:
 def leading_sources(cases: DataFrame, k: int = 2) -> DataFrame:
     """Each province's sources with the `k` highest totals, and their share of its cases."""
     total = F.col("total_confirmed")
-    sources = totals_by(cases, ["province", "infection_source"]).where(total.isNotNull())
+    sources = cut_lineage(totals_by(cases, ["province", "infection_source"]).where(total.isNotNull()))
     provinces = sources.groupBy("province").agg(F.sum(total).alias("province_total"))
     leading = top_ranks(sources, ["province"], "total_confirmed", k, "source_rank")
     share = F.try_divide(total, F.col("province_total")).alias("province_share")
