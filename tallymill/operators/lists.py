@@ -1,28 +1,54 @@
 """Gathering a group's values into a sorted list.
 
 Values are counted per group first, spread over all tasks. The task that builds a list then receives
-each different value once, however many rows the group has.
+each different value once, however many rows the group has. A list is one value in one row and is never
+cut short: one above `LIST_BYTES` stops the job, with the name of the report that has it as rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Half of what Spark allows for a row.
+LIST_BYTES = 2**30
+# What an entry of a list takes beside its own text, at most.
+_ENTRY_BYTES = 16
 
-def distinct_values(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+
+def require_listable(
+    entries: DataFrame, groups: Sequence[str], value: str, as_rows: str, copies: Column | int = 1
+) -> DataFrame:
+    """The same `entries`, but reading them fails if so many `copies` of a group's don't fit a list.
+
+    The sizes are summed by a sort that can spill, before any task tries to hold the list.
+    """
+    entry_bytes = (F.octet_length(value).cast("bigint") + _ENTRY_BYTES) * copies
+    sized = entries.withColumn("_list_bytes", F.sum(entry_bytes).over(Window.partitionBy(*groups)))
+    complaint = F.format_string(
+        f"the list of {value} for %s would take %d bytes; {as_rows} gives the same as rows",
+        F.to_json(F.struct(*groups), {"ignoreNullFields": "false"}),
+        "_list_bytes",
+    )
+    fits = F.when(F.col("_list_bytes") > LIST_BYTES, F.raise_error(complaint)).otherwise(True)
+    return sized.where(fits).drop("_list_bytes")
+
+
+def distinct_values(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, as_rows: str = "distinct()"
+) -> DataFrame:
     """Per group, each different non-null `value` once, ascending; empty if there is none."""
-    pairs = rows.select(*groups, value).distinct()
+    pairs = require_listable(rows.select(*groups, value).distinct(), groups, value, as_rows)
     return pairs.groupBy(*groups).agg(F.sort_array(F.collect_list(value)).alias(name))
 
 
-def all_values(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, each non-null `value` as often as it occurs, ascending; empty if there is none.
-
-    A list is one value in one row, so choose groups whose list fits into a task's memory.
-    """
-    counted = rows.groupBy(*groups, value).agg(F.count("*").cast("int").alias("_copies"))
+def all_values(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, as_rows: str = "count()"
+) -> DataFrame:
+    """Per group, each non-null `value` as often as it occurs, ascending; empty if there is none."""
+    counted = rows.groupBy(*groups, value).agg(F.count("*").alias("_copies"))
+    counted = require_listable(counted, groups, value, as_rows, F.col("_copies"))
     run = F.when(F.col(value).isNotNull(), F.struct(value, "_copies"))
     runs = F.sort_array(F.collect_list(run))
-    repeated = F.transform(runs, lambda each: F.array_repeat(each[value], each["_copies"]))
+    repeated = F.transform(runs, lambda each: F.array_repeat(each[value], each["_copies"].cast("int")))
     return counted.groupBy(*groups).agg(F.flatten(repeated).alias(name))

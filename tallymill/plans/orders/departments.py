@@ -1,6 +1,6 @@
 """What each department sold, to whom and for how much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum, round_money
@@ -8,7 +8,7 @@ from tallymill.functions.times import utc_instant
 from tallymill.operators.clipping import clip_outliers
 from tallymill.operators.distributions import exact_percentiles
 from tallymill.operators.joins import gather_figures
-from tallymill.operators.lists import all_values, distinct_values
+from tallymill.operators.lists import all_values, distinct_values, require_listable
 from tallymill.plans.orders.dimensions import dated_orders
 
 
@@ -17,6 +17,12 @@ def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
 
     Deviation and variance are sample statistics; the skewness is that of the population.
     """
+    products = orders.groupBy(by).agg(F.count_distinct("product").alias("unique_products"))
+    return _kpis_beside(products, orders, by)
+
+
+def _kpis_beside(products: DataFrame, orders: DataFrame, by: str, *further: Column) -> DataFrame:
+    """The KPIs with `further` aggregates of `orders`, and the figures in `products` per group."""
     amount = F.col("amount")
     mean = round_money(F.try_divide(exact_sum(amount), F.count(amount)))
     # Merging partial moments leaves a trace of spread even where all amounts are equal.
@@ -31,14 +37,14 @@ def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
         F.round(F.stddev_samp(amount), 2).alias("stddev_order_value"),
         F.round(F.var_samp(amount), 2).alias("variance_order_value"),
         F.round(skewness, 4).alias("skewness_amount"),
+        *further,
     )
     # Several distinct counts in one aggregate would copy every row for each, moments and all.
     customers = orders.groupBy(by).agg(F.count_distinct("customer_id").alias("unique_customers"))
-    products = orders.groupBy(by).agg(F.count_distinct("product").alias("unique_products"))
     prices = orders.select(by, amount).distinct().groupBy(by)
     once_each = prices.agg(exact_sum(amount).alias("revenue_distinct_amounts"))
 
-    report = gather_figures([moments, customers, products, once_each], [by])
+    report = gather_figures([moments, customers, once_each, products], [by])
     counts = [by, "total_orders", "unique_customers", "unique_products"]
     amounts = [name for name in report.columns if name not in counts]
     return report.select(*counts, *amounts).orderBy(F.desc_nulls_last("total_revenue"))
@@ -68,13 +74,14 @@ def typical_amounts(orders: DataFrame, deviations: float = 4.0) -> DataFrame:
 
 def product_catalogue(orders: DataFrame) -> DataFrame:
     """Per department, the sorted list of the different products that it has sold."""
-    return distinct_values(orders, ["department"], "product", "product_catalogue")
+    return distinct_values(orders, ["department"], "product", "product_catalogue", "product_ranking")
 
 
 def daily_product_lists(orders: DataFrame) -> DataFrame:
     """Per department and order date (null too), the sorted product of every order."""
     dated = orders.withColumn("order_date", F.col("order_ts").cast("date"))
-    return all_values(dated, ["department", "order_date"], "product", "all_orders_products")
+    day, as_rows = ["department", "order_date"], "department_daily_product_counts"
+    return all_values(dated, day, "product", "all_orders_products", as_rows)
 
 
 def daily_product_counts(orders: DataFrame) -> DataFrame:
@@ -99,11 +106,23 @@ def first_and_last_product(orders: DataFrame) -> DataFrame:
 
 
 def overview(orders: DataFrame) -> DataFrame:
-    """All the figures about a department in one row, highest revenue first."""
-    figures = [
-        kpis(orders),
-        approx_customers(orders).drop("total_orders"),
-        first_and_last_product(orders).drop("first_order_ts", "last_order_ts"),
-        product_catalogue(orders),
-    ]
-    return gather_figures(figures, ["department"]).orderBy(F.desc_nulls_last("total_revenue"))
+    """All the figures about a department in one row, highest revenue first.
+
+    One row per department and product gives the number of products, the catalogue and the first and
+    last sale, so the orders are read no more often than for the KPIs alone.
+    """
+    is_sale = F.col("order_ts").isNotNull() & F.col("product").isNotNull()
+    sale = F.when(is_sale, F.struct("order_ts", "order_id", "product"))
+    sold = orders.withColumn("sale", sale).groupBy("department", "product")
+    ends = sold.agg(F.min("sale").alias("first"), F.max("sale").alias("last"))
+    listable = require_listable(ends, ["department"], "product", as_rows="product_ranking")
+    products = listable.groupBy("department").agg(
+        F.count("product").alias("unique_products"),
+        F.min("first")["product"].alias("first_product_seen"),
+        F.max("last")["product"].alias("last_product_seen"),
+        F.sort_array(F.collect_list("product")).alias("product_catalogue"),
+    )
+    estimate = F.approx_count_distinct("customer_id").alias("approx_unique_cust")
+    report = _kpis_beside(products, orders, "department", estimate)
+    added = ["approx_unique_cust", "first_product_seen", "last_product_seen", "product_catalogue"]
+    return report.select(*report.drop(*added).columns, *added)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.lists import require_listable
 from tallymill.operators.nested import flatten, unfold
 
 
@@ -36,6 +37,7 @@ def clubs_by_player(clubs: DataFrame) -> DataFrame:
         .groupBy("player", "clubs_name")
         .agg(F.count("*").alias("mentions"), F.min("position_this_season").alias("position"))
     )
+    listings = require_listable(listings, ["player"], "clubs_name", as_rows="clubs_players")
     return listings.groupBy("player").agg(
         F.sum("mentions").alias("mentions"),
         F.sort_array(F.collect_list("clubs_name")).alias("club_names"),
