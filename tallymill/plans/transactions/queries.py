@@ -23,7 +23,7 @@ def transactions_high_quantity(spark: SparkSession, data_dir: str, above: int =
 
 def transactions_electronics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of the category Electronics."""
-    return reports.in_category(transactions_parse(spark, data_dir))
+    return reports.parse_category(load_table(spark, data_dir, "transaction_lines"))
 
 
 def transactions_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,8 @@ def category_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales, returns and net revenue."""
     return reports.returns_by_category(transactions_parse(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each product, the five others that its buyers most often also bought."""
+    return reports.bought_together(transactions_parse(spark, data_dir), k)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum
+from tallymill.operators.baskets import top_companions
 from tallymill.operators.delimited import invalid_lines, valid_records
+from tallymill.operators.lists import require_listable
 from tallymill.operators.ranking import top_ranks
 from tallymill.sources.schemas import TRANSACTIONS
 from tallymill.storage import cut_lineage
@@ -30,6 +32,11 @@ def in_category(transactions: DataFrame, category: str = "Electronics") -> DataF
     return transactions.where(F.col("category") == category)
 
 
+def parse_category(lines: DataFrame, category: str = "Electronics") -> DataFrame:
+    """The valid lines of that category as typed rows. Lines that don't mention it aren't even split."""
+    return in_category(parse_transactions(lines.where(F.col("line").contains(category))), category)
+
+
 def product_names(transactions: DataFrame) -> DataFrame:
     """The product name of every transaction, duplicates included."""
     return transactions.select("product_name")
@@ -60,6 +67,7 @@ def purchases_by_customer(transactions: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         exact_sum(_line_total()).alias("spend"),
     )
+    products = require_listable(products, ["customer_id"], "product_name", "transactions_parse")
     return products.groupBy("customer_id").agg(
         F.sum("transactions").alias("transactions"),
         F.sum("units").alias("units"),
@@ -86,3 +94,11 @@ def returns_by_category(transactions: DataFrame) -> DataFrame:
         money_sum(_line_total()).alias("net_revenue"),
     )
     return categories.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+
+
+def bought_together(transactions: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the `k` others that most of its buyers also bought. Returns don't count."""
+    purchases = transactions.where(F.col("quantity") > 0)
+    return top_companions(purchases, "customer_id", "product_id", k).withColumnsRenamed(
+        {"item": "product_id", "other": "other_product_id", "shared": "shared_buyers"}
+    )

@@ -63,3 +63,18 @@ SELECT category, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS uni
 FROM ({TRANSACTIONS_PARSE})
 GROUP BY 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM ({TRANSACTIONS_PARSE}) WHERE quantity > 0),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers FROM bought)
+SELECT one.product_id,
+       (row_number() OVER (PARTITION BY one.product_id ORDER BY count(*) DESC, other.product_id))::INT
+           AS place,
+       other.product_id AS other_product_id, count(*) AS shared_buyers,
+       count(*) / one.buyers AS confidence,
+       confidence / (other.buyers / (SELECT count(DISTINCT customer_id) FROM bought)) AS lift
+FROM counted one
+JOIN counted other ON one.customer_id = other.customer_id AND one.product_id <> other.product_id
+GROUP BY one.product_id, other.product_id, one.buyers, other.buyers
+QUALIFY place <= 5
+"""
