@@ -9,6 +9,8 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _NOISE_IN_CENTS = 1e-6
+# From here on a double has no fraction, and its cents might overflow.
+_WHOLE_FROM = 2.0**52
 
 
 def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
@@ -16,7 +18,7 @@ def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
 
     The result can be summed again, so totals may be built in several steps.
     """
-    cents = F.rint(amount * 100)
+    cents = F.when(F.abs(amount) >= _WHOLE_FROM, 0.0).otherwise(F.rint(amount * 100))
     whole, fractions = F.sum(cents), F.sum(amount - cents / 100)
     if window is not None:
         whole, fractions = whole.over(window), fractions.over(window)
@@ -27,7 +29,8 @@ def round_money(amount: Column) -> Column:
     """`amount` to two decimals, halves away from zero even if binary noise left them just short."""
     cents = F.abs(amount) * 100 + (0.5 + _NOISE_IN_CENTS)
     # Adding zero turns -0.0 into 0.0.
-    return F.signum(amount) * (cents - cents % 1) / 100 + 0.0
+    rounded = F.signum(amount) * (cents - cents % 1) / 100 + 0.0
+    return F.when(F.abs(amount) >= _WHOLE_FROM, amount).otherwise(rounded)
 
 
 def money_sum(amount: Column, window: WindowSpec | None = None) -> Column:

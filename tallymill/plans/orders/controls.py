@@ -1,6 +1,8 @@
 """Checks on the extract and on the run: control totals, repeats, unusable rows and the audit row."""
 
 import datetime as dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +80,21 @@ def fault_counts(raw_orders: DataFrame) -> DataFrame:
     ordered, shipped, delivered = (F.col(_PARSED[name]) for name in TIME_COLUMNS)
     faults = {
         **{f"missing_{name}": F.col(name).isNull() for name in ("order_id", "amount", "order_ts")},
-        **{f"missing_{name}": F.coalesce(name, F.lit("")) == "" for name in NAME_COLUMNS},
+        **{f"missing_{name}": F.col(name).isNull() for name in NAME_COLUMNS},
         **{f"unreadable_{name}": _is_unreadable(name) for name in TIME_COLUMNS},
         "amount_not_positive": F.col("amount") <= 0,
         "shipped_before_ordered": shipped < ordered,
         "delivered_before_shipped": delivered < shipped,
         "delivered_without_shipping": delivered.isNotNull() & F.col("ship_ts").isNull(),
     }
-    return count_faults(_with_parsed_times(raw_orders), faults)
+    emptied = {name: F.nullif(F.col(name), F.lit("")) for name in (*NAME_COLUMNS, *TIME_COLUMNS)}
+    return count_faults(_with_parsed_times(raw_orders.withColumns(emptied)), faults)
+
+
+def has_unreadable_time() -> Column:
+    """Whether a raw order has a time that is neither null nor valid. Empty text is such a time."""
+    unreadable = (F.col(name).isNotNull() & parse_time(F.col(name)).isNull() for name in TIME_COLUMNS)
+    return reduce(operator.or_, unreadable)
 
 
 def split_usable(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -60,7 +60,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
 
 
 def monthly_movement(orders: DataFrame) -> DataFrame:
-    """Per month with orders: its customers, split into new, retained and returning, and those lost.
+    """Per month from the first order to the last: its new, retained, returning and lost customers.
 
     Retained customers also ordered in the month before, and returning ones only earlier than that.
     Lapsed customers ordered in the month before but not in this one.
@@ -80,9 +80,14 @@ def monthly_movement(orders: DataFrame) -> DataFrame:
         )
     )
     in_order = Window.orderBy("month_start")
-    follows_on = F.lag("month_start").over(in_order) == month_before
-    were_active = F.when(follows_on, F.lag("active_customers").over(in_order)).otherwise(0)
-    return months.withColumn("lapsed_customers", were_active - F.col("retained_customers"))
+    until = F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1), "month_start")
+    # A month with orders also brings the empty months that follow it.
+    spanned = months.withColumn("span", F.sequence("month_start", until, F.expr("INTERVAL 1 MONTH")))
+    counts = [F.when(F.col("pos") == 0, F.col(n)).otherwise(0).alias(n) for n in months.columns[1:]]
+    unfolded = spanned.select("*", F.posexplode("span"))
+    calendar = unfolded.select(F.col("col").alias("month_start"), *counts)
+    were_active = F.zeroifnull(F.lag("active_customers").over(in_order))
+    return calendar.withColumn("lapsed_customers", were_active - F.col("retained_customers"))
 
 
 def rolling_customers(orders: DataFrame, days: int = 30) -> DataFrame:

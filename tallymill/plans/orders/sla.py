@@ -120,15 +120,23 @@ def overdue_orders(
 def daily_backlog(orders: DataFrame) -> DataFrame:
     """Per department and day with a movement: the orders that moved, and those left waiting at night.
 
-    A delivered order has been dispatched by then, and no step counts earlier than the one before it.
-    An order adds one movement per step, not one row per day of waiting.
+    The rows of one `order_id` are one order, in the department of its earliest row, and each step
+    happened at the earliest time that any of them gives. As in `overdue_orders`, rows without an id
+    can't be followed and are left out, and a step whose time is unreadable hasn't happened. A delivered
+    order has been dispatched by then, and no step counts earlier than the one before it.
     """
+    placing = F.when(F.col("order_ts").isNotNull(), F.struct("order_ts", "department"))
+    identified = orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    folded = identified.agg(
+        F.min(placing)["department"].alias("department"),
+        *[F.min(name).alias(name) for name in TIME_COLUMNS],
+    )
     placed, shipped, delivered = (F.col(name).cast("date") for name in TIME_COLUMNS)
 
     def not_before_placed(date: Column) -> Column:
         return F.when(date.isNotNull(), F.greatest(date, placed))
 
-    journeys = dated_orders(orders).select(
+    journeys = dated_orders(folded).select(
         "department",
         placed.alias("placed"),
         not_before_placed(F.least(shipped, delivered)).alias("dispatched"),
@@ -170,7 +178,7 @@ def delivery_percentiles(
     shares = [percent / 100 for percent in percents]
     durations = orders.withColumn("seconds", seconds)
     found = percentiles(durations, "department", "seconds", shares, rank_error)
-    return found.where(F.col("count") > 0).select(
+    return found.select(
         "department",
         F.col("count").alias("delivered"),
         *[F.col("percentiles")[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)],

@@ -233,12 +233,18 @@ FROM raw_orders
 """
 
 DAILY_ORDER_BACKLOG = f"""
-WITH journeys AS (
+WITH folded AS (
+    SELECT department, order_date, (min(ship_ts) OVER own)::DATE - order_date AS to_ship,
+           (min(delivered_ts) OVER own)::DATE - order_date AS to_deliver
+    FROM {_ORDERS} WHERE order_id IS NOT NULL
+    WINDOW own AS (PARTITION BY order_id)
+    QUALIFY row_number() OVER (own ORDER BY order_ts NULLS LAST, department NULLS FIRST) = 1),
+journeys AS (
     SELECT department, order_date AS placed,
-           order_date + list_min([if(days_to_ship < 0, 0, days_to_ship),
-                                  if(days_to_deliver < 0, 0, days_to_deliver)]) AS dispatched,
-           order_date + if(days_to_deliver < 0, 0, days_to_deliver) AS delivered
-    FROM {_DATED}),
+           order_date + list_min([if(to_ship < 0, 0, to_ship),
+                                  if(to_deliver < 0, 0, to_deliver)])::INT AS dispatched,
+           order_date + if(to_deliver < 0, 0, to_deliver)::INT AS delivered
+    FROM folded WHERE order_date IS NOT NULL),
 days AS (SELECT DISTINCT department, unnest([placed, dispatched, delivered]) AS day FROM journeys)
 SELECT days.department, day, count(*) FILTER (j.placed = day) AS placed,
        count(*) FILTER (j.dispatched = day) AS dispatched,
@@ -298,12 +304,16 @@ kinds AS (
     SELECT month_start, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_new,
            carried.customer_id IS NOT NULL AS is_retained
     FROM active LEFT JOIN carried USING (customer_id, month_start)),
-lapsed AS (FROM carried EXCEPT FROM active)
-SELECT month_start, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
+lapsed AS (FROM carried EXCEPT FROM active),
+months AS (
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+               AS month_start
+    FROM active)
+SELECT month_start, count(is_new) AS active_customers, count(*) FILTER (is_new) AS new_customers,
        count(*) FILTER (is_retained) AS retained_customers,
        count(*) FILTER (NOT is_new AND NOT is_retained) AS returning_customers,
-       (SELECT count(*) FROM lapsed WHERE lapsed.month_start = kinds.month_start) AS lapsed_customers
-FROM kinds
+       (SELECT count(*) FROM lapsed WHERE lapsed.month_start = months.month_start) AS lapsed_customers
+FROM months LEFT JOIN kinds USING (month_start)
 GROUP BY 1
 """
 
@@ -354,18 +364,18 @@ ORDERS_FAULT_COUNTS = " UNION ALL ".join(
     for fault, shows in {
         "missing_order_id": "order_id IS NULL",
         "missing_amount": "amount IS NULL",
-        "missing_order_ts": "order_ts IS NULL",
+        "missing_order_ts": "nullif(order_ts, '') IS NULL",
         "missing_customer_id": "nullif(customer_id, '') IS NULL",
         "missing_rep_name": "nullif(rep_name, '') IS NULL",
         "missing_department": "nullif(department, '') IS NULL",
         "missing_product": "nullif(product, '') IS NULL",
-        "unreadable_order_ts": f"order_ts IS NOT NULL AND {_PLACED} IS NULL",
-        "unreadable_ship_ts": f"ship_ts IS NOT NULL AND {_SHIPPED} IS NULL",
-        "unreadable_delivered_ts": f"delivered_ts IS NOT NULL AND {_DELIVERED} IS NULL",
+        "unreadable_order_ts": f"order_ts <> '' AND {_PLACED} IS NULL",
+        "unreadable_ship_ts": f"ship_ts <> '' AND {_SHIPPED} IS NULL",
+        "unreadable_delivered_ts": f"delivered_ts <> '' AND {_DELIVERED} IS NULL",
         "amount_not_positive": "amount <= 0",
         "shipped_before_ordered": f"{_SHIPPED} < {_PLACED}",
         "delivered_before_shipped": f"{_DELIVERED} < {_SHIPPED}",
-        "delivered_without_shipping": f"{_DELIVERED} IS NOT NULL AND ship_ts IS NULL",
+        "delivered_without_shipping": f"{_DELIVERED} IS NOT NULL AND nullif(ship_ts, '') IS NULL",
     }.items()
 )
 

@@ -18,4 +18,4 @@ def zipcodes_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zipcodes_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per postal code: the place that most of its records name, and their centre."""
-    return reports.directory(reports.parse_records(load_table(spark, data_dir, "zipcode_lines")))
+    return reports.directory(load_table(spark, data_dir, "zipcode_lines"))

@@ -57,11 +57,20 @@ def state_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def directory(records: DataFrame) -> DataFrame:
+def directory(lines: DataFrame) -> DataFrame:
     """Per code: the state and city that most of its records name, and the centre of those records.
 
-    Equally frequent places go by state and then city, unknown ones first. `places` counts the rivals.
+    A code is text of five digits; zeros that a shorter one has lost are put back, and records with
+    anything else are left out. Names lose their outer spaces, and states are in upper case. Equally
+    frequent places go by state and then city, unknown ones first. `places` counts the rivals.
     """
+    code, cells = F.trim("cells.zipcode"), F.col("cells")
+    records = _with_cells(lines, ZIPCODES).select(
+        F.when(code.rlike(r"\A\d{1,5}\z"), F.lpad(code, 5, "0")).alias("zipcode"),
+        F.nullif(F.upper(F.trim(cells["state"])), F.lit("")).alias("state"),
+        F.nullif(F.trim(cells["city"]), F.lit("")).alias("city"),
+        *[parse_cell(cells[axis], "double", padded=False).alias(axis) for axis in ("lat", "long")],
+    )
     located = F.col("lat").isNotNull() & F.col("long").isNotNull()
     places = records.groupBy("zipcode", "state", "city").agg(
         F.count("zipcode").alias("records"),

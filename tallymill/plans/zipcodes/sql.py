@@ -56,7 +56,10 @@ ZIPCODES_DIRECTORY = f"""
 SELECT zipcode, state, city, avg(north) FILTER (east IS NOT NULL) AS lat,
        avg(east) FILTER (north IS NOT NULL) AS long,
        (sum(count(*)) OVER code)::BIGINT AS records, count(*) OVER code AS places
-FROM (SELECT {_TYPED["zipcode"]} AS zipcode, {_TYPED["state"]} AS state, {_TYPED["city"]} AS city,
+FROM (SELECT lpad(nullif(regexp_extract({_CELLS["zipcode"]}, '^ *([0-9]{{1,5}}) *$', 1), ''), 5, '0')
+                 AS zipcode,
+             nullif(upper(trim({_CELLS["state"]}, ' ')), '') AS state,
+             nullif(trim({_CELLS["city"]}, ' '), '') AS city,
              {_TYPED["lat"]} AS north, {_TYPED["long"]} AS east
       FROM {cells_sql()} WHERE line_no <> 1)
 WHERE zipcode IS NOT NULL
