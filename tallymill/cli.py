@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 
 from tallymill import commands
@@ -40,6 +40,13 @@ def _parser() -> ArgumentParser:
     delivers.add_argument("--rows", type=int, default=20, help="how many rows to show")
     multiline = ArgumentParser(add_help=False)
     multiline.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
+    layout = ArgumentParser(add_help=False, parents=[reads, multiline])
+    layout.add_argument("--delimiter", default=",", help="between CSV cells")
+    layout.add_argument("--header", action=BooleanOptionalAction, default=True, help="in each CSV file")
+    layout.add_argument("--width", choices=["usual", "widest"], help="the columns without a header")
+    layout.add_argument("--as-text", action="store_true", help="don't infer the types of CSV cells")
+    strict = ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="stop at an unreadable time or count")
 
     parser = ArgumentParser(prog="tallymill", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -57,13 +64,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data_dir")
     command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    add(commands.sql, "path view statement", reads, delivers)
-    add(commands.describe, "path", reads, delivers)
+    add(commands.sql, "path view statement", layout, delivers)
+    add(commands.describe, "path", layout, delivers)
     add(commands.describe_csv, "csv_files", delivers).add_argument("--delimiter", default=",")
     add(commands.word_count, "text_files", delivers).add_argument("--per-file", action="store_true")
     add(commands.check_zipcodes, "csv_files", delivers)
 
-    command = add(commands.order_analysis, "raw_orders output", reads)
+    command = add(commands.order_analysis, "raw_orders output", reads, strict)
     command.add_argument("--run-at", type=dt.datetime.fromisoformat, help="in UTC; default: now")
     command.add_argument("--ship-days", type=int, default=STANDARD_LEVELS.ship_days)
     command.add_argument("--delivery-days", type=int, default=STANDARD_LEVELS.delivery_days)
@@ -72,7 +79,7 @@ def _parser() -> ArgumentParser:
     add(commands.merge_orders, "raw_orders updates table", reads, delivers)
     add(commands.append_updates, "updates table", reads, delivers)
     add(commands.refresh_trend, "raw_orders updates table", reads, delivers)
-    command = add(commands.case_analysis, "csv_files output", multiline)
+    command = add(commands.case_analysis, "csv_files output", multiline, strict)
     command.add_argument("--province", default=STANDARD_FOCUS.province, help="the focus province")
     command.add_argument("--above", type=int, default=STANDARD_FOCUS.above, help="its case threshold")
     add(commands.transactions, "text_files output")

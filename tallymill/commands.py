@@ -41,9 +41,11 @@ def _read(spark: SparkSession, path: str, file_format: str, schema: StructType)
 
 
 def _read_undeclared(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.format == "csv":
-        return files.read_csv_inferred(spark, options.path, header=True)
-    return files.read_files(spark, options.path, options.format)
+    if options.format != "csv":
+        return files.read_files(spark, options.path, options.format)
+    read = files.read_csv if options.as_text else files.read_csv_inferred
+    layout = {"header": options.header, "delimiter": options.delimiter, "width": options.width}
+    return read(spark, options.path, multiLine=options.multiline, **layout)
 
 
 def _raw_orders(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -97,7 +99,8 @@ def check_zipcodes(spark: SparkSession, options: Namespace) -> None:
 def order_analysis(spark: SparkSession, options: Namespace) -> None:
     """Store the order reports and the audit row."""
     levels = ServiceLevels(options.ship_days, options.delivery_days)
-    orders.run_order_analysis(_raw_orders(spark, options), options.output, options.run_at, levels)
+    raw_orders = _raw_orders(spark, options)
+    orders.run_order_analysis(raw_orders, options.output, options.run_at, levels, options.strict)
 
 
 def ingest_orders(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +130,7 @@ def append_updates(spark: SparkSession, options: Namespace) -> None:
 
 
 def refresh_trend(spark: SparkSession, options: Namespace) -> None:
-    """Restate the stored daily revenue by all updates since the extract."""
+    """Restate the stored daily revenue by further updates."""
     raw_orders = _raw_orders(spark, options)
     trend = order_updates.DailyTrend(spark, options.table)
     trend.create(raw_orders)
@@ -138,7 +141,9 @@ def refresh_trend(spark: SparkSession, options: Namespace) -> None:
 def case_analysis(spark: SparkSession, options: Namespace) -> None:
     """Store the five infection case reports from CSV files with a header."""
     focus = Focus(options.province, options.above)
-    cases.run_case_analysis(spark, options.csv_files, options.output, focus, options.multiline)
+    cases.run_case_analysis(
+        spark, options.csv_files, options.output, focus, options.multiline, options.strict
+    )
 
 
 def transactions(spark: SparkSession, options: Namespace) -> None:

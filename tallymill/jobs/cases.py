@@ -4,30 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.publishing import Tables, publish
+from tallymill.operators.columns import parse_columns
 from tallymill.operators.joins import gather_figures
+from tallymill.operators.profiling import column_types
+from tallymill.operators.quality import require_readable
 from tallymill.plans.cases import reports
-from tallymill.sources.files import read_csv_inferred
+from tallymill.sources.files import read_csv
 
 # Names must keep their spelling even if they look like numbers; counts are typed one by one later.
 _TEXT_COLUMNS = ("province", "city", "infection_case", "confirmed")
 
 
+def read_case_export(spark: SparkSession, csv_path: str, multiline: bool = False) -> DataFrame:
+    """The records of a CSV export with a header, as text."""
+    return read_csv(spark, csv_path, header=True, multiLine=multiline)
+
+
 def run_case_analysis(
     spark: SparkSession,
     csv_path: str,
     output: str,
     focus: reports.Focus = reports.STANDARD_FOCUS,
     multiline: bool = False,
+    strict: bool = False,
 ) -> Tables:
     """Store `trimmed`, `source_view`, `place_totals`, `top_places` and `focus_places`.
 
     `csv_path` holds CSV files with a header. Set `multiline` if their cells may hold line breaks.
     Each report is built from the smallest stored table that has what it needs, not from the CSV.
+    With `strict`, an unreadable count ends the run before anything is written.
     """
-    export = read_csv_inferred(
-        spark, csv_path, header=True, keep_text=_TEXT_COLUMNS, multiLine=multiline
-    )
-    stored = publish({"trimmed": reports.trimmed(reports.clean_cases(export))}, output)
+    cells = read_case_export(spark, csv_path, multiline)
+    if strict:
+        require_readable(cells, reports.has_unreadable_count(), [*reports.PLACE, "confirmed"])
+    kept = reports.trimmed(cells).withColumnRenamed("group", "is_group")
+    typed = parse_columns(kept, column_types(kept.drop(*_TEXT_COLUMNS)), padded=False)
+    stored = publish({"trimmed": reports.clean_cases(typed)}, output)
     cases = stored["trimmed"]
     stored |= publish(
         {"source_view": reports.source_view(cases), "place_totals": reports.place_totals(cases)},

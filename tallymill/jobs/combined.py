@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.cases import run_case_analysis
+from tallymill.jobs.cases import read_case_export, run_case_analysis
 from tallymill.jobs.clubs import load_clubs
 from tallymill.jobs.transactions import run_transactions
 from tallymill.storage import join_path
@@ -25,13 +25,12 @@ def run_combined(
     """
     transactions = run_transactions(transaction_lines, join_path(output, "transactions"))
     stored_clubs = load_clubs(clubs, join_path(output, "clubs"))
-    cases = run_case_analysis(
-        clubs.sparkSession, cases_csv, join_path(output, "cases"), multiline=multiline
-    )
+    spark = clubs.sparkSession
+    cases = run_case_analysis(spark, cases_csv, join_path(output, "cases"), multiline=multiline)
     read_and_stored = {
         "transactions_job": (transaction_lines, transactions["typed"]),
         "clubs_nested_load": (clubs, stored_clubs["clubs"]),
-        "case_analysis_job": (cases["trimmed"], cases["place_totals"]),
+        "case_analysis_job": (read_case_export(spark, cases_csv, multiline), cases["place_totals"]),
     }
     accounts = [
         read.agg(F.count("*").alias("rows_read")).select(

@@ -1,14 +1,27 @@
 """Handing a table to other systems in their file format, and proving that it arrived whole."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column_named
 from tallymill.jobs.publishing import Tables, side_by_side
-from tallymill.sources.files import read_files, store, write_files
+from tallymill.sources.files import read_csv, read_files, store, write_files
 from tallymill.storage import join_path
 
+# Equal cells are counted first, so one scan serves all columns and no column meets in one task.
+_COLUMN_PROFILE = """
+WITH cells AS (SELECT posexplode(array(*)) AS (column_no, cell) FROM IDENTIFIER(:view)),
+counted AS (SELECT column_no, cell, count(*) AS copies FROM cells GROUP BY column_no, cell),
+figures AS (
+    SELECT column_no, sum(copies) AS total, sum(copies) FILTER (WHERE cell IS NULL) AS missing,
+           count(cell) AS different
+    FROM counted GROUP BY column_no)
+SELECT column_no, column_name, zeroifnull(total) AS row_count, zeroifnull(missing) AS null_rows,
+       zeroifnull(different) AS distinct_values
+FROM (SELECT posexplode(:names) AS (column_no, column_name)) LEFT JOIN figures USING (column_no)
+"""
+
 
 def convert_formats(rows: DataFrame, output: str, name: str, mode: str = "error") -> Tables:
     """Store `rows` as `parquet`, convert that copy to `orc` and `json`, and return all as read back.
@@ -34,6 +47,18 @@ def store_as_view(
     store(rows, path, file_format, mode).createOrReplaceTempView(view)
 
 
+def open_csv_as_view(spark: SparkSession, path: str, view: str, **layout) -> DataFrame:
+    """Let SQL query CSV files as `view`, with every cell as text. `layout` is as for `read_csv`."""
+    cells = read_csv(spark, path, **layout)
+    cells.createOrReplaceTempView(view)
+    return cells
+
+
+def profile_view(spark: SparkSession, view: str) -> DataFrame:
+    """Per column of a view of text: its number and name, rows, nulls and exact different values."""
+    return spark.sql(_COLUMN_PROFILE, {"view": view, "names": F.lit(spark.table(view).columns)})
+
+
 def export_delimited(
     rows: DataFrame, path: str, separator: str = "|", mode: str = "error"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import money_sum
 from tallymill.jobs.publishing import Tables, publish, replace_table, side_by_side, summarise
+from tallymill.operators.quality import require_readable
 from tallymill.plans.orders import controls, departments, dimensions, rankings, sla, trends
 from tallymill.sources.schemas import RAW_ORDERS, require_schema
 
@@ -32,6 +33,7 @@ def run_order_analysis(
     output: str,
     run_at: dt.datetime | None = None,
     levels: sla.ServiceLevels = sla.STANDARD_LEVELS,
+    strict: bool = False,
 ) -> Tables:
     """Store the eight order reports and then the audit row, for a run at `run_at` or else now.
 
@@ -39,9 +41,12 @@ def run_order_analysis(
     that stored table, so they agree even if the extract changes meanwhile.
 
     The audit table is emptied first and filled last. It holds a row only while all reports come
-    from one finished run.
+    from one finished run. With `strict`, an unreadable time ends the run before anything is written.
     """
     typed = dimensions.typed_orders(require_schema(raw_orders, RAW_ORDERS))
+    if strict:
+        shown = ["order_id", *dimensions.TIME_COLUMNS]
+        require_readable(raw_orders, controls.has_unreadable_time(), shown)
     run_at = controls.run_moment(run_at)
     replace_table(controls.audit_row(typed, run_at).limit(0), output, _AUDIT)
     enriched = replace_table(dimensions.with_time_dimensions(typed), output, _ENRICHED)

@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import join_groups
 
 
+class UnreadableInput(ValueError):
+    """A strict run has met `bad_rows` rows with a value that it would have had to read as null."""
+
+    def __init__(self, bad_rows: int, example: str):
+        super().__init__(f"{bad_rows} rows hold an unreadable value, such as {example}")
+        self.bad_rows = bad_rows
+
+
+def require_readable(rows: DataFrame, is_bad: Column, shown: Sequence[str]) -> None:
+    """Check every row, and raise `UnreadableInput` with the `shown` columns of a bad one."""
+    example = F.min(F.to_json(F.struct(*shown)))
+    bad_rows, first = rows.where(is_bad).agg(F.count("*"), example).first()
+    if bad_rows:
+        raise UnreadableInput(bad_rows, first)
+
+
 def count_faults(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Per named `fault`: the `faulty_rows` for which it is true, `total_rows` and `faulty_share`.
 

@@ -13,6 +13,7 @@ from tallymill.catalog import defaults_of, named_queries, read_parameters
 from tallymill.cli import main
 from tallymill.jobs import sql as job_sql
 from tallymill.jobs.order_updates import DailyTrend, OrderTable
+from tallymill.operators.quality import UnreadableInput
 from tallymill.plans.cases.sql import CASES_TOP_PROVINCES
 from tallymill.sources.files import read_files, write_files
 from tallymill.sources.journal import open_table
@@ -186,6 +187,26 @@ def test_the_combined_run_stores_what_the_single_jobs_do(spark, run, file_with,
         assert rows_of(read_files(spark, tmp_path / "all" / table)) == [row]
 
 
+def test_sql_reads_back_both_csv_exports(run, result_of, file_with, tmp_path):
+    person = json.dumps({"id": "007", "firstname": 'a|"b"\nc', "salary": 5})
+    run("export-people", file_with(person, "people.json"), tmp_path / "people", "--format", "json")
+    layout = ["--format", "csv", "--delimiter", "|", "--multiline", "--as-text"]
+    found = result_of("sql", tmp_path / "people", "staff", "SELECT id, firstname FROM staff", *layout)
+    assert rows_of(found) == [("007", 'a|"b"\nc')]
+
+    run("export-zipcodes", file_with(f"{','.join(ZIPCODES.names)}\n1,731\n2,12"), tmp_path)
+    statement, layout = "SELECT sum(_c1), count(_c19) FROM codes", ["--format", "csv", "--no-header"]
+    assert rows_of(result_of("sql", tmp_path / "zipcodes", "codes", statement, *layout)) == [(743, 0)]
+    assert result_of("describe", tmp_path / "zipcodes", *layout).count() == len(ZIPCODES)
+
+
+def test_strict_mode_is_offered_for_both_analyses(run, file_with, tmp_path):
+    with pytest.raises(UnreadableInput, match="soon"):
+        run("order-analysis", file_with(ORDERS_CSV), tmp_path / "out", "--format", "csv", "--strict")
+    with pytest.raises(UnreadableInput, match="few"):
+        run("case-analysis", file_with(CASES_CSV.replace(",4,", ",few,")), tmp_path / "out", "--strict")
+
+
 def test_postal_codes_are_checked_and_exported(spark, run, result_of, file_with, tmp_path):
     codes = file_with("\n".join([",".join(ZIPCODES.names), "1,00731" + "," * 18, "2,none"]))
     findings = result_of("check-zipcodes", codes).select("line_no", "cell_count", "bad_columns")

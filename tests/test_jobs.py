@@ -1,14 +1,16 @@
 """What the batch jobs store, and that reruns and stops leave it right. Bad input is made up."""
 
 import datetime as dt
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallymill.jobs import cases, clubs, combined, exports, orders, transactions, zipcodes
-from tallymill.jobs.order_updates import DailyTrend, OrderTable, UpdateHistory
+from tallymill.jobs.order_updates import DailyTrend, OrderTable, UpdateHistory, apply_deliveries
 from tallymill.jobs.sql import DAILY_TREND_REFRESH, ORDERS_UPSERT
+from tallymill.operators.quality import UnreadableInput
 from tallymill.plans.orders import controls
 from tallymill.plans.orders import sql as order_sql
 from tallymill.plans.orders.queries import RUN_MOMENT
@@ -54,6 +56,81 @@ def stop_expected():
     return pytest.raises(Exception, match="stopped")
 
 
+def files_in(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def update(number: int, order_id: int, amount: float, day: int = 1) -> dict:
+    return {
+        "update_id": number,
+        "order_id": order_id,
+        "amount": amount,
+        "order_ts": "2024-05-01 00:00:00",
+        "changed_at": dt.datetime(2025, 1, 1, number),
+        "batch_date": dt.date(2025, 1, day),
+    }
+
+
+@pytest.fixture
+def deliver(frame, tmp_path):
+    """Makes the daily run; gives the stored history, and the revenue of the orders and the trend."""
+
+    def run(*rows: dict) -> tuple:
+        extract = frame(RAW_ORDERS, [update(0, 1, 10.0)])
+        stored = apply_deliveries(extract, frame(ORDER_UPDATES, list(rows)), tmp_path)
+        return (
+            stored["update_history"],
+            stored["current_orders"].agg(F.sum("amount")).first()[0],
+            stored["daily_trend"].agg(F.sum("daily_revenue")).first()[0],
+        )
+
+    return run
+
+
+def test_two_deliveries_of_one_day_reach_all_three_tables_once(deliver, tmp_path):
+    deliver(update(1, 1, 30.0))
+    history, *revenues = deliver(update(1, 1, 30.0), update(2, 2, 500.0))
+    assert sorted(rows_of(history.select("update_id"))) == [(1,), (2,)] and revenues == [530, 530]
+    before = files_in(tmp_path)
+    assert deliver(update(2, 2, 500.0))[1:] == (530, 530)
+    assert files_in(tmp_path) == before
+
+
+def test_a_later_day_does_not_read_earlier_loads(deliver, tmp_path):
+    deliver(update(2, 1, 30.0), update(3, 2, 5.0))
+    for part in (tmp_path / "update_history").rglob("*.parquet"):
+        part.write_text("spoilt for the test")
+    assert deliver(update(1, 2, 999.0, day=2), update(4, 1, 40.0, day=2))[1:] == (45, 45)
+
+
+def test_the_next_day_completes_a_run_that_was_stopped(deliver, monkeypatch):
+    with monkeypatch.context() as patched, stop_expected():
+        patched.setattr(DailyTrend, "_moves", Mock(side_effect=RuntimeError("stopped")))
+        deliver(update(1, 1, 30.0))
+    assert deliver(update(2, 2, 7.0, day=2))[1:] == (37, 37)
+
+
+def test_a_strict_order_analysis_stops_at_a_bad_time_before_it_writes(frame, tmp_path):
+    good = {"order_id": 1, "order_ts": "2024-01-01 10:00:00"}
+    orders.run_order_analysis(frame(RAW_ORDERS, [good, {}]), tmp_path, strict=True)
+    before, bad = files_in(tmp_path), [{**good, "ship_ts": ""}, {"order_ts": "2024-02-30 00:00:00"}]
+    with pytest.raises(UnreadableInput, match='2 rows .*"ship_ts":""'):
+        orders.run_order_analysis(frame(RAW_ORDERS, [good, *bad]), tmp_path, strict=True)
+    assert files_in(tmp_path) == before
+
+
+def test_a_strict_case_analysis_stops_at_a_bad_count_before_it_writes(spark, cases_csv, tmp_path):
+    with pytest.raises(UnreadableInput) as refusal:
+        cases.run_case_analysis(spark, cases_csv, tmp_path / "out", strict=True)
+    assert refusal.value.bad_rows == 2 and not (tmp_path / "out").exists()
+
+
+def test_the_combined_run_shows_rows_that_the_case_job_loses(frame, cases_csv, tmp_path, monkeypatch):
+    monkeypatch.setattr(cases.reports, "trimmed", lambda rows: rows.where("province = 'Coast'"))
+    inputs = frame("line string", []), frame(CLUBS, []), cases_csv
+    assert ("case_analysis_job", 3, 7, 1) in rows_of(combined.run_combined(*inputs, tmp_path / "out"))
+
+
 def test_order_analysis_stores_each_report_after_a_stopped_rerun(
     spark, raw_orders, awkward_dir, tmp_path
 ):
@@ -108,7 +185,7 @@ def test_merging_in_any_order_or_twice_gives_the_same_orders(
     table.merge(updates.where("day(changed_at) <= 2"))
     assert_matches_sql(table.read(), ORDERS_UPSERT, awkward_dir)
     table.merge(updates)
-    assert spark.read.parquet(str(tmp_path / "changes" / "step=3")).isEmpty()
+    assert not (tmp_path / "changes" / "step=3").exists()
     assert_matches_sql(table.read(), ORDERS_UPSERT, awkward_dir)
 
 
@@ -169,7 +246,7 @@ def test_case_analysis_stores_five_reports_and_replaces_them(spark, cases_csv, t
     for _ in range(2):
         stored = cases.run_case_analysis(spark, cases_csv, tmp_path / "out")
     assert stored["trimmed"].schema.simpleString() == (
-        "struct<province:string,city:string,group:boolean,infection_source:string,confirmed:int>"
+        "struct<province:string,city:string,is_group:boolean,infection_source:string,confirmed:int>"
     )
     assert ("Daegu", "-", 'gym, "north"', 8) in rows_of(stored["source_view"])
     assert stored["source_view"].count() == stored["trimmed"].count() == 7
