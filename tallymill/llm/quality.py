@@ -104,6 +104,10 @@ def _few_letters(_: Column, words: Column) -> Column:
     return _over(F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))), 30, F.size(words))
 
 
+def _stuttering(_: Column, words: Column) -> Column:
+    return _over(F.size(F.filter(words, lambda own, i: own == F.get(words, i - 1))), 30, F.size(words))
+
+
 def _shouting(text: Column, words: Column) -> Column:
     return _over(F.regexp_count(text, F.lit(r"\p{Lu}{2,}")), 50, F.size(words))
 
@@ -123,6 +127,7 @@ PROSE_RULES = (
     ),
     Rule("odd_word_length", _odd_word_length),
     Rule("few_letters", _few_letters),
+    Rule("stuttering", _stuttering),
     Rule("shouting", _shouting),
 )
 STANDARD_RULES = BASE_RULES + PROSE_RULES

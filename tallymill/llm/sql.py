@@ -58,6 +58,7 @@ SELECT doc_id, len(words) AS n_words,
            AND word_chars BETWEEN 2 * n_words AND 15 * n_words
            AND 10 * len(list_filter(words, lambda word: NOT regexp_matches(word, '\p{{L}}')))
                <= 3 * n_words
+           AND 10 * len(list_filter(words, lambda word, i: word = words[i - 1])) <= 3 * n_words
            AND 2 * len(regexp_extract_all(body, '\p{{Lu}}{{2,}}')) <= n_words AS kept
 FROM texts LEFT JOIN repeats USING (doc_id)
 """

@@ -56,6 +56,7 @@ def test_each_rule_rejects_its_kind_of_text_in_any_order(frame):
             clean.replace(" ", "").split() + [str(n) + "x" * 9 for n in range(12)]
         ),
         "few_letters": clean + " " + " ".join(map(str, range(100))),
+        "stuttering": " ".join(f"{word} {word}" for word in clean.split()),
         "shouting": clean.upper(),
     }
     docs = frame("flaw string, text string", list(spoilt.items()))
