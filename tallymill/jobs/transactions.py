@@ -8,12 +8,8 @@ from tallymill.plans.transactions import reports
 
 
 def run_transactions(lines: DataFrame, output: str) -> Tables:
-    """Store the valid lines as `typed`, the others as `rejected`, and the views of the stored rows."""
-    stored = publish(
-        {"typed": reports.parse_transactions(lines), "rejected": reports.rejected_lines(lines)},
-        output,
-    )
-    typed = stored["typed"]
+    """Store the valid lines as `typed`, the others as `rejected`, and the views of the typed rows."""
+    typed, rejected = reports.split_lines(lines)
     views = {
         "high_quantity": reports.high_quantity(typed),
         "product_names": reports.product_names(typed),
@@ -21,7 +17,7 @@ def run_transactions(lines: DataFrame, output: str) -> Tables:
         "with_points": reports.with_points(typed),
         "price_label": reports.with_price_label(typed),
     }
-    return stored | publish(views, output)
+    return publish({"typed": typed, "rejected": rejected, **views}, output)
 
 
 def stored_quantities(stored: Tables) -> DataFrame:

@@ -25,11 +25,8 @@ def valid_records(
     if strict:
         message = F.format_string("invalid line (%s): %s", reason, "line")
         valid = F.when(valid, True).otherwise(F.raise_error(message))
-    fields = [
-        F.get("pieces", position).try_cast(field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
-    return compute_once(lines.where(valid).select(pieces.alias("pieces")), "pieces").select(*fields)
+    split = compute_once(lines.where(valid).select(pieces.alias("pieces")), "pieces")
+    return split.select(*_fields(F.col("pieces"), schema))
 
 
 def invalid_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
@@ -44,6 +41,25 @@ def invalid_lines(lines: DataFrame, schema: StructType, separator: str = ",") ->
     return checked.where(F.col("reason").isNotNull()).drop("_pieces")
 
 
+def classified_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
+    """Each row, after one check, as the struct `valid` or `invalid` that the functions above give."""
+    pieces = F.col("_pieces")
+    reason = F.when(~_surely_valid(schema, separator), _first_fault(pieces, schema))
+    split = compute_once(lines.withColumn("_pieces", _split(separator)), "_pieces")
+    invalid = F.struct(*lines.columns, F.size(pieces).alias("field_count"), "reason")
+    return split.withColumn("reason", reason).select(
+        F.when(F.col("reason").isNull(), F.struct(*_fields(pieces, schema))).alias("valid"),
+        F.when(F.col("reason").isNotNull(), invalid).alias("invalid"),
+    )
+
+
+def _fields(pieces: Column, schema: StructType) -> list[Column]:
+    return [
+        F.get(pieces, position).try_cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    ]
+
+
 def _line() -> Column:
     return F.coalesce("line", F.lit(""))
 

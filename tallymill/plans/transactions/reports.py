@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact_sum, money_sum
 from tallymill.operators.baskets import top_companions
-from tallymill.operators.delimited import invalid_lines, valid_records
+from tallymill.operators.delimited import classified_lines, invalid_lines, valid_records
 from tallymill.operators.lists import require_listable
 from tallymill.operators.ranking import top_ranks
 from tallymill.sources.schemas import TRANSACTIONS
-from tallymill.storage import cut_lineage
+from tallymill.storage import cut_lineage, work_table
 
 
 def parse_transactions(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -22,6 +22,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return invalid_lines(lines, TRANSACTIONS)
 
 
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `parse_transactions` and `rejected_lines` give, from one reading of the lines."""
+    classified = work_table(classified_lines(lines, TRANSACTIONS), "classified-lines")
+    return tuple(classified.dropna(subset=part).select(f"{part}.*") for part in ("valid", "invalid"))
+
+
 def high_quantity(transactions: DataFrame, above: int = 1) -> DataFrame:
     """The transactions for more than `above` units."""
     return transactions.where(F.col("quantity") > above)
