@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # The length of `yyyy-MM-dd HH:mm:ss`, and the separators that fix the width of all its fields.
 _TIME_LENGTH = 19
 _SEPARATORS = {5: b"-", 11: b" ", 17: b":"}
+_MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 
 
 def parse_time(text: Column) -> Column:
@@ -40,6 +41,12 @@ def date_literal(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def date_label(year: Column, month: Column, day: Column) -> Column:
+    """Like `Jul-04-2023`. Where the parts are known, this is much cheaper than formatting the date."""
+    name = F.element_at(F.split(F.lit(_MONTH_NAMES), " "), month)
+    return F.concat(name, F.lpad(day, 3, "-0"), F.lpad(year, 5, "-000"))
+
+
 def utc_instant(clock_time: Column) -> Column:
     """The `timestamp`, in whole seconds, at which a UTC clock shows `clock_time`."""
     return F.timestamp_seconds(F.unix_timestamp(clock_time))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import parse_time, utc_clock, utc_instant
+from tallymill.functions.times import date_label, parse_time, utc_clock, utc_instant
 from tallymill.operators.columns import compute_once
 
 TIME_COLUMNS = ("order_ts", "ship_ts", "delivered_ts")
@@ -34,15 +34,16 @@ def with_clock_times(published: DataFrame) -> DataFrame:
 def with_time_dimensions(orders: DataFrame) -> DataFrame:
     """Every order with the date, year, month, ISO week, weekday (1 is Sunday), day and hour."""
     date = F.col("order_date")
+    year, month, day = F.year(date), F.month(date), F.dayofmonth(date)
     dimensions = orders.withColumn("order_date", F.col("order_ts").cast("date")).withColumns(
         {
-            "order_year": F.year(date),
-            "order_month": F.month(date),
+            "order_year": year,
+            "order_month": month,
             "order_week": F.weekofyear(date),
             "order_dow": F.dayofweek(date),
-            "order_dom": F.dayofmonth(date),
+            "order_dom": day,
             "order_hour": F.hour("order_ts"),
-            "order_date_fmt": F.date_format(date, "MMM-dd-yyyy"),
+            "order_date_fmt": date_label(year, month, day),
         }
     )
     return with_instants(dimensions)
