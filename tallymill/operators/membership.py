@@ -51,7 +51,7 @@ def join_by_key(
     fingerprint = F.xxhash64(*keys)
     hot = hot_values(rows.select(fingerprint.alias("fingerprint")), "fingerprint")
     is_hot = fingerprint.isin(hot) if hot else F.lit(False)
-    candidates, strangers = _split_by_filter(rows.where(~is_hot), table, fingerprint)
+    candidates, strangers = split_by_filter(rows.where(~is_hot), table, fingerprint)
     parts = [
         join_groups(candidates, table, keys, how),
         join_groups(strangers, table.limit(0), keys, how),
@@ -60,10 +60,13 @@ def join_by_key(
     return reduce(DataFrame.union, parts)
 
 
-def _split_by_filter(
+def split_by_filter(
     rows: DataFrame, table: DataFrame, fingerprint: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in `table`, and those whose key is not. A key sets 3 bits of a word."""
+    """Without shuffling them: the `rows` whose key may be in `table`, and those whose key is not.
+
+    `fingerprint` is a 64-bit hash of the key. It sets three bits in one word of a Bloom filter.
+    """
     word = F.pmod(fingerprint, F.lit(_FILTER_WORDS))
     places = (F.pmod(F.shiftright(fingerprint, shift), F.lit(64)).cast("int") for shift in (40, 46, 52))
     one = F.lit(1).cast("bigint")

@@ -100,7 +100,7 @@ def test_refreshing_the_trend(too_large_to_broadcast, spark, extract, versions,
 
 def test_rows_without_a_key_in_the_table_stay_out_of_the_shuffle(too_large_to_broadcast, spark):
     rows, table = spark.range(50_000), spark.range(0, 50_000, 100).withColumn("name", F.lit("known"))
-    candidates, strangers = membership._split_by_filter(rows, table, F.xxhash64("id"))
+    candidates, strangers = membership.split_by_filter(rows, table, F.xxhash64("id"))
     assert 500 <= candidates.count() < 510 and candidates.count() + strangers.count() == 50_000
     joined = membership.join_by_key(rows, table, ["id"], "left")
     assert_same_rows(joined.groupBy("name").count(), [("known", 500), (None, 49_500)])
