@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import beside_row, let, restore_row, whole_text
 from tallymill.llm.spreading import look_up
+from tallymill.operators.membership import split_by_filter
 from tallymill.storage import path_exists, require_plain_path
 
 _SPANS = "array<struct<rule_version: string, start: bigint, end: bigint>>"
@@ -85,15 +86,21 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = STAN
         raise ValueError("expected at least one rule")
     seen = read_ledger(versions.sparkSession, ledger).groupBy("blob")
     seen = seen.agg(F.flatten(F.collect_list("rule_versions")).alias("seen_by"))
-    addressed = versions.select(_address().alias("blob"), whole_text().alias("text"))
-    blobs = addressed.dropDuplicates(["blob"])
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen_by", F.array()))
-    pending = blobs.join(seen, "blob", "left").withColumn("rule_versions", unseen)
+
+    def pending(blobs: DataFrame) -> DataFrame:
+        compared = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left")
+        return compared.withColumn("rule_versions", unseen).where(F.size("rule_versions") > 0)
+
+    texts = versions.select(_address().alias("blob"), whole_text().alias("text"))
+    if path_exists(versions.sparkSession, ledger):
+        # The addresses alone are compared first, so that known texts aren't even shuffled.
+        texts, _ = split_by_filter(texts, pending(texts.select("blob")), F.xxhash64("blob"))
     spans = [
         F.when(F.array_contains("rule_versions", rule.version), _spans(F.col("text"), rule))
         for rule in rules
     ]
-    scanned = pending.where(F.size("rule_versions") > 0).select(
+    scanned = pending(texts).select(
         "blob", "rule_versions", F.flatten(F.array_compact(F.array(*spans))).alias("spans")
     )
     scanned.write.mode("append").parquet(ledger)
