@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.hilbert import Curve
-from tallymill.llm.spreading import totals_before
+from tallymill.llm.spreading import hashed_sample, totals_before
 from tallymill.storage import work_table
 
 _FOUND = "query_id long, part int, found array<struct<loss: double, vec_id: long>>"
@@ -93,9 +93,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _draw(rows: DataFrame, count: int, seed: int) -> pa.Table:
-    """`count` of the rows, chosen by their ids alone so that tasks don't send on their vectors."""
-    ids = rows.select("id").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(count)
-    return rows.join(F.broadcast(ids), "id").toArrow().sort_by("id")
+    return hashed_sample(rows, F.xxhash64("id", F.lit(seed)), count).toArrow().sort_by("id")
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

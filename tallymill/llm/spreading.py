@@ -1,4 +1,4 @@
-"""Joins and running totals that stay spread over all tasks, however uneven the keys are."""
+"""Joins, samples and running totals that stay spread over all tasks, however uneven the keys are."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from tallymill.llm.columns import ROW
 from tallymill.operators.joins import join_groups
 from tallymill.operators.partitions import SLICE, ordered_slices
 
-# The most frequent keys are salted. Any other then holds less than 1 / _HOT_KEYS of the rows.
+# A key is salted from 1 / _HOT_KEYS of the rows on, so there are never more than this many.
 _HOT_KEYS = 2_000
 _ROWS_PER_SALT = 100
 
@@ -26,12 +26,12 @@ def look_up(
     key_hash = F.xxhash64(key).alias("hash")
     counts = rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
     frequent = counts.where(F.col("count") >= 2 * _ROWS_PER_SALT)
-    hot = frequent.orderBy(F.desc("count"), "hash").limit(_HOT_KEYS).collect()
+    hot = frequent.where(F.col("count") * _HOT_KEYS >= frequent.agg(F.sum("count")).scalar()).collect()
     if not hot:
         return join_groups(rows, table, [key], how)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(tasks, hot[0]["count"] // _ROWS_PER_SALT)
+    salts = min(tasks, max(row["count"] for row in hot) // _ROWS_PER_SALT)
     is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(str(row['hash']) + 'L' for row in hot)})")
     spread = F.when(is_hot, salts).otherwise(1)
     # The partition separates rows that are equal in every column, and is the same when a task reruns.
@@ -41,6 +41,15 @@ def look_up(
     return join_groups(salted, copied, [key, "salt"], how).drop("salt")
 
 
+def hashed_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """The `size` rows of a stored table with the smallest `lot`, a 64-bit hash of a unique key.
+
+    A threshold comes first; otherwise every task would send its own `size` rows to a single one.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(lot).limit(size)
+
+
 def totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each name in `amounts`, the sum of that amount over all earlier rows in `order`.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import whole_text
 from tallymill.llm.lexicon import Lexicon, Matcher, fold, match_density
+from tallymill.llm.spreading import hashed_sample
 from tallymill.storage import work_table
 
 _STEM_LENGTHS = range(4, 9)
@@ -83,7 +84,7 @@ def _per_text(lexicon: Lexicon, measure, result_type: str, text: Column | str) -
 
 def _draw_sample(docs: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
     harmless, toxic = (
-        labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        hashed_sample(labelled.where(F.col("toxic") == label), F.xxhash64("doc_id"), per_class)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))

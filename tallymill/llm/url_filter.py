@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import beside_row, let, restore_row
+from tallymill.llm.spreading import hashed_sample
 from tallymill.storage import work_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -77,9 +78,9 @@ def train_url_model(
     Rows with a null are ignored, and a URL with both labels counts as blocked.
     """
     urls = labelled.select("url", F.col("blocked").cast("double")).dropna().groupBy("url")
-    urls = urls.agg(F.max("blocked").alias("label"))
-    drawn = urls.orderBy(F.xxhash64("url", F.lit(seed)), "url").limit(max_urls)
-    sample = work_table(_parsed(drawn).select("url", "host", "path", "row.label"), "labelled-urls")
+    urls = work_table(urls.agg(F.max("blocked").alias("label")), "labelled-urls")
+    drawn = hashed_sample(urls, F.xxhash64("url", F.lit(seed)), max_urls)
+    sample = work_table(_parsed(drawn).select("url", "host", "path", "row.label"), "url-sample")
     block_rate = sample.agg(F.avg("label")).first()[0] or 0.0
 
     counted = sample.select(F.explode(F.array(*_suffixes())).alias("suffix"), "label").groupBy("suffix")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import beside_row, restore_row
 from tallymill.llm.components import LINKS, connected_components
-from tallymill.llm.spreading import look_up, totals_before
+from tallymill.llm.spreading import hashed_sample, look_up, totals_before
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -40,6 +40,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread(many_tasks, spark, frame, hot_
         assert sum(count for _, name, count in tasks if name == wanted) == total
 
 
+@pytest.mark.parametrize("size", [1, 50, 9_000])
+def test_a_sample_is_the_rows_with_the_smallest_lots(spark, size):
+    rows, lot = spark.range(5_000), F.xxhash64("id")
+    assert_same_rows(hashed_sample(rows, lot, size), rows.orderBy(lot).limit(size))
+
+
 def test_totals_run_on_across_partitions(many_tasks, spark):
     summed = totals_before(spark.range(500), [F.desc("id")], rank=F.lit(1), larger=F.col("id"))
     assert_same_rows(summed, [(n, 499 - n, sum(range(n + 1, 500))) for n in range(500)])
