@@ -54,7 +54,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     hashed = docs.select(document_key().alias("document"), winnowed.alias("winnowed"))
     hashed = work_table(hashed.select("document", "winnowed.*"), "line-hashes")
 
-    repeats = _later_runs(_extend(_shared_positions(hashed, rule), rule))
+    repeats = _later_runs(_extend(_shared_positions(hashed), rule))
     doomed = repeats.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     deletions = doomed.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
 
@@ -97,50 +97,42 @@ def _window_minima(lines: Column, rule: _RunRule) -> Column:
     return F.array_distinct(F.array_compact(F.transform(lines, minimum_from)))
 
 
-def _shared_positions(hashed: DataFrame, rule: _RunRule) -> DataFrame:
-    """Each place of a fingerprint that occurs twice or more: the lines `around` it and its `centre`."""
-    lines, reach = F.col("lines"), rule.reach
+def _shared_positions(hashed: DataFrame) -> DataFrame:
+    """Each document's `lines`, and the indexes of its fingerprints that are `shared` with any other."""
 
     def describe(index: Column) -> Column:
-        centre = F.least(index, F.lit(reach))
-        return F.struct(
-            lines[index]["hash"].alias("fingerprint"),
-            F.slice(lines, index - centre + 1, centre + 1 + reach).alias("around"),
-            centre.alias("centre"),
-        )
+        return F.struct(F.col("lines")[index]["hash"].alias("fingerprint"), index.alias("index"))
 
     positions = hashed.select("document", F.inline(F.transform("minima", describe)))
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
-    shared = work_table(shared, "shared-fingerprints")
-    return look_up(positions, shared.select("fingerprint"), "fingerprint", "left_semi", counts=shared)
+    repeated = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
+    repeated = work_table(repeated, "shared-fingerprints")
+    matched = look_up(positions, repeated.drop("count"), "fingerprint", "left_semi", counts=repeated)
+    per_document = matched.groupBy("document").agg(F.collect_set("index").alias("shared"))
+    return hashed.drop("minima").dropDuplicates(["document"]).join(per_document, "document")
 
 
-def _extend(positions: DataFrame, rule: _RunRule) -> DataFrame:
-    """The runs that count among those of up to `min_lines` lines around each position.
+def _extend(documents: DataFrame, rule: _RunRule) -> DataFrame:
+    """The runs that count among those within reach before and after each shared position.
 
     A longer repeat is a chain of these, as each of its stretches holds a fingerprint of its own.
     """
 
     def describe(run: Column) -> Column:
         content = F.struct(F.xxhash64(run["hash"]).alias("hash"), _words_in(run).alias("words"))
-        described = F.struct(
+        return F.struct(
             content.alias("run"),
             F.element_at(run, 1)["number"].alias("first_line"),
             F.element_at(run, -1)["number"].alias("last_line"),
         )
-        return F.when(rule.counts(run), described)
 
-    centre = F.col("centre")
-    extensions = [
-        F.when(
-            (centre >= before) & (centre + after < F.size("around")),
-            let(F.slice("around", centre - before + 1, before + 1 + after), describe),
-        )
-        for before in range(rule.reach + 1)
-        for after in range(rule.reach + 1 - before)
-    ]
-    runs = positions.select("document", F.inline(F.array_compact(F.array(*extensions))))
-    return work_table(runs, "extended-runs")
+    def runs_of(length: int) -> Column:
+        around = F.flatten(F.transform("shared", lambda index: F.sequence(index - length + 1, index)))
+        starts = F.filter(F.array_distinct(around), lambda at: at.between(0, F.size("lines") - length))
+        return F.transform(starts, lambda at: F.slice("lines", at + 1, length))
+
+    extensions = F.concat(*(runs_of(1 + added) for added in range(rule.reach + 1)))
+    runs = F.transform(F.filter(extensions, rule.counts), describe)
+    return work_table(documents.select("document", F.inline(runs)), "extended-runs")
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:
