@@ -9,9 +9,10 @@ from dataclasses import dataclass
 import ahocorasick
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs that stand in for letters.
-_CYRILLIC = str.maketrans("авекмнорстухѕіј", "abekmhopctyxsij")
-_GREEK = str.maketrans("αβεικνορτυχ", "abeikvoptux")
+_CYRILLIC = str.maketrans("авекмнорстухѕіјһӏԁԛԝ", "abekmhopctyxsijhldqw")
+_GREEK = str.maketrans("ΖΗΜΝΥαβεικνορτυχ", "zhmnyabeikvoptux")
 _SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
+_LOOSE_ACCENTS = range(0x300, 0x370)
 _NUMBER = re.compile(r"[0-9@$](?<![\w@$].)[0-9@$]*+(?!\w)")
 
 # Added to every text's words, so that one term in a text of three words isn't a third of it.
@@ -19,12 +20,16 @@ PADDING_WORDS = 40
 
 
 class _Folding(dict):
-    """What each character becomes: letters stay, invisible ones go, and the rest separates words."""
-
-    def __missing__(self, code: int) -> int | None:
-        kind = unicodedata.category(chr(code))
-        invisible = kind == "Cf" or 0x300 <= code <= 0x36F
-        self[code] = None if invisible else code if kind[0] in "LMN" else ord(" ")
+    """What each character becomes: a small letter, nothing if it is invisible, or else a space."""
+
+    def __missing__(self, code: int) -> str:
+        character, kind = chr(code), unicodedata.category(chr(code))
+        if character != character.lower():
+            self[code] = character.lower().translate(self)
+        elif kind == "Cf" or code in _LOOSE_ACCENTS:
+            self[code] = ""
+        else:
+            self[code] = character if kind[0] in "LMN" else " "
         return self[code]
 
 
@@ -36,7 +41,7 @@ def fold(text: str) -> str:
 
     Numbers are left out rather than read as letters. Accented letters stay as they are.
     """
-    plain = _NUMBER.sub(" ", unicodedata.normalize("NFKC", text).lower())
+    plain = _NUMBER.sub(" ", unicodedata.normalize("NFKC", text))
     return " ".join(plain.translate(_FOLDING).split())
 
 

@@ -40,6 +40,7 @@ def test_parts_of_words_numbers_and_exceptions_do_not_count(text):
 
 def test_folding_keeps_accents_and_other_scripts():
     assert fold("Ça_va, 2024 l'ÉTÉ! नमस्ते") == "ça va l été नमस्ते"
+    assert fold("ΜΟΝΕΥ νοτε") == "money vote"
 
 
 def test_the_score_follows_the_share_of_terms_to_the_very_end():
