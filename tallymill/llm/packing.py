@@ -70,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
     Each row is placed once, repeated rows too; sequences are gapless and hold at most `capacity`. No
     pool needs more sequences than best-fit decreasing would. A `length` that is null, negative or
-    above `capacity` is refused. No rows give no rows.
+    above `capacity` is refused. No rows give no rows. Pools follow the partitions of `pieces`, so the
+    same rows in other partitions give another packing, about as tight.
     """
     length = F.col("length")
     refusal = F.raise_error(F.lit(f"every piece needs a length from 0 to {capacity}"))
@@ -117,17 +118,22 @@ def _evolve(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         "lengths",
         F.lit(None).cast("array<int>").alias("bins"),
     )
-    home = F.col("island")
-    destinations = F.when(F.col("rank") == 0, F.array(home, (home + 1) % evolution.islands))
     for epoch in range(evolution.epochs):
         if epoch:
-            packings = packings.withColumn("island", F.explode(destinations.otherwise(F.array(home))))
+            packings = migrate(packings, evolution.islands)
         run_epoch = _epoch_of_island(capacity, evolution, epoch)
         packings = packings.groupBy("pool", "island").applyInArrow(run_epoch, _PACKINGS)
     elite = packings.where(F.col("rank") == 0).groupBy("pool")
     return elite.agg(F.min_by("bins", F.struct(F.array_max("bins"), "island")).alias("bins"))
 
 
+def migrate(packings: DataFrame, islands: int) -> DataFrame:
+    """`packings` with a copy of each `island`'s elite, of `rank` 0, on the next island of the ring."""
+    home = F.col("island")
+    destinations = F.when(F.col("rank") == 0, F.array(home, (home + 1) % islands))
+    return packings.withColumn("island", F.explode(destinations.otherwise(F.array(home))))
+
+
 def _epoch_of_island(capacity: int, evolution: Evolution, epoch: int):
     def run_epoch(island: pa.Table) -> pa.Table:
         place = [island["pool"][0].as_py(), island["island"][0].as_py()]

@@ -9,7 +9,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.encoding import tokenizer_file
-from tallymill.llm.packing import Breeder, Evolution, assemble_sequences, pack, token_pieces
+from tallymill.llm.packing import Breeder, Evolution, assemble_sequences, migrate, pack, token_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.test_tokens import plain_ids
 from tests.llm.texts import assert_extras_untouched, records, table_rows
@@ -64,6 +64,12 @@ def test_evolution_beats_best_fit_decreasing(frame):
     assert count_sound_sequences(records(pack(pieces, 100, Evolution(children=150))), 100) <= 19
 
 
+def test_only_the_elite_migrates_and_also_stays(frame):
+    packings = [(0, 0, "best of 0"), (0, 1, "second of 0"), (2, 0, "best of 2")]
+    arrived = migrate(frame("island int, rank int, name string", packings), islands=3)
+    assert_same_rows(arrived, [*packings, (1, 0, "best of 0"), (0, 0, "best of 2")])
+
+
 def test_an_immigrant_that_is_better_than_the_natives_survives():
     threes, fours = np.arange(12), np.repeat(range(12, 18), 2)
     ideal = np.concatenate([threes, fours, threes, threes, fours])
