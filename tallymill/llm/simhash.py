@@ -82,5 +82,7 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The first of `docs` in each of their `near_duplicate_groups`, once, with all its columns."""
     firsts = groups.where("is_first").select("document").distinct()
-    keyed = beside_row(docs, document=document_key()).dropDuplicates(["document"])
+    # With the very type of the stored keys, the join reuses the shuffle of the deduplication.
+    key = document_key().cast(firsts.schema["document"].dataType)
+    keyed = beside_row(docs, document=key).dropDuplicates(["document"])
     return restore_row(keyed.join(firsts, "document", "left_semi"))

@@ -9,6 +9,7 @@ import xxhash
 
 from tallymill.llm import bk_trees, queries
 from tallymill.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups
+from tallymill.storage import work_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import TEXTS, assert_extras_untouched, prose, records, table_rows, words_in
 
@@ -137,5 +138,13 @@ def test_odd_rows_leave_one_document_per_group(odd_docs, odd_rows):
     assert_extras_untouched(kept)
 
 
+def test_keeping_one_per_group_shuffles_the_texts_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    groups = work_table(near_duplicate_groups(docs), "groups")
+    # One exchange is that of the groups.
+    assert plan_of(keep_one_per_group(docs, groups)).count("Exchange") == 2
+
+
 def test_no_documents(no_docs):
     assert keep_one_per_group(no_docs, near_duplicate_groups(no_docs)).isEmpty()
