@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated runs of lines. One that loses all its words to them goes."""
-    cleaned = line_dedup.delete_repeated_runs(
-        beside_row(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    )
+    carried = beside_row(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    text_once = carried.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = line_dedup.delete_repeated_runs(text_once)
     untouched = F.size("deleted_lines") == 0
     return restore_row(
         cleaned.where(untouched | F.col("text").rlike(WORD)),
