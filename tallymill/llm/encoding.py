@@ -45,6 +45,8 @@ def map_encoded(
         for batch in batches:
             for chunk in _chunks(batch):
                 yield convert(chunk["doc_id"], shared.value["encoder"].encode(chunk["text"]))
+                # Otherwise the worker would hold on to its peak memory, also between stages.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text().alias("text"))
     return texts.mapInArrow(encode, schema)
