@@ -3,13 +3,10 @@
 A tree keys each child by its distance to the parent. A probe at distance d from a node can only have
 matches below the edges from d - radius to d + radius, and follows no others.
 
-Sending every tree to every fingerprint would be quadratic. So the bits are split into blocks, of which
-two close fingerprints must have all but `radius` in common, and only those that share such blocks
-form a bucket. A bucket is one shard with one tree. A crowded bucket is cut into several, and their
-trees are broadcast to its other shards, so that no link is lost.
+Every shard has a tree, which its own fingerprints search. The trees of a divided bucket are also
+broadcast, for the shards that they must meet; `hamming_shards` says which those are.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,16 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.components import LINKS, as_stars
-from tallymill.llm.spreading import look_up
+from tallymill.llm.components import LINKS, merged_stars
+from tallymill.llm.hamming_shards import cut_shards, meetings
 from tallymill.storage import work_table
 
 BROADCAST_BYTES = 32 * 2**20
-_NODE_BYTES = 16
+_NODE_BYTES, _TREE_BYTES = 16, 128
 # An edge is the number `parent * _DISTANCES + distance`; a root has the edge -1.
 _DISTANCES = 65
-_USUAL_BUCKET = 64
-_MOST_SHARED_BLOCKS = 3
 _STEPS_AT_A_TIME = 2**17
 
 
@@ -36,60 +31,34 @@ def close_links(fingerprints: DataFrame, radius: int, shard_size: int = 1024) ->
     `fingerprints` is a stored table that holds each `fingerprint` once. Tasks merge the pairs that
     they find into stars, so a dense group never gives all its pairs.
     """
-    if not 0 <= radius < 32:
-        raise ValueError("expected a radius from 0 to 31")
-    shards = _shards(fingerprints, radius, shard_size)
+    if not 0 <= radius < 32 or shard_size < 1:
+        raise ValueError("expected a radius from 0 to 31 and a shard_size of at least 1")
+    shards = cut_shards(fingerprints, radius, shard_size)
     trees = shards.withColumn("edges", F.arrow_udf(grow_trees, "array<bigint>")("nodes"))
     trees = work_table(trees, "shard-trees")
-    searches = trees.select("nodes", "edges", F.col("nodes").alias("probes"))
-
-    crowded = trees.where(F.col("shards") > 1)
-    crowded_nodes = crowded.agg(F.sum(F.size("nodes"))).first()[0]
-    if crowded_nodes:
-        earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
-        visitors = crowded.where(F.col("shard") > 0).select(
-            "bucket", earlier, F.col("nodes").alias("probes")
-        )
-        fits = crowded_nodes * _NODE_BYTES <= BROADCAST_BYTES
-        hosts = F.broadcast(crowded) if fits else crowded
-        visits = visitors.repartition("bucket", "shard").join(hosts, ["bucket", "shard"])
-        searches = searches.union(visits.select("nodes", "edges", "probes"))
+    searches = trees.select("nodes", "edges", F.col("nodes").alias("probes"), F.lit(0).alias("apart"))
+
+    divided = trees.where(F.col("dividers") != 0)
+    if size := divided.agg(F.sum(F.size("nodes") * _NODE_BYTES + _TREE_BYTES)).first()[0]:
+        searches = searches.union(_visits(divided, radius, broadcast=size <= BROADCAST_BYTES))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pairs in search_trees(batch["nodes"], batch["edges"], batch["probes"], radius):
-                yield as_stars(*pairs)
+            nodes, edges, probes, apart = batch.columns
+            yield from merged_stars(search_trees(nodes, edges, probes, radius, apart.to_numpy()))
 
     return searches.mapInArrow(search, LINKS)
 
 
-def block_masks(radius: int, fingerprints: int) -> list[int]:
-    """Bit masks such that fingerprints within `radius` agree under at least one, as signed numbers.
-
-    More fingerprints get wider masks, and more of them, so that unrelated ones rarely share a bucket.
-    """
-    for shared in range(1, _MOST_SHARED_BLOCKS + 1):
-        count = shared + radius
-        if fingerprints / 2 ** (64 * shared // count) <= _USUAL_BUCKET:
-            break
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in itertools.combinations(blocks, shared)]
-
-
-def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """The `nodes` of each `shard` of each `bucket` that has two fingerprints or more."""
-    fingerprint = F.col("fingerprint")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(radius, fingerprints.count())))
-    buckets = F.transform(masks, lambda mask: F.xxhash64(mask, fingerprint.bitwiseAND(mask)))
-    routed = fingerprints.select(fingerprint, F.explode(buckets).alias("bucket"))
-    crowded = work_table(routed.groupBy("bucket").count().where(F.col("count") > shard_size), "crowded")
-    sized = look_up(routed, crowded, "bucket", counts=crowded)
-    shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))
-    dealt = sized.groupBy(
-        "bucket", shards.alias("shards"), F.pmod(F.xxhash64(fingerprint), shards).alias("shard")
-    )
-    gathered = dealt.agg(F.sort_array(F.collect_list(fingerprint)).alias("nodes"))
-    return gathered.where((F.size("nodes") > 1) | (F.col("shards") > 1))
+def _visits(trees: DataFrame, radius: int, broadcast: bool) -> DataFrame:
+    """For each meeting: the host's `nodes` and `edges`, the guest's `probes`, and `apart`."""
+    guests = trees.select(F.col("shard").alias("guest"), F.col("nodes").alias("probes"))
+    hosts = trees.select(F.col("shard").alias("host"), "nodes", "edges")
+    # A meeting is a few bytes but much work, so Spark must not size these tasks by their bytes.
+    tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probing = meetings(trees, radius).repartition(tasks, "guest").join(guests, "guest")
+    visits = probing.join(F.broadcast(hosts) if broadcast else hosts, "host")
+    return visits.select("nodes", "edges", "probes", "apart")
 
 
 def grow_trees(shards: pa.Array) -> pa.Array:
@@ -112,10 +81,15 @@ def grow_trees(shards: pa.Array) -> pa.Array:
 
 
 def search_trees(
-    nodes: pa.Array, edges: pa.Array, probes: pa.Array, radius: int
+    nodes: pa.Array, edges: pa.Array, probes: pa.Array, radius: int, apart: np.ndarray | int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The probes and the other nodes within `radius` of them in their row's tree, some at a time."""
+    """The probes and the other nodes within `radius` of them in their row's tree, some at a time.
+
+    A row's probes may be known to be `apart` from the tree in so many bits on which all its nodes
+    agree. Those come off both the distance and the radius, which leaves fewer edges to follow.
+    """
     values, firsts, owners = _unpack(nodes)
+    beyond = radius - 2 * np.broadcast_to(apart, len(nodes))[owners]
     own_edges = edges.flatten().to_numpy()
     all_edges = np.where(own_edges < 0, -1, own_edges + firsts[owners] * _DISTANCES)
     children = np.argsort(all_edges)
@@ -132,7 +106,8 @@ def search_trees(
         if (close := (distance > 0) & (distance <= radius)).any():
             yield sought[close].view(np.int64), values[at[close]].view(np.int64)
         low = np.searchsorted(all_edges, at * _DISTANCES + np.maximum(distance - radius, 0))
-        high = np.searchsorted(all_edges, at * _DISTANCES + np.minimum(distance + radius, 64), "right")
+        farthest = np.minimum(distance + beyond[at], 64)
+        high = np.searchsorted(all_edges, at * _DISTANCES + farthest, "right")
         if total := (ways := high - low).sum():
             followed = np.repeat(high - np.cumsum(ways), ways) + np.arange(total)
             pending.append((np.repeat(sought, ways), children[followed]))

@@ -5,7 +5,7 @@ and then every link is redirected to its root's own root. The number of links ne
 number of passes is about the logarithm of the longest chain.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,12 +54,18 @@ def as_stars(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "root": nodes[root[linked]]})
 
 
+def merged_stars(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """`as_stars` of a stream of pairs, of which a bounded number is held at a time."""
+    waiting, count = [], 0
+    for ends in pairs:
+        waiting.append(np.stack(ends))
+        count += len(ends[0])
+        if count >= _LINKS_AT_A_TIME:
+            yield as_stars(*np.hstack(waiting))
+            waiting, count = [], 0
+    if count:
+        yield as_stars(*np.hstack(waiting))
+
+
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nodes = roots = np.empty(0, np.int64)
-    for batch in batches:
-        nodes, roots = np.append(nodes, batch["node"]), np.append(roots, batch["root"])
-        if len(nodes) >= _LINKS_AT_A_TIME:
-            yield as_stars(nodes, roots)
-            nodes = roots = nodes[:0]
-    if len(nodes):
-        yield as_stars(nodes, roots)
+    return merged_stars((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)

@@ -1,13 +1,14 @@
 """Fingerprints follow their definition, and the trees lose no link that comparing all pairs finds."""
 
 import itertools
+import math
 import random
 
 import pyarrow as pa
 import pytest
 import xxhash
 
-from tallymill.llm import bk_trees, queries
+from tallymill.llm import bk_trees, hamming_shards, queries
 from tallymill.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups
 from tallymill.storage import work_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -77,7 +78,7 @@ def test_fingerprints(text):
 
 @pytest.mark.parametrize("fingerprints", [10, 10**8, 10**12])
 def test_close_fingerprints_agree_under_some_mask(fingerprints):
-    masks, chance = bk_trees.block_masks(3, fingerprints), random.Random(9)
+    masks, chance = hamming_shards.block_masks(3, fingerprints), random.Random(9)
     differences = (sum(1 << bit for bit in chance.sample(range(64), 3)) for _ in range(2_000))
     assert all(any(difference & mask == 0 for mask in masks) for difference in differences)
     assert fingerprints >> min((mask % 2**64).bit_count() for mask in masks) < 1_000
@@ -110,6 +111,28 @@ def test_crowded_buckets_lose_no_link(frame, monkeypatch, configure, broadcast):
     assert groups_of(values, rows_of(links)) == groups_of(values, close_pairs(values))
 
 
+@pytest.mark.parametrize("apart", [1, 2, 3])
+def test_a_search_from_another_cell_finds_all_pairs(apart):
+    hosts = sorted({value & ~0b111 for value in crowded_fingerprints(300)})
+    guests = [value | 2**apart - 1 for value in hosts]
+    nodes = pa.array([hosts])
+    searches = bk_trees.search_trees(nodes, bk_trees.grow_trees(nodes), pa.array([guests]), 3, apart)
+    across = {frozenset((a, b)) for a, b in close_pairs(hosts + guests) if (a ^ b) & 1}
+    assert {frozenset(pair) for pairs in searches for pair in zip(*pairs)} == across
+
+
+def test_the_cells_of_a_crowded_bucket_meet_only_their_neighbours(frame):
+    # These bits, the sign among them, lie in one block, so the other three give a crowded bucket each.
+    choices = [(0, 1 << bit) for bit in range(27, 64, 4)]
+    values = [(signed(sum(bits)),) for bits in itertools.product(*choices)]
+    shards = work_table(hamming_shards.cut_shards(frame("fingerprint bigint", values), 3, 4), "shards")
+    assert [len(row["nodes"]) for row in records(shards)] == [4] * 3 * 256
+    assert_same_rows(
+        hamming_shards.meetings(shards, 3).groupBy("apart").count(),
+        [(apart, 3 * 256 * math.comb(8, apart) // 2) for apart in (1, 2, 3)],
+    )
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = plain_groups(table_rows(sample_dir, "documents", "doc_id", "text"))
     in_hex = [(doc_id, f"{value:016x}", component) for doc_id, value, component in expected]
