@@ -25,6 +25,7 @@ Weights = Sequence[float] | Mapping[str | None, float]
 # so that the documents left for rounding are short ones.
 _LEADING_STEPS = 256
 _DECIDED_WITHIN = 1e-9
+_ROWS_AT_A_TIME = 100_000
 
 
 def plan_mix(
@@ -41,11 +42,12 @@ def plan_mix(
     sources in code point order. The sources share `budget_share` times all words by weight, but none
     gives more than `max_repeats` times its own; the others share the excess.
 
-    Returns per document its `unit` (a key), `doc_id`, `source`, `size` in words, `rows`, its source's
-    `source_size` and `target`, and `copies`. A null text has size 0 and a null source is a source of
-    its own, the last. Rows equal in id, text and source are one document that stands for so many
-    `rows`, each taken `copies` times. The result depends on `seed`, not on the partitioning. No
-    documents give no rows.
+    Returns per document its `unit` (a key), `doc_id`, `source`, `size` in words of the whole text,
+    `rows`, its source's `source_size` and `target`, `copies` and `extra`. A null or empty text has
+    size 0 and a null source is a source of its own, the last. Rows equal in id, text and source are one
+    document that stands for so many `rows`: each is taken `copies` times, and `extra` of them once
+    more. The result depends on `seed`, not on the partitioning or on further columns. No documents
+    give no rows.
     """
     if block_size < 4 or max_repeats != int(max_repeats) or min(budget_share, max_repeats) < 0:
         raise ValueError("expected block_size >= 4, budget_share >= 0 and a whole max_repeats >= 0")
@@ -63,15 +65,17 @@ def plan_mix(
         _target(sources, budget_share, max_repeats).alias("target"),
         F.ceil(F.col("count") / block_size).alias("blocks"),
     )
-    rate = F.zeroifnull(F.try_divide("target", "source_size"))
+    # Equal rows pool their chances, so however many there are, only one of them is left open.
+    due = F.zeroifnull(F.try_divide("target", "source_size")) * F.col("rows")
     walkers = look_up(units, targets, "source", "inner", counts=sources).withColumns(
         {
-            "certain": F.floor(rate),
-            "chance": rate - F.floor(rate),
+            "certain": F.floor(due),
+            "chance": due - F.floor(due),
             "lot": F.xxhash64("unit", F.lit(seed)),
             "block": F.pmod(F.xxhash64("unit"), F.col("blocks")),
         }
     )
+    taken = F.col("certain") + F.col("chance").cast("long")
     return _draw(walkers, block_size).select(
         "unit",
         "unit.document.doc_id",
@@ -80,16 +84,39 @@ def plan_mix(
         "rows",
         "source_size",
         "target",
-        (F.col("certain") + F.col("chance")).cast("int").alias("copies"),
+        F.floor(taken / F.col("rows")).cast("int").alias("copies"),
+        (taken % F.col("rows")).alias("extra"),
     )
 
 
+def plan_per_row(plan: DataFrame) -> DataFrame:
+    """A `plan_mix` with a row for each of a document's `rows`, and the `copies` of that very row."""
+    rows, first = F.col("rows"), F.col("first")
+    runs = plan.withColumn("first", F.explode(F.sequence(F.lit(0), rows - 1, F.lit(_ROWS_AT_A_TIME))))
+    turn = F.explode(F.sequence(first, F.least(first + _ROWS_AT_A_TIME, rows) - 1))
+    unfolded = runs.repartition("unit", "first").withColumn("turn", turn)
+    copies = F.col("copies") + (F.col("turn") < F.col("extra")).cast("int")
+    return unfolded.withColumn("copies", copies).drop("rows", "extra", "first", "turn")
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns, as many times as their `plan_mix` says."""
-    counts = plan.select("unit", F.col("rows").alias("count"))
+    keyed, counts = beside_row(docs, unit=_unit()), plan.select("unit", F.col("rows").alias("count"))
     taken = plan.where(F.col("copies") > 0).select("unit", "copies")
-    chosen = look_up(beside_row(docs, unit=_unit()), taken, "unit", "inner", counts)
-    return restore_row(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    chosen = look_up(keyed, taken, "unit", "inner", counts)
+    mixed = restore_row(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+
+    uneven = plan.where(F.col("extra") > 0).select("unit", "rows", "extra")
+    if uneven.isEmpty():
+        return mixed
+    return mixed.union(restore_row(_extra_rows(look_up(keyed, uneven, "unit", "inner", counts))))
+
+
+def _extra_rows(equal_rows: DataFrame) -> DataFrame:
+    """`extra` of the `rows` of each `unit`. Their turns are consecutive, so no remainder repeats."""
+    numbered = equal_rows.withColumn("number", F.monotonically_increasing_id())
+    in_turn = totals_before(work_table(numbered, "equal-rows"), ["unit", "number"], turn=F.lit(1))
+    return in_turn.where(F.col("turn") % F.col("rows") < F.col("extra"))
 
 
 def _unit() -> Column:
@@ -139,12 +166,10 @@ def _draw(walkers: DataFrame, block_size: int) -> DataFrame:
 
 
 def _walk_block(block: pa.Table) -> pa.Table:
-    rows = block["rows"].to_numpy()
-    words = block["size"].to_numpy() * rows
-    longest_first = np.lexsort((block["lot"].to_numpy(), -words))
-    block, balance = block.take(longest_first), np.column_stack([words, rows])[longest_first]
+    block = block.sort_by([("size", "descending"), ("lot", "ascending")])
+    balance = np.column_stack([block["size"].to_numpy(), np.ones(len(block))])
     random = np.random.default_rng(block["lot"][0].as_py() % 2**64 + block["blocks"][0].as_py())
-    chance = flight(block["chance"].to_numpy(), balance.astype(float), random)
+    chance = flight(block["chance"].to_numpy(), balance, random)
     if block["blocks"][0].as_py() == 1:
         chance = landing(chance, balance)
     position = block.schema.get_field_index("chance")

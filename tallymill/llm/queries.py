@@ -30,7 +30,7 @@ URL_RULES = (
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all sources to their target weights takes from each document."""
     plan = mixing.plan_mix(load_as_stored(spark, data_dir, "documents"), **MIX)
-    per_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    per_row = mixing.plan_per_row(plan)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return per_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

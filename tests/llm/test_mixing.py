@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallymill.llm import queries
-from tallymill.llm.mixing import apply_mix, flight, landing, plan_mix
+from tallymill.llm import mixing, queries
+from tallymill.llm.mixing import apply_mix, flight, landing, plan_mix, plan_per_row
 from tests.comparing import assert_same_rows
 from tests.llm.texts import assert_extras_untouched, records, table_rows, words_in
 
@@ -93,13 +93,29 @@ def test_sources_without_a_weight_give_nothing_and_none_exceeds_its_ceiling(fram
     assert_same_rows(plan.select("doc_id", "target", "copies"), [(1, 6.0, 3), (2, 0.0, 0), (3, 3.0, 3)])
 
 
+@pytest.mark.parametrize("share", [0.5, 1.5])
+def test_a_mass_of_equal_rows_is_taken_in_part(frame, monkeypatch, share):
+    monkeypatch.setattr(mixing, "_ROWS_AT_A_TIME", 7)
+    rows = [(0, "w " * 10, "web")] * 101 + [(None, "x y", "web")] * 30 + [(1, "z", "web")]
+    docs = frame(SOURCED, rows)
+    plan = plan_mix(docs, [1], budget_share=share, max_repeats=2)
+    per_row, mixed = records(plan_per_row(plan)), records(apply_mix(docs, plan))
+    assert Counter(row["doc_id"] for row in per_row) == Counter(row[0] for row in rows)
+    assert {row["copies"] for row in per_row} == {int(share), int(share) + 1}
+    assert sum(len(words_in(row["text"])) for row in mixed) == pytest.approx(1_071 * share, abs=5)
+    planned = Counter(row["doc_id"] for row in per_row for _ in range(row["copies"]))
+    assert Counter(row["doc_id"] for row in mixed) == planned
+
+
 def test_odd_rows_are_taken_as_planned(odd_docs, odd_rows):
     plan = plan_mix(odd_docs, **queries.MIX)
     planned, mixed = records(plan), records(apply_mix(odd_docs, plan))
     assert sum(row["rows"] for row in planned) == len(odd_rows)
     targets = plain_targets(totals(planned, lambda row: row["size"] * row["rows"]))
     assert {row["source"]: row["target"] for row in planned} == pytest.approx(targets)
-    wanted = Counter({(row["doc_id"], row["size"]): row["rows"] * row["copies"] for row in planned})
+    wanted = Counter(
+        {(row["doc_id"], row["size"]): row["rows"] * row["copies"] + row["extra"] for row in planned}
+    )
     assert Counter((row["doc_id"], len(words_in(row["text"]))) for row in mixed) == wanted
     assert_extras_untouched(mixed)
 
