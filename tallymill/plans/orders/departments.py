@@ -17,17 +17,17 @@ def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
 
     Deviation and variance are sample statistics; the skewness is that of the population.
     """
-    products = orders.groupBy(by).agg(F.count_distinct("product").alias("unique_products"))
-    return _kpis_beside(products, orders, by)
+    counted = _once_each(orders, by, unique_customers="customer_id", unique_products="product")
+    return _kpi_report(by, _moments(orders, by), counted)
 
 
-def _kpis_beside(products: DataFrame, orders: DataFrame, by: str, *further: Column) -> DataFrame:
-    """The KPIs with `further` aggregates of `orders`, and the figures in `products` per group."""
+def _moments(orders: DataFrame, by: str, *further: Column) -> DataFrame:
+    """Per group, the KPIs in which every order counts, and `further` aggregates of `orders`."""
     amount = F.col("amount")
     mean = round_money(F.try_divide(exact_sum(amount), F.count(amount)))
     # Merging partial moments leaves a trace of spread even where all amounts are equal.
     skewness = F.when(F.min(amount) < F.max(amount), F.skewness(amount))
-    moments = orders.groupBy(by).agg(
+    return orders.groupBy(by).agg(
         F.count("order_id").alias("total_orders"),
         money_sum(amount).alias("total_revenue"),
         mean.alias("avg_order_value"),
@@ -39,12 +39,23 @@ def _kpis_beside(products: DataFrame, orders: DataFrame, by: str, *further: Colu
         F.round(skewness, 4).alias("skewness_amount"),
         *further,
     )
-    # Several distinct counts in one aggregate would copy every row for each, moments and all.
-    customers = orders.groupBy(by).agg(F.count_distinct("customer_id").alias("unique_customers"))
-    prices = orders.select(by, amount).distinct().groupBy(by)
-    once_each = prices.agg(exact_sum(amount).alias("revenue_distinct_amounts"))
 
-    report = gather_figures([moments, customers, once_each, products], [by])
+
+def _once_each(orders: DataFrame, by: str, **counted: str) -> DataFrame:
+    """Per group, the different values of the `counted` columns, and the sum of the different amounts.
+
+    One scan serves them all. It stays apart from the moments, which would widen every row it shuffles.
+    """
+    summed = "revenue_distinct_amounts"
+    sources = {**counted, summed: "amount"}
+    named = orders.select(by, *(F.col(name).alias(figure) for figure, name in sources.items()))
+    values = named.groupingSets([[by, figure] for figure in sources], by, *sources).count()
+    counts = (F.count(figure).alias(figure) for figure in counted)
+    return values.groupBy(by).agg(*counts, exact_sum(F.col(summed)).alias(summed))
+
+
+def _kpi_report(by: str, *parts: DataFrame) -> DataFrame:
+    report = gather_figures(parts, [by])
     counts = [by, "total_orders", "unique_customers", "unique_products"]
     amounts = [name for name in report.columns if name not in counts]
     return report.select(*counts, *amounts).orderBy(F.desc_nulls_last("total_revenue"))
@@ -109,7 +120,7 @@ def overview(orders: DataFrame) -> DataFrame:
     """All the figures about a department in one row, highest revenue first.
 
     One row per department and product gives the number of products, the catalogue and the first and
-    last sale, so the orders are read no more often than for the KPIs alone.
+    last sale, so all of these cost a single scan.
     """
     is_sale = F.col("order_ts").isNotNull() & F.col("product").isNotNull()
     sale = F.when(is_sale, F.struct("order_ts", "order_id", "product"))
@@ -123,6 +134,7 @@ def overview(orders: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("product")).alias("product_catalogue"),
     )
     estimate = F.approx_count_distinct("customer_id").alias("approx_unique_cust")
-    report = _kpis_beside(products, orders, "department", estimate)
+    counted = _once_each(orders, "department", unique_customers="customer_id")
+    report = _kpi_report("department", _moments(orders, "department", estimate), counted, products)
     added = ["approx_unique_cust", "first_product_seen", "last_product_seen", "product_catalogue"]
     return report.select(*report.drop(*added).columns, *added)
