@@ -3,8 +3,9 @@
 Every vector gets a position on every curve, by range-partitioning the keys. A query is scored against
 the vectors within a window around its own position, and the best of all curves are merged. The window
 is not guessed: a sample of the queries is answered by brute force, and the window is the narrowest that
-finds the wanted share of those answers. It is narrow for vectors with structure. For evenly scattered
-ones it grows with the table, since no ordering can then keep neighbours together.
+finds the wanted share of those answers. A second sample then measures the recall without that bias.
+The window is narrow for vectors with structure. For evenly scattered ones it grows with the table,
+since no ordering can then keep neighbours together.
 """
 
 import math
@@ -20,19 +21,23 @@ from tallymill.llm.hilbert import Curve
 from tallymill.llm.spreading import hashed_sample, totals_before
 from tallymill.storage import work_table
 
-_FOUND = "query_id long, part int, found array<struct<loss: double, vec_id: long>>"
+_FOUND = "query_id long, vec_id long, score double"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
-_SCORES_AT_A_TIME = 2**20
-_MERGE_GROUPS = 16
+_SCORES_AT_A_TIME = 2**18
 
 
 @dataclass(frozen=True)
 class Search:
-    """The `neighbours`, the positions searched on each side (`window`) and the sample's `recall`."""
+    """The `neighbours`, and the positions searched on each side of a query (`window`).
+
+    `recall` is that of the queries to which the window was fitted, and `held_out_recall` that of a
+    sample of the others. It is None if there are no others.
+    """
 
     neighbours: DataFrame
     window: int
     recall: float
+    held_out_recall: float | None = None
 
 
 def nearest_neighbours(
@@ -67,17 +72,26 @@ def nearest_neighbours(
         return Search(vectors.sparkSession.createDataFrame([], _NEIGHBOURS), 0, 1.0)
     width = max(width, query_width)
 
-    sample = _on_sphere(_matrix(_draw(vectors, fit_rows, seed)["embedding"], width), longest)
+    sample = _draw(vectors, fit_rows, seed).sort_by("id")
+    points = _on_sphere(_matrix(sample["embedding"], width), longest)
     random = np.random.default_rng(seed)
-    fitted = [Curve.fit(sample, random) for _ in range(curves)]
+    fitted = [Curve.fit(points, random) for _ in range(curves)]
     positions = _positions(vectors, queries, fitted, longest, count, asked)
 
-    truth = _brute_force(vectors, _draw(queries, recall_queries, seed), k, width)
-    needed = _windows_needed(work_table(truth, "true-neighbours"), positions)
-    window = max(k + 1, needed[math.ceil(recall * len(needed)) - 1] if needed else 0)
+    drawn = _draw(queries, 2 * recall_queries, seed)
+    truth = work_table(_brute_force(vectors, drawn, k, width), "true-neighbours")
+    needs = _windows_needed(truth, positions)
+    is_held_out = np.isin(needs["query_id"], drawn["id"][recall_queries:])
+    fitting, held_out = (needs["window"].to_numpy()[part] for part in (~is_held_out, is_held_out))
+    window = max(k + 1, int(np.quantile(fitting, recall, method="inverted_cdf")) if len(fitting) else 0)
+
     found = _search_windows(vectors, queries, positions, count, window, k, width, tile_size)
-    reached = sum(gap <= window for gap in needed) / len(needed) if needed else 1.0
-    return Search(_rank(found, k), window, reached)
+    return Search(
+        _rank(found, k),
+        window,
+        float(np.mean(fitting <= window)) if len(fitting) else 1.0,
+        float(np.mean(held_out <= window)) if len(held_out) else None,
+    )
 
 
 def _norm(vector: Column) -> Column:
@@ -93,7 +107,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _draw(rows: DataFrame, count: int, seed: int) -> pa.Table:
-    return hashed_sample(rows, F.xxhash64("id", F.lit(seed)), count).toArrow().sort_by("id")
+    return hashed_sample(rows, F.xxhash64("id", F.lit(seed)), count).toArrow()
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -141,13 +155,14 @@ def _positions(
 def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, width: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(sample, batch, k, width, batch["id"][0].as_py() % _MERGE_GROUPS)
+            yield from _best_matches(sample, batch, k, width)
 
     return _rank(vectors.mapInArrow(scan, _FOUND), k)
 
 
-def _windows_needed(truth: DataFrame, positions: DataFrame) -> list[int]:
-    """For each true neighbour, the narrowest window that holds it on some curve; sorted."""
+def _windows_needed(truth: DataFrame, positions: DataFrame) -> pa.Table:
+    """For each true neighbour of a `query_id`, the narrowest `window` that holds it on some curve."""
+    # There are at most k rows for each query of the two samples.
     pairs = F.broadcast(truth.select("query_id", "vec_id"))
     of_queries = positions.where("NOT is_vector").join(pairs, F.col("id") == F.col("query_id"))
     of_vectors = positions.where("is_vector").join(pairs, F.col("id") == F.col("vec_id"))
@@ -155,7 +170,7 @@ def _windows_needed(truth: DataFrame, positions: DataFrame) -> list[int]:
     both_ends = of_queries.union(of_vectors).groupBy("query_id", "vec_id", "curve")
     gaps = both_ends.agg(F.sum(signed).alias("gap"))
     reach = F.when(F.col("gap") < 0, -F.col("gap")).otherwise(F.col("gap") + 1)
-    return sorted(row[-1] for row in gaps.groupBy("query_id", "vec_id").agg(F.min(reach)).collect())
+    return gaps.groupBy("query_id", "vec_id").agg(F.min(reach).alias("window")).toArrow()
 
 
 def _search_windows(
@@ -183,9 +198,7 @@ def _search_windows(
     residents = residents.join(tiles, ["curve", "block"]).join(vectors, "id")
 
     def score(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(
-            _best_matches(asking, block, k, width, block["curve"][0].as_py(), window)
-        )
+        return pa.Table.from_batches(_best_matches(asking, block, k, width, window))
 
     # Both sides stem from `positions`; naming their columns anew lets Spark tell them apart.
     names = [*tile, "id", "position", "embedding"]
@@ -194,44 +207,50 @@ def _search_windows(
 
 
 def _best_matches(
-    asking: pa.Table,
-    block: pa.Table | pa.RecordBatch,
-    k: int,
-    width: int,
-    part: int,
-    window: int | None = None,
+    asking: pa.Table, block: pa.Table | pa.RecordBatch, k: int, width: int, window: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best `k` in `block` and within `window`, if given. `loss` is minus the score."""
+    """Each query's best `k` in `block`, and within `window` positions if that is given."""
     ids, matrix = block["id"].to_numpy(), _matrix(block["embedding"], width)
-    # Copies of a vector are scored once, so that rounding can't break their tie.
-    distinct, copy_of = np.unique(matrix, axis=0, return_inverse=True)
+    copies, originals = _repeated_rows(matrix)
     for some in asking.to_batches(max(1, _SCORES_AT_A_TIME // max(len(ids), k * width))):
         query_ids, query_matrix = some["id"].to_numpy(), _matrix(some["embedding"], width)
-        allowed = query_ids[:, None] != ids
+        barred = query_ids[:, None] == ids
         if window is not None:
-            gaps = block["position"].to_numpy() - some["position"].to_numpy()[:, None]
-            allowed &= (-window <= gaps) & (gaps < window)
-        losses = np.where(allowed, (-query_matrix @ distinct.T)[:, copy_of], np.inf)
-        last = min(k, len(ids)) - 1
-        row, column = np.nonzero(allowed & (losses <= np.partition(losses, last)[:, [last]]))
-        column = column[np.lexsort((ids[column], losses[row, column], row))]
-        among_best = np.arange(len(row)) - np.searchsorted(row, row) < k
-        row, column = row[among_best], column[among_best]
-
-        exact = -(query_matrix[row] * matrix[column]).sum(axis=1)
-        matches = pa.StructArray.from_arrays([exact, ids[column]], ["loss", "vec_id"])
-        borders = np.searchsorted(row, np.arange(len(some) + 1)).astype(np.int32)
-        found = pa.ListArray.from_arrays(borders, matches)
-        yield pa.record_batch(
-            {"query_id": query_ids, "part": np.full(len(some), part, np.int32), "found": found}
-        )
+            places, own = block["position"].to_numpy(), some["position"].to_numpy()[:, None]
+            barred |= (places < own - window) | (places >= own + window)
+        losses = -query_matrix @ matrix.T
+        # A matrix product rounds by the place of a column, which must not break the tie of copies.
+        losses[:, copies] = losses[:, originals]
+        losses[barred] = np.inf
+        row, column = _smallest_per_row(losses, ids, k)
+        # Summed like this, a pair has the very same score in every tile.
+        scores = (query_matrix[row] * matrix[column]).sum(axis=1, initial=0.0)
+        yield pa.record_batch({"query_id": query_ids[row], "vec_id": ids[column], "score": scores})
+
+
+def _repeated_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that equal an earlier one, and for each the first that it equals."""
+    as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
+    _, firsts, group = np.unique(as_bytes, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(firsts[group] != np.arange(len(matrix)))
+    return copies, firsts[group[copies]]
+
+
+def _smallest_per_row(losses: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's `k` smallest finite losses; ties go to the smaller id."""
+    last = min(k, len(ids)) - 1
+    limits = np.minimum(np.partition(losses, last)[:, [last]], np.finfo(float).max)
+    row, column = np.divmod(np.flatnonzero(losses <= limits), len(ids))
+    column = column[np.lexsort((ids[column], losses[row, column], row))]
+    among_best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[among_best], column[among_best]
 
 
 def _rank(found: DataFrame, k: int) -> DataFrame:
-    """Merge a query's lists within each `part`, and then across parts, where a vector may repeat."""
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    per_part = found.groupBy("query_id", "part").agg(best.alias("found"))
-    matches = per_part.repartition("query_id").select("query_id", F.inline("found"))
-    once = matches.groupBy("query_id", "vec_id").agg((F.lit(0.0) - F.min("loss")).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    """A query's best `k` of all tiles. Spark applies the limit in each task before it shuffles.
+
+    A vector that several curves have found shares a rank with itself, and is then kept once.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()

@@ -88,7 +88,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = load_as_stored(spark, data_dir, "embeddings")
     search = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
     return search.neighbours.withColumns(
-        {"window_rows": F.lit(search.window).cast("long"), "sample_recall": F.lit(search.recall)}
+        {
+            "window_rows": F.lit(search.window).cast("long"),
+            "sample_recall": F.lit(search.recall),
+            "held_out_recall": F.lit(search.held_out_recall).cast("double"),
+        }
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import queries
 from tallymill.llm.hilbert import hilbert_keys
 from tallymill.llm.neighbours import nearest_neighbours
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import table_rows
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -59,6 +59,17 @@ def test_clustered_vectors_need_narrow_windows_also_for_queries_outside_the_samp
     assert measured_recall(rows_of(search.neighbours), rows, range(0, 6_000, 10), 10) >= 0.9
 
 
+def test_the_two_samples_report_their_true_recall_and_no_task_gathers_a_list(frame):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(1_000, 24)).tolist()))
+    vectors = frame(VECTORS, rows)
+    search = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 10, recall_queries=50)
+    of_all = measured_recall(rows_of(search.neighbours), rows, range(0, 1_000, 10), 10)
+    assert (search.recall + search.held_out_recall) / 2 == pytest.approx(of_all)
+    assert 0.9 <= search.held_out_recall < 1
+    plan = plan_of(search.neighbours)
+    assert "WindowGroupLimit" in plan and "collect_list" not in plan
+
+
 def test_long_vectors_and_a_mass_of_copies_in_tiles_of_any_size(frame):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(600, 6)) * chance.lognormal(0, 0.5, (600, 1))
