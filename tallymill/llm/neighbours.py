@@ -8,8 +8,9 @@ The window is narrow for vectors with structure. For evenly scattered ones it gr
 since no ordering can then keep neighbours together.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +56,7 @@ def nearest_neighbours(
 
     Both have a `vec_id` and an `embedding`; a query never finds its own id. The curves are fitted to
     `fit_rows` vectors and the window to `recall_queries` queries; all vectors are indexed and all
-    queries answered. A task holds `tile_size` vectors and as many queries, however they crowd.
+    queries answered. A task scores `tile_size` vectors and queries at a time, however they crowd.
 
     The neighbours are `query_id`, `rank` from 1, `vec_id` and the exact `score`; ties go to the
     smaller id. Rows without an id, and vectors that are null, zero or hold a null or non-finite
@@ -154,8 +155,7 @@ def _positions(
 
 def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, width: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(sample, batch, k, width)
+        yield from _running_best((_best_matches(sample, batch, k, width) for batch in batches), k)
 
     return _rank(vectors.mapInArrow(scan, _FOUND), k)
 
@@ -183,27 +183,58 @@ def _search_windows(
     width: int,
     tile_size: int,
 ) -> DataFrame:
-    """Score tiles: a block of consecutive vectors against a batch of the queries that reach it."""
+    """Score tiles: a block of consecutive vectors streams past a batch of the queries that reach it.
+
+    No block is shorter than a query's reach, so a query has at most two tiles on each curve, and the
+    matches to merge don't grow with the window.
+    """
     position, tile = F.col("position"), ["curve", "block", "batch"]
 
-    def cut(place: Column) -> Column:
-        return F.floor(place / tile_size)
+    def block_of(place: Column) -> Column:
+        return F.floor(place / max(tile_size, 2 * window))
 
     first, last = F.greatest(position - window, F.lit(0)), F.least(position + window, F.lit(count)) - 1
-    visits = positions.where("NOT is_vector").withColumn("batch", cut(F.col("turn")))
-    blocks = F.explode(F.sequence(cut(first), cut(last)))
+    visits = positions.where("NOT is_vector").withColumn("batch", F.floor(F.col("turn") / tile_size))
+    blocks = F.explode(F.sequence(block_of(first), block_of(last)))
     tiles = visits.withColumn("block", blocks).select(*tile).distinct()
     visitors = visits.join(queries, "id").withColumn("block", blocks)
-    residents = positions.where("is_vector").withColumn("block", cut(position))
+    residents = positions.where("is_vector").withColumn("block", block_of(position))
     residents = residents.join(tiles, ["curve", "block"]).join(vectors, "id")
 
-    def score(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_matches(asking, block, k, width, window))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asking, stretches in _read_tiles(batches, tile_size):
+            matches = (_best_matches(asking, stretch, k, width, window) for stretch in stretches)
+            yield from _running_best(matches, k)
+
+    order = [*tile, "is_vector", "position"]
+    entries = visitors.unionByName(residents).select(*order, "id", "embedding")
+    return entries.repartition(*tile).sortWithinPartitions(*order).drop(*tile).mapInArrow(score, _FOUND)
+
+
+def _read_tiles(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[pa.Table, Iterator[pa.RecordBatch]]]:
+    """Each tile's queries, and then its vectors in stretches of up to `size`. No tile lacks either."""
+
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["is_vector"])) + 1
+            starts = np.union1d(changes, np.arange(0, len(batch), size))
+            yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
+
+    runs = (run for _, run in itertools.groupby(stretches(), lambda rows: rows["is_vector"][0].as_py()))
+    for asking in runs:
+        yield pa.Table.from_batches(asking), next(runs)
 
-    # Both sides stem from `positions`; naming their columns anew lets Spark tell them apart.
-    names = [*tile, "id", "position", "embedding"]
-    asking, block = (rows.select(*names).toDF(*names).groupBy(*tile) for rows in (visitors, residents))
-    return asking.cogroup(block).applyInArrow(score, _FOUND)
+
+def _running_best(matches: Iterable[Iterable[pa.RecordBatch]], k: int) -> list[pa.RecordBatch]:
+    """Each query's best `k` of all `matches`, of which only one lot is held at a time."""
+    order, best = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")], []
+    for lot in matches:
+        if rivals := [*best, *lot]:
+            ranked = pa.Table.from_batches(rivals).combine_chunks().sort_by(order)
+            best = ranked.filter(_is_among_first(ranked["query_id"].to_numpy(), k)).to_batches()
+    return best
 
 
 def _best_matches(
@@ -212,11 +243,14 @@ def _best_matches(
     """Each query's best `k` in `block`, and within `window` positions if that is given."""
     ids, matrix = block["id"].to_numpy(), _matrix(block["embedding"], width)
     copies, originals = _repeated_rows(matrix)
+    if window is not None:
+        places, own = block["position"].to_numpy(), asking["position"].to_numpy()
+        asking = asking.filter((own - window <= places.max()) & (places.min() < own + window))
     for some in asking.to_batches(max(1, _SCORES_AT_A_TIME // max(len(ids), k * width))):
         query_ids, query_matrix = some["id"].to_numpy(), _matrix(some["embedding"], width)
         barred = query_ids[:, None] == ids
         if window is not None:
-            places, own = block["position"].to_numpy(), some["position"].to_numpy()[:, None]
+            own = some["position"].to_numpy()[:, None]
             barred |= (places < own - window) | (places >= own + window)
         losses = -query_matrix @ matrix.T
         # A matrix product rounds by the place of a column, which must not break the tie of copies.
@@ -242,10 +276,15 @@ def _smallest_per_row(losses: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.n
     limits = np.minimum(np.partition(losses, last)[:, [last]], np.finfo(float).max)
     row, column = np.divmod(np.flatnonzero(losses <= limits), len(ids))
     column = column[np.lexsort((ids[column], losses[row, column], row))]
-    among_best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    among_best = _is_among_first(row, k)
     return row[among_best], column[among_best]
 
 
+def _is_among_first(groups: np.ndarray, k: int) -> np.ndarray:
+    """For sorted `groups`, whether an entry is one of the first `k` of its group."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups) < k
+
+
 def _rank(found: DataFrame, k: int) -> DataFrame:
     """A query's best `k` of all tiles. Spark applies the limit in each task before it shuffles.
 

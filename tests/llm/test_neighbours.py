@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import queries
+from tallymill.llm import neighbours, queries
 from tallymill.llm.hilbert import hilbert_keys
 from tallymill.llm.neighbours import nearest_neighbours
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -70,6 +70,19 @@ def test_the_two_samples_report_their_true_recall_and_no_task_gathers_a_list(fra
     assert "WindowGroupLimit" in plan and "collect_list" not in plan
 
 
+def test_the_matches_to_merge_do_not_grow_with_the_window(frame, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    merged, rank = [], neighbours._rank
+    monkeypatch.setattr(neighbours, "_rank", lambda found, k: merged.append(found) or rank(found, k))
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(800, 24)).tolist()))
+    vectors = frame(VECTORS, rows)
+    search = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 3, curves=2, tile_size=8)
+    assert search.window > 80
+    assert max(count for _, count in rows_of(merged[-1].groupBy("query_id").count())) <= 2 * 2 * 3
+    of_all = measured_recall(rows_of(search.neighbours), rows, range(0, 800, 10), 3)
+    assert of_all == pytest.approx(search.recall) and search.held_out_recall is None
+
+
 def test_long_vectors_and_a_mass_of_copies_in_tiles_of_any_size(frame):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(600, 6)) * chance.lognormal(0, 0.5, (600, 1))
