@@ -31,8 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("data_dir")
         command.add_argument("output")
         command.add_argument("--mode", choices=SAVE_MODES, default="error", help="if the output exists")
-    options = parser.parse_args(arguments)
-    write_files(options.query(start_session(), options.data_dir), options.output, mode=options.mode)
+        if query is queries.secret_findings:
+            command.add_argument("--ledger", help="a folder that remembers the scans of earlier runs")
+    options = vars(parser.parse_args(arguments))
+    query, output, mode = (options.pop(name) for name in ("query", "output", "mode"))
+    write_files(query(start_session(), **options), output, mode=mode)
 
 
 if __name__ == "__main__":

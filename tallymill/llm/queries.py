@@ -35,8 +35,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of secrets in each document, with counts and a digest of the generic kinds."""
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """The places of secrets in each document, with counts and a digest of the generic kinds.
+
+    Runs that name the same `ledger` folder scan only the texts that are new to it.
+    """
 
     def listed(findings: Column) -> Column:
         spans = F.transform(
@@ -48,7 +51,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda one: one["kind"].isin(*kinds))
 
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
-    scanned = secret_scan.scan_secrets(_texts(spark, data_dir), new_work_folder(spark, "secret-ledger"))
+    ledger = ledger or new_work_folder(spark, "secret-ledger")
+    scanned = secret_scan.scan_secrets(_texts(spark, data_dir), ledger)
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),

@@ -4,6 +4,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.__main__ import main
+from tallymill.llm.secret_scan import read_ledger
 from tests.comparing import assert_same_rows
 
 
@@ -12,6 +13,15 @@ def test_a_query_is_stored(spark, sample_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), queries.secret_findings(spark, sample_dir))
 
 
+def test_a_second_run_on_one_ledger_scans_nothing_again(spark, sample_dir, tmp_path):
+    ledger, first, second = (str(tmp_path / name) for name in ("ledger", "first", "second"))
+    main(["secret_findings", sample_dir, first, "--ledger", ledger])
+    scans = read_ledger(spark, ledger).count()
+    main(["secret_findings", sample_dir, second, "--ledger", ledger])
+    assert read_ledger(spark, ledger).count() == scans > 0
+    assert_same_rows(spark.read.parquet(first), spark.read.parquet(second))
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["unknown", "in", "out"])
