@@ -4,6 +4,8 @@
 
 Each stage takes the session, all documents that the stage before kept, and the data folder. Its result
 is stored in the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts and gives no rows for none. All but the last carry further columns along.
 """
 
 from argparse import ArgumentParser
@@ -19,14 +21,21 @@ from tallymill.storage import work_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a lexicon learnt from the folder's labels finds harmless."""
+    """The documents that a lexicon learnt from the folder's labels finds harmless.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts hold no term.
+    """
     lexicon = queries.trained_lexicon(spark, sf_dir)
     scored = toxicity.score_toxicity(beside_row(docs, text=F.col("text")), lexicon)
     return restore_row(scored.where(F.col("score") < queries.TOXIC_FROM))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without repeated runs of lines. One that loses all its words to them goes."""
+    """The documents without repeated runs of lines. One that loses all its words to them goes.
+
+    A run stays where it first occurs, by `doc_id` with null last. Null and empty texts stay as they
+    are, and repeated rows are trimmed alike. `n_chars` follows a changed text.
+    """
     carried = beside_row(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     text_once = carried.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = line_dedup.delete_repeated_runs(text_once)
@@ -39,17 +48,26 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies, by `doc_id` with null last.
+
+    Of repeated rows one stays, and all texts without a word, null ones too, are one group.
+    """
     return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, **queries.SIMHASH))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once, or in two equal rows."""
+    """Each row as often as the mix takes it: not at all, once or twice.
+
+    A null source is a source of its own, a null text has no words, and repeated rows all count.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, **queries.MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place in the training sequences of every piece of every row."""
+    """The place in the training sequences of every piece of every row.
+
+    A row that the mix repeats is packed twice. A null or empty text is the end token alone.
+    """
     return queries.packing_list(docs)
 
 

@@ -188,8 +188,8 @@ def order_rules(
 def apply_cascade(docs: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """All rows of `docs` with `rejected_by`, the first rule of `steps` to reject the text, and `kept`.
 
-    A null text is judged like the empty one, and repeated rows alike. Input columns of these two
-    names are replaced.
+    Texts are judged whole, a null one like the empty one, and repeated rows alike. No rows give no
+    rows. Input columns of these two names are replaced.
     """
 
     def first_rejection(words: Column) -> Column:

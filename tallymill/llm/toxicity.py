@@ -30,8 +30,8 @@ _MIN_HARMLESS_USES = 3
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """All rows of `docs` with a `score` from 0 to 1, from the whole `text` and nothing else.
 
-    Null and empty texts, like all without a term, get the lexicon's base rate. An input column called
-    `score` is replaced.
+    Null and empty texts, like all without a term, get the lexicon's base rate. Repeated rows are scored
+    alike, and no rows give no rows. An input column called `score` is replaced.
     """
     return docs.withColumn("score", _per_text(lexicon, Matcher.score, "double", whole_text()))
 
