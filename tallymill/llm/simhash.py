@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.bk_trees import close_links
-from tallymill.llm.columns import beside_row, document_key, restore_row, whole_text
+from tallymill.llm.columns import ROW, beside_row, document_key, restore_row, whole_text
 from tallymill.llm.components import connected_components
 from tallymill.llm.spreading import look_up
 from tallymill.storage import work_table
@@ -80,9 +80,13 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The first of `docs` in each of their `near_duplicate_groups`, once, with all its columns."""
+    """The first of `docs` in each of their `near_duplicate_groups`, once, with all its columns.
+
+    Of rows equal in id and text, the one stays whose other columns come first when written as text.
+    """
     firsts = groups.where("is_first").select("document").distinct()
     # With the very type of the stored keys, the join reuses the shuffle of the deduplication.
     key = document_key().cast(firsts.schema["document"].dataType)
-    keyed = beside_row(docs, document=key).dropDuplicates(["document"])
+    first_row = F.min_by(ROW, F.col(ROW).dropFields("text").cast("string")).alias(ROW)
+    keyed = beside_row(docs, document=key).groupBy("document").agg(first_row)
     return restore_row(keyed.join(firsts, "document", "left_semi"))

@@ -161,6 +161,14 @@ def test_odd_rows_leave_one_document_per_group(odd_docs, odd_rows):
     assert_extras_untouched(kept)
 
 
+@pytest.mark.parametrize("sources", [("web", "books", "news"), ("news", "web", "books")])
+def test_of_one_document_in_several_sources_the_same_row_always_stays(frame, sources):
+    rows = [(1, "the very same text", source, {"from": source}) for source in sources]
+    docs = frame(f"{TEXTS}, source string, tags map<string, string>", rows).coalesce(1)
+    [kept] = records(keep_one_per_group(docs, near_duplicate_groups(docs)))
+    assert kept["source"] == "books"
+
+
 def test_keeping_one_per_group_shuffles_the_texts_once(spark, sample_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
