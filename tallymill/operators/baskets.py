products_bought_together: shuffle product lists instead of pairs

Symptom: The report shuffled about ten times its input, and spilled on a larger feed.
Evidence: On 505,000 lines it wrote 97 MB of shuffle: 67 MB for 7.7 million pair rows, each pair in both directions, and 14 MB more to rank them with all their totals attached.
Fix: Each product lists the products before it in a basket, and the task that gets its lists unfolds, counts and ranks the pairs once for both directions. The number of tasks follows the number of pairs, hot products are never gathered in one task, and totals are joined after ranking.
Effect: at 1 GB of input CPU 641 -> 355 s, shuffle 0.98 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 675 -> 136 MB; at 6 GB of input CPU 2129 -> 956 s, shuffle 3.85 -> 2.57 GB, spill 2.78 -> 0.00 GB, read 1.02 -> 1.22 GB, longest task 113 -> 14 s, peak JVM execution memory of a task 1418 -> 537 MB; with hot keys, at 1 GB of input CPU 697 -> 392 s, shuffle 0.98 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 675 -> 136 MB.

@@ -1,10 +1,13 @@
 """The items that most often share a basket, counted exactly however large a basket is.
 
 The largest baskets are never expanded into pairs. Each is a bit in a mask per item, and two items share
-as many of them as their masks have in common. The other baskets are cut into parts of a bounded size,
-and the pairs of parts are dealt over all tasks, which count their pairs of items before the shuffle.
+as many of them as their masks have in common. In the other baskets each item lists those that sort
+before it, in parts of a bounded size. These lists are shuffled in place of the pairs: the task that
+gets an item's lists unfolds and counts them, and passes on only the best for both items of a pair.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from tallymill.operators.membership import join_by_key
 from tallymill.storage import work_table
 
 _MASKED_BASKETS = 8
+# A task holds its pairs in memory to count and rank them, at up to some 300 bytes each.
+_PAIRS_PER_TASK = 500_000
+# Any further item has less than 0.1% of the entries.
+_MOST_HOT_ITEMS = 1000
 
 
 def top_companions(rows: DataFrame, basket: str, item: str, k: int, part_size: int = 128) -> DataFrame:
@@ -32,52 +39,87 @@ def top_companions(rows: DataFrame, basket: str, item: str, k: int, part_size: i
     items = work_table(items, "basket-items")
     others = items.toDF("other", "other_baskets", "other_mask")
 
-    pairs = _pairs(entries.where(bit == 0), large, part_size).withColumn("shared", F.lit(1))
-    candidates = pairs.union(_best_by_mask(items, others, k).withColumn("shared", F.lit(0)))
-    counted = candidates.where(F.col("item") != F.col("other")).groupBy("item", "other")
-    scored = counted.agg(F.sum("shared").alias("shared")).join(others, "other").join(items, "item")
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("shared"), "other"))
-    ranked = scored.withColumn("shared", F.col("shared") + _in_common()).withColumn("place", place)
+    pairs_in_basket = F.when(bit == 0, F.col("count") * (F.col("count") - 1) / 2)
+    totals = sizes.agg(F.count("*"), F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(pairs_in_basket)))
+    all_baskets, all_entries, all_pairs = totals.first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(all_pairs / _PAIRS_PER_TASK))
+    hot = _hot_items(items, all_entries / tasks)
+
+    pairs = _pairs(entries.where(bit == 0), large, part_size, hot, tasks)
+    best_first = F.desc("shared"), "other"
+    counted = _first(_both_ways(pairs, items), k, "item", *best_first).drop("place")
+    candidates = counted.union(_best_by_mask(items, others, k)).repartition("item")
+    scored = candidates.groupBy("item", "other").agg(F.max("shared").alias("shared"))
+    ranked = _first(scored, k, "item", *best_first).join(items, "item").join(others, "other")
     confidence = F.col("shared") / F.col("baskets")
-    return ranked.where(F.col("place") <= k).select(
+    return ranked.select(
         "item",
         "place",
         "other",
         "shared",
         confidence.alias("confidence"),
-        (confidence * sizes.count() / F.col("other_baskets")).alias("lift"),
+        (confidence * all_baskets / F.col("other_baskets")).alias("lift"),
     )
 
 
+def _first(rows: DataFrame, k: int, group: str, *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
 def _in_common() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
 
 
-def _pairs(entries: DataFrame, large: DataFrame, part_size: int) -> DataFrame:
+def _hot_items(items: DataFrame, entries_per_task: float) -> list:
+    """The items whose lists alone would fill more than half a task."""
+    hot = items.where(F.col("baskets") > entries_per_task / 2).orderBy(F.desc("baskets"), "item")
+    return [row["item"] for row in hot.limit(_MOST_HOT_ITEMS).collect()]
+
+
+def _pairs(entries: DataFrame, large: DataFrame, part_size: int, hot: list, tasks: int) -> DataFrame:
+    """Each pair of items that meet, in one direction only, with the baskets that they have `shared`.
+
+    The `hot` items sort first, so they list only each other. Their lists are never gathered: they make
+    few different pairs, which every task counts before the shuffle.
+    """
     parts = F.coalesce(F.ceil(F.col("count") / part_size), F.lit(1))
-    part = F.pmod(F.xxhash64("item"), parts).alias("part")
     sized = join_by_key(entries, large, ["basket"], "left")
-    dealt = sized.groupBy("basket", part, parts.alias("parts"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner")
-    sides = dealt.agg(F.collect_list("item").alias("items")).select("basket", "part", partner, "items")
-    met = sides.join(sides.toDF("basket", "partner", "part", "others"), ["basket", "part", "partner"])
-    by_item = met.select(F.explode("items").alias("item"), "others")
-    return by_item.select("item", F.explode("others").alias("other"))
+    dealt = sized.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "basket", "part", "item", (F.pmod(F.xxhash64("item"), parts) == F.col("part")).alias("in_part")
+    )
+    is_hot = F.col("item").isin(hot) if hot else F.lit(False)
+    in_order = Window.partitionBy("basket", "part").orderBy(~is_hot, "item")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.when(F.col("in_part"), F.col("item"))).over(before).alias("others")
+
+    def count(lists: DataFrame) -> DataFrame:
+        pairs = lists.select("item", F.explode("others").alias("other"))
+        return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
+
+    usual = dealt.select("item", earlier).where(~is_hot & (F.size("others") > 0))
+    among_hot = dealt.where(is_hot).select("item", earlier)
+    return count(usual.repartition(tasks, "item")).union(count(among_hot))
+
+
+def _both_ways(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The `pairs` in both directions, with the masked baskets added to those `shared`."""
+    masks = items.where(F.col("mask") != 0).select("item", "mask")
+    masked = pairs.join(masks, "item", "left").join(masks.toDF("other", "other_mask"), "other", "left")
+    ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    return masked.select(ways, (F.col("shared") + F.zeroifnull(_in_common())).alias("shared"))
 
 
 def _best_by_mask(items: DataFrame, others: DataFrame, k: int) -> DataFrame:
-    """Each item with the first k + 1 by masked baskets alone, of which one may be the item itself.
+    """Each item with the first k + 1 by masked baskets `shared`, less the item itself.
 
     Any further item that shares no other basket with it ranks below all of these.
     """
-
-    def first(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= k + 1)
-
-    leaders = first(others.where(F.col("other_mask") != 0), "other_mask", "other")
+    leaders = _first(others.where(F.col("other_mask") != 0), k + 1, "other_mask", "other")
     masks = F.explode(F.sequence(F.lit(1), F.lit(2**_MASKED_BASKETS - 1)))
     touching = leaders.withColumn("mask", masks).where(_in_common() > 0)
     # There are at most k + 1 of these rows for each of the 255 masks.
-    best = first(touching, "mask", _in_common().desc(), "other").select("mask", "other")
-    return items.join(F.broadcast(best), "mask").select("item", "other")
+    best = _first(touching, k + 1, "mask", _in_common().desc(), "other")
+    met = items.join(F.broadcast(best), "mask").where(F.col("item") != F.col("other"))
+    return met.select("item", "other", _in_common().alias("shared"))
