@@ -1,5 +1,7 @@
 """The infection case analysis, from a CSV export to five stored reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +29,19 @@ def run_case_analysis(
     focus: reports.Focus = reports.STANDARD_FOCUS,
     multiline: bool = False,
     strict: bool = False,
+    on_checked: Callable[[int], None] | None = None,
 ) -> Tables:
     """Store `trimmed`, `source_view`, `place_totals`, `top_places` and `focus_places`.
 
     `csv_path` holds CSV files with a header. Set `multiline` if their cells may hold line breaks.
     Each report is built from the smallest stored table that has what it needs, not from the CSV.
-    With `strict`, an unreadable count ends the run before anything is written.
+    With `strict`, an unreadable count ends the run before anything is written. That check gives
+    `on_checked` the number of input rows, whether or not they pass.
     """
     cells = read_case_export(spark, csv_path, multiline)
     if strict:
-        require_readable(cells, reports.has_unreadable_count(), [*reports.PLACE, "confirmed"])
+        shown = [*reports.PLACE, "confirmed"]
+        require_readable(cells, reports.has_unreadable_count(), shown, on_checked)
     kept = reports.trimmed(cells).withColumnRenamed("group", "is_group")
     typed = parse_columns(kept, column_types(kept.drop(*_TEXT_COLUMNS)), padded=False)
     stored = publish({"trimmed": reports.clean_cases(typed)}, output)

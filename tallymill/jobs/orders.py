@@ -1,6 +1,7 @@
 """The jobs on the order extract: ingesting it, and the whole order analysis."""
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ def run_order_analysis(
     run_at: dt.datetime | None = None,
     levels: sla.ServiceLevels = sla.STANDARD_LEVELS,
     strict: bool = False,
+    on_checked: Callable[[int], None] | None = None,
 ) -> Tables:
     """Store the eight order reports and then the audit row, for a run at `run_at` or else now.
 
@@ -42,11 +44,12 @@ def run_order_analysis(
 
     The audit table is emptied first and filled last. It holds a row only while all reports come
     from one finished run. With `strict`, an unreadable time ends the run before anything is written.
+    That check gives `on_checked` the number of input rows, whether or not they pass.
     """
     typed = dimensions.typed_orders(require_schema(raw_orders, RAW_ORDERS))
     if strict:
         shown = ["order_id", *dimensions.TIME_COLUMNS]
-        require_readable(raw_orders, controls.has_unreadable_time(), shown)
+        require_readable(raw_orders, controls.has_unreadable_time(), shown, on_checked)
     run_at = controls.run_moment(run_at)
     replace_table(controls.audit_row(typed, run_at).limit(0), output, _AUDIT)
     enriched = replace_table(dimensions.with_time_dimensions(typed), output, _ENRICHED)

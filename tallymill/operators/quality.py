@@ -1,6 +1,6 @@
 """Finding out how dirty a table is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,20 @@ class UnreadableInput(ValueError):
         self.bad_rows = bad_rows
 
 
-def require_readable(rows: DataFrame, is_bad: Column, shown: Sequence[str]) -> None:
-    """Check every row, and raise `UnreadableInput` with the `shown` columns of a bad one."""
-    example = F.min(F.to_json(F.struct(*shown)))
-    bad_rows, first = rows.where(is_bad).agg(F.count("*"), example).first()
+def require_readable(
+    rows: DataFrame,
+    is_bad: Column,
+    shown: Sequence[str],
+    on_checked: Callable[[int], None] | None = None,
+) -> None:
+    """Check every row, and raise `UnreadableInput` with the `shown` columns of a bad one.
+
+    Either way `on_checked` gets the number of rows, so that nobody has to read them again for it.
+    """
+    faults = rows.select(F.when(is_bad, F.to_json(F.struct(*shown))).alias("fault"))
+    all_rows, bad_rows, first = faults.agg(F.count("*"), F.count("fault"), F.min("fault")).first()
+    if on_checked:
+        on_checked(all_rows)
     if bad_rows:
         raise UnreadableInput(bad_rows, first)
 

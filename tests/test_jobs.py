@@ -1,6 +1,7 @@
 """What the batch jobs store, and that reruns and stops leave it right. Bad input is made up."""
 
 import datetime as dt
+from contextlib import nullcontext
 from unittest.mock import Mock
 
 import pytest
@@ -125,6 +126,25 @@ def test_a_strict_case_analysis_stops_at_a_bad_count_before_it_writes(spark, cas
     assert refusal.value.bad_rows == 2 and not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("copies", "bad_rows"), [(0, 0), (2, 0), (2, 3)])
+def test_a_strict_order_analysis_counts_its_input_while_checking_it(frame, tmp_path, copies, bad_rows):
+    good = {"order_id": 1, "order_ts": "2024-01-01 10:00:00"}
+    rows, checked = [good, {}] * copies + [{"ship_ts": ""}] * bad_rows, []
+    with pytest.raises(UnreadableInput, match=f"^{bad_rows} rows") if bad_rows else nullcontext():
+        orders.run_order_analysis(
+            frame(RAW_ORDERS, rows), tmp_path, strict=True, on_checked=checked.append
+        )
+    assert checked == [len(rows)]
+
+
+def test_a_strict_case_analysis_counts_its_input_while_checking_it(spark, cases_csv, tmp_path):
+    cases_csv.write_text(CASES_CSV + ",,,,,,,\n" * 2)
+    checked, output = [], tmp_path / "out"
+    with pytest.raises(UnreadableInput, match="^2 rows"):
+        cases.run_case_analysis(spark, cases_csv, output, strict=True, on_checked=checked.append)
+    assert checked == [9]
+
+
 def test_the_combined_run_shows_rows_that_the_case_job_loses(frame, cases_csv, tmp_path, monkeypatch):
     monkeypatch.setattr(cases.reports, "trimmed", lambda rows: rows.where("province = 'Coast'"))
     inputs = frame("line string", []), frame(CLUBS, []), cases_csv
