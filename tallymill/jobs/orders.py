@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import money_sum
 from tallymill.jobs.publishing import Tables, publish, replace_table, side_by_side, summarise
 from tallymill.operators.quality import require_readable
-from tallymill.plans.orders import controls, departments, dimensions, rankings, sla, trends
+from tallymill.plans.orders import controls, departments, dimensions, rankings, sla, summaries, trends
 from tallymill.sources.schemas import RAW_ORDERS, require_schema
 
 _ENRICHED, _AUDIT = "orders_time_dimensions", "run_audit_row"
@@ -40,7 +40,8 @@ def run_order_analysis(
     """Store the eight order reports and then the audit row, for a run at `run_at` or else now.
 
     The extract is read and typed once, into the first report. The others read just their columns of
-    that stored table, so they agree even if the extract changes meanwhile.
+    that stored table, so they agree even if the extract changes meanwhile. What they need per rep,
+    day, product or amount comes from one pass that they share.
 
     The audit table is emptied first and filled last. It holds a row only while all reports come
     from one finished run. With `strict`, an unreadable time ends the run before anything is written.
@@ -55,21 +56,23 @@ def run_order_analysis(
     enriched = replace_table(dimensions.with_time_dimensions(typed), output, _ENRICHED)
 
     orders = dimensions.with_clock_times(enriched.select(*RAW_ORDERS.names))
+    folded = summaries.fold_orders(orders)
     reports = {
-        "orders_sla": partial(sla.sla_report, run_date=run_at.date(), levels=levels),
-        "orders_sla_breaches": partial(sla.sla_breaches, levels=levels),
-        "department_kpis": departments.kpis,
-        "department_product_catalogue": departments.product_catalogue,
-        "rep_ranking": rankings.rank_reps,
-        "daily_revenue_trend": trends.daily_trend,
-        "revenue_reconciliation": controls.reconciliation,
+        "orders_sla": partial(sla.sla_report, orders, run_date=run_at.date(), levels=levels),
+        "orders_sla_breaches": partial(sla.sla_breaches, orders, levels=levels),
+        "department_kpis": partial(departments.kpis, orders, products=folded.products),
+        "department_product_catalogue": partial(departments.product_catalogue, folded.products),
+        "rep_ranking": partial(rankings.rank_reps, folded.reps, counts="orders"),
+        "daily_revenue_trend": partial(trends.daily_trend, folded.days),
+        "revenue_reconciliation": partial(controls.reconciliation, orders, amounts=folded.amounts),
     }
 
     def produce(name: str) -> DataFrame:
-        return replace_table(reports[name](orders), output, name)
+        return replace_table(reports[name](), output, name)
 
     stored = {_ENRICHED: enriched} | side_by_side(orders.sparkSession, produce, reports)
-    return stored | {_AUDIT: replace_table(controls.audit_row(orders, run_at), output, _AUDIT)}
+    audit = controls.audit_row(folded.days, run_at, counts="order_rows")
+    return stored | {_AUDIT: replace_table(audit, output, _AUDIT)}
 
 
 def stored_revenue(stored: Tables) -> DataFrame:

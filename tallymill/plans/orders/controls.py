@@ -19,10 +19,15 @@ NAME_COLUMNS = ("customer_id", "rep_name", "department", "product")
 _PARSED = {name: f"parsed_{name}" for name in TIME_COLUMNS}
 
 
-def reconciliation(orders: DataFrame) -> DataFrame:
-    """One row: revenue, the sum of the different amounts, orders and estimated customers."""
+def reconciliation(orders: DataFrame, amounts: DataFrame | None = None) -> DataFrame:
+    """One row: revenue, the sum of the different amounts, orders and estimated customers.
+
+    Passing the different `amounts`, if they are at hand, saves a scan of the orders.
+    """
+    if amounts is None:
+        amounts = orders.select("amount").distinct()
     revenue = money_sum(F.col("amount"))
-    of_distinct_amounts = orders.select("amount").distinct().agg(revenue).scalar()
+    of_distinct_amounts = amounts.agg(revenue).scalar()
     totals = orders.agg(
         revenue.alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
@@ -122,12 +127,18 @@ def run_moment(moment: dt.datetime | None = None) -> dt.datetime:
     return moment.astimezone(dt.UTC) if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
 
 
-def audit_row(orders: DataFrame, moment: dt.datetime | None = None) -> DataFrame:
-    """One row with the calendar and clock fields of the run moment and the number of input rows."""
+def audit_row(
+    orders: DataFrame, moment: dt.datetime | None = None, counts: str | None = None
+) -> DataFrame:
+    """One row with the calendar and clock fields of the run moment and the number of input rows.
+
+    If the rows are subtotals, `counts` names the column with the number of input rows in each.
+    """
     moment = run_moment(moment)
     clock = F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     date = clock.cast("date")
-    return orders.agg(F.count("*").alias("input_rows")).select(
+    input_rows = F.zeroifnull(F.sum(counts)) if counts else F.count("*")
+    return orders.agg(input_rows.alias("input_rows")).select(
         date.alias("run_date"),
         F.lit(moment.isoformat()).cast("timestamp_ltz").alias("run_ts"),
         F.lit(f"{moment:%Y-%m-%d %H:%M:%S}").alias("run_ts_fmt"),

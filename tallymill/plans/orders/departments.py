@@ -12,12 +12,17 @@ from tallymill.operators.lists import all_values, distinct_values, require_lista
 from tallymill.plans.orders.dimensions import dated_orders
 
 
-def kpis(orders: DataFrame, by: str = "department") -> DataFrame:
+def kpis(orders: DataFrame, by: str = "department", products: DataFrame | None = None) -> DataFrame:
     """Orders, customers, products, revenue and the spread of order values, highest revenue first.
 
-    Deviation and variance are sample statistics; the skewness is that of the population.
+    Deviation and variance are sample statistics; the skewness is that of the population. Pass the
+    different `products` of each group if they are at hand, so that they aren't searched for again.
     """
-    counted = _once_each(orders, by, unique_customers="customer_id", unique_products="product")
+    if products is None:
+        counted = _once_each(orders, by, unique_customers="customer_id", unique_products="product")
+    else:
+        known = products.select(by, F.col("product").alias("unique_products"))
+        counted = _once_each(orders, by, known, unique_customers="customer_id")
     return _kpi_report(by, _moments(orders, by), counted)
 
 
@@ -41,16 +46,21 @@ def _moments(orders: DataFrame, by: str, *further: Column) -> DataFrame:
     )
 
 
-def _once_each(orders: DataFrame, by: str, **counted: str) -> DataFrame:
+def _once_each(orders: DataFrame, by: str, known: DataFrame | None = None, **counted: str) -> DataFrame:
     """Per group, the different values of the `counted` columns, and the sum of the different amounts.
 
     One scan serves them all. It stays apart from the moments, which would widen every row it shuffles.
+    The columns of `known` are counted too: they already hold each value of a group once.
     """
     summed = "revenue_distinct_amounts"
     sources = {**counted, summed: "amount"}
     named = orders.select(by, *(F.col(name).alias(figure) for figure, name in sources.items()))
     values = named.groupingSets([[by, figure] for figure in sources], by, *sources).count()
-    counts = (F.count(figure).alias(figure) for figure in counted)
+    figures = list(counted)
+    if known is not None:
+        values = values.unionByName(known, allowMissingColumns=True)
+        figures += known.drop(by).columns
+    counts = (F.count(figure).alias(figure) for figure in figures)
     return values.groupBy(by).agg(*counts, exact_sum(F.col(summed)).alias(summed))
 
 

@@ -10,18 +10,22 @@ from tallymill.operators.ranking import rank_within
 from tallymill.plans.orders.dimensions import dated_orders
 
 
-def _department_league(orders: DataFrame, member: str) -> DataFrame:
+def _department_league(orders: DataFrame, member: str, counts: str | None = None) -> DataFrame:
     """Revenue, orders, ranks and the gap to the leader for each `member` of each department."""
+    order_count = F.sum(counts) if counts else F.count("order_id")
     totals = orders.groupBy("department", member).agg(
-        money_sum(F.col("amount")).alias("revenue"), F.count("order_id").alias("orders")
+        money_sum(F.col("amount")).alias("revenue"), order_count.alias("orders")
     )
     ranked = rank_within(totals, ["department"], "revenue", tie_breakers=[member])
     return ranked.withColumn("rev_gap_to_leader", F.col("revenue") - F.col("top_value"))
 
 
-def rank_reps(orders: DataFrame) -> DataFrame:
-    """Reps by revenue within their department, in that order, with their neighbours' revenue."""
-    league = _department_league(orders, "rep_name").select(
+def rank_reps(orders: DataFrame, counts: str | None = None) -> DataFrame:
+    """Reps by revenue within their department, in that order, with their neighbours' revenue.
+
+    If the rows are subtotals, `counts` names the column with the number of orders in each.
+    """
+    league = _department_league(orders, "rep_name", counts).select(
         "department",
         "rep_name",
         F.col("revenue").alias("rep_revenue"),
